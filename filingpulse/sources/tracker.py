@@ -1,0 +1,50 @@
+"""The stored set of filings that have been ingested."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from filingpulse.functions.dates import in_utc
+from filingpulse.schemas import SEEN_FILINGS
+from filingpulse.sources import files
+from filingpulse.sources.lake import Lake
+
+
+class Tracker:
+    """Fingerprints by the load that brought them in. It only grows; nothing is rewritten."""
+
+    def __init__(self, lake: Lake) -> None:
+        self._lake = lake
+        self._loads = lake.loaded_table("state/seen_filings", SEEN_FILINGS)
+
+    def read(self, without_load: str | None = None) -> DataFrame:
+        """All fingerprints. A load that is being repeated leaves out its own."""
+        others = ~F.col("load_id").eqNullSafe(without_load)
+        return self._loads.read_with_load_id().where(others).drop("load_id")
+
+    def mark(self, filings: DataFrame, load_id: str) -> None:
+        """Record that ``filings`` were ingested by the load ``load_id``."""
+        marks = filings.select("filing_id", in_utc(F.current_timestamp()).alias("marked_at"))
+        self._loads.write(marks, load_id)
+
+    def adopt(self, seen: DataFrame) -> None:
+        """Take over the entries of another tracker that this one lacks."""
+        load_id = self.open_load("adopted")
+        missing = seen.join(self.read(without_load=load_id), "filing_id", "left_anti")
+        self._loads.write(missing, load_id)
+        self.close_load("adopted")
+
+    def open_load(self, job: str) -> str:
+        """The id of a batch job's current load. It stays the same until the load is closed."""
+        return f"{job}-{self._closed_loads(job):06d}"
+
+    def close_load(self, job: str) -> None:
+        """Declare a batch job's current load complete."""
+        files.write_marker(self._lake.spark, self._counter(job), str(self._closed_loads(job) + 1))
+
+    def _closed_loads(self, job: str) -> int:
+        return int(files.read_marker(self._lake.spark, self._counter(job)) or 0)
+
+    def _counter(self, job: str) -> str:
+        return self._lake.path(f"state/closed_loads/{job}")
