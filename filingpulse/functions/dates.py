@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ SHORT_DATE_PERIOD = (2026, 7)
 
 MICROS_PER_SECOND = 1_000_000
 
+_EPOCH = date(1970, 1, 1)
 _DATE_LENGTH = len("yyyy-MM-dd")
 _DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _HOUR_AND_MINUTE = "(?:[01][0-9]|2[0-3]):[0-5][0-9]"
@@ -65,18 +66,19 @@ def instant_seconds(text: Column) -> Column:
     return F.when(matches_whole(text, _INSTANT), local - offset)
 
 
-def _epoch() -> Column:
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+def start_of(day: date) -> Column:
+    """Midnight at the start of ``day``, as a zoneless timestamp."""
+    return F.expr(f"TIMESTAMP_NTZ '{day.isoformat()}'")
 
 
 def epoch_micros(timestamp: Column) -> Column:
     """Microseconds since 1970 of a zoneless UTC timestamp."""
-    return ((timestamp - _epoch()).cast("decimal(18,6)") * MICROS_PER_SECOND).cast("long")
+    return ((timestamp - start_of(_EPOCH)).cast("decimal(18,6)") * MICROS_PER_SECOND).cast("long")
 
 
 def from_epoch_seconds(seconds: Column) -> Column:
     """The zoneless UTC timestamp that lies ``seconds`` after the start of 1970."""
-    return _epoch() + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+    return start_of(_EPOCH) + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
 
 
 def in_utc(instant: Column) -> Column:

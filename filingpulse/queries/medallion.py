@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filingpulse.functions.dates import start_of
 from filingpulse.functions.scorers import Scorer
 from filingpulse.operators import bronze, views
 from filingpulse.operators.batch_scoring import Pacing
 from filingpulse.plans import merge, publish, rebuild, sentiment
-from filingpulse.schemas import PERIOD, TIMESTAMP
+from filingpulse.schemas import PERIOD
 from filingpulse.sources.inputs import Inputs
 from filingpulse.sources.lake import Lake
 
 # Records that arrive from this day on form the newest load.
-NEWEST_LOAD_FROM = "2026-07-01"
+NEWEST_LOAD_FROM = date(2026, 7, 1)
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,13 +94,13 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.read_view(lake, views.SIGNAL_SUMMARY)
 
 
-def _split_by_arrival(records: DataFrame, day: str) -> tuple[DataFrame, DataFrame]:
-    is_earlier = F.col("arrived_at") < F.lit(day).cast(TIMESTAMP)
+def _split_by_arrival(records: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
+    is_earlier = F.col("arrived_at") < start_of(day)
     return records.where(is_earlier), records.where(~is_earlier)
 
 
 def upsert_gold(
-    spark: SparkSession, data_dir: str, newest_load_from: str = NEWEST_LOAD_FROM
+    spark: SparkSession, data_dir: str, newest_load_from: date = NEWEST_LOAD_FROM
 ) -> DataFrame:
     """Merge the history and then the newest load into Gold; return each filing's latest version."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
@@ -120,11 +123,12 @@ def upsert_gold(
 
 
 def refresh_late_months(
-    spark: SparkSession, data_dir: str, newest_load_from: str = NEWEST_LOAD_FROM
+    spark: SparkSession, data_dir: str, newest_load_from: date = NEWEST_LOAD_FROM
 ) -> DataFrame:
     """Add the newest load to a Silver that holds the history, and show which months it touched."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
     history, load = _split_by_arrival(inputs.filings.read(), newest_load_from)
     rebuild.rebuild_silver_from_records(lake, inputs.taxonomy, history)
-    merge.refresh_months(lake, load, inputs.taxonomy, load_id=newest_load_from)
-    return merge.months_after_refresh(lake, load_id=newest_load_from)
+    load_id = f"from-{newest_load_from}"
+    merge.refresh_months(lake, load, inputs.taxonomy, load_id)
+    return merge.months_after_refresh(lake, load_id)
