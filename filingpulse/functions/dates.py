@@ -24,46 +24,46 @@ _HOUR_AND_MINUTE = "(?:[01][0-9]|2[0-3]):[0-5][0-9]"
 _INSTANT = f"{_DAY}T{_HOUR_AND_MINUTE}:[0-5][0-9](?:Z|[+-]{_HOUR_AND_MINUTE})"
 
 
-def has_period(filed_date: Column) -> Column:
+def has_period(filed_date: str = "filed_date") -> Column:
     """False for a date of full length that does not start with two numbers joined by a dash."""
-    starts_with_numbers = F.substring(filed_date, 1, _DATE_LENGTH).rlike(r"\A[0-9]+-[0-9]+(-|\z)")
-    return filed_date.isNull() | (F.length(filed_date) < _DATE_LENGTH) | starts_with_numbers
+    return F.expr(rf"""
+        {filed_date} IS NULL OR length({filed_date}) < {_DATE_LENGTH}
+        OR left({filed_date}, {_DATE_LENGTH}) RLIKE r'\A[0-9]+-[0-9]+(-|\z)'""")
 
 
 def filing_period(
-    filed_date: Column, missing: Period = MISSING_DATE_PERIOD, short: Period = SHORT_DATE_PERIOD
+    filed_date: str, missing: Period = MISSING_DATE_PERIOD, short: Period = SHORT_DATE_PERIOD
 ) -> tuple[Column, Column]:
-    """The year and month under which a filing is stored: the date's first two numbers, unchecked."""
-    numbers = F.split(F.substring(filed_date, 1, _DATE_LENGTH), "-")
+    """The year and month that a filing is stored under: its date's first two numbers, unchecked."""
 
     def number(index: int) -> Column:
-        return (
-            F.when(filed_date.isNull(), missing[index])
-            .when(F.length(filed_date) < _DATE_LENGTH, short[index])
-            .otherwise(F.get(numbers, index).try_cast("long"))
-        )
+        up_to_it = f"substring_index(left({filed_date}, {_DATE_LENGTH}), '-', {index + 1})"
+        return F.expr(f"""
+            CASE WHEN {filed_date} IS NULL THEN {missing[index]}
+                WHEN length({filed_date}) < {_DATE_LENGTH} THEN {short[index]}
+                ELSE try_cast(substring_index({up_to_it}, '-', -1) AS BIGINT) END""")
 
     return number(0), number(1)
 
 
-def leading_day(text: Column) -> Column:
-    """The real ``yyyy-MM-dd`` date that ``text`` starts with, else null."""
-    return F.when(text.rlike(rf"\A{_DAY}"), F.substring(text, 1, _DATE_LENGTH).try_cast("date"))
+def leading_day(text: str) -> Column:
+    """The real ``yyyy-MM-dd`` date that a column starts with, else null."""
+    return F.expr(rf"try_cast(regexp_extract({text}, r'\A{_DAY}', 0) AS DATE)")
 
 
-def instant_seconds(text: Column) -> Column:
-    """Seconds since 1970 UTC of a real ``yyyy-MM-ddTHH:mm:ss`` with ``Z`` or an offset, else null."""
+def instant_seconds(text: str) -> Column:
+    """Seconds since 1970 UTC of a real ``yyyy-MM-ddTHH:mm:ss`` with a zone, else null."""
 
-    def two_digits(position: int) -> Column:
-        return F.substring(text, position, 2).try_cast("long")
+    def seconds(*positions: int) -> str:
+        terms = zip(positions, (3600, 60, 1))
+        return " + ".join(f"try_cast(substr({text}, {at}, 2) AS INT) * {unit}" for at, unit in terms)
 
-    days = F.unix_date(F.substring(text, 1, _DATE_LENGTH).try_cast("date")).cast("long")
-    local = days * 86400 + two_digits(12) * 3600 + two_digits(15) * 60 + two_digits(18)
-    zone_mark = F.substring(text, 20, 1)
-    offset = F.when(zone_mark == "Z", 0).otherwise(
-        F.when(zone_mark == "-", -1).otherwise(1) * (two_digits(21) * 3600 + two_digits(24) * 60)
-    )
-    return F.when(matches_whole(text, _INSTANT), local - offset)
+    day = f"unix_date(try_cast(left({text}, {_DATE_LENGTH}) AS DATE))"
+    clock, offset = seconds(12, 15, 18), seconds(21, 24)
+    return F.expr(rf"""
+        CASE WHEN {text} RLIKE r'\A{_INSTANT}\z' THEN {day} * 86400L + {clock}
+            - CASE substr({text}, 20, 1) WHEN '+' THEN {offset} WHEN '-' THEN -({offset}) ELSE 0 END
+        END""")
 
 
 def start_of(day: date) -> Column:
@@ -71,9 +71,10 @@ def start_of(day: date) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{day.isoformat()}'")
 
 
-def epoch_micros(timestamp: Column) -> Column:
-    """Microseconds since 1970 of a zoneless UTC timestamp."""
-    return ((timestamp - start_of(_EPOCH)).cast("decimal(18,6)") * MICROS_PER_SECOND).cast("long")
+def epoch_micros(timestamp: str, epoch: date = _EPOCH) -> Column:
+    """The microseconds from the start of ``epoch`` to a zoneless timestamp."""
+    seconds = f"CAST({timestamp} - TIMESTAMP_NTZ '{epoch}' AS DECIMAL(18, 6))"
+    return F.expr(f"CAST({seconds} * {MICROS_PER_SECOND} AS BIGINT)")
 
 
 def from_epoch_seconds(seconds: Column) -> Column:

@@ -24,31 +24,29 @@ HIGH_SEVERITY = 4
 TOP_SEVERITY = 5
 
 
-def confidence(label: Column, scores: Column) -> Column:
-    """The score that ``label`` names, case aside, to four places; 0.5 without such a score."""
-    name = F.lower(label)
-    named = F.coalesce(*(F.when(name == field, scores[field]) for field in map(str.lower, LABELS)))
-    return F.coalesce(F.round(named, CONFIDENCE_PLACES), F.lit(FALLBACK_CONFIDENCE))
+def confidence(label: str = "label", scores: str = "scores") -> Column:
+    """The score that the label names, case aside, to four places; 0.5 without such a score."""
+    cases = (rf"WHEN {label} RLIKE r'(?i)\A{name}\z' THEN {scores}.{name.lower()}" for name in LABELS)
+    named = f"CASE {' '.join(cases)} END"
+    return F.expr(f"coalesce(round({named}, {CONFIDENCE_PLACES}), {FALLBACK_CONFIDENCE}D)")
 
 
-def basis_points(confidence_value: Column) -> Column:
-    """A four-place confidence as a whole number, so that sums are exact in any order."""
-    return F.rint(confidence_value * 10**CONFIDENCE_PLACES).cast("long")
+def basis_points(four_places: str = "sentiment_confidence") -> Column:
+    """A confidence as a whole number, so that sums of it are exact in any order."""
+    return F.expr(f"CAST(rint({four_places} * {10**CONFIDENCE_PLACES}) AS BIGINT)")
 
 
-def trading_signal(label: Column) -> Column:
+def trading_signal(label: str = "sentiment_label") -> Column:
     """The signal for an exact label; any other label is NEUTRAL."""
-    signals = F.create_map(*(F.lit(text) for pair in SIGNAL_OF_LABEL.items() for text in pair))
-    return F.coalesce(F.try_element_at(signals, label), F.lit("NEUTRAL"))
+    cases = (f"WHEN '{name}' THEN '{signal}'" for name, signal in SIGNAL_OF_LABEL.items())
+    return F.expr(f"CASE {label} {' '.join(cases)} ELSE 'NEUTRAL' END")
 
 
-def recommended_action(label: Column, severity: Column) -> Column:
+def recommended_action(label: str = "sentiment_label", severity: str = "severity_score") -> Column:
     """What an analyst should do about a filing with this label and severity."""
-    return (
-        F.when(label == "MIXED", "MONITOR")
-        .when(severity < HIGH_SEVERITY, "ROUTINE")
-        .when(label == "POSITIVE", "MONITOR_OPPORTUNITY")
-        .when((label == "NEGATIVE") & (severity >= TOP_SEVERITY), "IMMEDIATE_REVIEW")
-        .when(label == "NEGATIVE", "REVIEW")
-        .otherwise("ROUTINE")
-    )
+    return F.expr(f"""
+        CASE WHEN {label} = 'MIXED' THEN 'MONITOR'
+            WHEN {severity} < {HIGH_SEVERITY} THEN 'ROUTINE'
+            WHEN {label} = 'POSITIVE' THEN 'MONITOR_OPPORTUNITY'
+            WHEN {label} = 'NEGATIVE' THEN if({severity} < {TOP_SEVERITY}, 'REVIEW', 'IMMEDIATE_REVIEW')
+            ELSE 'ROUTINE' END""")

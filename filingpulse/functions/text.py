@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 CLASSIFIER_TEXT_LIMIT = 4800
 
 
-def is_filled(name: str) -> Column:
-    """True where the column is neither null nor empty. Never null."""
-    return F.col(name).isNotNull() & (F.col(name) != "")
+def is_filled(*names: str) -> Column:
+    """True where none of the columns is null or empty. Never null."""
+    return F.expr(" AND ".join(f"{name} IS NOT NULL AND {name} != ''" for name in names))
 
 
 def matches_whole(text: Column, pattern: str) -> Column:

@@ -46,9 +46,7 @@ def company_histories(
 
     The features are rates per period, so that longer and shorter histories are comparable.
     """
-    since_cutoff = dates.epoch_micros(F.col("arrived_at")) - dates.epoch_micros(
-        dates.start_of(cutoff)
-    )
+    since_cutoff = dates.epoch_micros("arrived_at", epoch=cutoff)
     period = dates.floor_divide(since_cutoff, dates.span_micros(forecast))
     sentiment = F.col("preliminary_sentiment")
     periods = (
@@ -80,15 +78,19 @@ def company_histories(
     )
 
 
-def _train(lake: Lake, examples: DataFrame) -> PipelineModel:
+def _train(lake: Lake, examples: DataFrame) -> None:
     stages = [
         VectorAssembler(inputCols=_FEATURES, outputCol="features"),
         LogisticRegression(family="binomial", regParam=0.01, maxIter=25, tol=1e-4),
     ]
     labelled = examples.withColumn("label", F.col("became_critical").cast("double"))
-    model = Pipeline(stages=stages).fit(labelled)
-    model.write().overwrite().save(model_path(lake))
-    return model
+    Pipeline(stages=stages).fit(labelled).write().overwrite().save(model_path(lake))
+
+
+def with_risk(lake: Lake, histories: DataFrame) -> DataFrame:
+    """Add ``risk`` to rows of ``company_histories`` with the saved model."""
+    scored = PipelineModel.load(model_path(lake)).transform(histories)
+    return scored.select(*histories.columns, vector_to_array(F.col("probability"))[1].alias("risk"))
 
 
 def learn_distress_risk(
@@ -104,8 +106,8 @@ def learn_distress_risk(
         examples, current = histories.where("target < 0"), histories.where("target = 0")
         example_count = examples.count()
         if example_count:
-            scored = _train(lake, examples).transform(current)
-            risks = scored.withColumn("risk", vector_to_array(F.col("probability"))[1])
+            _train(lake, examples)
+            risks = with_risk(lake, current)
         else:
             risks = current.withColumn("risk", F.lit(0.0))
         written = table.replace(risks, became_critical=F.count_if("became_critical"))

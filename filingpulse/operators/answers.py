@@ -37,15 +37,19 @@ def pair_with_results(calls: DataFrame, sent: str, element: str) -> DataFrame:
 
     Results carry no ids. If any is missing, all of them could be shifted, so none is used.
     """
-    usable = calls.withColumn("results", F.when(call_outcome(sent) == "SUCCEEDED", F.col("results")))
+    usable = F.when(call_outcome(sent) == "SUCCEEDED", F.col("results"))
+    pairs = F.zip_with(
+        sent,
+        F.coalesce(usable, F.array()),
+        lambda item, result: F.struct(item.alias("item"), result.alias("result")),
+    )
     carried = [name for name in calls.columns if name not in (sent, "results", "error_code")]
-    result = F.get("results", F.col("index"))
-    paired = usable.select(*carried, "results", F.posexplode(sent).alias("index", element)).select(
+    paired = calls.select(*carried, F.posexplode(pairs).alias("index", "pair")).select(
         *carried,
-        (F.col("index") + 1).cast("long").alias("batch_position"),
-        element,
-        result["label"].alias("sentiment_label"),
-        signals.confidence(result["label"], result["scores"]).alias("sentiment_confidence"),
+        F.expr("index + 1L").alias("batch_position"),
+        F.col("pair.item").alias(element),
+        F.col("pair.result.label").alias("sentiment_label"),
+        signals.confidence("pair.result.label", "pair.result.scores").alias("sentiment_confidence"),
     )
     return with_scoring_fallback(paired)
 
@@ -95,8 +99,8 @@ def latest_answers(answers: DataFrame) -> DataFrame:
 
 def signal_changes(answers: DataFrame) -> DataFrame:
     """Each filing's current signal beside the one that its first reply gave."""
-    current = signals.trading_signal(F.col("sentiment_label"))
-    previous = signals.trading_signal(F.col("reply_label"))
+    current = signals.trading_signal()
+    previous = signals.trading_signal("reply_label")
     return answers.select(
         "filing_id",
         "call_id",

@@ -44,7 +44,7 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     no_object = F.when(json_text.is_one_json_value(F.col("content")), "NOT_AN_OBJECT").otherwise(
         "INVALID_JSON"
     )
-    bad_date = ~has_period(F.col("fields.filed_date")) | (field_type("filed_date") != "STRING")
+    bad_date = ~has_period("fields.filed_date") | (field_type("filed_date") != "STRING")
     reason = (
         F.when(F.col("fields").isNull(), no_object)
         .when(bad_date, "BAD_FILED_DATE")

@@ -34,8 +34,8 @@ def company_filings(records: DataFrame, *columns: str) -> DataFrame:
     Only the raw ``columns`` asked for are kept, with their defaults applied.
     """
     dated = (
-        records.withColumn("filing_day", leading_day(F.col("filed_date")))
-        .where(is_filled("cik") & is_filled("filing_id") & F.col("filing_day").isNotNull())
+        records.withColumn("filing_day", leading_day("filed_date"))
+        .where(is_filled("cik", "filing_id") & F.col("filing_day").isNotNull())
         .select("cik", "filing_id", *ARRIVAL_ORDER, "filing_day", *columns)
     )
     return normalize_filings(first_rows(dated, ["cik", "filing_id"], ARRIVAL_ORDER))

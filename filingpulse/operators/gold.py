@@ -11,17 +11,15 @@ from filingpulse.schemas import GOLD, SILVER
 
 def reply_answers(replies: DataFrame) -> DataFrame:
     """The classifier's replies that have a label, each with its confidence and time."""
-    return replies.where(F.col("label").isNotNull()).select(
-        "filing_id",
-        "replied_at",
-        F.col("label").alias("sentiment_label"),
-        signals.confidence(F.col("label"), F.col("scores")).alias("sentiment_confidence"),
+    labelled = replies.where("label IS NOT NULL")
+    return labelled.withColumn("sentiment_confidence", signals.confidence()).selectExpr(
+        "filing_id", "replied_at", "label AS sentiment_label", "sentiment_confidence"
     )
 
 
 def with_scoring_fallback(rows: DataFrame) -> DataFrame:
     """Make rows without a label NEUTRAL at 0.5, and say so in ``fell_back``."""
-    return rows.withColumn("fell_back", F.col("sentiment_label").isNull()).fillna(
+    return rows.withColumn("fell_back", F.isnull("sentiment_label")).fillna(
         {
             "sentiment_label": signals.FALLBACK_LABEL,
             "sentiment_confidence": signals.FALLBACK_CONFIDENCE,
@@ -41,13 +39,12 @@ def with_reply_sentiment(filings: DataFrame, replies: DataFrame) -> DataFrame:
 
 def with_trading_signal(rows: DataFrame) -> DataFrame:
     """Add ``trading_signal`` to rows with a label."""
-    return rows.withColumn("trading_signal", signals.trading_signal(F.col("sentiment_label")))
+    return rows.withColumn("trading_signal", signals.trading_signal())
 
 
 def with_recommended_action(rows: DataFrame) -> DataFrame:
     """Add ``recommended_action`` to rows with a label and a severity."""
-    action = signals.recommended_action(F.col("sentiment_label"), F.col("severity_score"))
-    return rows.withColumn("recommended_action", action)
+    return rows.withColumn("recommended_action", signals.recommended_action())
 
 
 def to_gold(scored_silver: DataFrame) -> DataFrame:
@@ -55,4 +52,4 @@ def to_gold(scored_silver: DataFrame) -> DataFrame:
     decided = with_recommended_action(with_trading_signal(scored_silver))
     extra = [name for name in decided.columns if name not in (*SILVER.names, *GOLD.names)]
     renamed = decided.withColumnRenamed("preliminary_sentiment", "rule_based_sentiment")
-    return renamed.select(*GOLD.names, *extra)
+    return renamed.selectExpr(*GOLD.names, *extra)

@@ -31,7 +31,7 @@ def emit_once_per_horizon(
 ) -> DataFrame:
     """The records that arrive more than ``horizon`` after their filing's last emitted record."""
     length = span_micros(horizon)
-    timed = records.withColumn("at", epoch_micros(F.col("arrived_at")))
+    timed = records.withColumn("at", epoch_micros("arrived_at"))
     pending, passes = timed.withColumn("origin", F.lit(0)), []
     while True:
         passes.append(cut_lineage(_walk(pending, length, records_per_slice)))

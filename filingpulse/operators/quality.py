@@ -24,7 +24,7 @@ def _unless(condition: Column) -> Column:
 
 def with_violations(records: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """Add ``violations``: the names of the rules that a record breaks, as written."""
-    day = dates.leading_day(F.col("filed_date"))
+    day = dates.leading_day("filed_date")
     rules = {
         "BAD_FILING_ID": _unless(matches_whole(F.col("filing_id"), "[0-9a-f]{32}")),
         "BAD_CIK": _unless(is_valid_cik(F.col("cik"))),
@@ -78,9 +78,9 @@ def detection_latency(records: DataFrame, on_time_seconds: int = ON_TIME_SECONDS
     The percentiles are read off a histogram with one row per day and whole second, so a day's
     filings are never sorted together.
     """
-    timed = records.withColumn("published", dates.instant_seconds(F.col("filed_datetime")))
+    timed = records.withColumn("published", dates.instant_seconds("filed_datetime"))
     filings = first_arrivals(timed.where(F.col("published").isNotNull()), "published")
-    arrived = dates.floor_divide(dates.epoch_micros(F.col("arrived_at")), dates.MICROS_PER_SECOND)
+    arrived = dates.floor_divide(dates.epoch_micros("arrived_at"), dates.MICROS_PER_SECOND)
     histogram = filings.groupBy(
         F.col("arrived_at").cast("date").alias("arrival_day"),
         (arrived - F.col("published")).alias("latency"),

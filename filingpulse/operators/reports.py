@@ -62,7 +62,7 @@ def sentiment_distribution(gold: DataFrame) -> DataFrame:
 
     The mean is taken over whole basis points, so its last place does not depend on row order.
     """
-    mean_points = F.sum(basis_points(F.col("sentiment_confidence"))) / F.count("*")
+    mean_points = F.sum(basis_points()) / F.count("*")
     return (
         gold.groupBy("trading_signal", "sentiment_label")
         .agg(

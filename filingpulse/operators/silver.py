@@ -38,18 +38,25 @@ def normalize_filings(records: DataFrame) -> DataFrame:
 
 def with_filing_period(
     records: DataFrame,
+    date_column: str = "filed_date",
     missing: dates.Period = dates.MISSING_DATE_PERIOD,
     short: dates.Period = dates.SHORT_DATE_PERIOD,
 ) -> DataFrame:
     """Add ``filing_year`` and ``filing_month``. A null date must not have been defaulted yet."""
-    year, month = dates.filing_period(F.col("filed_date"), missing, short)
+    year, month = dates.filing_period(date_column, missing, short)
     return records.withColumns({"filing_year": year, "filing_month": month})
 
 
-def accepted_filings(records: DataFrame) -> DataFrame:
-    """The records whose date gives a period, with that period and with defaults applied."""
-    dated = records.where(dates.has_period(F.col("filed_date")))
-    return normalize_filings(with_filing_period(dated))
+def accepted_filings(records: DataFrame, keep_bad_dates: bool = False) -> DataFrame:
+    """The records whose date gives a period, with that period and with defaults applied.
+
+    With ``keep_bad_dates`` the others stay too, under the period of dates that are too short.
+    """
+    if not keep_bad_dates:
+        return normalize_filings(with_filing_period(records.where(dates.has_period())))
+    usable = F.when(dates.has_period(), F.col("filed_date")).otherwise("")
+    dated = with_filing_period(records.withColumn("usable_date", usable), "usable_date")
+    return normalize_filings(dated.drop("usable_date"))
 
 
 def with_event_profile(filings: DataFrame, taxonomy: Taxonomy) -> DataFrame:
@@ -68,15 +75,17 @@ def with_flags(filings: DataFrame, high_severity: int = HIGH_SEVERITY) -> DataFr
     """Add ``is_high_severity`` and ``is_market_moving`` to filings with an event profile."""
     return filings.withColumns(
         {
-            "is_high_severity": F.col("severity_score") >= high_severity,
-            "is_market_moving": F.col("preliminary_sentiment").isin(*MARKET_MOVING),
+            "is_high_severity": F.expr(f"severity_score >= {high_severity}"),
+            "is_market_moving": F.expr(f"preliminary_sentiment IN {MARKET_MOVING}"),
         }
     )
 
 
-def to_silver(records: DataFrame, taxonomy: Taxonomy, version: str = ETL_VERSION) -> DataFrame:
+def to_silver(
+    records: DataFrame, taxonomy: Taxonomy, version: str = ETL_VERSION, keep_bad_dates: bool = False
+) -> DataFrame:
     """One Silver row per accepted record, repeats included. Extra columns are carried along."""
-    profiled = with_event_profile(accepted_filings(records), taxonomy)
+    profiled = with_event_profile(accepted_filings(records, keep_bad_dates), taxonomy)
     return with_flags(profiled).withColumn("etl_version", F.lit(version))
 
 

@@ -25,7 +25,7 @@ def active_companies(records: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     The records are sketched once, and subtotals merge the sketches. A merged theta sketch depends
     only on the set of companies, so neither repeats nor row order move the estimate.
     """
-    dated = records.withColumn("report_month", year_month(leading_day(F.col("filed_date"))))
+    dated = records.withColumn("report_month", year_month(leading_day("filed_date")))
     usable = dated.where(is_filled("cik") & F.col("report_month").isNotNull())
     cells = (
         with_event_profile(usable, taxonomy)

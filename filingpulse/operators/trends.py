@@ -15,7 +15,7 @@ from filingpulse.operators.identity import first_arrivals
 
 def daily_signal_trend(records: DataFrame, replies: DataFrame) -> DataFrame:
     """For each day with filings and each signal: its count, its share and its trailing week."""
-    dated = records.withColumn("filing_day", leading_day(F.col("filed_date")))
+    dated = records.withColumn("filing_day", leading_day("filed_date"))
     filings = first_arrivals(dated.where(F.col("filing_day").isNotNull()), "filing_day")
     per_day = (
         with_trading_signal(with_reply_sentiment(filings, replies))
@@ -83,10 +83,11 @@ def taxonomy_change_impact(gold: DataFrame, proposal: Mapping[str, int]) -> Data
     """The filings and companies whose action would change if event types got new severities."""
     proposed = F.create_map(*(F.lit(value) for pair in proposal.items() for value in pair))
     severity = F.try_element_at(proposed.cast("map<string,long>"), F.col("event_type"))
-    actions = gold.where(F.col("event_type").isin(list(proposal))).select(
+    affected = gold.where(F.col("event_type").isin(list(proposal)))
+    actions = affected.withColumn("proposed_severity", severity).select(
         "event_type",
         F.col("recommended_action").alias("old_action"),
-        signals.recommended_action(F.col("sentiment_label"), severity).alias("new_action"),
+        signals.recommended_action(severity="proposed_severity").alias("new_action"),
         F.nullif("cik", F.lit("")).alias("cik"),
     )
     return (

@@ -2,89 +2,104 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filingpulse.functions.dates import in_utc
 from filingpulse.functions.text import is_filled
 from filingpulse.operators import feed, identity
 from filingpulse.operators.groups import narrow_to_keys
 from filingpulse.plans.report import JobReport, report
-from filingpulse.schemas import FEED_POLLS, FILINGS
+from filingpulse.schemas import FEED_POLLS, FILINGS, RECORD_TYPES, STRING, schema_of
 from filingpulse.session import cached
+from filingpulse.sources import files
 from filingpulse.sources.lake import Lake
 from filingpulse.sources.lookups import ItemCodes
-from filingpulse.sources.table import LoadedTable, Table
-from filingpulse.sources.tracker import Tracker
+from filingpulse.sources.table import Table
 
 
 def unreadable_polls(lake: Lake) -> Table:
     """The quarantine for polls whose answer is missing or is no well-formed feed."""
-    return lake.table("quarantine/feed_polls", FEED_POLLS)
+    return lake.table("quarantine/feed_polls", FEED_POLLS, key=("poll_id",))
 
 
 def records_without_id(lake: Lake) -> Table:
     """The quarantine for records that have no ``filing_id``."""
-    return lake.table("quarantine/records_without_id", FILINGS)
+    return lake.table("quarantine/records_without_id", FILINGS, key=("record_id",))
 
 
 def records_with_blank_key(lake: Lake) -> Table:
     """The quarantine for records that lack a field of their fingerprint."""
-    return lake.table("quarantine/records_with_blank_key", FILINGS)
+    return lake.table("quarantine/records_with_blank_key", FILINGS, key=("record_id",))
 
 
-def admitted_records(lake: Lake) -> LoadedTable:
-    """The records that ``admit_records`` has let through."""
-    return lake.loaded_table("bronze/admitted_records", FILINGS)
+def admitted_records(lake: Lake) -> Table:
+    """The records that ``admit_records`` has let through, each with the id of its run."""
+    return lake.table("bronze/admitted_records", schema_of(**RECORD_TYPES, run_id=STRING))
 
 
-def set_aside(quarantine: Table, rows: DataFrame, key: str) -> int:
+def set_aside(quarantine: Table, rows: DataFrame) -> int:
     """Add ``rows`` to a quarantine, each once over all runs, and count them."""
-    with cached(rows.to(quarantine.schema).dropDuplicates([key])) as distinct:
+    with cached(rows.to(quarantine.schema).distinct()) as distinct:
         count = distinct.count()
         if count:
-            quarantine.append_new(distinct, [key])
+            quarantine.append_new(distinct)
     return count
 
 
 def parse_for_ingest(polls: DataFrame) -> DataFrame:
     """Parsed polls that are cheap to cache: only the unreadable ones keep their text."""
-    return feed.parse_polls(polls).withColumn("xml", F.when(F.col("status") != "OK", F.col("xml")))
+    return feed.parse_polls(polls).withColumn("xml", F.expr("if(status = 'OK', NULL, xml)"))
 
 
 def set_aside_unreadable(lake: Lake, parsed_polls: DataFrame) -> int:
     """Quarantine and count the polls that could not be read."""
-    return set_aside(unreadable_polls(lake), parsed_polls.where(F.col("status") != "OK"), "poll_id")
+    return set_aside(unreadable_polls(lake), parsed_polls.where("status != 'OK'"))
 
 
-def unseen(filings: DataFrame, count: int, tracker: Tracker, load_id: str) -> DataFrame:
-    """Those of ``count`` filings that no load but ``load_id`` has brought in."""
-    seen = narrow_to_keys(tracker.read(without_load=load_id), filings, "filing_id", count)
+def adopt_tracker(lake: Lake, seen: DataFrame) -> None:
+    """Add to the lake's tracker what another tracker has seen."""
+    lake.tracker.append_new(seen)
+
+
+def as_seen_now(filings: DataFrame) -> DataFrame:
+    """The tracker's entries for ``filings``."""
+    return filings.select("filing_id", in_utc(F.current_timestamp()).alias("marked_at"))
+
+
+def unseen(lake: Lake, filings: DataFrame) -> DataFrame:
+    """Those of the cached ``filings`` that the lake's tracker does not know."""
+    seen = narrow_to_keys(lake.tracker.read_or_empty(), filings, "filing_id", filings.count())
     return identity.drop_seen(filings, seen)
 
 
-def _admit(lake: Lake, job: str, filings: DataFrame, output: LoadedTable) -> tuple[list[str], int]:
-    """Append the unseen ``filings`` to ``output``, then track them. Returns load ids and count.
+def _admit(lake: Lake, job: str, filings: DataFrame, output: Table) -> tuple[str, int]:
+    """Append the unseen ``filings`` to ``output``, then track them. Returns run id and count.
 
-    If an earlier run stopped between the two writes, whatever it stored is tracked first. That
-    holds even if this run has other input, so no filing is lost or stored twice.
+    A marker stands for as long as the two writes may disagree. A run that finds it takes over the
+    stopped run and first tracks whatever is stored, so nothing is lost or stored twice, even if
+    its input has changed meanwhile.
     """
-    tracker = Tracker(lake)
-    load_ids = [tracker.open_load(job)]
-    if output.has_rows_of(load_ids[0]):
-        tracker.mark(output.read_loads(load_ids[0]), load_ids[0])
-        tracker.close_load(job)
-        load_ids.append(tracker.open_load(job))
-
-    load_id = load_ids[-1]
-    with cached(filings), cached(unseen(filings, filings.count(), tracker, load_id)) as fresh:
+    marker = lake.path(f"state/unfinished/{job}")
+    run_id = files.read_marker(lake.spark, marker)
+    if run_id:
+        stored = output.read_or_empty().where(is_filled("filing_id")).select("filing_id")
+        lake.tracker.append_new(as_seen_now(stored.distinct()))
+    else:
+        run_id = uuid.uuid4().hex
+        files.write_marker(lake.spark, marker, run_id)
+
+    with cached(filings):
+        fresh = unseen(lake, filings)
         count = fresh.count()
         if count:
-            output.write(fresh, load_id)
-            tracker.mark(fresh, load_id)
-            tracker.close_load(job)
-    return load_ids, count
+            output.append(fresh.withColumn("run_id", F.lit(run_id)))
+            lake.tracker.append(as_seen_now(fresh))
+    files.write_marker(lake.spark, marker, "")
+    return run_id, count
 
 
 def ingest_feed(
@@ -93,7 +108,8 @@ def ingest_feed(
     """Land the filings that ``polls`` list for the first time in Bronze, and track them."""
     with cached(parse_for_ingest(polls)) as parsed:
         unreadable = set_aside_unreadable(lake, parsed)
-        _, landed = _admit(lake, "feed", feed.feed_records(parsed, item_codes, form), lake.bronze)
+        records = feed.feed_records(parsed, item_codes, form)
+        _, landed = _admit(lake, "ingest_feed", records, lake.bronze)
     return report("ingest_feed", {"unreadable_polls": unreadable, "landed": landed})
 
 
@@ -112,12 +128,11 @@ def flatten_feed(
 
 def admit_records(lake: Lake, records: DataFrame) -> tuple[DataFrame, JobReport]:
     """Store, track and return one record for each filing that has not been ingested yet."""
-    without_id = records.where(~is_filled("filing_id"))
-    unidentified = set_aside(records_without_id(lake), without_id, "record_id")
+    without_id = set_aside(records_without_id(lake), records.where(~is_filled("filing_id")))
     output = admitted_records(lake)
-    load_ids, admitted = _admit(lake, "records", identity.first_ingested(records), output)
-    figures = {"without_id": unidentified, "admitted": admitted}
-    return output.read_loads(*load_ids), report("admit_records", figures)
+    run_id, count = _admit(lake, "admit_records", identity.first_ingested(records), output)
+    admitted = output.read_or_empty().where(F.col("run_id") == run_id).drop("run_id")
+    return admitted, report("admit_records", {"without_id": without_id, "admitted": count})
 
 
 def fingerprint_records(
@@ -125,6 +140,6 @@ def fingerprint_records(
 ) -> tuple[DataFrame, JobReport]:
     """Give each record a fingerprint over ``fields``; set aside those with a blank one."""
     fingerprinted = identity.with_fingerprint(records, fields)
-    blank = fingerprinted.where(F.col("fingerprint").isNull())
-    figures = {"blank_key": set_aside(records_with_blank_key(lake), blank, "record_id")}
-    return identity.mark_first_records(fingerprinted), report("fingerprint_records", figures)
+    blank = set_aside(records_with_blank_key(lake), fingerprinted.where("fingerprint IS NULL"))
+    outcome = report("fingerprint_records", {"blank_key": blank})
+    return identity.mark_first_records(fingerprinted), outcome

@@ -42,10 +42,11 @@ def upsert_gold(
     Loads may overlap, repeat and come in any order. Only the periods that a filing of the load
     enters or leaves are rewritten.
     """
-    table, versions = current_gold(lake), lake.table("state/filing_versions", _VERSIONS)
+    table = current_gold(lake)
+    versions = lake.table("state/filing_versions", _VERSIONS, key=("record_id",))
     finish_rewrite(table)
     silver = to_silver(records.where(is_filled("filing_id")), taxonomy)
-    versions.append_new(silver.to(_VERSIONS).distinct(), _VERSIONS.names)
+    versions.append_new(silver.to(_VERSIONS).distinct())
 
     latest = last_rows(silver, ["filing_id"], ARRIVAL_ORDER)
     with cached(to_gold(sentiment(latest)).to(_CURRENT_GOLD)) as incoming:

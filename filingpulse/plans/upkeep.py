@@ -17,12 +17,12 @@ from filingpulse.sources.lake import Lake
 from filingpulse.sources.lookups import Taxonomy
 from filingpulse.sources.table import Table
 
-_FILE_VERSION = ["file_path", "modified_at"]
+_FILE_VERSION = ("file_path", "modified_at")
 
 
 def unpackable_files(lake: Lake) -> Table:
     """The files that compaction left out because they hold no single JSON object, unchanged."""
-    return lake.table("quarantine/unpackable_files", schemas.BRONZE_FILES)
+    return lake.table("quarantine/unpackable_files", schemas.BRONZE_FILES, key=_FILE_VERSION)
 
 
 def compact_bronze(lake: Lake, documents: DataFrame | None = None) -> JobReport:
@@ -32,7 +32,7 @@ def compact_bronze(lake: Lake, documents: DataFrame | None = None) -> JobReport:
     originals have expired loses nothing. The originals are left in place.
     """
     if documents is None:
-        documents = bronze_folder.read_loose_files(lake.spark, lake.bronze.table.path)
+        documents = bronze_folder.read_loose_files(lake.spark, lake.bronze.path)
     packed = bronze_folder.packed_table(lake)
     checked = bronze.with_fields(documents, keys=()).select(
         *documents.columns, F.col("fields").isNotNull().alias("is_object")
@@ -44,12 +44,12 @@ def compact_bronze(lake: Lake, documents: DataFrame | None = None) -> JobReport:
         ).first()
         earlier = packed.read_or_empty().where(F.col("saved_month").isin(months))
         missing = checked.where("is_object").join(
-            bronze_folder.unpack_lines(earlier), _FILE_VERSION, "left_anti"
+            bronze_folder.unpack_lines(earlier), list(_FILE_VERSION), "left_anti"
         )
         run_together(
             lake.spark,
             lambda: packed.append(bronze_folder.pack_lines(missing)),
-            lambda: unpackable_files(lake).append_new(checked.where("NOT is_object"), _FILE_VERSION),
+            lambda: unpackable_files(lake).append_new(checked.where("NOT is_object")),
         )
     return report("compact_bronze", {"read": read, "packed": objects, "set_aside": read - objects})
 

@@ -3,3 +3,36 @@
 Queries that run a job store its tables under a new scratch root and return what was stored. The
 ``*_sql`` modules state the same results in DuckDB's SQL, as an independent check.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+TOPICS = (
+    "ingestion",
+    "medallion",
+    "scoring",
+    "reports",
+    "trends",
+    "companies",
+    "quality",
+    "streams",
+    "learning",
+)
+
+
+def by_name() -> dict[str, Query]:
+    """All queries, topic by topic."""
+    modules = [importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

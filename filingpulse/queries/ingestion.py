@@ -11,15 +11,14 @@ from filingpulse.plans import ingest
 from filingpulse.schemas import RAW_FIELDS
 from filingpulse.sources.inputs import Inputs
 from filingpulse.sources.lake import Lake
-from filingpulse.sources.tracker import Tracker
 
 
 def ingest_feed_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the feed's unseen filings in Bronze and return what Bronze then holds."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
-    Tracker(lake).adopt(inputs.seen_filings.read())
+    ingest.adopt_tracker(lake, inputs.seen_filings.read())
     ingest.ingest_feed(lake, inputs.feed_polls.read(), inputs.item_codes)
-    return lake.bronze.read().select(*RAW_FIELDS)
+    return lake.bronze.read_or_empty().select(*RAW_FIELDS)
 
 
 def feed_entries(spark: SparkSession, data_dir: str, form: str = feed.DEFAULT_FORM) -> DataFrame:
@@ -59,6 +58,6 @@ def fingerprint_filings(
 def drop_seen_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record for each filing that the tracker does not know yet."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
-    Tracker(lake).adopt(inputs.seen_filings.read())
+    ingest.adopt_tracker(lake, inputs.seen_filings.read())
     admitted, _ = ingest.admit_records(lake, inputs.filings.read())
     return admitted.select("filing_id", "record_id", *RAW_FIELDS[1:])

@@ -6,11 +6,10 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filingpulse.plans import sentiment
+from filingpulse.plans import ingest, sentiment
 from filingpulse.schemas import PERIOD
 from filingpulse.sources.inputs import Inputs
 from filingpulse.sources.lake import Lake
-from filingpulse.sources.tracker import Tracker
 from filingpulse.streaming import bursts, dedup, medallion, replies, signals
 from filingpulse.streaming.runner import UNTIL_CAUGHT_UP
 
@@ -21,7 +20,7 @@ def land_stream_in_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each streamed record in Bronze once, and return what Bronze then holds."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
     medallion.land_records(lake, inputs.filings.stream(), UNTIL_CAUGHT_UP).awaitTermination()
-    return lake.bronze.read()
+    return lake.bronze.read_or_empty()
 
 
 def incremental_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +29,7 @@ def incremental_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     medallion.keep_gold_current(
         lake, inputs.filings.stream(), inputs.taxonomy, inputs.sentiment_replies, UNTIL_CAUGHT_UP
     ).awaitTermination()
-    return lake.live_gold.read().select(
+    return lake.gold.read_or_empty().select(
         *_FILING,
         "filed_date",
         "severity_score",
@@ -45,13 +44,13 @@ def incremental_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_feed_to_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the stream of feed polls into one lexicon-scored signal per unseen filing."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
-    Tracker(lake).adopt(inputs.seen_filings.read())
+    ingest.adopt_tracker(lake, inputs.seen_filings.read())
     labels = sentiment.from_lexicon(inputs.taxonomy, inputs.lexicon)
     polls = inputs.feed_polls.stream()
     medallion.follow_feed(
         lake, polls, inputs.item_codes, inputs.taxonomy, labels, UNTIL_CAUGHT_UP
     ).awaitTermination()
-    gold = lake.live_gold.read()
+    gold = lake.gold.read_or_empty()
     return gold.select(*_FILING, "severity_score", "sentiment_label", "trading_signal")
 
 
@@ -59,7 +58,7 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first record of each filing on the stream."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
     dedup.deduplicate(lake, inputs.filings.stream(), UNTIL_CAUGHT_UP).awaitTermination()
-    emitted = dedup.unique_filings(lake).read()
+    emitted = dedup.unique_filings(lake).read_or_empty()
     return emitted.select(
         "filing_id",
         "record_id",
@@ -78,7 +77,7 @@ def stream_dedup_horizon(
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
     records = inputs.filings.stream()
     dedup.deduplicate_within(lake, records, horizon, UNTIL_CAUGHT_UP).awaitTermination()
-    return dedup.emitted_filings(lake).read()
+    return dedup.emitted_filings(lake).read_or_empty()
 
 
 def stream_signal_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +105,7 @@ def stream_watchlist_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     signals.raise_watchlist_alerts(
         lake, inputs.filings.stream(), inputs.taxonomy, inputs.sentiment_replies, UNTIL_CAUGHT_UP
     ).awaitTermination()
-    return signals.watchlist_alerts(lake).read()
+    return signals.watchlist_alerts(lake).read_or_empty()
 
 
 def stream_company_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from filingpulse.sources import files
 from filingpulse.sources.lake import Lake
 from filingpulse.sources.table import Table, empty_frame
 
+_LANDED_FILE = r"\Aingest_date=[^/]+/part-[^/]+\.json\z"
 _RECORD_KEY = ',"record":'
 
 
@@ -40,7 +41,8 @@ def read_loose_files(spark: SparkSession, folder: str) -> DataFrame:
     text = spark.read.text(
         folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json"
     )
-    return filing_files(_as_documents(text, folder))
+    documents = filing_files(_as_documents(text, folder))
+    return documents.where(~F.col("file_path").rlike(_LANDED_FILE))
 
 
 def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,14 +50,15 @@ def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
     days = f"{folder}/ingest_date=*"
     if not files.count_matches(spark, days):
         return empty_frame(spark, BRONZE_FILES)
-    text = spark.read.text(days, recursiveFileLookup=True, pathGlobFilter="*.json")
-    return _as_documents(text, folder).where(F.col("file_path").contains("/load_id="))
+    text = spark.read.text(days, recursiveFileLookup=True)
+    return _as_documents(text, folder).where(F.col("file_path").rlike(_LANDED_FILE))
 
 
 def packed_table(lake: Lake) -> Table:
     """The packed copy: JSON Lines in folders by the month in which a file was saved."""
     schema = schema_of(value=STRING, saved_month=STRING)
-    return Table(lake.spark, lake.path("bronze/packed"), schema, ("saved_month",), "text")
+    path = lake.path("bronze/packed")
+    return Table(lake.spark, path, schema, partition_by=("saved_month",), file_format="text")
 
 
 def pack_lines(objects: DataFrame) -> DataFrame:
@@ -91,7 +94,7 @@ def unpack_lines(lines: DataFrame) -> DataFrame:
 
 def read_documents(lake: Lake) -> DataFrame:
     """Every document in the lake's Bronze, once, whether or not packed files still exist loose."""
-    spark, landing, packed = lake.spark, lake.bronze.table, packed_table(lake)
+    spark, landing, packed = lake.spark, lake.bronze, packed_table(lake)
     if packed.exists() and not landing.exists():
         loose = landed = empty_frame(spark, BRONZE_FILES)
     else:

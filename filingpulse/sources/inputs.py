@@ -9,23 +9,29 @@ from pyspark.sql.types import StructType
 
 from filingpulse import schemas
 from filingpulse.sources.lookups import ItemCodes, Lexicon, Taxonomy
-from filingpulse.sources.table import Table
+from filingpulse.sources.table import DocumentTable, Table
 
 
 class Inputs:
     """The tables under ``folder``. Only those that a job reads have to exist."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        def path(name: str) -> str:
+            return f"{str(folder).rstrip('/')}/{name}.parquet"
+
         def table(name: str, schema: StructType) -> Table:
-            return Table(spark, f"{str(folder).rstrip('/')}/{name}.parquet", schema)
+            return Table(spark, path(name), schema)
+
+        def documents(name: str, schema: StructType, key: str) -> Table:
+            return DocumentTable(spark, path(name), schema, key=(key,))
 
         self.filings = table("filings", schemas.FILINGS)
-        self.bronze_files = table("bronze_files", schemas.BRONZE_FILES)
-        self.feed_polls = table("feed_polls", schemas.FEED_POLLS)
+        self.bronze_files = documents("bronze_files", schemas.BRONZE_FILES, "file_path")
+        self.feed_polls = documents("feed_polls", schemas.FEED_POLLS, "poll_id")
         self.seen_filings = table("seen_filings", schemas.SEEN_FILINGS)
         self.sentiment_replies = table("sentiment_replies", schemas.SENTIMENT_REPLIES)
         self.scoring_calls = table("scoring_calls", schemas.SCORING_CALLS)
-        self.filing_texts = table("filing_texts", schemas.FILING_TEXTS)
+        self.filing_texts = documents("filing_texts", schemas.FILING_TEXTS, "text_id")
         self._taxonomy = table("event_taxonomy", schemas.EVENT_TAXONOMY)
         self._item_codes = table("item_codes", schemas.ITEM_CODES)
         self._lexicon = table("sentiment_lexicon", schemas.SENTIMENT_LEXICON)

@@ -8,14 +8,14 @@ from pyspark.sql.types import StructType
 from filingpulse import schemas
 from filingpulse.session import scratch_folder
 from filingpulse.sources.snapshots import Snapshots, SnapshotTable
-from filingpulse.sources.table import LoadedTable, Table
+from filingpulse.sources.table import Table
 
 
 class Lake:
     """The tables that several jobs share, and factories for those that belong to one job.
 
-    Streams append to ``live_silver`` and ``live_gold``, which a batch rebuild never replaces.
-    With a ``database``, Gold and its views are published there; otherwise in the session only.
+    A table has one writing job at a time. With a ``database``, Gold and its views are published
+    there; otherwise in the session only.
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None) -> None:
@@ -24,13 +24,18 @@ class Lake:
         self.database = database
         if not self.root:
             raise ValueError("The storage root must name a folder.")
-        self.bronze = LoadedTable(
-            Table(spark, self.path("bronze/filings"), schemas.BRONZE, ("ingest_date",), "json")
+        self.bronze = Table(
+            spark,
+            self.path("bronze/filings"),
+            schemas.BRONZE,
+            partition_by=("ingest_date",),
+            key=("record_id", "filing_id"),
+            file_format="json",
         )
-        self.silver = self.table("silver/filings", schemas.SILVER, schemas.PERIOD)
-        self.gold = self.table("gold/signals", schemas.GOLD, schemas.PERIOD)
-        self.live_silver = self.loaded_table("silver/live_filings", schemas.SILVER, schemas.PERIOD)
-        self.live_gold = self.loaded_table("gold/live_signals", schemas.GOLD, schemas.PERIOD)
+        by_filing = ("filing_id",)
+        self.silver = self.table("silver/filings", schemas.SILVER, schemas.PERIOD, key=by_filing)
+        self.gold = self.table("gold/signals", schemas.GOLD, schemas.PERIOD, key=by_filing)
+        self.tracker = self.table("state/seen_filings", schemas.SEEN_FILINGS, key=by_filing)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
@@ -41,15 +46,15 @@ class Lake:
         """The full path of ``name`` under the root."""
         return f"{self.root}/{name}"
 
-    def table(self, name: str, schema: StructType, partition_by: tuple[str, ...] = ()) -> Table:
+    def table(
+        self,
+        name: str,
+        schema: StructType,
+        partition_by: tuple[str, ...] = (),
+        key: tuple[str, ...] = (),
+    ) -> Table:
         """A plain Parquet table."""
-        return Table(self.spark, self.path(name), schema, partition_by)
-
-    def loaded_table(
-        self, name: str, schema: StructType, partition_by: tuple[str, ...] = ()
-    ) -> LoadedTable:
-        """A Parquet table that grows by repeatable loads."""
-        return LoadedTable(self.table(name, schema, partition_by))
+        return Table(self.spark, self.path(name), schema, partition_by, key)
 
     def snapshot_table(self, name: str, schema: StructType) -> SnapshotTable:
         """A Parquet table that is rewritten from its own earlier content."""

@@ -31,10 +31,12 @@ def in_periods(periods: Collection[Period]) -> Column:
 
 def rewrite_periods(table: Table, rows: DataFrame, periods: Collection[Period]) -> None:
     """Make ``rows`` the whole content of ``periods``. Call ``finish_rewrite`` before reading."""
-    if periods:
-        _staged(table).replace(rows)
-        files.write_marker(table.spark, _pending(table), json.dumps(sorted(periods)))
-        finish_rewrite(table)
+    if not any(files.exists(table.spark, _folder(table, period)) for period in periods):
+        table.append(rows)
+        return
+    _staged(table).replace(rows)
+    files.write_marker(table.spark, _pending(table), json.dumps(sorted(periods)))
+    finish_rewrite(table)
 
 
 def finish_rewrite(table: Table) -> None:
@@ -45,12 +47,16 @@ def finish_rewrite(table: Table) -> None:
     rows = _staged(table).read()
     table.replace_partitions(rows)
     stored_columns = StructType([field for field in table.schema if field.name not in PERIOD])
-    for year, month in set(map(tuple, json.loads(pending))) - periods_of(rows):
-        emptied = f"{table.path}/filing_year={year}/filing_month={month}"
-        Table(table.spark, emptied, stored_columns).replace(empty_frame(table.spark, stored_columns))
+    for emptied in set(map(tuple, json.loads(pending))) - periods_of(rows):
+        no_rows = empty_frame(table.spark, stored_columns)
+        Table(table.spark, _folder(table, emptied), stored_columns).replace(no_rows)
     files.write_marker(table.spark, _pending(table), "")
 
 
+def _folder(table: Table, period: Period) -> str:
+    return "/".join([table.path, *(f"{name}={value}" for name, value in zip(PERIOD, period))])
+
+
 def _staged(table: Table) -> Table:
     return Table(table.spark, f"{table.path}/_rewrite/rows", table.schema)
 

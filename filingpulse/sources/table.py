@@ -2,32 +2,35 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+import secrets
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from filingpulse.schemas import STRING
 from filingpulse.sources import files
 
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A typed DataFrame that the optimizer knows to be empty."""
-    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(0).select(*columns).limit(0)
+    return spark.range(0).drop("id").to(schema).limit(0)
 
 
 @dataclass(frozen=True)
 class Table:
-    """Files under ``path``. Writers keep the schema's columns and drop any others."""
+    """Files under ``path``. Writers keep the schema's columns and drop any others.
+
+    ``key`` names the columns that tell a stored row from a new one, if the table has such.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: tuple[str, ...] = ()
+    key: tuple[str, ...] = ()
     file_format: str = "parquet"
 
     def exists(self) -> bool:
@@ -36,8 +39,8 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows stored now. Fails if the table was never written."""
-        reader = self.spark.read.schema(self.schema).format(self.file_format)
-        return reader.load(self.path).selectExpr(*self.schema.names)
+        rows = self.spark.read.load(self.path, self.file_format, self.schema)
+        return rows.to(self.schema) if self.partition_by else rows
 
     def read_or_empty(self) -> DataFrame:
         """The rows stored now; none if the table was never written."""
@@ -50,7 +53,7 @@ class Table:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         # A file stream takes a folder or a glob. This glob also matches a table of a single file.
         parent, slash, name = self.path.rstrip("/").rpartition("/")
-        return reader.load(f"{parent}{slash}{{{name}}}").selectExpr(*self.schema.names)
+        return reader.load(f"{parent}{slash}{{{name}}}").to(self.schema)
 
     def replace(self, rows: DataFrame, **metrics: Column) -> dict[str, int]:
         """Make ``rows`` the whole table. Returns their number, as ``rows``, and any ``metrics``."""
@@ -65,62 +68,49 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into and leave the others untouched."""
-        self._writer(self._sized(rows)).save(
-            self.path, mode="overwrite", partitionOverwriteMode="dynamic"
-        )
-
-    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the ``rows`` whose key is not stored yet, so that a rerun doubles nothing."""
-        self.append(rows.join(self.read_or_empty(), list(keys), "left_anti"))
+        writer = self._writer(self._sized(rows))
+        writer.save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to the table."""
-        self._writer(self._sized(rows)).save(self.path, mode="append")
+        # Under the default attempt id, this write would also commit what a killed one left behind.
+        attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
+        self._writer(self._sized(rows)).save(self.path, mode="append", **attempt)
+
+    def append_new(self, rows: DataFrame) -> None:
+        """Add the ``rows`` whose key is not stored yet, so that a rerun doubles nothing."""
+        if not self.key:
+            raise ValueError(f"{self.path} has no key.")
+        offered = rows.to(self.schema).alias("offered")
+        same_key = F.expr(" AND ".join(f"offered.{name} <=> stored.{name}" for name in self.key))
+        self.append(offered.join(self.read_or_empty().alias("stored"), same_key, "left_anti"))
 
     def _sized(self, rows: DataFrame) -> DataFrame:
         """Gather small partitions into one file each and split large ones over many tasks."""
-        return rows.hint("rebalance", *self.partition_by)
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.to(self.schema).write.format(self.file_format).partitionBy(*self.partition_by)
 
 
 @dataclass(frozen=True)
-class LoadedTable:
-    """A table that grows by named loads. Writing a load again replaces it, so retries are safe.
+class DocumentTable(Table):
+    """A table of documents, which cost far more to parse or score than to read.
 
-    Each load has a ``load_id`` folder of its own below the table's other partition folders.
+    They compress so well that a good deal of work can lie in too few row groups to keep all cores
+    busy. Such a table is spread out by its key as it is read; a large one is read as it lies.
     """
 
-    table: Table
-
     def read(self) -> DataFrame:
-        """The rows of all loads; none before the first."""
-        return self.table.read_or_empty()
-
-    def read_with_load_id(self) -> DataFrame:
-        """The rows of all loads, each with its ``load_id``."""
-        return self._by_load().read_or_empty()
-
-    def read_loads(self, *load_ids: str) -> DataFrame:
-        """The rows of some loads."""
-        return self.read_with_load_id().where(F.col("load_id").isin(*load_ids)).drop("load_id")
-
-    def has_rows_of(self, load_id: str) -> bool:
-        """Whether any part of a load is stored."""
-        folders = "*=*/" * len(self.table.partition_by)
-        pattern = f"{self.table.path}/{folders}load_id={load_id}"
-        return files.count_matches(self.table.spark, pattern) > 0
-
-    def write(self, rows: DataFrame, load_id: str) -> None:
-        """Store ``rows`` as the load ``load_id``."""
-        if not re.fullmatch(r"[\w.-]+", load_id):
-            raise ValueError(f"A load id holds only letters, digits, '_', '.' and '-': {load_id!r}")
-        self._by_load().replace_partitions(rows.withColumn("load_id", F.lit(load_id)))
-
-    def _by_load(self) -> Table:
-        return replace(
-            self.table,
-            schema=StructType([*self.table.schema, StructField("load_id", STRING)]),
-            partition_by=(*self.table.partition_by, "load_id"),
-        )
+        """The documents stored now."""
+        return self._spread(super().read())
+
+    def stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
+        """The documents as a stream of the files that are added."""
+        return self._spread(super().stream(max_files_per_trigger))
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        cores = self.spark.sparkContext.defaultParallelism
+        file_count, size = files.folder_size(self.spark, self.path)
+        is_lumped = file_count < cores and size < cores * _ROW_GROUP_BYTES
+        return rows.repartition(cores, *self.key) if is_lumped else rows

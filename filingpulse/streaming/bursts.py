@@ -21,7 +21,7 @@ from filingpulse.session import cached, run_together
 from filingpulse.sources.lake import Lake
 from filingpulse.sources.lookups import Taxonomy
 from filingpulse.sources.snapshots import SnapshotTable
-from filingpulse.sources.table import LoadedTable
+from filingpulse.sources.table import Table
 from filingpulse.streaming.runner import EVERY_TEN_MINUTES, MicroBatch, Trigger, start_job
 
 DEFAULT_PAUSE = timedelta(hours=72)
@@ -33,18 +33,19 @@ def open_bursts(lake: Lake) -> SnapshotTable:
     return lake.snapshot_table("state/open_bursts", schema)
 
 
-def _burst_log(lake: Lake) -> LoadedTable:
+def _burst_log(lake: Lake) -> Table:
+    """Records by burst. Only maxima and distinct ids are read, so a retry may log a row twice."""
     schema = schema_of(
         cik=STRING, burst_start=TIMESTAMP, filing_id=STRING, arrived_at=TIMESTAMP, severity=LONG
     )
-    return lake.loaded_table("live/burst_records", schema)
+    return lake.table("live/burst_records", schema)
 
 
 def filing_bursts(lake: Lake, min_filings: int = 3) -> DataFrame:
     """The bursts so far, open ones included, that have at least ``min_filings`` distinct filings."""
     return (
         _burst_log(lake)
-        .read()
+        .read_or_empty()
         .groupBy("cik", "burst_start")
         .agg(
             F.max("arrived_at").alias("burst_end"),
@@ -77,7 +78,7 @@ def detect_bursts(
     """
     # Records within one slice as long as the pause always share a burst, so a slice can stand in
     # for all of them, and a company's timeline has at most one row per slice.
-    time_slice = floor_divide(epoch_micros(F.col("arrived_at")), span_micros(pause))
+    time_slice = floor_divide(epoch_micros("arrived_at"), span_micros(pause))
 
     def store(batch: MicroBatch) -> None:
         state = open_bursts(lake)
@@ -96,11 +97,11 @@ def detect_bursts(
             logged = batch.rows.join(chained, ["cik", "slice"])
             run_together(
                 chained.sparkSession,
-                lambda: _burst_log(lake).write(logged, batch.load_id),
+                lambda: _burst_log(lake).append(logged),
                 lambda: state.write(still_open, batch.number),
             )
 
-    identified = records.where(is_filled("cik") & is_filled("filing_id"))
+    identified = records.where(is_filled("cik", "filing_id"))
     sliced = with_event_profile(identified, taxonomy).select(
         "cik",
         "filing_id",

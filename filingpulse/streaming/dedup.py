@@ -13,7 +13,7 @@ from filingpulse.operators.horizon import emit_once_per_horizon
 from filingpulse.schemas import FILINGS, LONG, STRING, TIMESTAMP, schema_of
 from filingpulse.sources.lake import Lake
 from filingpulse.sources.snapshots import SnapshotTable
-from filingpulse.sources.table import LoadedTable
+from filingpulse.sources.table import Table
 from filingpulse.streaming.first_arrivals import start_on_first_arrivals
 from filingpulse.streaming.runner import EVERY_TEN_MINUTES, MicroBatch, Trigger, start_job
 
@@ -23,9 +23,9 @@ _EMISSION = {"record_id": LONG, "filing_id": STRING, "arrived_at": TIMESTAMP}
 _EMITTED = schema_of(**_EMISSION, cik=STRING, event_type=STRING)
 
 
-def unique_filings(lake: Lake) -> LoadedTable:
+def unique_filings(lake: Lake) -> Table:
     """The first record of every filing."""
-    return lake.loaded_table("live/unique_filings", FILINGS)
+    return lake.table("live/unique_filings", FILINGS, key=("filing_id",))
 
 
 def deduplicate(
@@ -34,15 +34,15 @@ def deduplicate(
     """Append each filing's first record to ``unique_filings``, however late its repeats come."""
 
     def store(batch: MicroBatch) -> None:
-        unique_filings(lake).write(batch.rows, batch.load_id)
+        batch.append(unique_filings(lake), batch.rows)
 
     identified = records.where(is_filled("filing_id"))
     return start_on_first_arrivals(lake, "deduplicate", identified, ["filing_id"], store, trigger)
 
 
-def emitted_filings(lake: Lake) -> LoadedTable:
+def emitted_filings(lake: Lake) -> Table:
     """The records that ``deduplicate_within`` has let through."""
-    return lake.loaded_table("live/emitted_filings", _EMITTED)
+    return lake.table("live/emitted_filings", _EMITTED, key=("record_id",))
 
 
 def remembered_filings(lake: Lake) -> SnapshotTable:
@@ -70,7 +70,7 @@ def deduplicate_within(
             remembered.withColumn("is_new", F.lit(False))
         )
         emitted = emit_once_per_horizon(known, horizon)
-        emitted_filings(lake).write(emitted.where("is_new"), batch.load_id)
+        batch.append(emitted_filings(lake), emitted.where("is_new"))
         newest = known.agg(F.max("arrived_at")).scalar()
         memory.write(emitted.where(F.col("arrived_at") >= newest - F.lit(horizon)), batch.number)
 

@@ -13,13 +13,13 @@ from filingpulse.operators.gold import to_gold
 from filingpulse.operators.groups import narrow_to_keys
 from filingpulse.operators.silver import to_silver
 from filingpulse.plans import ingest
+from filingpulse.plans.publish import refresh_views
 from filingpulse.plans.sentiment import Sentiment, from_replies
 from filingpulse.schemas import RECORD_TYPES, STRING, schema_of
 from filingpulse.session import cached, run_together
 from filingpulse.sources.lake import Lake
 from filingpulse.sources.lookups import ItemCodes, Taxonomy
-from filingpulse.sources.table import LoadedTable, Table
-from filingpulse.sources.tracker import Tracker
+from filingpulse.sources.table import Table
 from filingpulse.streaming import first_arrivals
 from filingpulse.streaming.runner import EVERY_TEN_MINUTES, MicroBatch, Trigger, start_job
 
@@ -31,7 +31,7 @@ def land_records(
 
     def store(batch: MicroBatch) -> None:
         dated = batch.rows.withColumn("ingest_date", F.col("arrived_at").cast("date"))
-        lake.bronze.write(dated, batch.load_id)
+        batch.append(lake.bronze, dated)
 
     return first_arrivals.start_on_first_arrivals(
         lake, "land_records", records, ["record_id"], store, trigger
@@ -39,19 +39,20 @@ def land_records(
 
 
 def _append_silver_and_gold(
-    lake: Lake, records: DataFrame, taxonomy: Taxonomy, sentiment: Sentiment, load_id: str
+    lake: Lake, batch: MicroBatch, silver: DataFrame, sentiment: Sentiment
 ) -> None:
-    silver = to_silver(records, taxonomy)
     run_together(
-        records.sparkSession,
-        lambda: lake.live_silver.write(silver, load_id),
-        lambda: lake.live_gold.write(to_gold(sentiment(silver)), load_id),
+        silver.sparkSession,
+        lambda: batch.append(lake.silver, silver),
+        lambda: batch.append(lake.gold, to_gold(sentiment(silver))),
     )
+    refresh_views(lake)
 
 
-def rejected_records(lake: Lake) -> LoadedTable:
+def rejected_records(lake: Lake) -> Table:
     """The streamed records that could not become Silver rows, each with its reason."""
-    return lake.loaded_table("quarantine/stream_records", schema_of(**RECORD_TYPES, reason=STRING))
+    schema = schema_of(**RECORD_TYPES, reason=STRING)
+    return lake.table("quarantine/stream_records", schema, key=("record_id",))
 
 
 def keep_gold_current(
@@ -65,9 +66,7 @@ def keep_gold_current(
 
     ``replies`` is read afresh for every micro-batch. A filing without a reply by then is NEUTRAL.
     """
-    reason = F.when(~has_period(F.col("filed_date")), "BAD_FILED_DATE").when(
-        ~is_filled("filing_id"), "NO_FILING_ID"
-    )
+    reason = F.when(~has_period(), "BAD_FILED_DATE").when(~is_filled("filing_id"), "NO_FILING_ID")
     is_usable = F.col("reason").isNull()
 
     def store(batch: MicroBatch) -> None:
@@ -76,8 +75,8 @@ def keep_gold_current(
             cached(first_arrivals.first_of_new_keys(rows.where(is_usable), ["filing_id"])) as fresh,
         ):
             answers = narrow_to_keys(replies.read(), fresh, "filing_id", fresh.count())
-            _append_silver_and_gold(lake, fresh, taxonomy, from_replies(answers), batch.load_id)
-            rejected_records(lake).write(rows.where(~is_usable).distinct(), batch.load_id)
+            _append_silver_and_gold(lake, batch, to_silver(fresh, taxonomy), from_replies(answers))
+            batch.append(rejected_records(lake), rows.where(~is_usable).distinct())
 
     judged = records.withColumn("reason", reason)
     marked = first_arrivals.with_new_key_marks(judged, ["filing_id"], eligible=is_usable)
@@ -94,21 +93,22 @@ def follow_feed(
 ) -> StreamingQuery:
     """Take each filing that the polls list for the first time through Bronze, Silver and Gold.
 
-    The lake's tracker, which batch ingestion uses too, decides what is new. It is written last and
-    a repeated micro-batch ignores its own entries, so it finds the same filings again.
+    The lake's tracker, which batch ingestion uses too, decides what is new. It is written last, so
+    a filing counts as seen only once all three tables hold it. A seen filing gets no second chance,
+    so a malformed date does not cost it its signal.
     """
-    tracker = Tracker(lake)
 
     def store(batch: MicroBatch) -> None:
         with (
             cached(ingest.parse_for_ingest(batch.rows)) as parsed,
             cached(feed.feed_records(parsed, item_codes)) as listed,
-            cached(ingest.unseen(listed, listed.count(), tracker, batch.load_id)) as fresh,
+            cached(ingest.unseen(lake, listed)) as fresh,
         ):
             ingest.set_aside_unreadable(lake, parsed)
             if fresh.count():
-                lake.bronze.write(fresh, batch.load_id)
-                _append_silver_and_gold(lake, fresh, taxonomy, sentiment, batch.load_id)
-                tracker.mark(fresh, batch.load_id)
+                batch.append(lake.bronze, fresh)
+                silver = to_silver(fresh, taxonomy, keep_bad_dates=True)
+                _append_silver_and_gold(lake, batch, silver, sentiment)
+                lake.tracker.append(ingest.as_seen_now(fresh))
 
     return start_job(lake, "follow_feed", polls, store, trigger)

@@ -19,7 +19,7 @@ from filingpulse.schemas import BOOLEAN, DOUBLE, LONG, STRING, TIMESTAMP, schema
 from filingpulse.session import run_together
 from filingpulse.sources.lake import Lake
 from filingpulse.sources.snapshots import SnapshotTable
-from filingpulse.sources.table import LoadedTable
+from filingpulse.sources.table import Table
 from filingpulse.streaming.runner import EVERY_TEN_MINUTES, MicroBatch, Trigger, start_job
 
 DEFAULT_DEADLINE = timedelta(hours=1)
@@ -31,9 +31,9 @@ _JOINED = schema_of(
 )
 
 
-def settled_records(lake: Lake) -> LoadedTable:
+def settled_records(lake: Lake) -> Table:
     """The records whose deadline has passed, each with its reply or the fallback."""
-    return lake.loaded_table("live/settled_records", _JOINED)
+    return lake.table("live/settled_records", _JOINED, key=("record_id",))
 
 
 def waiting_rows(lake: Lake) -> SnapshotTable:
@@ -44,7 +44,7 @@ def waiting_rows(lake: Lake) -> SnapshotTable:
 def joined_records(lake: Lake, deadline: timedelta = DEFAULT_DEADLINE) -> DataFrame:
     """Every record so far: the settled ones, and the waiting ones as they would settle now."""
     waiting = waiting_rows(lake).read()
-    return settled_records(lake).read().unionByName(_join(waiting, waiting, deadline))
+    return settled_records(lake).read_or_empty().unionByName(_join(waiting, waiting, deadline))
 
 
 def _join(records: DataFrame, replies: DataFrame, deadline: timedelta) -> DataFrame:
@@ -86,7 +86,7 @@ def join_replies(
         is_spent = F.coalesce(arrived_at, replied_at + F.lit(deadline)) < settled_until
         run_together(
             known.sparkSession,
-            lambda: settled_records(lake).write(settled, batch.load_id),
+            lambda: batch.append(settled_records(lake), settled),
             lambda: waiting.write(known.where(~is_spent.eqNullSafe(True)).distinct(), batch.number),
         )
 
@@ -94,7 +94,7 @@ def join_replies(
         "filing_id",
         "replied_at",
         F.col("label").alias("sentiment_label"),
-        signals.confidence(F.col("label"), F.col("scores")).alias("sentiment_confidence"),
+        signals.confidence().alias("sentiment_confidence"),
     )
     both = records.select("filing_id", "record_id", "arrived_at").unionByName(
         answers, allowMissingColumns=True

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from filingpulse.session import session_settings
+from filingpulse.sources import files
 from filingpulse.sources.lake import Lake
+from filingpulse.sources.table import Table
 
 # Keyword arguments of DataStreamWriter.trigger.
 Trigger = Mapping[str, Any]
@@ -31,11 +33,18 @@ _BATCH_SETTINGS = {"spark.sql.adaptive.enabled": "true"}
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """One delivery. After a stop it is handed over again with the same rows, number and load id."""
+    """One delivery. If it was cut short, it is handed over again with the same rows and number."""
 
     rows: DataFrame
     number: int
-    load_id: str
+    is_retry: bool
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Append exactly once. Only a retry pays for looking up which rows are already stored."""
+        if self.is_retry:
+            table.append_new(rows)
+        else:
+            table.append(rows)
 
 
 def start_job(
@@ -45,11 +54,15 @@ def start_job(
     store: Callable[[MicroBatch], None],
     trigger: Trigger,
 ) -> StreamingQuery:
-    """Start or resume ``job``. Calling ``store`` twice with a batch must equal calling it once."""
+    """Start or resume ``job``. Retrying ``store`` must leave what one complete call leaves."""
+    last_started = lake.path(f"checkpoints/{job}/last_started_batch")
 
     def on_batch(rows: DataFrame, number: int) -> None:
+        is_retry = files.read_marker(lake.spark, last_started) == str(number)
+        if not is_retry:
+            files.write_marker(lake.spark, last_started, str(number))
         with session_settings(rows.sparkSession, _BATCH_SETTINGS):
-            store(MicroBatch(rows, number, f"{job}-{number:06d}"))
+            store(MicroBatch(rows, number, is_retry))
 
     spark = stream.sparkSession
     unset = {key: value for key, value in _STATE_STORE.items() if spark.conf.get(key, None) is None}

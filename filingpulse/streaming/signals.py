@@ -24,7 +24,7 @@ from filingpulse.session import cached
 from filingpulse.sources.lake import Lake
 from filingpulse.sources.lookups import Taxonomy
 from filingpulse.sources.snapshots import SnapshotTable
-from filingpulse.sources.table import LoadedTable, Table
+from filingpulse.sources.table import Table
 from filingpulse.streaming.first_arrivals import start_on_first_arrivals
 from filingpulse.streaming.runner import EVERY_TEN_MINUTES, MicroBatch, Trigger, start_job
 
@@ -78,7 +78,7 @@ def count_signal_windows(
     timed = records.select(
         "filing_id",
         *ARRIVAL_ORDER,
-        dates.instant_seconds(F.col("filed_datetime")).alias("published"),
+        dates.instant_seconds("filed_datetime").alias("published"),
     ).where(is_filled("filing_id") & published.isNotNull())
     return start_on_first_arrivals(
         lake, "count_signal_windows", timed, ["filing_id"], store, trigger
@@ -159,12 +159,12 @@ def _summary_changes(paired: DataFrame) -> DataFrame:
         "trading_signal",
         "recommended_action",
         sign.alias("filing_count"),
-        (sign * basis_points(F.col("sentiment_confidence"))).alias("confidence_points"),
+        (sign * basis_points()).alias("confidence_points"),
         (sign * F.col("severity_score")).alias("severity_total"),
     )
 
 
-def watchlist_alerts(lake: Lake) -> LoadedTable:
+def watchlist_alerts(lake: Lake) -> Table:
     """One alert per company and bearish high-severity filing."""
     schema = schema_of(
         cik=STRING,
@@ -176,7 +176,7 @@ def watchlist_alerts(lake: Lake) -> LoadedTable:
         recommended_action=STRING,
         filing_url=STRING,
     )
-    return lake.loaded_table("live/watchlist_alerts", schema)
+    return lake.table("live/watchlist_alerts", schema, key=("cik", "filing_id"))
 
 
 def raise_watchlist_alerts(
@@ -191,13 +191,11 @@ def raise_watchlist_alerts(
     def store(batch: MicroBatch) -> None:
         with _with_signals(batch.rows, replies) as filings:
             bearish = filings.where(F.col("trading_signal") == "BEARISH")
-            alerts = gold.with_recommended_action(bearish)
-            watchlist_alerts(lake).write(
-                alerts.withColumnRenamed("arrived_at", "alerted_at"), batch.load_id
-            )
+            alerts = bearish.withColumnRenamed("arrived_at", "alerted_at")
+            batch.append(watchlist_alerts(lake), gold.with_recommended_action(alerts))
 
     keys = ["cik", "filing_id"]
-    identified = records.where(is_filled("cik") & is_filled("filing_id"))
+    identified = records.where(is_filled("cik", "filing_id"))
     severe = (
         with_event_profile(normalize_filings(identified), taxonomy)
         .where(F.col("severity_score") >= HIGH_SEVERITY)
@@ -248,8 +246,8 @@ def track_company_states(
 
     dated = (
         normalize_filings(records)
-        .withColumn("last_day", dates.leading_day(F.col("filed_date")))
-        .where(is_filled("cik") & is_filled("filing_id") & F.col("last_day").isNotNull())
+        .withColumn("last_day", dates.leading_day("filed_date"))
+        .where(is_filled("cik", "filing_id") & F.col("last_day").isNotNull())
         .select("cik", "filing_id", "company_name", "event_type", "last_day", "record_id")
     )
     return start_job(lake, "track_company_states", dated, store, trigger)
