@@ -21,7 +21,7 @@ from filingpulse.session import build_session
 from filingpulse.sources.inputs import Inputs
 from filingpulse.sources.lake import Lake
 from filingpulse.sources.table import Table
-from filingpulse.streaming import bursts, dedup, medallion, replies, signals
+from filingpulse.streaming import bursts, dedup, intake, medallion, replies, signals
 from filingpulse.streaming.runner import EVERY_TEN_MINUTES, UNTIL_CAUGHT_UP, Trigger
 
 Options = dict[str, dict[str, Any]]
@@ -88,7 +88,7 @@ class Run:
         if args.sentiment == "lexicon":
             return sentiment.from_lexicon(inputs.taxonomy, inputs.lexicon)
         if args.sentiment == "replies":
-            return lambda silver: sentiment.from_replies(inputs.sentiment_replies.read())(silver)
+            return sentiment.from_replies(inputs.sentiment_replies.read())
         scorer = pkgutil.resolve_name(args.sentiment)
         pacing = Pacing(args.batch_size, args.pause, args.parallel_calls)
         return sentiment.from_model(self.lake, inputs.taxonomy, scorer, pacing)
@@ -176,7 +176,13 @@ def refresh_months(run: Run) -> JobReport:
 def merge_answers(run: Run) -> JobReport:
     """Merge the classifier's replies and a rescoring run into the stored answers."""
     merge.merge_replies(run.lake, run.inputs.sentiment_replies.read())
-    return merge.merge_rescoring_run(run.lake, run.inputs.scoring_calls.read())
+    return merge.merge_rescoring_run(run.lake, run.inputs.scoring_calls.read_or_empty())
+
+
+@_command(_ROOT)
+def relabel_gold(run: Run) -> JobReport:
+    """Bring the stored answers into Gold, rewriting only the months that change."""
+    return merge.relabel_gold(run.lake)
 
 
 @_command(_ROOT)
@@ -185,6 +191,12 @@ def compact_bronze(run: Run) -> JobReport:
     return upkeep.compact_bronze(run.lake)
 
 
+@_command(_ROOT)
+def compact_periods(run: Run) -> JobReport:
+    """Rewrite the months of Silver and Gold that hold many small files."""
+    return upkeep.compact_periods(run.lake)
+
+
 @_command(_ROOT)
 def validate_records(run: Run) -> JobReport:
     """Split the raw records into a clean and a flagged table."""
@@ -219,9 +231,7 @@ def stream_gold(run: Run) -> StreamingQuery:
     return medallion.keep_gold_current(run.lake, run.stream(), taxonomy, answers, run.trigger)
 
 
-@_command(
-    _ROOT | _STREAM | {"--horizon-hours": {"type": float, "help": "forget a filing after this long"}}
-)
+@_command(_ROOT | _STREAM | {"--horizon-hours": {"type": float, "help": "how long to remember"}})
 def stream_dedup(run: Run) -> StreamingQuery:
     """Pass each filing on once, for ever or per horizon."""
     if run.args.horizon_hours is None:
@@ -271,6 +281,12 @@ def stream_bursts(run: Run) -> StreamingQuery:
     return bursts.detect_bursts(run.lake, run.stream(), run.inputs.taxonomy, trigger=run.trigger)
 
 
+@_command(_ROOT | _STREAM)
+def stream_intake(run: Run) -> StreamingQuery:
+    """Count the records, and the unusable ones, per hour of arrival."""
+    return intake.count_intake(run.lake, run.stream(), run.inputs.taxonomy, trigger=run.trigger)
+
+
 @_command(_ROOT | _CUTOFF)
 def learn_sentiment(run: Run) -> JobReport:
     """Learn sentiment from the analysts' verdicts and score the newer texts."""

@@ -7,8 +7,6 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from filingpulse.functions.text import matches_whole
-
 Period = tuple[int, int]
 
 # The (year, month) under which filings without a date, or with too short a date, are stored.
@@ -55,8 +53,8 @@ def instant_seconds(text: str) -> Column:
     """Seconds since 1970 UTC of a real ``yyyy-MM-ddTHH:mm:ss`` with a zone, else null."""
 
     def seconds(*positions: int) -> str:
-        terms = zip(positions, (3600, 60, 1))
-        return " + ".join(f"try_cast(substr({text}, {at}, 2) AS INT) * {unit}" for at, unit in terms)
+        numbers = (f"try_cast(substr({text}, {position}, 2) AS INT)" for position in positions)
+        return " + ".join(f"{number} * {unit}" for number, unit in zip(numbers, (3600, 60, 1)))
 
     day = f"unix_date(try_cast(left({text}, {_DATE_LENGTH}) AS DATE))"
     clock, offset = seconds(12, 15, 18), seconds(21, 24)

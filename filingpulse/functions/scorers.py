@@ -33,7 +33,7 @@ def _as_result(label: str | None, scores: Mapping[str, float]) -> dict:
 
 
 def word_count_scorer(positive: Iterable[str], negative: Iterable[str]) -> Scorer:
-    """A scorer that weighs polar words and, like hosted ones, refuses a batch with an empty text."""
+    """A scorer that weighs polar words. Like hosted ones, it fails a batch with an empty text."""
     positive, negative = frozenset(positive), frozenset(negative)
     word_pattern = regex.compile(r"\p{L}+")
 

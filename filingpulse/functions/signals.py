@@ -14,6 +14,7 @@ SIGNAL_OF_LABEL = {
 }
 LABELS = tuple(SIGNAL_OF_LABEL)
 SIGNALS = tuple(SIGNAL_OF_LABEL.values())
+TELLING_LABELS = tuple(label for label, signal in SIGNAL_OF_LABEL.items() if signal != "NEUTRAL")
 
 # What a filing gets when the classifier gave no usable answer.
 FALLBACK_LABEL = "NEUTRAL"
@@ -26,7 +27,8 @@ TOP_SEVERITY = 5
 
 def confidence(label: str = "label", scores: str = "scores") -> Column:
     """The score that the label names, case aside, to four places; 0.5 without such a score."""
-    cases = (rf"WHEN {label} RLIKE r'(?i)\A{name}\z' THEN {scores}.{name.lower()}" for name in LABELS)
+    names = map(str.lower, LABELS)
+    cases = (rf"WHEN {label} RLIKE r'(?i)\A{name}\z' THEN {scores}.{name}" for name in names)
     named = f"CASE {' '.join(cases)} END"
     return F.expr(f"coalesce(round({named}, {CONFIDENCE_PLACES}), {FALLBACK_CONFIDENCE}D)")
 
@@ -48,5 +50,6 @@ def recommended_action(label: str = "sentiment_label", severity: str = "severity
         CASE WHEN {label} = 'MIXED' THEN 'MONITOR'
             WHEN {severity} < {HIGH_SEVERITY} THEN 'ROUTINE'
             WHEN {label} = 'POSITIVE' THEN 'MONITOR_OPPORTUNITY'
-            WHEN {label} = 'NEGATIVE' THEN if({severity} < {TOP_SEVERITY}, 'REVIEW', 'IMMEDIATE_REVIEW')
+            WHEN {label} = 'NEGATIVE' AND {severity} < {TOP_SEVERITY} THEN 'REVIEW'
+            WHEN {label} = 'NEGATIVE' THEN 'IMMEDIATE_REVIEW'
             ELSE 'ROUTINE' END""")

@@ -35,9 +35,5 @@ def truncate_text(text: Column, max_chars: int | None = CLASSIFIER_TEXT_LIMIT) -
 
 
 def words(text: Column) -> Column:
-    """The runs of Unicode letters in ``text``, lower-cased; null has none.
-
-    Words are cut apart first, because lower-casing can add combining marks that are no letters.
-    """
-    spaced = F.array_join(F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0), " ")
-    return F.when(text.rlike(r"\p{L}"), F.split(F.lower(spaced), " ")).otherwise(F.array())
+    """The runs of Unicode letters in ``text``; null has none."""
+    return F.coalesce(F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0), F.array())

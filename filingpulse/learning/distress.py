@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from filingpulse.functions import dates
 from filingpulse.functions.text import is_filled
-from filingpulse.operators.silver import with_event_profile
 from filingpulse.plans.report import JobReport, report
 from filingpulse.schemas import BOOLEAN, DOUBLE, STRING, schema_of
 from filingpulse.session import cached
@@ -48,16 +47,21 @@ def company_histories(
     """
     since_cutoff = dates.epoch_micros("arrived_at", epoch=cutoff)
     period = dates.floor_divide(since_cutoff, dates.span_micros(forecast))
-    sentiment = F.col("preliminary_sentiment")
     periods = (
-        with_event_profile(records.where(is_filled("cik")), taxonomy)
-        .select("cik", period.alias("period"), "filing_id", sentiment)
+        records.where(is_filled("cik"))
+        .select(
+            "cik",
+            period.alias("period"),
+            "filing_id",
+            taxonomy.rates_event_as("BEARISH").alias("is_bearish"),
+            taxonomy.rates_event_as("CRITICAL").alias("is_critical"),
+        )
         .distinct()
         .groupBy("cik", "period")
         .agg(
             F.count("*").alias("filings"),
-            F.count_if(sentiment == "BEARISH").alias("bearish"),
-            F.count_if(sentiment == "CRITICAL").alias("critical"),
+            F.count_if("is_bearish").alias("bearish"),
+            F.count_if("is_critical").alias("critical"),
         )
     )
 

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filingpulse.functions.text import is_valid_cik
-from filingpulse.operators.groups import with_group_summary
-from filingpulse.session import cut_lineage
+from filingpulse.operators.groups import fits_broadcast, with_group_summary
 from filingpulse.sources.lookups import Taxonomy
+from filingpulse.sources.table import stored_copy
 
 
 def _with_company(records: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def _joint_filers(filers: DataFrame) -> DataFrame:
     """One row per joint ``filing`` and ``company``, with its ``lowest`` and ``highest`` company."""
     memberships = (
         filers.select(F.trim("accession_number").alias("filing"), "company")
-        .where(F.col("filing") != "")
+        .where("filing != '' AND company IS NOT NULL")
         .distinct()
     )
     summarised = with_group_summary(
@@ -43,53 +43,50 @@ def _joint_filers(filers: DataFrame) -> DataFrame:
         lowest=F.min("company"),
         highest=F.max("company"),
     )
-    return summarised.where(F.col("members") > 1)
+    return summarised.where("members > 1")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, max_nodes: int) -> DataFrame:
     """Link the higher neighbours of each node to the lowest node around it."""
     both_ways = edges.toDF("node", "other").union(edges.select("low", "high"))
-    around = with_group_summary(both_ways, "node", spread_by="other", lowest=F.min("other"))
-    return around.where(F.col("other") > F.col("node")).select(
-        F.col("other").alias("high"), F.least("lowest", "node").alias("low")
-    )
+    around = with_group_summary(both_ways, "node", "other", max_nodes, lowest=F.min("other"))
+    return around.where("other > node").selectExpr("other AS high", "least(lowest, node) AS low")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, max_nodes: int) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
-    around = with_group_summary(edges, "high", spread_by="low", lowest=F.min("low"))
-    moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return around.select(moved.alias("high"), F.col("lowest").alias("low"))
+    around = with_group_summary(edges, "high", "low", max_nodes, lowest=F.min("low"))
+    return around.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a lower neighbour has no other neighbour."""
-    ends = edges.select(F.col("high").alias("node"), F.lit(True).alias("is_high")).union(
-        edges.select("low", F.lit(False))
-    )
-    nodes = ends.groupBy("node").agg((F.some("is_high") & (F.count("*") > 1)).alias("is_unsettled"))
-    return nodes.where("is_unsettled").isEmpty()
+def _count_nodes(edges: DataFrame) -> tuple[int, int]:
+    """The number of nodes, and of those that have a lower neighbour and any other besides."""
+    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
+    nodes = ends.groupBy("node").agg(F.expr("some(is_high) AND count(*) > 1 AS is_unsettled"))
+    return tuple(nodes.agg(F.count("*"), F.count_if("is_unsettled")).first())
 
 
-def _link_to_lowest(edges: DataFrame) -> DataFrame:
+def _link_to_lowest(edges: DataFrame) -> tuple[DataFrame, int]:
     """Rewire ``(high, low)`` edges until each node points at the lowest node of its component.
 
     Alternating the two star steps (Kiveris et al., "Connected Components in MapReduce and Beyond")
-    takes a number of passes that grows with the logarithm of a chain's length, and never adds edges.
+    shortens chains by a factor in each pass and never adds edges. Also gives the number of nodes.
     """
-    edges = cut_lineage(edges.distinct())
-    while not _are_stars(edges):
-        edges = cut_lineage(_small_star(_large_star(edges).distinct()).distinct())
-    return edges
+    while True:
+        edges, _ = stored_copy(edges.distinct())
+        nodes, unsettled = _count_nodes(edges)
+        if not unsettled:
+            return edges, nodes
+        edges = _small_star(_large_star(edges, nodes).distinct(), nodes)
 
 
 def cofiler_groups(records: DataFrame) -> DataFrame:
     """Each company with the lowest company number and the size of its group of joint filers."""
     filers = _with_company(records)
-    edges = _joint_filers(filers).where(F.col("company") != F.col("lowest"))
-    stars = _link_to_lowest(edges.select("company", "lowest").toDF("high", "low"))
+    edges = _joint_filers(filers).where("company != lowest").select("company", "lowest")
+    stars, nodes = _link_to_lowest(edges.toDF("high", "low"))
     linked = stars.toDF("company", "group").union(stars.select("low", "low").distinct())
-    groups = with_group_summary(linked, "group", spread_by="company", size=F.count("*"))
+    groups = with_group_summary(linked, "group", "company", nodes, size=F.count("*"))
     companies = filers.select("company").distinct()
     return companies.join(groups, "company", "left").select(
         _as_cik(F.col("company")).alias("cik"),
@@ -98,6 +95,17 @@ def cofiler_groups(records: DataFrame) -> DataFrame:
     )
 
 
+def _offers(ties: DataFrame, tie_count: int, level: DataFrame) -> DataFrame:
+    """For each ``company`` tied to one of ``level``, the lowest ``source`` on offer per tie."""
+    if fits_broadcast(tie_count):
+        touched = level.join(F.broadcast(ties), "company").groupBy("tie")
+        offers = ties.join(F.broadcast(touched.agg(F.min("source").alias("nearest"))), "tie")
+    else:
+        touched = ties.join(level, "company", "left")
+        offers = with_group_summary(touched, "tie", "company", nearest=F.min("source"))
+    return offers.where("nearest IS NOT NULL").selectExpr("company", "nearest AS source")
+
+
 def distress_exposure(records: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """Each company's fewest links to a distressed one, and the lowest such company at that range.
 
@@ -106,25 +114,24 @@ def distress_exposure(records: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     filers = _with_company(records)
     # The many joint filings of the same two companies are one and the same tie.
     tie = F.struct("lowest", "highest", F.when(F.col("members") > 2, F.col("filing")).alias("id"))
-    ties = cut_lineage(_joint_filers(filers).select(tie.alias("tie"), "company").distinct())
-
-    distressed = filers.where(F.col("event_type").isin(taxonomy.critical_event_types))
-    levels = [cut_lineage(distressed.select("company", F.col("company").alias("source")).distinct())]
-    while not levels[-1].isEmpty():
-        offers = ties.join(levels[-1], "company", "left")
-        reached = (
-            with_group_summary(offers, "tie", spread_by="company", nearest=F.min("source"))
-            .where(F.col("nearest").isNotNull())
+    memberships = _joint_filers(filers).select(tie.alias("tie"), "company")
+    ties, tie_count = stored_copy(memberships.distinct())
+
+    distressed = filers.where(taxonomy.rates_event_as("CRITICAL"))
+    sources = distressed.selectExpr("company", "company AS source", "0L AS hops").distinct()
+    level, found = stored_copy(sources)
+    levels = [level]
+    while found:
+        reached = _offers(ties, tie_count, level).withColumn("hops", F.lit(len(levels)))
+        # Ties run both ways, so a neighbour that is not new belongs to one of the last two levels.
+        nearest = (
+            reduce(DataFrame.union, levels[-2:], reached)
             .groupBy("company")
-            .agg(F.min("nearest").alias("source"))
+            .agg(F.min("source").alias("source"), F.min("hops").alias("hops"))
         )
-        # Ties run both ways, so a neighbour that is not new belongs to one of the last two levels.
-        known = reduce(DataFrame.union, levels[-2:])
-        levels.append(cut_lineage(reached.join(known, "company", "left_anti")))
+        level, found = stored_copy(nearest.where(f"hops = {len(levels)}"))
+        levels.append(level)
 
-    numbered = (level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))
-    return reduce(DataFrame.union, numbered).select(
-        _as_cik(F.col("company")).alias("cik"),
-        F.col("hops").cast("long"),
-        _as_cik(F.col("source")).alias("source_cik"),
+    return reduce(DataFrame.union, levels).select(
+        _as_cik(F.col("company")).alias("cik"), "hops", _as_cik(F.col("source")).alias("source_cik")
     )

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from filingpulse.functions.dates import leading_day, year_month
 from filingpulse.functions.signals import HIGH_SEVERITY, TOP_SEVERITY
 from filingpulse.functions.text import is_filled
-from filingpulse.operators.gold import with_reply_sentiment, with_trading_signal
-from filingpulse.operators.groups import first_rows
+from filingpulse.operators.gold import with_reply_label, with_trading_signal
+from filingpulse.operators.groups import first_rows, salt
 from filingpulse.operators.sequences import with_previous
 from filingpulse.operators.silver import normalize_filings, with_event_profile
 from filingpulse.schemas import ARRIVAL_ORDER
@@ -115,7 +115,7 @@ def rolling_risk(records: DataFrame, taxonomy: Taxonomy, replies: DataFrame) ->
     label, severity = F.col("sentiment_label"), F.col("severity_score")
     signed = F.when(label == "POSITIVE", severity).when(label == "NEGATIVE", -severity).otherwise(0)
     days = (
-        with_reply_sentiment(filings, replies)
+        with_reply_label(filings, replies)
         .groupBy("cik", "filing_day")
         .agg(
             F.count("*").alias("filing_count"),
@@ -161,7 +161,7 @@ def distress_precursors(
     records: DataFrame, taxonomy: Taxonomy, replies: DataFrame, within_days: int = 90
 ) -> DataFrame:
     """How often each event type and signal was followed by a critical filing of the company."""
-    filings = with_reply_sentiment(company_filings(records, "event_type"), replies)
+    filings = with_reply_label(company_filings(records, "event_type"), replies)
     days = (
         with_trading_signal(filings)
         .groupBy("cik", F.unix_date("filing_day").alias("day"), "event_type", "trading_signal")
@@ -171,7 +171,7 @@ def distress_precursors(
     later_days = (
         Window.partitionBy("cik").orderBy(F.desc("day")).rangeBetween(Window.unboundedPreceding, -1)
     )
-    critical_day = F.when(F.col("event_type").isin(taxonomy.critical_event_types), F.col("day"))
+    critical_day = F.when(taxonomy.rates_event_as("CRITICAL"), F.col("day"))
     leads = days.withColumn("lead_days", F.min(critical_day).over(later_days) - F.col("day"))
 
     followed = F.when(F.col("lead_days") <= within_days, F.col("filings")).otherwise(0)
@@ -214,24 +214,27 @@ def link_amendments(records: DataFrame, within_days: int = 90) -> DataFrame:
     day_key = ["cik", "event_type", "filing_day"]
     is_original, is_amendment = F.col("form_type") == "8-K", F.col("form_type") == "8-K/A"
     filings = company_filings(records, "form_type", "event_type")
+    # A day's answer goes back to its amendments in parts, in case there are very many of them.
+    filings = filings.withColumn("salt", F.when(is_amendment, salt("filing_id")))
 
     days = filings.groupBy(*day_key).agg(
         F.max(F.when(is_original, F.struct(*_HISTORY_ORDER, "filing_id"))).alias("original"),
-        F.some(is_amendment).alias("is_amended"),
+        F.collect_set("salt").alias("salts"),
     )
     so_far = Window.partitionBy("cik", "event_type").orderBy("filing_day")
     days_after = F.datediff("filing_day", "original.filing_day").cast("long")
     originals = (
         days.withColumn("original", F.max("original").over(so_far))
-        .where(F.col("is_amended") & (days_after <= within_days))
+        .where(days_after <= within_days)
         .select(
             *day_key,
+            F.explode("salts").alias("salt"),
             F.col("original.filing_id").alias("original_filing_id"),
             days_after.alias("days_after"),
         )
     )
     return (
         filings.where(is_amendment)
-        .join(originals, day_key, "left")
+        .join(originals, [*day_key, "salt"], "left")
         .select("cik", "filing_id", "event_type", "filing_day", "original_filing_id", "days_after")
     )

@@ -37,6 +37,15 @@ def with_reply_sentiment(filings: DataFrame, replies: DataFrame) -> DataFrame:
     return with_scoring_fallback(filings.join(answers, "filing_id", "left"))
 
 
+def with_reply_label(filings: DataFrame, replies: DataFrame) -> DataFrame:
+    """Add only as much of the label as decides signal and action: any other reads NEUTRAL.
+
+    Most replies are neutral, and skipping them at the scan keeps them out of the shuffle.
+    """
+    telling = replies.where(F.col("label").isin(*signals.TELLING_LABELS))
+    return with_reply_sentiment(filings, telling).drop("sentiment_confidence", "fell_back")
+
+
 def with_trading_signal(rows: DataFrame) -> DataFrame:
     """Add ``trading_signal`` to rows with a label."""
     return rows.withColumn("trading_signal", signals.trading_signal())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # How many tasks the rows of one key can be spread over.
@@ -46,28 +46,34 @@ def salt(spread_by: str, salts: int = SALTS) -> Column:
 
 
 def with_group_summary(
-    rows: DataFrame, key: str, spread_by: str, **aggregates: Column
+    rows: DataFrame, key: str, spread_by: str, max_keys: int | None = None, **aggregates: Column
 ) -> DataFrame:
     """Add to each row some ``aggregates`` over all rows of its key. Null keys are left out.
 
-    A window or a plain join would put all rows of a key into one task. Here they are split by a
-    hash of ``spread_by``, and the summary is copied once for each part that the key really has.
+    A window or a plain join would put all rows of a key into one task. If ``max_keys``, a proven
+    bound on the number of keys, is small, the summaries are broadcast. Otherwise a key's rows are
+    split by a hash of ``spread_by``, and its summary is copied once for each part that it has.
     """
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    if fits_broadcast(max_keys):
+        return rows.join(F.broadcast(rows.groupBy(key).agg(*named)), key)
     salted = rows.withColumn("salt", salt(spread_by))
-    summaries = salted.groupBy(key).agg(
-        F.collect_set("salt").alias("salts"),
-        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
-    )
+    summaries = salted.groupBy(key).agg(F.collect_set("salt").alias("salts"), *named)
     per_part = summaries.select(key, F.explode("salts").alias("salt"), *aggregates)
     return salted.join(per_part, [key, "salt"]).drop("salt")
 
 
+def fits_broadcast(row_count: int | None) -> bool:
+    """Whether that many narrow rows, such as keys, may be sent to every executor."""
+    return row_count is not None and row_count <= MAX_BROADCAST_KEYS
+
+
 def narrow_to_keys(table: DataFrame, batch: DataFrame, key: str, batch_rows: int) -> DataFrame:
     """Prepare a large ``table`` for a join with ``batch``, which has ``batch_rows`` rows.
 
     The keys of a small batch filter the table as it is scanned, so its history is not shuffled for
     every few new rows. For a large batch the table is returned whole and the join shuffles it.
     """
-    if batch_rows > MAX_BROADCAST_KEYS:
+    if not fits_broadcast(batch_rows):
         return table
     return table.join(F.broadcast(batch.select(key)), key, "left_semi")

@@ -1,4 +1,4 @@
-"""Deduplication with a horizon: a filing is emitted again once its last emission is long enough ago.
+"""Deduplication with a horizon: a filing is emitted again once its last emission is old enough.
 
 Whether a record is emitted depends on the emission before it, so a filing's records have to be
 walked in order. To keep that walk short for a filing with very many records, time is cut into

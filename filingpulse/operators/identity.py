@@ -46,7 +46,7 @@ def first_arrivals(records: DataFrame, *columns: str) -> DataFrame:
 
 
 def first_ingested(records: DataFrame) -> DataFrame:
-    """Per non-empty ``filing_id``, the record that the poller stamped first; unstamped ones last."""
+    """Per non-empty ``filing_id``, the record with the earliest ``ingested_at``; blanks last."""
     ranked = records.where(is_filled("filing_id")).withColumns(
         {"unstamped": ~is_filled("ingested_at"), "stamp": F.coalesce("ingested_at", F.lit(""))}
     )

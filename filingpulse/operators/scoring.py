@@ -15,7 +15,7 @@ from filingpulse.sources.lookups import Lexicon, Taxonomy
 def with_event_text(
     filings: DataFrame, taxonomy: Taxonomy, max_chars: int | None = CLASSIFIER_TEXT_LIMIT
 ) -> DataFrame:
-    """Add ``event_text``, the event's template with the company's name in it, and ``was_truncated``.
+    """Add ``event_text``, the event's template filled with the company, and ``was_truncated``.
 
     The name is inserted literally, whatever characters it holds.
     """
@@ -38,8 +38,9 @@ def with_lexicon_scores(rows: DataFrame, text: Column, lexicon: Lexicon) -> Data
     share of all weight, not a calibrated probability.
     """
     positive, negative = lexicon.words("POSITIVE"), lexicon.words("NEGATIVE")
-    polar = F.filter(words(text), lambda word: word.isin(positive + negative))
-    are_positive = F.transform(polar, lambda word: word.isin(positive))
+    # Words are cut apart first, because lower-casing can add combining marks that are no letters.
+    polar = F.filter(words(text), lambda word: F.lower(word).isin(positive + negative))
+    are_positive = F.transform(polar, lambda word: F.lower(word).isin(positive))
     counted = rows.withColumn("polarities", computed_once(are_positive)).select(
         *rows.columns,
         F.size(F.array_remove("polarities", False)).cast("long").alias("positive_words"),

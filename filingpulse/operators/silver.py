@@ -81,12 +81,15 @@ def with_flags(filings: DataFrame, high_severity: int = HIGH_SEVERITY) -> DataFr
     )
 
 
-def to_silver(
-    records: DataFrame, taxonomy: Taxonomy, version: str = ETL_VERSION, keep_bad_dates: bool = False
-) -> DataFrame:
-    """One Silver row per accepted record, repeats included. Extra columns are carried along."""
-    profiled = with_event_profile(accepted_filings(records, keep_bad_dates), taxonomy)
-    return with_flags(profiled).withColumn("etl_version", F.lit(version))
+def enrich(accepted: DataFrame, taxonomy: Taxonomy, version: str = ETL_VERSION) -> DataFrame:
+    """Complete rows of ``accepted_filings`` to Silver rows. Extra columns are carried along."""
+    flagged = with_flags(with_event_profile(accepted, taxonomy))
+    return flagged.withColumn("etl_version", F.lit(version))
+
+
+def to_silver(records: DataFrame, taxonomy: Taxonomy, version: str = ETL_VERSION) -> DataFrame:
+    """One Silver row per accepted record, repeats included."""
+    return enrich(accepted_filings(records), taxonomy, version)
 
 
 def with_item_event_type(rows: DataFrame, item_codes: ItemCodes) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from filingpulse.functions import signals
 from filingpulse.functions.dates import Period, leading_day
-from filingpulse.operators.gold import with_reply_sentiment, with_trading_signal
+from filingpulse.operators.gold import with_reply_label, with_trading_signal
 from filingpulse.operators.identity import first_arrivals
 
 
@@ -18,7 +18,7 @@ def daily_signal_trend(records: DataFrame, replies: DataFrame) -> DataFrame:
     dated = records.withColumn("filing_day", leading_day("filed_date"))
     filings = first_arrivals(dated.where(F.col("filing_day").isNotNull()), "filing_day")
     per_day = (
-        with_trading_signal(with_reply_sentiment(filings, replies))
+        with_trading_signal(with_reply_label(filings, replies))
         .groupBy("filing_day")
         .agg(
             F.count("*").alias("day_total"),

@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 from filingpulse import schemas
 from filingpulse.functions.text import is_filled
 from filingpulse.operators import answers
-from filingpulse.operators.gold import to_gold
-from filingpulse.operators.groups import last_rows, narrow_to_keys
-from filingpulse.operators.silver import to_silver
+from filingpulse.operators.gold import to_gold, with_recommended_action, with_trading_signal
+from filingpulse.operators.groups import last_rows, narrow_to_keys, ordered_row
+from filingpulse.operators.silver import accepted_filings, enrich, to_silver
+from filingpulse.plans.publish import refresh_views
 from filingpulse.plans.report import JobReport, report
 from filingpulse.plans.sentiment import Sentiment
 from filingpulse.schemas import ARRIVAL_ORDER, LONG, PERIOD, STRING, TIMESTAMP, schema_of
-from filingpulse.session import cached
 from filingpulse.sources.lake import Lake
 from filingpulse.sources.lookups import Taxonomy
-from filingpulse.sources.periods import finish_rewrite, in_periods, periods_of, rewrite_periods
+from filingpulse.sources.periods import finish_rewrite, in_periods, rewrite_periods, rows_per_period
 from filingpulse.sources.snapshots import SnapshotTable
 from filingpulse.sources.table import Table
 
@@ -45,32 +45,38 @@ def upsert_gold(
     table = current_gold(lake)
     versions = lake.table("state/filing_versions", _VERSIONS, key=("record_id",))
     finish_rewrite(table)
-    silver = to_silver(records.where(is_filled("filing_id")), taxonomy)
-    versions.append_new(silver.to(_VERSIONS).distinct())
-
-    latest = last_rows(silver, ["filing_id"], ARRIVAL_ORDER)
-    with cached(to_gold(sentiment(latest)).to(_CURRENT_GOLD)) as incoming:
-        filings = incoming.count()
-
-        def of_incoming(rows: DataFrame) -> DataFrame:
-            narrowed = narrow_to_keys(rows, incoming, "filing_id", filings)
-            return narrowed.join(incoming, "filing_id", "left_semi")
-
-        stored = table.read_or_empty()
-        periods = periods_of(incoming.unionByName(of_incoming(stored)))
-        candidates = (
-            stored.where(in_periods(periods))
-            .withColumn("is_incoming", F.lit(False))
-            .unionByName(incoming.withColumn("is_incoming", F.lit(True)))
-        )
-        counts = of_incoming(versions.read()).groupBy("filing_id").agg(F.count("*").alias("known"))
-        merged = (
-            last_rows(candidates, ["filing_id"], (*ARRIVAL_ORDER, "is_incoming"))
-            .join(counts, "filing_id", "left")
-            .withColumn("version_count", F.coalesce("known", "version_count"))
-        )
-        rewrite_periods(table, merged, periods)
-    return report("upsert_gold", {"filings": filings, "rewritten_periods": len(periods)})
+    accepted = accepted_filings(records.where(is_filled("filing_id")))
+    versions.append_new(accepted.to(_VERSIONS).distinct())
+    sizes = rows_per_period(accepted)
+    loaded, load_rows = accepted.select("filing_id").distinct(), sum(sizes.values())
+
+    def near_load(rows: DataFrame) -> DataFrame:
+        return narrow_to_keys(rows, loaded, "filing_id", load_rows)
+
+    known_versions = near_load(versions.read()).groupBy("filing_id")
+    counts = known_versions.agg(F.count("*").alias("version_count"))
+    latest = enrich(last_rows(accepted, ["filing_id"], ARRIVAL_ORDER), taxonomy)
+    merged = to_gold(sentiment.attach(latest)).join(counts, "filing_id").to(_CURRENT_GOLD)
+    periods = set(sizes)
+    if table.exists():
+        stored = table.read()
+        periods.update(rows_per_period(near_load(stored).join(loaded, "filing_id", "left_semi")))
+        merged = _latest_versions(stored.where(in_periods(periods)), merged)
+    rewrite_periods(table, merged, periods)
+    return report("upsert_gold", {"records": load_rows, "rewritten_periods": len(periods)})
+
+
+def _latest_versions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Per filing, the later of its stored and incoming row, with the newer count of versions."""
+    both = stored.withColumn("is_incoming", F.lit(False)).unionByName(
+        incoming.withColumn("is_incoming", F.lit(True))
+    )
+    row = ordered_row(both.columns, ("filing_id", "version_count"), (*ARRIVAL_ORDER, "is_incoming"))
+    return (
+        both.groupBy("filing_id")
+        .agg(F.max("version_count").alias("version_count"), F.max(row).alias("row"))
+        .select("filing_id", "version_count", "row.*")
+    )
 
 
 def _silver_by_load(lake: Lake) -> Table:
@@ -87,7 +93,7 @@ def refresh_months(lake: Lake, records: DataFrame, taxonomy: Taxonomy, load_id:
     table = _silver_by_load(lake)
     finish_rewrite(table)
     added = to_silver(records, taxonomy).withColumn("load_id", F.lit(load_id)).to(table.schema)
-    periods = periods_of(added)
+    periods = set(rows_per_period(added))
     kept = table.read_or_empty().where(in_periods(periods) & ~F.col("load_id").eqNullSafe(load_id))
     rewrite_periods(table, kept.unionByName(added), periods)
     return report("refresh_months", {"rewritten_periods": len(periods)})
@@ -130,6 +136,25 @@ def merge_rescoring_run(lake: Lake, calls: DataFrame) -> JobReport:
     return report_calls(calls)
 
 
+def relabel_gold(lake: Lake) -> JobReport:
+    """Bring the stored answers into Gold, rewriting only the months in which a row changes.
+
+    This corrects filings that were NEUTRAL only because their answer came late or was rescored.
+    """
+    finish_rewrite(lake.gold)
+    sentiment = ("sentiment_label", "sentiment_confidence")
+    latest = stored_answers(lake).read().select("filing_id", F.struct(*sentiment).alias("answer"))
+    paired = lake.gold.read().join(latest, "filing_id", "left")
+    changes = rows_per_period(paired.where(F.col("answer") != F.struct(*sentiment)))
+    relabelled = paired.where(in_periods(changes)).withColumns(
+        {name: F.coalesce(f"answer.{name}", name) for name in sentiment}
+    )
+    rewrite_periods(lake.gold, with_recommended_action(with_trading_signal(relabelled)), changes)
+    refresh_views(lake)
+    figures = {"changed_rows": sum(changes.values()), "rewritten_periods": len(changes)}
+    return report("relabel_gold", figures)
+
+
 def report_calls(calls: DataFrame) -> JobReport:
     """Count the logged calls, and the failed and short ones among them."""
     return report("scoring_calls", answers.count_call_outcomes(calls).first().asDict())

@@ -46,16 +46,17 @@ def rebuild_silver(lake: Lake, taxonomy: Taxonomy, documents: DataFrame | None =
     )
     with cached(parsed):
         read, accepted = parsed.agg(F.count("*"), F.count_if(F.col("reason").isNull())).first()
-        written, rejected = run_together(
+        outcomes = run_together(
             lake.spark,
             lambda: lake.silver.replace(to_silver(bronze.accepted_records(parsed), taxonomy)),
             lambda: rejected_files(lake).replace(bronze.rejected_documents(parsed)),
         )
-    require_equal(read=read, rejected_or_written=rejected["rows"] + written["rows"])
+    written, rejected = (outcome["rows"] for outcome in outcomes)
+    require_equal(read=read, rejected_or_written=rejected + written)
     silver = lake.silver.read()
     return report(
         "rebuild_silver",
-        {"read": read, "parsed": accepted, "rejected": rejected["rows"], "written": written["rows"]},
+        {"read": read, "parsed": accepted, "rejected": rejected, "written": written},
         event_distribution=reports.event_distribution(silver),
         top_high_severity=reports.top_high_severity(silver),
     )
@@ -67,9 +68,9 @@ def rebuild_silver_from_records(lake: Lake, taxonomy: Taxonomy, records: DataFra
     return report("rebuild_silver_from_records", {"written": written["rows"]})
 
 
-def replace_gold(lake: Lake, gold: DataFrame) -> dict[str, int]:
+def replace_gold(lake: Lake, gold: DataFrame, rebalance: bool = True) -> dict[str, int]:
     """Store Gold rows that carry ``fell_back``, count those, and let the views show the result."""
-    written = lake.gold.replace(gold, fell_back=F.count_if("fell_back"))
+    written = lake.gold.replace(gold, rebalance, fell_back=F.count_if("fell_back"))
     refresh_views(lake)
     return written
 
@@ -77,7 +78,8 @@ def replace_gold(lake: Lake, gold: DataFrame) -> dict[str, int]:
 def rebuild_gold(lake: Lake, sentiment: Sentiment) -> JobReport:
     """Replace Gold from stored Silver, with one row for each Silver row."""
     silver = lake.silver.read()
-    written = replace_gold(lake, to_gold(sentiment(silver)))
+    scored = to_gold(sentiment.attach(silver))
+    written = replace_gold(lake, scored, rebalance=not sentiment.is_row_by_row)
     gold = lake.gold.read()
     silver_rows, gold_rows = run_together(lake.spark, silver.count, gold.count)
     require_equal(silver_rows=silver_rows, gold_rows=gold_rows)

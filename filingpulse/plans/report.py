@@ -43,8 +43,9 @@ class JobReport:
 
 def report(job: str, figures: Mapping[str, float | None], **listings: DataFrame) -> JobReport:
     """Fetch the head of each listing, log the report and return it."""
-    heads = [rows.limit(MAX_LISTED_ROWS) for rows in listings.values()]
-    fetched = run_together(heads[0].sparkSession, *(head.collect for head in heads)) if heads else []
+    heads, fetched = [rows.limit(MAX_LISTED_ROWS) for rows in listings.values()], []
+    if heads:
+        fetched = run_together(heads[0].sparkSession, *(head.collect for head in heads))
     result = JobReport(job, dict(figures), dict(zip(listings, fetched)))
     _log.info("%s", result)
     return result

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,18 +18,27 @@ from filingpulse.plans.report import JobReport, report
 from filingpulse.sources.lake import Lake
 from filingpulse.sources.lookups import Lexicon, Taxonomy
 
-# Takes Silver rows and adds sentiment_label, sentiment_confidence and fell_back to each.
-Sentiment = Callable[[DataFrame], DataFrame]
+
+@dataclass(frozen=True)
+class Sentiment:
+    """``attach`` adds ``sentiment_label``, ``sentiment_confidence`` and ``fell_back`` to Silver.
+
+    If it works row by row, Gold inherits Silver's layout by month and is written without a shuffle.
+    """
+
+    attach: Callable[[DataFrame], DataFrame]
+    is_row_by_row: bool = False
 
 
 def from_replies(replies: DataFrame) -> Sentiment:
     """Use the answers that an outside classifier has already given."""
-    return partial(with_reply_sentiment, replies=replies)
+    return Sentiment(partial(with_reply_sentiment, replies=replies))
 
 
 def from_lexicon(taxonomy: Taxonomy, lexicon: Lexicon) -> Sentiment:
     """Score each filing's event text with the lexicon; no service is needed."""
-    return partial(with_lexicon_sentiment, taxonomy=taxonomy, lexicon=lexicon)
+    attach = partial(with_lexicon_sentiment, taxonomy=taxonomy, lexicon=lexicon)
+    return Sentiment(attach, is_row_by_row=True)
 
 
 def from_model(
@@ -47,7 +57,7 @@ def from_model(
         answers = scored.select(*text_key, "sentiment_label", "sentiment_confidence", "fell_back")
         return silver.join(answers, text_key, "left")
 
-    return with_model_sentiment
+    return Sentiment(with_model_sentiment)
 
 
 def score_texts(

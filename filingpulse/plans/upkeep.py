@@ -1,4 +1,4 @@
-"""Upkeep around the main flow: packing Bronze, validating records and tracking company names."""
+"""Upkeep: packing small files, validating records and tracking company names."""
 
 from __future__ import annotations
 
@@ -9,10 +9,11 @@ from pyspark.sql.types import ArrayType
 from filingpulse import schemas
 from filingpulse.functions.dates import year_month
 from filingpulse.operators import bronze, companies, quality
+from filingpulse.plans.publish import refresh_views
 from filingpulse.plans.report import JobReport, report, require_equal
 from filingpulse.schemas import DATE, LONG, STRING, schema_of
 from filingpulse.session import cached, run_together
-from filingpulse.sources import bronze_folder
+from filingpulse.sources import bronze_folder, periods
 from filingpulse.sources.lake import Lake
 from filingpulse.sources.lookups import Taxonomy
 from filingpulse.sources.table import Table
@@ -70,6 +71,18 @@ def compaction_by_month(lake: Lake, documents: DataFrame) -> DataFrame:
     )
 
 
+def compact_periods(lake: Lake, max_small_files: int = 16) -> JobReport:
+    """Rewrite the months of Silver and Gold that streams have left with many small files."""
+    figures = {}
+    for name, table in {"silver_periods": lake.silver, "gold_periods": lake.gold}.items():
+        periods.finish_rewrite(table)
+        crowded = periods.crowded_periods(table, max_small_files)
+        periods.rewrite_periods(table, table.read().where(periods.in_periods(crowded)), crowded)
+        figures[name] = len(crowded)
+    refresh_views(lake)
+    return report("compact_periods", figures)
+
+
 def clean_records(lake: Lake) -> Table:
     """The records that passed validation."""
     return lake.table("quality/clean_records", schemas.FILINGS)
@@ -94,8 +107,8 @@ def validate_records(lake: Lake, records: DataFrame, taxonomy: Taxonomy) -> JobR
 
     stored = clean.read().select("record_id").union(flagged.read().select("record_id"))
     places = stored.withColumn("places", F.lit(1)).union(records.select("record_id", F.lit(0)))
-    misplaced = places.groupBy("record_id").agg(F.sum("places").alias("places")).where("places != 1")
-    require_equal(records_not_stored_exactly_once=misplaced.count(), expected=0)
+    totals = places.groupBy("record_id").agg(F.sum("places").alias("places"))
+    require_equal(records_not_stored_exactly_once=totals.where("places != 1").count(), expected=0)
     return report("validate_records", {"clean": passed["rows"], "flagged": failed["rows"]})
 
 

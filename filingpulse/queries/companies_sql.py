@@ -43,7 +43,8 @@ FROM kept
 WINDOW last_30 AS (PARTITION BY cik ORDER BY filing_day RANGE INTERVAL 29 DAYS PRECEDING)"""
 
 SIGNAL_REVERSALS = f"""WITH {COMPANY_FILINGS}
-SELECT cik, filing_id, filing_day, trading_signal, lag(filing_id) OVER history AS previous_filing_id,
+SELECT cik, filing_id, filing_day, trading_signal,
+    lag(filing_id) OVER history AS previous_filing_id,
     filing_day - lag(filing_day) OVER history AS days_between
 FROM kept WHERE sentiment_label IN ('POSITIVE', 'NEGATIVE')
 WINDOW history AS (PARTITION BY cik ORDER BY filing_day, record_id)
@@ -51,7 +52,7 @@ QUALIFY trading_signal <> lag(trading_signal) OVER history AND days_between <= 3
 
 DISTRESS_PRECURSORS = f"""WITH {COMPANY_FILINGS}, leads AS (
     SELECT k.event_type, k.trading_signal,
-        CASE WHEN c.filing_day - k.filing_day <= 90 THEN c.filing_day - k.filing_day END AS lead_days
+        if(c.filing_day - k.filing_day <= 90, c.filing_day - k.filing_day, NULL) AS lead_days
     FROM kept k ASOF LEFT JOIN (FROM kept WHERE rule_based_sentiment = 'CRITICAL') c
         ON k.cik = c.cik AND k.filing_day < c.filing_day
 )
@@ -73,7 +74,8 @@ AMENDMENT_LINKS = f"""WITH {COMPANY_FILINGS}
 SELECT a.cik, a.filing_id, a.event_type, a.filing_day, o.filing_id AS original_filing_id,
     a.filing_day - o.filing_day AS days_after
 FROM (FROM kept WHERE form_type = '8-K/A') a LEFT JOIN (FROM kept WHERE form_type = '8-K') o
-    ON o.cik = a.cik AND o.event_type = a.event_type AND a.filing_day - o.filing_day BETWEEN 0 AND 90
+    ON o.cik = a.cik AND o.event_type = a.event_type
+    AND a.filing_day - o.filing_day BETWEEN 0 AND 90
 QUALIFY row_number() OVER (
     PARTITION BY a.cik, a.filing_id ORDER BY o.filing_day DESC, o.record_id DESC) = 1"""
 

@@ -36,7 +36,7 @@ def understated_filings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per poll: whether it could be read, the gap before it, and whether filings slipped through."""
+    """Per poll: whether it was readable, the gap before it, and whether filings slipped by."""
     return feed.poll_health(feed.parse_polls(Inputs(spark, data_dir).feed_polls.read()))
 
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from filingpulse.operators.gold import to_gold, with_reply_sentiment, with_trading_signal
 from filingpulse.operators.silver import accepted_filings, to_silver
@@ -17,17 +20,26 @@ def silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_silver(inputs.filings.read(), inputs.taxonomy)
 
 
-def gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One Gold row per accepted record, labelled by the classifier's replies."""
-    replies = Inputs(spark, data_dir).sentiment_replies.read()
+def _replies(inputs: Inputs, labels: Sequence[str]) -> DataFrame:
+    replies = inputs.sentiment_replies.read()
+    return replies.where(F.col("label").isin(*labels)) if labels else replies
+
+
+def gold(spark: SparkSession, data_dir: str, *labels: str) -> DataFrame:
+    """One Gold row per accepted record, labelled by the classifier's replies.
+
+    A report that looks only at some ``labels`` can name them. The other replies are then skipped at
+    the scan instead of being shuffled, and their filings read as NEUTRAL.
+    """
+    replies = _replies(Inputs(spark, data_dir), labels)
     return to_gold(with_reply_sentiment(silver(spark, data_dir), replies))
 
 
-def signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The part of Gold that needs no taxonomy: label, confidence and signal per accepted record."""
+def signals(spark: SparkSession, data_dir: str, *labels: str) -> DataFrame:
+    """The part of ``gold`` that needs no taxonomy: label, confidence and signal."""
     inputs = Inputs(spark, data_dir)
     filings = accepted_filings(inputs.filings.read())
-    return with_trading_signal(with_reply_sentiment(filings, inputs.sentiment_replies.read()))
+    return with_trading_signal(with_reply_sentiment(filings, _replies(inputs, labels)))
 
 
 def lake_with_gold(spark: SparkSession, data_dir: str) -> Lake:

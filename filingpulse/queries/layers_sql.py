@@ -91,7 +91,8 @@ documents AS (
 ), members AS (
     SELECT file_path, modified_at, m.key AS json_key, m.value ->> '$' AS text,
         CASE WHEN m.type = 'VARCHAR' THEN 'STRING'
-            WHEN m.type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'NUMBER' ELSE m.type END AS json_type
+            WHEN m.type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'NUMBER'
+            ELSE m.type END AS json_type
     FROM documents, json_each(CASE WHEN root_type = 'OBJECT' THEN content ELSE '{{}}' END) m
     QUALIFY row_number() OVER (PARTITION BY file_path, m.key ORDER BY m.id DESC) = 1
 ), raw_values AS (
@@ -104,7 +105,8 @@ documents AS (
     SELECT *, CASE WHEN root_type IS NULL THEN 'INVALID_JSON'
         WHEN root_type <> 'OBJECT' THEN 'NOT_AN_OBJECT'
         WHEN date_type <> 'STRING' OR length(filed_date) >= 10
-            AND NOT regexp_matches(left(filed_date, 10), '^[0-9]+-[0-9]+(-|$)') THEN 'BAD_FILED_DATE'
+            AND NOT regexp_matches(left(filed_date, 10), '^[0-9]+-[0-9]+(-|$)')
+            THEN 'BAD_FILED_DATE'
         WHEN event_json_type IN ('ARRAY', 'OBJECT') THEN 'BAD_EVENT_TYPE' END AS reason
     FROM documents LEFT JOIN raw_values USING (file_path)
 )"""

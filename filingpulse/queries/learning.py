@@ -45,8 +45,10 @@ def learn_event_types(spark: SparkSession, data_dir: str, cutoff: date = LABEL_C
     return predicted
 
 
-def learn_distress_risk(spark: SparkSession, data_dir: str, cutoff: date = RISK_CUTOFF) -> DataFrame:
-    """Each company's chance of a bankruptcy or delisting filing within ninety days of ``cutoff``."""
+def learn_distress_risk(
+    spark: SparkSession, data_dir: str, cutoff: date = RISK_CUTOFF
+) -> DataFrame:
+    """Each company's chance of a bankruptcy or delisting in the ninety days from ``cutoff``."""
     inputs = Inputs(spark, data_dir)
     risks, _ = distress.learn_distress_risk(
         Lake.scratch(spark), inputs.filings.read(), inputs.taxonomy, cutoff

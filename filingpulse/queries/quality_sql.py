@@ -39,7 +39,8 @@ WHERE NOT regexp_full_match(coalesce(filing_id, ''), '[0-9a-f]{32}')
 UNION ALL SELECT record_id, 'BAD_CIK' FROM records
 WHERE NOT regexp_full_match(coalesce(cik, ''), '[0-9]{10}')
 UNION ALL SELECT record_id, 'BAD_DATE' FROM records WHERE day IS NULL
-UNION ALL SELECT record_id, 'UNLISTED_EVENT' FROM records ANTI JOIN event_taxonomy USING (event_type)
+UNION ALL SELECT record_id, 'UNLISTED_EVENT' FROM records
+ANTI JOIN event_taxonomy USING (event_type)
 UNION ALL SELECT record_id, 'FUTURE_DATE' FROM records WHERE day > arrived_at::DATE
 UNION ALL SELECT record_id, 'NO_COMPANY' FROM records
 WHERE trim(coalesce(company_name, ''), ' ') = ''

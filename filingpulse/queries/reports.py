@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filingpulse.functions.signals import TELLING_LABELS
 from filingpulse.operators import reports, views
 from filingpulse.operators.silver import accepted_filings
 from filingpulse.plans import dashboard, publish
@@ -31,17 +32,17 @@ def sentiment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_bearish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty strongest bearish signals among high-severity filings."""
-    return reports.top_bearish(layers.gold(spark, data_dir))
+    return reports.top_bearish(layers.gold(spark, data_dir, "NEGATIVE"))
 
 
 def top_bullish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most confident bullish signals."""
-    return reports.top_bullish(layers.gold(spark, data_dir))
+    return reports.top_bullish(layers.gold(spark, data_dir, "POSITIVE"))
 
 
 def immediate_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first twenty filings that call for an immediate review."""
-    return reports.immediate_review(layers.gold(spark, data_dir))
+    return reports.immediate_review(layers.gold(spark, data_dir, "NEGATIVE"))
 
 
 def view_filing_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +52,7 @@ def view_filing_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def view_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filings that are both bearish and of high severity."""
-    return views.WATCHLIST.of(layers.gold(spark, data_dir))
+    return views.WATCHLIST.of(layers.gold(spark, data_dir, "NEGATIVE"))
 
 
 def view_watchlist_any(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,12 +79,12 @@ def filter_feed(
 
 def feed_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many filings there are in all, bearish, bullish and up for immediate review."""
-    return reports.feed_kpis(view_filing_feed(spark, data_dir))
+    return reports.feed_kpis(views.FILING_FEED.of(layers.gold(spark, data_dir, *TELLING_LABELS)))
 
 
 def signal_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filings per trading signal."""
-    return reports.signal_distribution(layers.signals(spark, data_dir))
+    return reports.signal_distribution(layers.signals(spark, data_dir, *TELLING_LABELS))
 
 
 def top_event_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,12 +119,14 @@ def signal_action_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sector_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filings per sector. Signals do not matter here, so the replies are not read."""
-    return reports.sector_totals(layers.silver(spark, data_dir).withColumn("filing_count", F.lit(1)))
+    filings = layers.silver(spark, data_dir).withColumn("filing_count", F.lit(1))
+    return reports.sector_totals(filings)
 
 
 def sector_signal_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filings per sector, with one column for each signal."""
-    return reports.sector_signal_matrix(view_sector_signals(spark, data_dir))
+    gold = layers.gold(spark, data_dir, *TELLING_LABELS)
+    return reports.sector_signal_matrix(views.SECTOR_SIGNALS.of(gold))
 
 
 def publish_gold_views(spark: SparkSession, data_dir: str) -> DataFrame:

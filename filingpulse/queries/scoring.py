@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from filingpulse.functions.scorers import Scorer
 from filingpulse.functions.text import CLASSIFIER_TEXT_LIMIT, truncate_text
-from filingpulse.operators import answers, scoring
+from filingpulse.operators import answers, scoring, verdicts, views
 from filingpulse.operators.batch_scoring import Pacing
 from filingpulse.plans import merge, sentiment
+from filingpulse.queries import layers
 from filingpulse.sources.inputs import Inputs
 from filingpulse.sources.lake import Lake
 
@@ -59,14 +60,26 @@ def unpack_scoring_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.unpack_calls(calls.drop("called_at"))
 
 
-def merge_rescored_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge a rescoring run into the stored answers, and show which signals it changes."""
-    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
+def _merge_answers(lake: Lake, inputs: Inputs) -> None:
     merge.merge_replies(lake, inputs.sentiment_replies.read())
     merge.merge_rescoring_run(lake, inputs.scoring_calls.read())
+
+
+def merge_rescored_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge a rescoring run into the stored answers, and show which signals it changes."""
+    lake = Lake.scratch(spark)
+    _merge_answers(lake, Inputs(spark, data_dir))
     return answers.signal_changes(merge.stored_answers(lake).read())
 
 
+def relabel_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry a rescoring run through to stored Gold, and return the corrected filing feed."""
+    lake = layers.lake_with_gold(spark, data_dir)
+    _merge_answers(lake, Inputs(spark, data_dir))
+    merge.relabel_gold(lake)
+    return views.FILING_FEED.of(lake.gold.read())
+
+
 def rescore_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filings that look neutral only because scoring failed or never ran."""
     inputs = Inputs(spark, data_dir)
@@ -76,3 +89,16 @@ def rescore_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.sentiment_replies.read(),
         inputs.scoring_calls.read(),
     )
+
+
+def classifier_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often analysts agree with the classifier, by its label and its confidence."""
+    inputs = Inputs(spark, data_dir)
+    texts, replies = inputs.filing_texts.read(), inputs.sentiment_replies.read()
+    return verdicts.classifier_calibration(texts, replies)
+
+
+def lexicon_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polar words that the analysts' verdicts suggest adding to the lexicon."""
+    inputs = Inputs(spark, data_dir)
+    return verdicts.lexicon_gaps(inputs.filing_texts.read(), inputs.lexicon)

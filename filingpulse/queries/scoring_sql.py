@@ -1,6 +1,13 @@
 """The results of the scoring queries, stated in DuckDB's SQL."""
 
-from filingpulse.queries.layers_sql import CONFIDENCE, EVENT_TEXTS, GOLD, SIGNAL, lexicon_scores
+from filingpulse.queries.layers_sql import (
+    ACTION,
+    CONFIDENCE,
+    EVENT_TEXTS,
+    GOLD,
+    SIGNAL,
+    lexicon_scores,
+)
 
 _TEXT_SCORES = """
 SELECT text_id, p AS positive_words, n AS negative_words, sentiment_label, sentiment_confidence,
@@ -69,3 +76,38 @@ SELECT filing_id,
     (SELECT count(DISTINCT call_id) FROM sent WHERE sent.filing_id = u.filing_id) AS retry_count,
     max_severity, first_arrived_at
 FROM unanswered u"""
+
+RELABELLED_FEED = f"""WITH {GOLD}, relabelled AS (
+    SELECT gold.* REPLACE (
+        coalesce(a.sentiment_label, gold.sentiment_label) AS sentiment_label,
+        coalesce(a.sentiment_confidence, gold.sentiment_confidence) * 100 AS confidence_pct)
+    FROM gold LEFT JOIN ({RESCORED_SIGNALS}) a USING (filing_id)
+)
+SELECT filing_id, company_name, event_type, filed_date, {SIGNAL} AS trading_signal, confidence_pct,
+    severity_score, {ACTION} AS recommended_action, filing_url
+FROM relabelled"""
+
+CLASSIFIER_CALIBRATION = f"""
+SELECT label AS sentiment_label,
+    least(({CONFIDENCE} * 10000)::BIGINT // 1000, 9) / 10 AS confidence_from,
+    count(*) AS text_count, count(*) FILTER (analyst_label = label) AS agreed_count,
+    avg((analyst_label = label)::INT) AS agreed_share
+FROM filing_texts JOIN sentiment_replies USING (filing_id)
+WHERE analyst_label IN ('POSITIVE', 'NEGATIVE', 'NEUTRAL', 'MIXED') AND label IS NOT NULL
+GROUP BY ALL"""
+
+LEXICON_GAPS = r"""
+WITH judged AS (FROM filing_texts WHERE analyst_label IN ('POSITIVE', 'NEGATIVE')), counts AS (
+    SELECT lower(token) AS word,
+        count(DISTINCT text_id) FILTER (analyst_label = 'POSITIVE') AS positive_texts,
+        count(DISTINCT text_id) FILTER (analyst_label = 'NEGATIVE') AS negative_texts
+    FROM (SELECT *, unnest(regexp_extract_all(body, '\pL+')) AS token FROM judged) GROUP BY word
+), weighed AS (
+    SELECT *,
+        (positive_texts + 1) * (SELECT count(*) + 1 FROM judged WHERE analyst_label = 'NEGATIVE') p,
+        (negative_texts + 1) * (SELECT count(*) + 1 FROM judged WHERE analyst_label = 'POSITIVE') n
+    FROM counts ANTI JOIN sentiment_lexicon USING (word)
+)
+SELECT word, if(p > n, 'POSITIVE', 'NEGATIVE') AS polarity, positive_texts, negative_texts,
+    greatest(p / n, n / p) AS share_ratio
+FROM weighed WHERE p >= 5 * n AND positive_texts >= 10 OR n >= 5 * p AND negative_texts >= 10"""

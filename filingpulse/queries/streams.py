@@ -10,7 +10,7 @@ from filingpulse.plans import ingest, sentiment
 from filingpulse.schemas import PERIOD
 from filingpulse.sources.inputs import Inputs
 from filingpulse.sources.lake import Lake
-from filingpulse.streaming import bursts, dedup, medallion, replies, signals
+from filingpulse.streaming import bursts, dedup, intake, medallion, replies, signals
 from filingpulse.streaming.runner import UNTIL_CAUGHT_UP
 
 _FILING = ("filing_id", "company_name", "cik", "event_type")
@@ -58,16 +58,7 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first record of each filing on the stream."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
     dedup.deduplicate(lake, inputs.filings.stream(), UNTIL_CAUGHT_UP).awaitTermination()
-    emitted = dedup.unique_filings(lake).read_or_empty()
-    return emitted.select(
-        "filing_id",
-        "record_id",
-        "arrived_at",
-        "cik",
-        "accession_number",
-        "event_type",
-        "filed_date",
-    )
+    return dedup.unique_filings(lake).read_or_empty()
 
 
 def stream_dedup_horizon(
@@ -133,3 +124,12 @@ def stream_filing_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
         lake, inputs.filings.stream(), inputs.taxonomy, trigger=UNTIL_CAUGHT_UP
     ).awaitTermination()
     return bursts.filing_bursts(lake)
+
+
+def stream_intake_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour of arrival: all records, the unusable ones and the high-severity ones."""
+    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
+    intake.count_intake(
+        lake, inputs.filings.stream(), inputs.taxonomy, trigger=UNTIL_CAUGHT_UP
+    ).awaitTermination()
+    return intake.intake_rates(lake)

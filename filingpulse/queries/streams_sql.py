@@ -52,7 +52,8 @@ FROM enriched WHERE cik <> '' AND filing_id <> '' AND filing_day IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY cik ORDER BY filing_day DESC, record_id DESC) = 1"""
 
 RECORDS_WITH_TIMELY_REPLIES = f"""WITH joined AS (
-    SELECT DISTINCT record_id, f.filing_id, replied_at, coalesce(label, 'NEUTRAL') AS sentiment_label,
+    SELECT DISTINCT record_id, f.filing_id, replied_at,
+        coalesce(label, 'NEUTRAL') AS sentiment_label,
         {CONFIDENCE} AS sentiment_confidence, label IS NULL AS fell_back
     FROM filings f LEFT JOIN sentiment_replies r ON r.filing_id = f.filing_id
         AND replied_at BETWEEN arrived_at - INTERVAL 1 HOUR AND arrived_at + INTERVAL 1 HOUR
@@ -70,3 +71,9 @@ FILING_BURSTS = f"""WITH {GOLD}, gaps AS (
 SELECT cik, min(arrived_at) AS burst_start, max(arrived_at) AS burst_end,
     count(DISTINCT filing_id) AS filing_count, max(severity_score) AS max_severity
 FROM numbered GROUP BY cik, burst HAVING filing_count >= 3"""
+
+INTAKE_RATES = f"""WITH {GOLD}
+SELECT date_trunc('hour', arrived_at) AS window_start, count(*) AS record_count,
+    count(*) FILTER (period = '' OR filing_id = '') AS unusable_count,
+    count(*) FILTER (is_high_severity) AS high_severity_count
+FROM enriched GROUP BY ALL"""

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from filingpulse.functions.dates import Period
+from filingpulse.functions.signals import TELLING_LABELS
 from filingpulse.operators import sketches, trends
 from filingpulse.queries import layers
 from filingpulse.sources.inputs import Inputs
@@ -39,7 +40,7 @@ def taxonomy_change_impact(
     spark: SparkSession, data_dir: str, proposal: Mapping[str, int] = SEVERITY_PROPOSAL
 ) -> DataFrame:
     """Which filings would get another recommended action under the proposed severities."""
-    return trends.taxonomy_change_impact(layers.gold(spark, data_dir), proposal)
+    return trends.taxonomy_change_impact(layers.gold(spark, data_dir, *TELLING_LABELS), proposal)
 
 
 def approx_active_companies(spark: SparkSession, data_dir: str) -> DataFrame:

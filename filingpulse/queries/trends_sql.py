@@ -32,8 +32,9 @@ SELECT rule_based_sentiment, trading_signal, count(*) AS filing_count,
 FROM gold GROUP BY rule_based_sentiment, trading_signal"""
 
 TAXONOMY_CHANGE_IMPACT = f"""WITH {GOLD}, proposed AS (
-    SELECT * REPLACE (CASE event_type WHEN 'EXECUTIVE_CHANGE' THEN 3 WHEN 'MATERIAL_AGREEMENT' THEN 4
-        WHEN 'AUDITOR_CHANGE' THEN 5 ELSE severity_score END AS severity_score)
+    SELECT * REPLACE (CASE event_type WHEN 'EXECUTIVE_CHANGE' THEN 3
+        WHEN 'MATERIAL_AGREEMENT' THEN 4 WHEN 'AUDITOR_CHANGE' THEN 5
+        ELSE severity_score END AS severity_score)
     FROM gold
 )
 SELECT event_type, recommended_action AS old_action, {ACTION} AS new_action,

@@ -75,7 +75,8 @@ def pack_lines(objects: DataFrame) -> DataFrame:
     )
     record = F.regexp_replace("content", r"[\r\n]\s*", " ")
     line = F.concat(F.left(origin, F.length(origin) - 1), F.lit(_RECORD_KEY), record, F.lit("}"))
-    return objects.select(line.alias("value"), year_month(F.col("modified_at")).alias("saved_month"))
+    saved_month = year_month(F.col("modified_at"))
+    return objects.select(line.alias("value"), saved_month.alias("saved_month"))
 
 
 def unpack_lines(lines: DataFrame) -> DataFrame:
@@ -98,7 +99,8 @@ def read_documents(lake: Lake) -> DataFrame:
     if packed.exists() and not landing.exists():
         loose = landed = empty_frame(spark, BRONZE_FILES)
     else:
-        loose, landed = read_loose_files(spark, landing.path), read_landed_lines(spark, landing.path)
+        loose = read_loose_files(spark, landing.path)
+        landed = read_landed_lines(spark, landing.path)
     if packed.exists():
         saved = loose.unionByName(unpack_lines(packed.read()))
         loose = last_rows(saved, ["file_path"], ["modified_at"])

@@ -11,7 +11,7 @@ from collections.abc import Iterable, Sequence
 from typing import ClassVar, Self
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -71,10 +71,10 @@ class Taxonomy(Lookup):
         """All listed event types."""
         return sorted(row["event_type"] for row in self.rows)
 
-    @property
-    def critical_event_types(self) -> list[str]:
-        """The event types that mark a company as distressed."""
-        return sorted(row["event_type"] for row in self.rows if row["rule_sentiment"] == "CRITICAL")
+    def rates_event_as(self, rule_sentiment: str) -> Column:
+        """True where the exact ``event_type`` has that rule sentiment; CRITICAL means distress."""
+        rated = [row["event_type"] for row in self.rows if row["rule_sentiment"] == rule_sentiment]
+        return F.col("event_type").isin(rated)
 
     @property
     def fallback_template(self) -> str:

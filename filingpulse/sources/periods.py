@@ -18,10 +18,21 @@ from filingpulse.schemas import PERIOD
 from filingpulse.sources import files
 from filingpulse.sources.table import Table, empty_frame
 
+_SMALL_FILE_BYTES = 4 << 20
 
-def periods_of(rows: DataFrame) -> set[Period]:
-    """The (year, month) pairs that occur in ``rows``: one for each folder that they go into."""
-    return {tuple(row) for row in rows.select(*PERIOD).distinct().collect()}
+
+def rows_per_period(rows: DataFrame) -> dict[Period, int]:
+    """The number of ``rows`` by (year, month): one entry for each folder that they go into."""
+    counts = rows.groupBy(*PERIOD).count().collect()
+    return {(year, month): count for year, month, count in counts}
+
+
+def crowded_periods(table: Table, max_small_files: int) -> set[Period]:
+    """The periods that hold more than ``max_small_files`` small files. No column is read."""
+    stored = table.spark.read.load(table.path, table.file_format, table.schema)
+    small = stored.where(F.col("_metadata.file_size") < _SMALL_FILE_BYTES)
+    counts = rows_per_period(small.select(*PERIOD, "_metadata.file_name").distinct())
+    return {period for period, count in counts.items() if count > max_small_files}
 
 
 def in_periods(periods: Collection[Period]) -> Column:
@@ -31,6 +42,8 @@ def in_periods(periods: Collection[Period]) -> Column:
 
 def rewrite_periods(table: Table, rows: DataFrame, periods: Collection[Period]) -> None:
     """Make ``rows`` the whole content of ``periods``. Call ``finish_rewrite`` before reading."""
+    if not periods:
+        return
     if not any(files.exists(table.spark, _folder(table, period)) for period in periods):
         table.append(rows)
         return
@@ -47,7 +60,7 @@ def finish_rewrite(table: Table) -> None:
     rows = _staged(table).read()
     table.replace_partitions(rows)
     stored_columns = StructType([field for field in table.schema if field.name not in PERIOD])
-    for emptied in set(map(tuple, json.loads(pending))) - periods_of(rows):
+    for emptied in set(map(tuple, json.loads(pending))) - set(rows_per_period(rows)):
         no_rows = empty_frame(table.spark, stored_columns)
         Table(table.spark, _folder(table, emptied), stored_columns).replace(no_rows)
     files.write_marker(table.spark, _pending(table), "")

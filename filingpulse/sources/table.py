@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from filingpulse.session import scratch_folder, session_defaults
 from filingpulse.sources import files
 
 _ROW_GROUP_BYTES = 128 << 20
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -39,8 +41,12 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows stored now. Fails if the table was never written."""
-        rows = self.spark.read.load(self.path, self.file_format, self.schema)
-        return rows.to(self.schema) if self.partition_by else rows
+        if not self.partition_by:
+            return self.spark.read.load(self.path, self.file_format, self.schema)
+        # Left alone, Spark starts a task for each folder that it lists, which costs more than that.
+        listing = {_LISTING_TASKS: str(4 * self.spark.sparkContext.defaultParallelism)}
+        with session_defaults(self.spark, listing):
+            return self.spark.read.load(self.path, self.file_format, self.schema).to(self.schema)
 
     def read_or_empty(self) -> DataFrame:
         """The rows stored now; none if the table was never written."""
@@ -55,10 +61,13 @@ class Table:
         parent, slash, name = self.path.rstrip("/").rpartition("/")
         return reader.load(f"{parent}{slash}{{{name}}}").to(self.schema)
 
-    def replace(self, rows: DataFrame, **metrics: Column) -> dict[str, int]:
-        """Make ``rows`` the whole table. Returns their number, as ``rows``, and any ``metrics``."""
+    def replace(self, rows: DataFrame, rebalance: bool = True, **metrics: Column) -> dict[str, int]:
+        """Make ``rows`` the whole table. Returns their number, as ``rows``, and any ``metrics``.
+
+        Rows that already lie together by partition need no ``rebalance``.
+        """
         observation = Observation()
-        observed = self._sized(rows).observe(
+        observed = (self._sized(rows) if rebalance else rows).observe(
             observation,
             F.count("*").alias("rows"),
             *(metric.alias(name) for name, metric in metrics.items()),
@@ -114,3 +123,14 @@ class DocumentTable(Table):
         file_count, size = files.folder_size(self.spark, self.path)
         is_lumped = file_count < cores and size < cores * _ROW_GROUP_BYTES
         return rows.repartition(cores, *self.key) if is_lumped else rows
+
+
+def stored_copy(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Write ``rows`` to the shared folder; return them as read from there, and their number.
+
+    For iterations this beats a checkpoint, which keeps the optimizer's size estimate. That estimate
+    is squared by every self-join, until planning itself stalls on the huge numbers.
+    """
+    table = Table(rows.sparkSession, scratch_folder(rows.sparkSession), rows.schema)
+    count = table.replace(rows)["rows"]
+    return table.read(), count

@@ -42,7 +42,7 @@ def _burst_log(lake: Lake) -> Table:
 
 
 def filing_bursts(lake: Lake, min_filings: int = 3) -> DataFrame:
-    """The bursts so far, open ones included, that have at least ``min_filings`` distinct filings."""
+    """The bursts so far, open ones included, with at least ``min_filings`` distinct filings."""
     return (
         _burst_log(lake)
         .read_or_empty()

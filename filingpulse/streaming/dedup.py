@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from filingpulse.functions.text import is_filled
 from filingpulse.operators.horizon import emit_once_per_horizon
-from filingpulse.schemas import FILINGS, LONG, STRING, TIMESTAMP, schema_of
+from filingpulse.schemas import LONG, STRING, TIMESTAMP, schema_of
 from filingpulse.sources.lake import Lake
 from filingpulse.sources.snapshots import SnapshotTable
 from filingpulse.sources.table import Table
@@ -21,11 +21,20 @@ DEFAULT_HORIZON = timedelta(days=7)
 
 _EMISSION = {"record_id": LONG, "filing_id": STRING, "arrived_at": TIMESTAMP}
 _EMITTED = schema_of(**_EMISSION, cik=STRING, event_type=STRING)
+_UNIQUE = schema_of(
+    filing_id=STRING,
+    record_id=LONG,
+    arrived_at=TIMESTAMP,
+    cik=STRING,
+    accession_number=STRING,
+    event_type=STRING,
+    filed_date=STRING,
+)
 
 
 def unique_filings(lake: Lake) -> Table:
     """The first record of every filing."""
-    return lake.table("live/unique_filings", FILINGS, key=("filing_id",))
+    return lake.table("live/unique_filings", _UNIQUE, key=("filing_id",))
 
 
 def deduplicate(
@@ -36,7 +45,7 @@ def deduplicate(
     def store(batch: MicroBatch) -> None:
         batch.append(unique_filings(lake), batch.rows)
 
-    identified = records.where(is_filled("filing_id"))
+    identified = records.where(is_filled("filing_id")).to(_UNIQUE)
     return start_on_first_arrivals(lake, "deduplicate", identified, ["filing_id"], store, trigger)
 
 
@@ -74,5 +83,5 @@ def deduplicate_within(
         newest = known.agg(F.max("arrived_at")).scalar()
         memory.write(emitted.where(F.col("arrived_at") >= newest - F.lit(horizon)), batch.number)
 
-    identified = records.where(is_filled("filing_id")).select(*_EMITTED.names)
+    identified = records.where(is_filled("filing_id")).to(_EMITTED)
     return start_job(lake, "deduplicate_within", identified, store, trigger)

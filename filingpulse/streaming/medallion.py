@@ -11,7 +11,7 @@ from filingpulse.functions.text import is_filled
 from filingpulse.operators import feed
 from filingpulse.operators.gold import to_gold
 from filingpulse.operators.groups import narrow_to_keys
-from filingpulse.operators.silver import to_silver
+from filingpulse.operators.silver import accepted_filings, enrich, to_silver
 from filingpulse.plans import ingest
 from filingpulse.plans.publish import refresh_views
 from filingpulse.plans.sentiment import Sentiment, from_replies
@@ -44,7 +44,7 @@ def _append_silver_and_gold(
     run_together(
         silver.sparkSession,
         lambda: batch.append(lake.silver, silver),
-        lambda: batch.append(lake.gold, to_gold(sentiment(silver))),
+        lambda: batch.append(lake.gold, to_gold(sentiment.attach(silver))),
     )
     refresh_views(lake)
 
@@ -107,7 +107,7 @@ def follow_feed(
             ingest.set_aside_unreadable(lake, parsed)
             if fresh.count():
                 batch.append(lake.bronze, fresh)
-                silver = to_silver(fresh, taxonomy, keep_bad_dates=True)
+                silver = enrich(accepted_filings(fresh, keep_bad_dates=True), taxonomy)
                 _append_silver_and_gold(lake, batch, silver, sentiment)
                 lake.tracker.append(ingest.as_seen_now(fresh))
 

@@ -16,7 +16,6 @@ from pyspark.sql.streaming import StreamingQuery
 from filingpulse.functions import signals
 from filingpulse.operators.gold import with_scoring_fallback, with_trading_signal
 from filingpulse.schemas import BOOLEAN, DOUBLE, LONG, STRING, TIMESTAMP, schema_of
-from filingpulse.session import run_together
 from filingpulse.sources.lake import Lake
 from filingpulse.sources.snapshots import SnapshotTable
 from filingpulse.sources.table import Table
@@ -24,11 +23,10 @@ from filingpulse.streaming.runner import EVERY_TEN_MINUTES, MicroBatch, Trigger,
 
 DEFAULT_DEADLINE = timedelta(hours=1)
 
+_RECORD = {"record_id": LONG, "filing_id": STRING, "arrived_at": TIMESTAMP}
 _ANSWER = {"replied_at": TIMESTAMP, "sentiment_label": STRING, "sentiment_confidence": DOUBLE}
-_WAITING = schema_of(filing_id=STRING, record_id=LONG, arrived_at=TIMESTAMP, **_ANSWER)
-_JOINED = schema_of(
-    record_id=LONG, filing_id=STRING, **_ANSWER, trading_signal=STRING, fell_back=BOOLEAN
-)
+_WAITING = schema_of(**_RECORD, **_ANSWER)
+_JOINED = schema_of(**_RECORD, **_ANSWER, trading_signal=STRING, fell_back=BOOLEAN)
 
 
 def settled_records(lake: Lake) -> Table:
@@ -44,7 +42,10 @@ def waiting_rows(lake: Lake) -> SnapshotTable:
 def joined_records(lake: Lake, deadline: timedelta = DEFAULT_DEADLINE) -> DataFrame:
     """Every record so far: the settled ones, and the waiting ones as they would settle now."""
     waiting = waiting_rows(lake).read()
-    return settled_records(lake).read_or_empty().unionByName(_join(waiting, waiting, deadline))
+    # A micro-batch that is under way may have settled records that this version still holds.
+    is_earlier = F.col("arrived_at") < waiting.agg(F.min("arrived_at")).scalar()
+    settled = settled_records(lake).read_or_empty().where(is_earlier)
+    return settled.unionByName(_join(waiting, waiting, deadline)).drop("arrived_at")
 
 
 def _join(records: DataFrame, replies: DataFrame, deadline: timedelta) -> DataFrame:
@@ -54,7 +55,7 @@ def _join(records: DataFrame, replies: DataFrame, deadline: timedelta) -> DataFr
         F.abs(F.col("replied_at") - F.col("arrived_at")) <= F.lit(deadline)
     )
     joined = (
-        left.select("record_id", "filing_id", "arrived_at")
+        left.select(*_RECORD)
         .distinct()
         .join(right.select(F.col("filing_id").alias("answered_id"), *_ANSWER), is_match, "left")
     )
@@ -83,12 +84,9 @@ def join_replies(
         settled_until = F.lit(known.agg(frontier.cast("string")).first()[0]).cast(TIMESTAMP)
 
         settled = _join(known.where(arrived_at < settled_until), known, deadline)
+        batch.append(settled_records(lake), settled)
         is_spent = F.coalesce(arrived_at, replied_at + F.lit(deadline)) < settled_until
-        run_together(
-            known.sparkSession,
-            lambda: batch.append(settled_records(lake), settled),
-            lambda: waiting.write(known.where(~is_spent.eqNullSafe(True)).distinct(), batch.number),
-        )
+        waiting.write(known.where(~is_spent.eqNullSafe(True)).distinct(), batch.number)
 
     answers = reply_stream.select(
         "filing_id",
@@ -96,7 +94,5 @@ def join_replies(
         F.col("label").alias("sentiment_label"),
         signals.confidence().alias("sentiment_confidence"),
     )
-    both = records.select("filing_id", "record_id", "arrived_at").unionByName(
-        answers, allowMissingColumns=True
-    )
+    both = records.select(*_RECORD).unionByName(answers, allowMissingColumns=True)
     return start_job(lake, "join_replies", both, store, trigger)

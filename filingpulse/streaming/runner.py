@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from filingpulse.session import session_settings
+from filingpulse.session import session_defaults, session_settings
 from filingpulse.sources import files
 from filingpulse.sources.lake import Lake
 from filingpulse.sources.table import Table
@@ -25,6 +25,7 @@ _STATE_STORE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # Spark turns adaptive execution off for stateful streams. The batch code needs it to split skew.
@@ -64,9 +65,7 @@ def start_job(
         with session_settings(rows.sparkSession, _BATCH_SETTINGS):
             store(MicroBatch(rows, number, is_retry))
 
-    spark = stream.sparkSession
-    unset = {key: value for key, value in _STATE_STORE.items() if spark.conf.get(key, None) is None}
-    with session_settings(spark, unset):
+    with session_defaults(stream.sparkSession, _STATE_STORE):
         return (
             stream.writeStream.queryName(f"{job} in {lake.root}")
             .option("checkpointLocation", lake.path(f"checkpoints/{job}"))

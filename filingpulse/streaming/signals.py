@@ -34,7 +34,7 @@ def _with_signals(rows: DataFrame, replies: Table) -> Iterator[DataFrame]:
     """Give a block the rows of a micro-batch with the label and signal of their replies."""
     with cached(rows):
         answers = narrow_to_keys(replies.read(), rows, "filing_id", rows.count())
-        yield gold.with_trading_signal(gold.with_reply_sentiment(rows, answers))
+        yield gold.with_trading_signal(gold.with_reply_label(rows, answers))
 
 
 def _add_up(changes: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:

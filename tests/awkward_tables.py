@@ -52,7 +52,8 @@ _ODD_DATES = [
 _ZONES = ["Z"] * 3 + ["-04:00"] * 6 + ["+05:45", "-00:30", "", "z", ".5Z", "+0100", "Z "]
 _LABELS = ["POSITIVE", "NEGATIVE"] * 4 + ["NEUTRAL", "MIXED", "positive", "UNSURE", "", None]
 _SCORES = [0.0, 1.0, 0.03125, 0.61235, 0.99995, 0.00005, 0.7104411721229553, 0.25, None]
-_WORDS = "growth GROWTH gains loss Loss weak the losses' loss2loss lossy éloss İloss - \n".split(" ")
+_WORDS = "growth GROWTH gains loss Loss weak the losses' loss2loss lossy éloss İloss -".split()
+_WORDS.append("\n")
 _ODD_DOCUMENTS = [
     "",
     " \n",

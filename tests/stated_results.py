@@ -61,7 +61,10 @@ STATED_RESULTS = {
     scoring.score_in_batches: scoring_sql.BATCH_SCORES,
     scoring.unpack_scoring_calls: scoring_sql.UNPACKED_CALLS,
     scoring.merge_rescored_signals: scoring_sql.RESCORED_SIGNALS,
+    scoring.relabel_gold: scoring_sql.RELABELLED_FEED,
     scoring.rescore_backlog: scoring_sql.RESCORE_BACKLOG,
+    scoring.classifier_calibration: scoring_sql.CLASSIFIER_CALIBRATION,
+    scoring.lexicon_gaps: scoring_sql.LEXICON_GAPS,
     quality.compact_bronze: quality_sql.COMPACTION_BY_MONTH,
     quality.reconcile_bronze_with_stream: quality_sql.BRONZE_AGAINST_STREAM,
     quality.bronze_schema_drift: quality_sql.SCHEMA_DRIFT,
@@ -91,4 +94,5 @@ STATED_RESULTS = {
     streams.stream_company_state: streams_sql.COMPANY_STATES,
     streams.stream_reply_join: streams_sql.RECORDS_WITH_TIMELY_REPLIES,
     streams.stream_filing_bursts: streams_sql.FILING_BURSTS,
+    streams.stream_intake_rates: streams_sql.INTAKE_RATES,
 }

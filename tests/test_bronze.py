@@ -53,7 +53,8 @@ def damaged():
         '"just text"',
         "null",
     ]
-    tricky = ['{"cik": NaN}', '{}], "values": [{}, {}', '{}, {"_seal": 0}]}', "\ufeff{}", '""', "[]"]
+    tricky = ['{"cik": NaN}', '{}], "values": [{}, {}', '{}, {"_seal": 0}]}']
+    tricky += ["\ufeff{}", '""', "[]"]
     pieces = [*'"\\,:{}[] \n\t\'-1e.', "", "", "null", "/**/"]
     rng = random.Random(3)
 
@@ -152,7 +153,8 @@ def test_packing_keeps_every_key_and_doubles_nothing(lake):
 def test_packed_lines_unpack_even_if_path_and_content_imitate_the_envelope(spark):
     file = {"file_path": 'a/","record":.json', "content": '{"a":1,"record":{"source_path":"x"}}'}
     original = frame(spark, "bronze_files", [file | {"modified_at": START.replace(microsecond=7)}])
-    assert values(bronze_folder.unpack_lines(bronze_folder.pack_lines(original))) == values(original)
+    lines = bronze_folder.pack_lines(original)
+    assert values(bronze_folder.unpack_lines(lines)) == values(original)
 
 
 def test_silver_can_be_rebuilt_from_the_packed_copy_alone(spark, lake):

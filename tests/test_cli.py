@@ -10,18 +10,17 @@ from tests import feed_by_hand
 from tests.support import run_each, values
 
 CAUGHT_UP = "--until-caught-up"
+STREAMS = ("bronze", "windows", "summary", "alerts", "companies", "replies", "bursts", "intake")
+MODELS = ("sentiment", "fallback", "events", "distress")
 SCRIPTS = [
-    ["admit-records", "validate-records", "rebuild-company-names", "merge-answers"],
+    ["admit-records", "validate-records", "rebuild-company-names"],
     ["refresh-months --load-id first", "rebuild-gold --sentiment replies", "refresh-dashboard"],
     ["upsert-gold"],
-    [f"stream-feed {CAUGHT_UP}", "compact-bronze", "rebuild-silver"],
-    [f"stream-gold {CAUGHT_UP} --max-files 1", "publish-views"],
+    [f"stream-feed {CAUGHT_UP}", "compact-periods", "compact-bronze", "rebuild-silver"],
+    [f"stream-gold {CAUGHT_UP} --max-files 1", "merge-answers", "relabel-gold", "publish-views"],
     [f"stream-dedup {CAUGHT_UP}", f"stream-dedup {CAUGHT_UP} --horizon-hours 1.5"],
-    *(
-        [f"stream-{job} {CAUGHT_UP}"]
-        for job in ("bronze", "windows", "summary", "alerts", "companies", "replies", "bursts")
-    ),
-    *([f"learn-{job} --cutoff 2020-01-01"] for job in ("sentiment", "fallback", "events", "distress")),
+    *([f"stream-{job} {CAUGHT_UP}"] for job in STREAMS),
+    *([f"learn-{job} --cutoff 2020-01-01"] for job in MODELS),
 ]
 
 
@@ -32,7 +31,8 @@ def test_from_feed_polls_to_a_sql_answer(spark, lake, sample_dir, tmp_path, caps
     statement = "SELECT filing_id, trading_signal FROM vw_filing_intelligence"
     cli.main(["sql", statement, "--root", lake.root, "--output", str(tmp_path / "answer")])
 
-    expected = sorted((r["filing_id"], r["trading_signal"]) for r in feed_by_hand.signals(sample_dir))
+    signals = feed_by_hand.signals(sample_dir)
+    expected = sorted((row["filing_id"], row["trading_signal"]) for row in signals)
     assert values(spark.read.parquet(str(tmp_path / "answer"))) == expected
     assert f"gold_rows={len(expected)}" in capsys.readouterr().out
 

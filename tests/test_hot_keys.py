@@ -80,7 +80,14 @@ def joint_filings(spark, filings, distressed=()):
     return frame(spark, "filings", rows)
 
 
-def test_groups_follow_long_chains_and_huge_joint_filings(spark):
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_way(request, monkeypatch):
+    """Run a test as it is, and again as if nothing were small enough to broadcast."""
+    if request.param == "shuffled":
+        monkeypatch.setattr(groups, "MAX_BROADCAST_KEYS", 0)
+
+
+def test_groups_follow_long_chains_and_huge_joint_filings(spark, either_way):
     chain = random.Random(1).sample(range(400), 400)
     filings = [*zip(chain, chain[1:]), range(1000, 4000), (3999, 900), (5000,)]
     found = cofilers.cofiler_groups(joint_filings(spark, filings))
@@ -91,7 +98,7 @@ def test_groups_follow_long_chains_and_huge_joint_filings(spark):
     ]
 
 
-def test_exposure_takes_the_nearest_source_and_then_the_lowest(spark):
+def test_exposure_takes_the_nearest_source_and_then_the_lowest(spark, either_way):
     filings = [(9, 20, 21), (21, 22), (22, 23), (23, 1), (20, 24), (24, 25), (30, 31), (40,)]
     records = joint_filings(spark, filings, distressed={1, 9, 40})
     found = values(cofilers.distress_exposure(records, TAXONOMY))

@@ -115,7 +115,8 @@ def test_a_run_after_a_stop_returns_what_the_stopped_run_admitted(spark, lake):
 
 
 def test_the_fingerprinted_fields_are_a_parameter(spark, lake):
-    rows = [record(n, cik=str(n), accession_number=a) for n, a in enumerate([" é ", "é", " ", None])]
+    numbers = [" é ", "é", " ", None]
+    rows = [record(n, cik=str(n), accession_number=number) for n, number in enumerate(numbers)]
     marked, outcome = ingest.fingerprint_records(
         lake, frame(spark, "filings", rows), fields=["accession_number"]
     )

@@ -126,6 +126,39 @@ def test_failed_calls_and_repeated_merges_change_no_answer(spark, lake):
         assert outcome.figures == {"calls": 3, "failed_calls": 1, "short_calls": 1}
 
 
+def test_late_answers_reach_gold_and_only_their_months_are_rewritten(spark, lake):
+    records = frame(spark, "filings", [dated(1, "prompt", 1), dated(2, "late", 2), dated(3, "", 2)])
+    given = [reply("prompt", "POSITIVE"), reply("late", "MIXED")]
+    replies = frame(spark, "sentiment_replies", given)
+    rebuild.rebuild_silver_from_records(lake, TAXONOMY, records)
+    rebuild.rebuild_gold(lake, sentiment.from_replies(replies.where("filing_id = 'prompt'")))
+    untouched = files_of_month(lake.gold, 1)
+    merge.merge_replies(lake, replies)
+
+    assert merge.relabel_gold(lake).figures == {"changed_rows": 1, "rewritten_periods": 1}
+    assert merge.relabel_gold(lake).figures == {"changed_rows": 0, "rewritten_periods": 0}
+    assert values(lake.gold.read(), "filing_id", "trading_signal", "recommended_action") == [
+        ("", "NEUTRAL", "ROUTINE"),
+        ("late", "WATCH", "MONITOR"),
+        ("prompt", "BULLISH", "ROUTINE"),
+    ]
+    assert files_of_month(lake.gold, 1) == untouched != set()
+
+
+def test_compaction_merges_the_files_of_crowded_months_only(spark, lake):
+    for row in (dated(1, "a", 1), dated(2, "b", 2), dated(3, "c", 2), dated(3, "c", 2)):
+        lake.silver.append(to_silver(frame(spark, "filings", [row]), TAXONOMY))
+    rebuild.rebuild_gold(lake, sentiment.from_lexicon(TAXONOMY, LEXICON))
+    before = [values(table.read()) for table in (lake.silver, lake.gold)]
+    untouched = files_of_month(lake.silver, 1)
+
+    upkeep.compact_periods(lake, max_small_files=1)
+
+    assert [values(table.read()) for table in (lake.silver, lake.gold)] == before
+    assert [len(files_of_month(table, 2)) for table in (lake.silver, lake.gold)] == [1, 1]
+    assert files_of_month(lake.silver, 1) == untouched
+
+
 def test_validation_puts_each_record_in_exactly_one_table(spark, lake):
     good = record(1, "0" * 32, event_type="OTHER")
     bad = record(2, "0" * 32, event_type="other", cik="1")

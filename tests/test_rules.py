@@ -78,7 +78,8 @@ def test_fallback_periods_are_parameters(spark):
 
 def test_only_real_dates_are_days(spark):
     given = ["2024-02-29", "2024-02-29junk", "2026-02-29", "0000-01-01", "2026-3-01", "", None]
-    rows = records_with(spark, "filed_date", given).withColumn("day", dates.leading_day("filed_date"))
+    records = records_with(spark, "filed_date", given)
+    rows = records.withColumn("day", dates.leading_day("filed_date"))
     assert by_record(rows, "day") == [date(2024, 2, 29)] * 2 + [None] * 5
 
 

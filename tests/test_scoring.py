@@ -71,10 +71,11 @@ def test_both_lexicon_scorers_weigh_words_alike(spark, lake):
 
 
 @pytest.mark.parametrize("count", [0, 1, 25, 26, 593])
-def test_the_scorer_is_called_once_per_batch_however_often_the_result_is_used(lake, tmp_path, count):
+def test_the_scorer_is_called_once_per_batch_however_the_result_is_used(lake, tmp_path, count):
     scored, outcome = score(lake, map(str, range(count)), logging_scorer(tmp_path / "calls"))
 
-    assert values(scored, "text_id", "sentiment_confidence") == [(n, n / 1000) for n in range(count)]
+    own_scores = [(n, n / 1000) for n in range(count)]
+    assert values(scored, "text_id", "sentiment_confidence") == own_scores
     assert scored.where("fell_back").isEmpty()
     batches = [list(range(start, min(start + 25, count))) for start in range(0, count, 25)]
     assert sorted(sent for _, sent in logged_calls(tmp_path / "calls")) == batches

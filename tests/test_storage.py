@@ -53,7 +53,8 @@ def test_an_append_does_not_commit_the_leftovers_of_a_killed_one(spark, lake):
 
 def test_scratch_lakes_lie_in_the_folder_that_the_session_names(spark):
     roots = {Lake.scratch(spark).root for _ in range(2)}
-    assert [str(Path(root).parent) for root in roots] == [spark.conf.get("spark.checkpoint.dir")] * 2
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    assert [Path(root).parent for root in roots] == [shared, shared]
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

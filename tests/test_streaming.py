@@ -18,7 +18,7 @@ from filingpulse.queries import streams_sql
 from filingpulse.sources.inputs import Inputs
 from filingpulse.sources.lake import Lake
 from filingpulse.sources.table import Table
-from filingpulse.streaming import bursts, dedup, medallion, replies, signals
+from filingpulse.streaming import bursts, dedup, intake, medallion, replies, signals
 from filingpulse.streaming.runner import UNTIL_CAUGHT_UP
 from tests import feed_by_hand
 from tests.support import (
@@ -82,7 +82,9 @@ JOBS = {
         stored(lambda lake: lake.gold), streams_sql.FIRST_GOLD_PER_FILING, ("taxonomy", "replies")
     ),
     dedup.deduplicate: Job(stored(dedup.unique_filings), streams_sql.FIRST_RECORD_PER_FILING),
-    dedup.deduplicate_within: Job(stored(dedup.emitted_filings), streams_sql.ONE_RECORD_PER_HORIZON),
+    dedup.deduplicate_within: Job(
+        stored(dedup.emitted_filings), streams_sql.ONE_RECORD_PER_HORIZON
+    ),
     signals.count_signal_windows: Job(
         stored(signals.signal_windows), streams_sql.SIGNAL_WINDOWS, ("replies",)
     ),
@@ -101,6 +103,7 @@ JOBS = {
         replies.joined_records, streams_sql.RECORDS_WITH_TIMELY_REPLIES, ("reply_stream",)
     ),
     bursts.detect_bursts: Job(bursts.filing_bursts, streams_sql.FILING_BURSTS, ("taxonomy",)),
+    intake.count_intake: Job(intake.intake_rates, streams_sql.INTAKE_RATES, ("taxonomy",)),
 }
 
 
@@ -121,14 +124,14 @@ def interrupted_runs(spark, awkward_dir, tmp_path_factory):
     answers = sorted(read_rows(awkward_dir, "sentiment_replies"), key=lambda row: row["replied_at"])
     copies = [n for n in range(1, len(records)) if records[n] == records[n - 1]]
     first_cut, second_cut = copies[len(copies) // 3], copies[2 * len(copies) // 3]
-    folder, stopped = tmp_path_factory.mktemp("streams"), set()
+    folder, to_stop = tmp_path_factory.mktemp("streams"), set()
     foreach_batch = DataStreamWriter.foreachBatch
 
     def stop_once(writer, store):
         def store_then_stop(rows, number):
             store(rows, number)
-            if number == 1 and writer._spark not in stopped:
-                stopped.add(writer._spark)
+            if writer._spark in to_stop:
+                to_stop.remove(writer._spark)
                 raise Stopped("stopped by the test")
 
         return foreach_batch(writer, store_then_stop)
@@ -139,6 +142,7 @@ def interrupted_runs(spark, awkward_dir, tmp_path_factory):
         landing.deliver(filings=records[:first_cut], sentiment_replies=answers[:early])
         landing.catch_up(job)
         landing.deliver(filings=records[first_cut:second_cut], sentiment_replies=answers[early:])
+        to_stop.add(session)
         with pytest.raises(StreamingQueryException, match="stopped by the test"):
             landing.catch_up(job)
         landing.deliver(filings=records[second_cut:])
@@ -163,7 +167,8 @@ def test_a_stop_between_silver_and_gold_is_made_good(landing):
         landing.catch_up(medallion.keep_gold_current)
     landing.catch_up(medallion.keep_gold_current)
     publish.publish_views(lake)
-    landing.deliver(filings=[record(5, "b"), record(6, "c")], sentiment_replies=[reply("c", "MIXED")])
+    landing.deliver(filings=[record(5, "b"), record(6, "c")])
+    landing.deliver(sentiment_replies=[reply("c", "MIXED")])
     landing.catch_up(medallion.keep_gold_current)
 
     assert values(lake.silver.read(), "filing_id") == ["a", "b", "c"]
@@ -177,7 +182,8 @@ def test_the_feed_stream_survives_a_stop_and_ignores_replayed_polls(landing, awk
     lake, polls = landing.lake, feed_by_hand.polls_in_order(awkward_dir)
 
     def catch_up():
-        stream, labels = landing.inputs.feed_polls.stream(), sentiment.from_lexicon(TAXONOMY, LEXICON)
+        stream = landing.inputs.feed_polls.stream()
+        labels = sentiment.from_lexicon(TAXONOMY, LEXICON)
         job = medallion.follow_feed(lake, stream, ITEM_CODES, TAXONOMY, labels, UNTIL_CAUGHT_UP)
         job.awaitTermination()
 
@@ -187,7 +193,8 @@ def test_the_feed_stream_survives_a_stop_and_ignores_replayed_polls(landing, awk
     landing.deliver(feed_polls=polls)
     catch_up()
 
-    expected = sorted((row["filing_id"], row["cik"]) for row in feed_by_hand.first_listings(awkward_dir))
+    filings = feed_by_hand.first_listings(awkward_dir)
+    expected = sorted((row["filing_id"], row["cik"]) for row in filings)
     for table in (lake.bronze, lake.silver, lake.gold):
         assert values(table.read(), "filing_id", "cik") == expected
     broken = [row["poll_id"] for row in feed_by_hand.health(awkward_dir) if row["status"] != "OK"]
