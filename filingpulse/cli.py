@@ -7,6 +7,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from filingpulse.operators.batch_scoring import Pacing
 from filingpulse.plans import dashboard, ingest, merge, publish, rebuild, sentiment, upkeep
 from filingpulse.plans.report import JobReport
 from filingpulse.session import build_session
+from filingpulse.sources import files
 from filingpulse.sources.inputs import Inputs
 from filingpulse.sources.lake import Lake
 from filingpulse.sources.table import Table
@@ -26,6 +28,13 @@ from filingpulse.streaming.runner import EVERY_TEN_MINUTES, UNTIL_CAUGHT_UP, Tri
 
 Options = dict[str, dict[str, Any]]
 
+
+def _sentiment_source(text: str) -> str:
+    if text not in ("lexicon", "replies") and ":" not in text:
+        raise argparse.ArgumentTypeError(f"{text!r} is not 'lexicon', 'replies' or MODULE:NAME")
+    return text
+
+
 _ROOT: Options = {
     "--root": {"required": True, "help": "storage root of Bronze, Silver, Gold and job state"},
     "--inputs": {"help": "folder of the input tables (default: ROOT/inputs)"},
@@ -33,6 +42,7 @@ _ROOT: Options = {
 }
 _SENTIMENT: Options = {
     "--sentiment": {
+        "type": _sentiment_source,
         "default": "lexicon",
         "help": "'lexicon' (default), 'replies', or MODULE:NAME of a scorer to call in batches",
     },
@@ -70,8 +80,11 @@ class Run:
     def lake(self) -> Lake:
         return Lake(self.spark, self.args.root, self.args.database)
 
-    @property
+    @cached_property
     def inputs(self) -> Inputs:
+        # A mistyped folder must not pass for one that leaves the configuration at its defaults.
+        if self.args.inputs and not files.exists(self.spark, self.args.inputs):
+            raise SystemExit(f"filingpulse: there is no input folder {self.args.inputs}")
         return Inputs(self.spark, self.args.inputs or self.lake.path("inputs"))
 
     @property

@@ -11,7 +11,7 @@ from filingpulse import schemas
 from filingpulse.functions.text import is_filled
 from filingpulse.operators import answers
 from filingpulse.operators.gold import to_gold, with_recommended_action, with_trading_signal
-from filingpulse.operators.groups import last_rows, narrow_to_keys, ordered_row
+from filingpulse.operators.groups import fits_broadcast, last_rows, narrow_to_keys, ordered_row
 from filingpulse.operators.silver import accepted_filings, enrich, to_silver
 from filingpulse.plans.publish import refresh_views
 from filingpulse.plans.report import JobReport, report
@@ -121,8 +121,15 @@ def stored_answers(lake: Lake) -> SnapshotTable:
 
 
 def _merge_answers(lake: Lake, new_answers: DataFrame) -> None:
+    """Publish the merged table. A small merge copies untouched answers without a shuffle."""
     table = stored_answers(lake)
-    table.write(answers.latest_answers(table.read().unionByName(new_answers)))
+    stored = table.read()
+    if fits_broadcast(new_answers.count()):
+        answered = F.broadcast(new_answers.select("filing_id"))
+        touched, untouched = (stored.join(answered, "filing_id", how) for how in ("semi", "anti"))
+        table.write(answers.latest_answers(touched.unionByName(new_answers)).unionByName(untouched))
+    else:
+        table.write(answers.latest_answers(stored.unionByName(new_answers)))
 
 
 def merge_replies(lake: Lake, replies: DataFrame) -> None:

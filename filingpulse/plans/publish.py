@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filingpulse.operators.views import DASHBOARD_VIEWS, View
+from filingpulse.sources import files
 from filingpulse.sources.lake import Lake
 
 GOLD_TABLE = "gold_signals"
@@ -38,12 +39,16 @@ def publish_views(lake: Lake) -> None:
 
 def _register_external_table(lake: Lake, table: str) -> None:
     spark, gold = lake.spark, lake.gold
-    location = gold.path.replace("\\", "\\\\").replace("'", "\\'")
+    location = files.qualified_path(spark, gold.path)
+    literal = "'" + location.replace("\\", "\\\\").replace("'", "\\'") + "'"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {lake.database}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({gold.schema.toDDL()}) USING parquet "
-        f"PARTITIONED BY ({', '.join(gold.partition_by)}) LOCATION '{location}'"
+        f"PARTITIONED BY ({', '.join(gold.partition_by)}) LOCATION {literal} "
+        f"TBLPROPERTIES ('{_PUBLISHED_PATH}' = {literal})"
     )
+    if spark.sql(f"SHOW TBLPROPERTIES {table} ('{_PUBLISHED_PATH}')").first().value != location:
+        raise ValueError(f"{table} already exists and is not the table at {location}.")
     spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
 
 

@@ -23,6 +23,9 @@ _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+# Lets adaptive execution size the partitions of a cached result, as it does those of any other.
+_ADAPTIVE_CACHING = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def build_session(
     app_name: str = "filingpulse", settings: Mapping[str, str] | None = None
@@ -85,7 +88,8 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in memory or on disk while a block uses them more than once."""
-    rows.persist()
+    with session_defaults(rows.sparkSession, _ADAPTIVE_CACHING):
+        rows.persist()
     try:
         yield rows
     finally:

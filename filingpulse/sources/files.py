@@ -31,6 +31,12 @@ def folder_size(spark: SparkSession, path: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with scheme and host, so that it means the same in any session."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """``path`` from the root of its file system, without scheme or host."""
     file_system, location = _locate(spark, path)

@@ -54,5 +54,13 @@ def test_a_query_is_run_by_name(spark, sample_dir, capsys):
         cli.main(["query", "no_such_query", "--inputs", sample_dir])
 
 
+def test_mistyped_options_are_refused(spark, lake, capsys):
+    with pytest.raises(SystemExit, match="no input folder"):
+        cli.main(["rebuild-gold", "--root", lake.root, "--inputs", lake.path("typo")])
+    with pytest.raises(SystemExit):
+        cli.main(["rebuild-gold", "--root", lake.root, "--sentiment", "lexcon"])
+    assert "'lexcon' is not" in capsys.readouterr().err
+
+
 def test_every_query_says_what_it_returns():
     assert all(query.__doc__ for query in queries.by_name().values())

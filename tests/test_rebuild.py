@@ -1,6 +1,7 @@
 """Full rebuilds, the published views and the dashboard."""
 
 import json
+import os
 from pathlib import Path
 
 import pytest
@@ -92,7 +93,7 @@ def test_taxonomy_templates_and_lexicon_can_be_replaced(spark, lake):
 
 @pytest.mark.parametrize("database", [None, "analytics"])
 def test_views_show_the_new_rows_after_gold_is_rebuilt(spark, tmp_path, database):
-    lake = Lake(spark, str(tmp_path), database)
+    lake = Lake(spark, os.path.relpath(tmp_path / "analysts' lake"), database)
     build_gold(lake, "OTHER", month=1)
     publish.publish_views(lake)
     assert publish.read_view(lake, views.WATCHLIST).isEmpty()
@@ -106,6 +107,12 @@ def test_views_show_the_new_rows_after_gold_is_rebuilt(spark, tmp_path, database
         assert values(by_name) == values(view.of(lake.gold.read())) != []
 
 
+def test_a_database_that_publishes_another_lake_is_refused(spark, tmp_path):
+    build_gold(Lake(spark, str(tmp_path / "first"), "taken"), "OTHER")
+    with pytest.raises(ValueError, match="already exists"):
+        publish.publish_views(Lake(spark, str(tmp_path / "second"), "taken"))
+
+
 def test_choosing_no_signal_keeps_the_whole_feed(lake):
     build_gold(lake, "BANKRUPTCY", "ASSET_ACQUISITION", "OTHER")
     feed = views.FILING_FEED.of(lake.gold.read())
