@@ -28,11 +28,16 @@ VOCABULARY_SIZE = 1 << 16
 
 @dataclass(frozen=True)
 class Classifier:
-    """A model that gives one of ``labels`` to a text. Without examples it gives the first."""
+    """A model that gives one of ``labels`` to a text. Without examples it gives the first.
+
+    Copies of a passage say nothing new and would drown out the rest, so they count once. Set
+    ``counts_repeats`` where equal texts are separate observations.
+    """
 
     name: str
     labels: Sequence[str]
     token: str = WORD
+    counts_repeats: bool = False
 
     def model_path(self, lake: Lake) -> str:
         """Where the trained model is saved."""
@@ -56,7 +61,9 @@ class Classifier:
             ),
             NaiveBayes(probabilityCol="probabilities"),
         ]
-        model = Pipeline(stages=stages).fit(examples.selectExpr("text", "known_label AS target"))
+        pairs = examples.selectExpr("text", "known_label AS target")
+        with cached(pairs if self.counts_repeats else pairs.distinct()) as training:
+            model = Pipeline(stages=stages).fit(training)
         model.write().overwrite().save(self.model_path(lake))
 
     def predict(self, lake: Lake, rows: DataFrame) -> DataFrame:
@@ -90,7 +97,7 @@ class Classifier:
                 )
             predicted = predicted.drop("text", "is_example")
             table = lake.table(f"predictions/{self.name}", predicted.schema)
-            written = table.replace(
+            written = table.replace_counted(
                 predicted,
                 checked=F.count("known_label"),
                 accuracy=F.avg((F.col("predicted_label") == F.col("known_label")).cast("double")),

@@ -114,7 +114,7 @@ def learn_distress_risk(
             risks = with_risk(lake, current)
         else:
             risks = current.withColumn("risk", F.lit(0.0))
-        written = table.replace(risks, became_critical=F.count_if("became_critical"))
+        written = table.replace_counted(risks, became_critical=F.count_if("became_critical"))
 
     auc = None
     if 0 < written["became_critical"] < written["rows"]:

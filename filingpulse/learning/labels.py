@@ -23,7 +23,7 @@ from filingpulse.sources.lookups import ItemCodes, Taxonomy
 _SENTIMENTS = sorted(LABELS, key=lambda label: label != FALLBACK_LABEL)
 
 TEXT_SENTIMENT = Classifier("text_sentiment", _SENTIMENTS)
-FALLBACK_LABELS = Classifier("fallback_labels", _SENTIMENTS, token=r"[^\n]+")
+FALLBACK_LABELS = Classifier("fallback_labels", _SENTIMENTS, token=r"[^\n]+", counts_repeats=True)
 
 
 def learn_text_sentiment(lake: Lake, texts: DataFrame, cutoff: date) -> tuple[DataFrame, JobReport]:

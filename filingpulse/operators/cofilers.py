@@ -113,7 +113,7 @@ def distress_exposure(records: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """
     filers = _with_company(records)
     # The many joint filings of the same two companies are one and the same tie.
-    tie = F.struct("lowest", "highest", F.when(F.col("members") > 2, F.col("filing")).alias("id"))
+    tie = F.struct("lowest", "highest", F.expr("if(members > 2, md5(filing), '') AS filing"))
     memberships = _joint_filers(filers).select(tie.alias("tie"), "company")
     ties, tie_count = stored_copy(memberships.distinct())
 

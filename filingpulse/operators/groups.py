@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # How many tasks the rows of one key can be spread over.
 SALTS = 1024
 
-# The most keys that are sent to every executor: about 50 MB of fingerprints.
+# The most rows of a few fixed-width columns that are sent to every executor: some tens of MB.
 MAX_BROADCAST_KEYS = 1_000_000
 
 
@@ -64,16 +64,25 @@ def with_group_summary(
 
 
 def fits_broadcast(row_count: int | None) -> bool:
-    """Whether that many narrow rows, such as keys, may be sent to every executor."""
+    """Whether that many narrow rows of fixed width may be sent to every executor."""
     return row_count is not None and row_count <= MAX_BROADCAST_KEYS
 
 
-def narrow_to_keys(table: DataFrame, batch: DataFrame, key: str, batch_rows: int) -> DataFrame:
-    """Prepare a large ``table`` for a join with ``batch``, which has ``batch_rows`` rows.
+def split_by_keys(
+    table: DataFrame, batch: DataFrame, key: str, batch_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Split a large ``table`` into the rows that may share a key with ``batch``, and the rest.
 
-    The keys of a small batch filter the table as it is scanned, so its history is not shuffled for
-    every few new rows. For a large batch the table is returned whole and the join shuffles it.
+    If the batch's ``batch_rows`` are few, 8-byte hashes of its keys sort the table's rows as they
+    are scanned, so history is not shuffled for every few new rows. Otherwise any row may match.
     """
     if not fits_broadcast(batch_rows):
-        return table
-    return table.join(F.broadcast(batch.select(key)), key, "left_semi")
+        return table, table.where(F.lit(False))
+    hashes = F.broadcast(batch.select(F.xxhash64(key).alias("key_hash")))
+    same_hash = F.xxhash64(key) == F.col("key_hash")
+    return table.join(hashes, same_hash, "left_semi"), table.join(hashes, same_hash, "left_anti")
+
+
+def narrow_to_keys(table: DataFrame, batch: DataFrame, key: str, batch_rows: int) -> DataFrame:
+    """Enough of a large ``table`` for a join with ``batch``; see ``split_by_keys``."""
+    return split_by_keys(table, batch, key, batch_rows)[0]

@@ -40,8 +40,8 @@ def read_dashboard(lake: Lake, name: str) -> DataFrame:
 def refresh_dashboard(lake: Lake) -> JobReport:
     """Store every page's detail table, chart counts and headline figures from the four views.
 
-    The tables are published together, and only if the views agree on the state of Gold. Charts and
-    figures are computed from the stored detail tables, so they cannot contradict them.
+    The tables are published together, and only if Gold's files did not change while they were read.
+    Charts and figures are computed from the stored detail tables, so they cannot contradict them.
     """
     publish_views(lake)
     details = {

@@ -121,7 +121,7 @@ def flatten_feed(
         unreadable = set_aside_unreadable(lake, parsed)
         entries = feed.feed_entries(parsed, form)
         table = lake.table("bronze/feed_entries", entries.schema)
-        written = table.replace(entries)
+        written = table.replace_counted(entries)
     figures = {"unreadable_polls": unreadable, "entries": written["rows"]}
     return table.read(), report("flatten_feed", figures)
 

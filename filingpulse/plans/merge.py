@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from filingpulse import schemas
 from filingpulse.functions.text import is_filled
 from filingpulse.operators import answers
 from filingpulse.operators.gold import to_gold, with_recommended_action, with_trading_signal
-from filingpulse.operators.groups import fits_broadcast, last_rows, narrow_to_keys, ordered_row
+from filingpulse.operators.groups import last_rows, narrow_to_keys, ordered_row, split_by_keys
 from filingpulse.operators.silver import accepted_filings, enrich, to_silver
 from filingpulse.plans.publish import refresh_views
 from filingpulse.plans.report import JobReport, report
@@ -79,19 +77,14 @@ def _latest_versions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def _silver_by_load(lake: Lake) -> Table:
-    """Silver with the load that added each row: null after a rebuild, unseen by other readers."""
-    return replace(lake.silver, schema=schema_of(load_id=STRING, **schemas.SILVER_TYPES))
-
-
 def refresh_months(lake: Lake, records: DataFrame, taxonomy: Taxonomy, load_id: str) -> JobReport:
     """Add a load to Silver by rewriting only the months that its records fall into.
 
     Silver keeps repeated filings, so rows cannot be told apart by a key. Instead they remember
     their ``load_id``, and repeating a load replaces the rows that it added before.
     """
-    table = _silver_by_load(lake)
-    finish_rewrite(table)
+    lake.finish_rewrites()
+    table = lake.silver_by_load
     added = to_silver(records, taxonomy).withColumn("load_id", F.lit(load_id)).to(table.schema)
     periods = set(rows_per_period(added))
     kept = table.read_or_empty().where(in_periods(periods) & ~F.col("load_id").eqNullSafe(load_id))
@@ -103,8 +96,7 @@ def months_after_refresh(lake: Lake, load_id: str) -> DataFrame:
     """Per period of stored Silver: its earlier rows, those of a load, and the severe among both."""
     is_new = F.col("load_id").eqNullSafe(load_id)
     return (
-        _silver_by_load(lake)
-        .read()
+        lake.silver_by_load.read()
         .groupBy(*PERIOD)
         .agg(
             F.count_if(~is_new).alias("stored_rows"),
@@ -123,13 +115,8 @@ def stored_answers(lake: Lake) -> SnapshotTable:
 def _merge_answers(lake: Lake, new_answers: DataFrame) -> None:
     """Publish the merged table. A small merge copies untouched answers without a shuffle."""
     table = stored_answers(lake)
-    stored = table.read()
-    if fits_broadcast(new_answers.count()):
-        answered = F.broadcast(new_answers.select("filing_id"))
-        touched, untouched = (stored.join(answered, "filing_id", how) for how in ("semi", "anti"))
-        table.write(answers.latest_answers(touched.unionByName(new_answers)).unionByName(untouched))
-    else:
-        table.write(answers.latest_answers(stored.unionByName(new_answers)))
+    near, rest = split_by_keys(table.read(), new_answers, "filing_id", new_answers.count())
+    table.write(answers.latest_answers(near.unionByName(new_answers)).unionByName(rest))
 
 
 def merge_replies(lake: Lake, replies: DataFrame) -> None:
@@ -148,7 +135,7 @@ def relabel_gold(lake: Lake) -> JobReport:
 
     This corrects filings that were NEUTRAL only because their answer came late or was rescored.
     """
-    finish_rewrite(lake.gold)
+    lake.finish_rewrites()
     sentiment = ("sentiment_label", "sentiment_confidence")
     latest = stored_answers(lake).read().select("filing_id", F.struct(*sentiment).alias("answer"))
     paired = lake.gold.read().join(latest, "filing_id", "left")

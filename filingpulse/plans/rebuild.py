@@ -29,12 +29,17 @@ def rejected_files(lake: Lake) -> Table:
     return lake.table("quarantine/bronze_files", schema)
 
 
+def _replace_quarantine(lake: Lake, parsed: DataFrame) -> int:
+    # Rejects are rare, so without a rebalance every task would write a tiny file.
+    rejects = bronze.rejected_documents(parsed).hint("rebalance")
+    return rejected_files(lake).replace_counted(rejects)["rows"]
+
+
 def quarantine_rejects(lake: Lake, documents: DataFrame | None = None) -> JobReport:
     """Fill the quarantine from ``documents``, by default the lake's Bronze, and leave Silver be."""
     documents = read_documents(lake) if documents is None else documents
-    rejects = bronze.rejected_documents(bronze.parse_documents(documents))
-    written = rejected_files(lake).replace(rejects)
-    return report("quarantine_rejects", {"rejected": written["rows"]})
+    rejected = _replace_quarantine(lake, bronze.parse_documents(documents))
+    return report("quarantine_rejects", {"rejected": rejected})
 
 
 def rebuild_silver(lake: Lake, taxonomy: Taxonomy, documents: DataFrame | None = None) -> JobReport:
@@ -46,12 +51,12 @@ def rebuild_silver(lake: Lake, taxonomy: Taxonomy, documents: DataFrame | None =
     )
     with cached(parsed):
         read, accepted = parsed.agg(F.count("*"), F.count_if(F.col("reason").isNull())).first()
-        outcomes = run_together(
+        enriched = to_silver(bronze.accepted_records(parsed), taxonomy)
+        written, rejected = run_together(
             lake.spark,
-            lambda: lake.silver.replace(to_silver(bronze.accepted_records(parsed), taxonomy)),
-            lambda: rejected_files(lake).replace(bronze.rejected_documents(parsed)),
+            lambda: lake.silver.replace_counted(enriched)["rows"],
+            lambda: _replace_quarantine(lake, parsed),
         )
-    written, rejected = (outcome["rows"] for outcome in outcomes)
     require_equal(read=read, rejected_or_written=rejected + written)
     silver = lake.silver.read()
     return report(
@@ -64,19 +69,20 @@ def rebuild_silver(lake: Lake, taxonomy: Taxonomy, documents: DataFrame | None =
 
 def rebuild_silver_from_records(lake: Lake, taxonomy: Taxonomy, records: DataFrame) -> JobReport:
     """Replace Silver from raw records that are already split into their fields."""
-    written = lake.silver.replace(to_silver(records, taxonomy))
+    written = lake.silver.replace_counted(to_silver(records, taxonomy))
     return report("rebuild_silver_from_records", {"written": written["rows"]})
 
 
 def replace_gold(lake: Lake, gold: DataFrame, rebalance: bool = True) -> dict[str, int]:
     """Store Gold rows that carry ``fell_back``, count those, and let the views show the result."""
-    written = lake.gold.replace(gold, rebalance, fell_back=F.count_if("fell_back"))
+    written = lake.gold.replace_counted(gold, rebalance, fell_back=F.count_if("fell_back"))
     refresh_views(lake)
     return written
 
 
 def rebuild_gold(lake: Lake, sentiment: Sentiment) -> JobReport:
     """Replace Gold from stored Silver, with one row for each Silver row."""
+    lake.finish_rewrites()
     silver = lake.silver.read()
     scored = to_gold(sentiment.attach(silver))
     written = replace_gold(lake, scored, rebalance=not sentiment.is_row_by_row)

@@ -76,6 +76,6 @@ def score_texts(
     """
     calls = call_in_batches(rows, text, order, scorer, pacing)
     log = lake.table(f"scoring/{log_name}", calls.schema)
-    counts = log.replace(calls, failed=F.count_if(call_outcome("members") != "SUCCEEDED"))
+    counts = log.replace_counted(calls, failed=F.count_if(call_outcome("members") != "SUCCEEDED"))
     figures = {"batches": counts["rows"], "failed_batches": counts["failed"]}
     return unpack_batches(log.read()), report("score_texts", figures)

@@ -47,10 +47,11 @@ def compact_bronze(lake: Lake, documents: DataFrame | None = None) -> JobReport:
         missing = checked.where("is_object").join(
             bronze_folder.unpack_lines(earlier), list(_FILE_VERSION), "left_anti"
         )
+        unpackable = checked.where("NOT is_object").hint("rebalance")
         run_together(
             lake.spark,
             lambda: packed.append(bronze_folder.pack_lines(missing)),
-            lambda: unpackable_files(lake).append_new(checked.where("NOT is_object")),
+            lambda: unpackable_files(lake).append_new(unpackable),
         )
     return report("compact_bronze", {"read": read, "packed": objects, "set_aside": read - objects})
 
@@ -73,9 +74,9 @@ def compaction_by_month(lake: Lake, documents: DataFrame) -> DataFrame:
 
 def compact_periods(lake: Lake, max_small_files: int = 16) -> JobReport:
     """Rewrite the months of Silver and Gold that streams have left with many small files."""
+    lake.finish_rewrites()
     figures = {}
-    for name, table in {"silver_periods": lake.silver, "gold_periods": lake.gold}.items():
-        periods.finish_rewrite(table)
+    for name, table in {"silver_periods": lake.silver_by_load, "gold_periods": lake.gold}.items():
         crowded = periods.crowded_periods(table, max_small_files)
         periods.rewrite_periods(table, table.read().where(periods.in_periods(crowded)), crowded)
         figures[name] = len(crowded)
@@ -101,8 +102,8 @@ def validate_records(lake: Lake, records: DataFrame, taxonomy: Taxonomy) -> JobR
     is_clean = F.size("violations") == 0
     passed, failed = run_together(
         lake.spark,
-        lambda: clean.replace(checked.where(is_clean).to(clean.schema).distinct()),
-        lambda: flagged.replace(checked.where(~is_clean).distinct()),
+        lambda: clean.replace_counted(checked.where(is_clean).to(clean.schema).distinct()),
+        lambda: flagged.replace_counted(checked.where(~is_clean).distinct()),
     )
 
     stored = clean.read().select("record_id").union(flagged.read().select("record_id"))
@@ -127,7 +128,7 @@ def company_names(lake: Lake) -> Table:
 
 def rebuild_company_names(lake: Lake, records: DataFrame) -> JobReport:
     """Replace the history of company names from all raw records."""
-    written = company_names(lake).replace(
+    written = company_names(lake).replace_counted(
         companies.name_history(records), companies=F.count_if(F.col("valid_to").isNull())
     )
     return report(

@@ -76,6 +76,7 @@ SILVER_TYPES = {
     "filing_month": LONG,
 }
 SILVER = schema_of(**SILVER_TYPES)
+SILVER_BY_LOAD = schema_of(load_id=STRING, **SILVER_TYPES)
 GOLD_TYPES = {
     "filing_id": STRING,
     "company_name": STRING,

@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _SESSION_DEFAULTS = {
@@ -87,9 +87,13 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` in memory or on disk while a block uses them more than once."""
+    """Keep ``rows`` while a block uses them more than once; lost parts are computed again.
+
+    They are kept on disk, because they can be as large as the input and the block's own sorts and
+    joins need the memory.
+    """
     with session_defaults(rows.sparkSession, _ADAPTIVE_CACHING):
-        rows.persist()
+        rows.persist(StorageLevel.DISK_ONLY)
     try:
         yield rows
     finally:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from filingpulse import schemas
 from filingpulse.session import scratch_folder
+from filingpulse.sources.periods import finish_rewrite
 from filingpulse.sources.snapshots import Snapshots, SnapshotTable
 from filingpulse.sources.table import Table
 
@@ -34,6 +37,8 @@ class Lake:
         )
         by_filing = ("filing_id",)
         self.silver = self.table("silver/filings", schemas.SILVER, schemas.PERIOD, key=by_filing)
+        # The same files with the load that added each row, which jobs that rewrite them must keep.
+        self.silver_by_load = replace(self.silver, schema=schemas.SILVER_BY_LOAD)
         self.gold = self.table("gold/signals", schemas.GOLD, schemas.PERIOD, key=by_filing)
         self.tracker = self.table("state/seen_filings", schemas.SEEN_FILINGS, key=by_filing)
 
@@ -42,6 +47,11 @@ class Lake:
         """An empty lake in the cluster's shared folder."""
         return cls(spark, scratch_folder(spark))
 
+    def finish_rewrites(self) -> None:
+        """Complete any rewrite of Silver or Gold that was stopped, before a job builds on them."""
+        finish_rewrite(self.silver_by_load)
+        finish_rewrite(self.gold)
+
     def path(self, name: str) -> str:
         """The full path of ``name`` under the root."""
         return f"{self.root}/{name}"

@@ -61,18 +61,23 @@ class Table:
         parent, slash, name = self.path.rstrip("/").rpartition("/")
         return reader.load(f"{parent}{slash}{{{name}}}").to(self.schema)
 
-    def replace(self, rows: DataFrame, rebalance: bool = True, **metrics: Column) -> dict[str, int]:
-        """Make ``rows`` the whole table. Returns their number, as ``rows``, and any ``metrics``.
-
-        Rows that already lie together by partition need no ``rebalance``.
-        """
+    def replace(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Make ``rows`` the whole table. Rows that lie together by partition need no rebalance."""
+        writer = self._writer(self._sized(rows) if rebalance else rows)
+        writer.save(self.path, mode="overwrite", partitionOverwriteMode="static")
+
+    def replace_counted(
+        self, rows: DataFrame, rebalance: bool = True, **metrics: Column
+    ) -> dict[str, int]:
+        """Like ``replace``, and in the same pass count the ``rows`` and take any ``metrics``."""
         observation = Observation()
+        # Measured in the writing stage, whose tasks count once even if they have to be retried.
         observed = (self._sized(rows) if rebalance else rows).observe(
             observation,
             F.count("*").alias("rows"),
             *(metric.alias(name) for name, metric in metrics.items()),
         )
-        self._writer(observed).save(self.path, mode="overwrite", partitionOverwriteMode="static")
+        self.replace(observed, rebalance=False)
         return observation.get
 
     def replace_partitions(self, rows: DataFrame) -> None:
@@ -132,5 +137,5 @@ def stored_copy(rows: DataFrame) -> tuple[DataFrame, int]:
     is squared by every self-join, until planning itself stalls on the huge numbers.
     """
     table = Table(rows.sparkSession, scratch_folder(rows.sparkSession), rows.schema)
-    count = table.replace(rows)["rows"]
+    count = table.replace_counted(rows)["rows"]
     return table.read(), count

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,13 +20,10 @@ from filingpulse.sources.lake import Lake
 from filingpulse.streaming.runner import MicroBatch, Trigger, start_job
 
 
-def with_new_key_marks(
-    records: DataFrame, keys: Sequence[str], eligible: Column | None = None
-) -> DataFrame:
-    """The stream plus one extra row, flagged ``is_new_key``, when an eligible key first appears."""
-    candidates = records if eligible is None else records.where(eligible)
+def _with_new_key_marks(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stream plus one extra row, flagged ``is_new_key``, whenever a key first appears."""
     # In a stream, the current timestamp is one fixed value per micro-batch.
-    stamped = candidates.select(*keys, F.current_timestamp().alias("batch_time"))
+    stamped = records.select(*keys, F.current_timestamp().alias("batch_time"))
     seen_in_one_batch = F.min("batch_time") == F.max("batch_time")
     marks = stamped.groupBy(*keys).agg(seen_in_one_batch.alias("is_new_key")).where("is_new_key")
     return records.withColumn("is_new_key", F.lit(False)).unionByName(
@@ -34,8 +31,8 @@ def with_new_key_marks(
     )
 
 
-def first_of_new_keys(marked: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """From a micro-batch of ``with_new_key_marks``, the first record to arrive per new key."""
+def _first_of_new_keys(marked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """From a micro-batch of ``_with_new_key_marks``, the first record to arrive per new key."""
     columns = [name for name in marked.columns if name != "is_new_key"]
     order = [name for name in ARRIVAL_ORDER if name not in keys]
     record = F.when(~F.col("is_new_key"), ordered_row(columns, keys, order))
@@ -58,6 +55,6 @@ def start_on_first_arrivals(
     """Start a job whose ``store`` sees each key once, with its first record. Keys never expire."""
 
     def store_first(batch: MicroBatch) -> None:
-        store(replace(batch, rows=first_of_new_keys(batch.rows, keys)))
+        store(replace(batch, rows=_first_of_new_keys(batch.rows, keys)))
 
-    return start_job(lake, job, with_new_key_marks(records, keys), store_first, trigger)
+    return start_job(lake, job, _with_new_key_marks(records, keys), store_first, trigger)

@@ -20,7 +20,7 @@ from filingpulse.session import cached, run_together
 from filingpulse.sources.lake import Lake
 from filingpulse.sources.lookups import ItemCodes, Taxonomy
 from filingpulse.sources.table import Table
-from filingpulse.streaming import first_arrivals
+from filingpulse.streaming.first_arrivals import start_on_first_arrivals
 from filingpulse.streaming.runner import EVERY_TEN_MINUTES, MicroBatch, Trigger, start_job
 
 
@@ -33,14 +33,13 @@ def land_records(
         dated = batch.rows.withColumn("ingest_date", F.col("arrived_at").cast("date"))
         batch.append(lake.bronze, dated)
 
-    return first_arrivals.start_on_first_arrivals(
-        lake, "land_records", records, ["record_id"], store, trigger
-    )
+    return start_on_first_arrivals(lake, "land_records", records, ["record_id"], store, trigger)
 
 
 def _append_silver_and_gold(
     lake: Lake, batch: MicroBatch, silver: DataFrame, sentiment: Sentiment
 ) -> None:
+    lake.finish_rewrites()
     run_together(
         silver.sparkSession,
         lambda: batch.append(lake.silver, silver),
@@ -62,25 +61,26 @@ def keep_gold_current(
     replies: Table,
     trigger: Trigger = EVERY_TEN_MINUTES,
 ) -> StreamingQuery:
-    """Append each filing's first usable record to live Silver and Gold.
+    """Append each filing's first usable record to Silver and Gold.
 
     ``replies`` is read afresh for every micro-batch. A filing without a reply by then is NEUTRAL.
     """
     reason = F.when(~has_period(), "BAD_FILED_DATE").when(~is_filled("filing_id"), "NO_FILING_ID")
-    is_usable = F.col("reason").isNull()
 
     def store(batch: MicroBatch) -> None:
-        with (
-            cached(batch.rows) as rows,
-            cached(first_arrivals.first_of_new_keys(rows.where(is_usable), ["filing_id"])) as fresh,
-        ):
+        with cached(batch.rows) as fresh:
             answers = narrow_to_keys(replies.read(), fresh, "filing_id", fresh.count())
-            _append_silver_and_gold(lake, batch, to_silver(fresh, taxonomy), from_replies(answers))
-            batch.append(rejected_records(lake), rows.where(~is_usable).distinct())
-
-    judged = records.withColumn("reason", reason)
-    marked = first_arrivals.with_new_key_marks(judged, ["filing_id"], eligible=is_usable)
-    return start_job(lake, "keep_gold_current", marked, store, trigger)
+            silver = to_silver(fresh.where("reason IS NULL"), taxonomy)
+            _append_silver_and_gold(lake, batch, silver, from_replies(answers))
+            rejected = fresh.where("reason IS NOT NULL")
+            batch.append(rejected_records(lake), rejected.hint("rebalance"))
+
+    # A rejected record gets a key of its own, so that it cannot stand in for its filing.
+    judged = records.withColumn("reason", reason).withColumn(
+        "rejected_id", F.expr("if(reason IS NULL, NULL, record_id)")
+    )
+    keys = ["filing_id", "rejected_id"]
+    return start_on_first_arrivals(lake, "keep_gold_current", judged, keys, store, trigger)
 
 
 def follow_feed(

@@ -1,4 +1,4 @@
-"""Helpers for building small tables and comparing results."""
+"""Helpers for building small tables, whose rows are all made up, and for comparing results."""
 
 import math
 from concurrent.futures import ThreadPoolExecutor

@@ -160,6 +160,14 @@ def test_verdicts_on_scored_texts_have_no_influence(spark, lake):
     assert values(labels.TEXT_SENTIMENT.predict(lake, fresh), "predicted_label") == ["POSITIVE"]
 
 
+def test_copies_of_one_passage_do_not_drown_out_the_others(spark, lake):
+    examples = [("strong growth", "POSITIVE"), ("weak demand", "NEGATIVE")]
+    examples += [("the same notice again", "POSITIVE")] * 1000
+    labels.TEXT_SENTIMENT.train(lake, spark.createDataFrame(examples, ["text", "known_label"]))
+    predicted = labels.TEXT_SENTIMENT.predict(lake, spark.sql("SELECT 'weak demand again' AS text"))
+    assert values(predicted, "predicted_label") == ["NEGATIVE"]
+
+
 def test_filings_after_the_cutoff_have_no_influence_on_risk(spark, lake):
     def filing(number, company, days, event_type):
         return record(number, str(number), hours=24 * days, cik=company, event_type=event_type)

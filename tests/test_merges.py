@@ -159,6 +159,15 @@ def test_compaction_merges_the_files_of_crowded_months_only(spark, lake):
     assert files_of_month(lake.silver, 1) == untouched
 
 
+def test_a_load_repeated_after_compaction_doubles_nothing(spark, lake):
+    load = frame(spark, "filings", [dated(1, "a", 1)])
+    merge.refresh_months(lake, load, TAXONOMY, "monday")
+    rebuild.rebuild_gold(lake, sentiment.from_lexicon(TAXONOMY, LEXICON))
+    assert upkeep.compact_periods(lake, max_small_files=0).figures["silver_periods"] == 1
+    merge.refresh_months(lake, load, TAXONOMY, "monday")
+    assert lake.silver.read().count() == 1
+
+
 def test_validation_puts_each_record_in_exactly_one_table(spark, lake):
     good = record(1, "0" * 32, event_type="OTHER")
     bad = record(2, "0" * 32, event_type="other", cik="1")

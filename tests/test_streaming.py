@@ -13,7 +13,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
-from filingpulse.plans import ingest, publish, sentiment
+from filingpulse.plans import ingest, merge, publish, sentiment
 from filingpulse.queries import streams_sql
 from filingpulse.sources.inputs import Inputs
 from filingpulse.sources.lake import Lake
@@ -29,6 +29,7 @@ from tests.support import (
     Stopped,
     arrow_table,
     assert_same_rows,
+    frame,
     read_rows,
     record,
     reply,
@@ -178,6 +179,17 @@ def test_a_stop_between_silver_and_gold_is_made_good(landing):
     assert rejected == [(1, "BAD_FILED_DATE"), (3, "NO_FILING_ID")]
 
 
+def test_a_stopped_rewrite_cannot_erase_what_a_stream_appends_later(spark, landing):
+    lake, loads = landing.lake, [frame(spark, "filings", [record(n, str(n))]) for n in range(2)]
+    merge.refresh_months(lake, loads[0], TAXONOMY, "monday")
+    with stopped_at(Table, "replace_partitions"):
+        merge.refresh_months(lake, loads[1], TAXONOMY, "tuesday")
+    landing.deliver(filings=[record(2, "streamed")], sentiment_replies=[])
+    landing.catch_up(medallion.keep_gold_current)
+    merge.refresh_months(lake, loads[1], TAXONOMY, "tuesday")
+    assert values(lake.silver.read(), "filing_id") == ["0", "1", "streamed"]
+
+
 def test_the_feed_stream_survives_a_stop_and_ignores_replayed_polls(landing, awkward_dir):
     lake, polls = landing.lake, feed_by_hand.polls_in_order(awkward_dir)
 
