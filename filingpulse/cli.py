@@ -23,7 +23,7 @@ from filingpulse.sources import files
 from filingpulse.sources.inputs import Inputs
 from filingpulse.sources.lake import Lake
 from filingpulse.sources.table import Table
-from filingpulse.streaming import bursts, dedup, intake, medallion, replies, signals
+from filingpulse.streaming import alerts, bursts, dedup, intake, medallion, replies, signals
 from filingpulse.streaming.runner import EVERY_TEN_MINUTES, UNTIL_CAUGHT_UP, Trigger
 
 Options = dict[str, dict[str, Any]]
@@ -271,7 +271,9 @@ def stream_summary(run: Run) -> StreamingQuery:
 def stream_alerts(run: Run) -> StreamingQuery:
     """Raise an alert per company and bearish high-severity filing."""
     taxonomy, answers = run.inputs.taxonomy, run.inputs.sentiment_replies
-    return signals.raise_watchlist_alerts(run.lake, run.stream(), taxonomy, answers, run.trigger)
+    return alerts.raise_watchlist_alerts(
+        run.lake, run.stream(), taxonomy, answers, trigger=run.trigger
+    )
 
 
 @_command(_ROOT | _STREAM)

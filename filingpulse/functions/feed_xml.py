@@ -27,8 +27,9 @@ def parse_feed(xml: Column) -> Column:
     """The entries of a well-formed document whose root is ``feed``; null for any other text.
 
     Each entry has ``title``, ``link``, ``summary``, ``updated`` and ``id``, decoded and trimmed,
-    and null where it lacks that child. ``from_xml`` neither reports the root's name nor looks
-    beyond its end, so the document is parsed inside an outer element that shows both.
+    and null where it lacks that child. Markup within a child stays in its text. ``from_xml``
+    neither reports the root's name nor looks beyond its end, so the document is parsed inside an
+    outer element that shows both.
     """
     wrapped = F.concat(F.regexp_replace(xml, _PROLOG, "$1<poll-answer>"), F.lit("</poll-answer>"))
 

@@ -10,7 +10,7 @@ from filingpulse.plans import ingest, sentiment
 from filingpulse.schemas import PERIOD
 from filingpulse.sources.inputs import Inputs
 from filingpulse.sources.lake import Lake
-from filingpulse.streaming import bursts, dedup, intake, medallion, replies, signals
+from filingpulse.streaming import alerts, bursts, dedup, intake, medallion, replies, signals
 from filingpulse.streaming.runner import UNTIL_CAUGHT_UP
 
 _FILING = ("filing_id", "company_name", "cik", "event_type")
@@ -93,10 +93,11 @@ def stream_signal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_watchlist_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per company and bearish high-severity filing on the stream."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
-    signals.raise_watchlist_alerts(
-        lake, inputs.filings.stream(), inputs.taxonomy, inputs.sentiment_replies, UNTIL_CAUGHT_UP
+    records = inputs.filings.stream()
+    alerts.raise_watchlist_alerts(
+        lake, records, inputs.taxonomy, inputs.sentiment_replies, trigger=UNTIL_CAUGHT_UP
     ).awaitTermination()
-    return signals.watchlist_alerts(lake).read_or_empty()
+    return alerts.watchlist_alerts(lake).read_or_empty()
 
 
 def stream_company_state(spark: SparkSession, data_dir: str) -> DataFrame:

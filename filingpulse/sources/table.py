@@ -23,7 +23,7 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 
 @dataclass(frozen=True)
 class Table:
-    """Files under ``path``. Writers keep the schema's columns and drop any others.
+    """Files under ``path``. Writers drop columns beyond the schema and leave missing ones null.
 
     ``key`` names the columns that tell a stored row from a new one, if the table has such.
     """

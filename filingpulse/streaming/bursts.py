@@ -22,7 +22,13 @@ from filingpulse.sources.lake import Lake
 from filingpulse.sources.lookups import Taxonomy
 from filingpulse.sources.snapshots import SnapshotTable
 from filingpulse.sources.table import Table
-from filingpulse.streaming.runner import EVERY_TEN_MINUTES, MicroBatch, Trigger, start_job
+from filingpulse.streaming.runner import (
+    EVERY_TEN_MINUTES,
+    MicroBatch,
+    Trigger,
+    latest_times,
+    start_job,
+)
 
 DEFAULT_PAUSE = timedelta(hours=72)
 
@@ -88,7 +94,7 @@ def detect_bursts(
             .unionByName(state.read(before=batch.number), allowMissingColumns=True)
         )
         with cached(_with_burst_start(spans, pause)) as chained:
-            newest = F.lit(chained.agg(F.max("last_at").cast("string")).first()[0]).cast(TIMESTAMP)
+            [newest] = latest_times(chained, "last_at")
             still_open = (
                 chained.where(F.col("last_at") >= newest - F.lit(pause))
                 .groupBy("cik", F.col("burst_start").alias("first_at"))

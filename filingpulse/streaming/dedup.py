@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from filingpulse.functions.text import is_filled
+from filingpulse.operators.groups import split_by_keys
 from filingpulse.operators.horizon import emit_once_per_horizon
 from filingpulse.schemas import LONG, STRING, TIMESTAMP, schema_of
 from filingpulse.sources.lake import Lake
@@ -74,14 +75,16 @@ def deduplicate_within(
     def store(batch: MicroBatch) -> None:
         memory = remembered_filings(lake)
         remembered = memory.read(before=batch.number).to(_EMITTED)
+        near, rest = split_by_keys(remembered, batch.rows, "filing_id", batch.rows.count())
         # On equal arrival, is_new sorts a remembered record before its own redelivery.
         known = batch.rows.select(F.lit(True).alias("is_new"), "*").unionByName(
-            remembered.withColumn("is_new", F.lit(False))
+            near.withColumn("is_new", F.lit(False))
         )
         emitted = emit_once_per_horizon(known, horizon)
         batch.append(emitted_filings(lake), emitted.where("is_new"))
-        newest = known.agg(F.max("arrived_at")).scalar()
-        memory.write(emitted.where(F.col("arrived_at") >= newest - F.lit(horizon)), batch.number)
+        newest = batch.rows.union(remembered).agg(F.max("arrived_at")).scalar()
+        is_recent = F.col("arrived_at") >= newest - F.lit(horizon)
+        memory.write(emitted.to(_EMITTED).union(rest).where(is_recent), batch.number)
 
     identified = records.where(is_filled("filing_id")).to(_EMITTED)
     return start_job(lake, "deduplicate_within", identified, store, trigger)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,7 +19,13 @@ from filingpulse.schemas import BOOLEAN, DOUBLE, LONG, STRING, TIMESTAMP, schema
 from filingpulse.sources.lake import Lake
 from filingpulse.sources.snapshots import SnapshotTable
 from filingpulse.sources.table import Table
-from filingpulse.streaming.runner import EVERY_TEN_MINUTES, MicroBatch, Trigger, start_job
+from filingpulse.streaming.runner import (
+    EVERY_TEN_MINUTES,
+    MicroBatch,
+    Trigger,
+    latest_times,
+    start_job,
+)
 
 DEFAULT_DEADLINE = timedelta(hours=1)
 
@@ -78,15 +84,16 @@ def join_replies(
     def store(batch: MicroBatch) -> None:
         waiting = waiting_rows(lake)
         known = batch.rows.unionByName(waiting.read(before=batch.number))
-        # Before this time, no more records can come and no reply can come for them.
-        clocks = F.max(arrived_at), F.max(replied_at) - F.lit(deadline)
-        frontier = F.when(clocks[0].isNotNull() & clocks[1].isNotNull(), F.least(*clocks))
-        settled_until = F.lit(known.agg(frontier.cast("string")).first()[0]).cast(TIMESTAMP)
+        last_record, last_reply = latest_times(known, "arrived_at", "replied_at")
 
-        settled = _join(known.where(arrived_at < settled_until), known, deadline)
+        def is_past(time: Column) -> Column:
+            """True once neither a record of that time nor a reply for one can still come."""
+            return ((time < last_record) & (time < last_reply - F.lit(deadline))).eqNullSafe(True)
+
+        settled = _join(known.where(is_past(arrived_at)), known, deadline)
         batch.append(settled_records(lake), settled)
-        is_spent = F.coalesce(arrived_at, replied_at + F.lit(deadline)) < settled_until
-        waiting.write(known.where(~is_spent.eqNullSafe(True)).distinct(), batch.number)
+        is_spent = is_past(F.coalesce(arrived_at, replied_at + F.lit(deadline)))
+        waiting.write(known.where(~is_spent).distinct(), batch.number)
 
     answers = reply_stream.select(
         "filing_id",

@@ -6,7 +6,8 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from filingpulse.session import session_defaults, session_settings
@@ -74,3 +75,10 @@ def start_job(
             .foreachBatch(on_batch)
             .start()
         )
+
+
+def latest_times(rows: DataFrame, *columns: str) -> list[Column]:
+    """A stream's clocks: the maximum of each timestamp column as a constant, null without one."""
+    # Fetched as text, because Python datetimes would be read back in the machine's time zone.
+    latest = rows.agg(*(F.max(name).cast("string") for name in columns)).first()
+    return [F.lit(text).cast("timestamp_ntz") for text in latest]

@@ -1,4 +1,4 @@
-"""Live tables of signals: counts per time window, the summary, alerts and each company's state.
+"""Live tables of signals: counts per time window, the summary and each company's state.
 
 Jobs that take ``replies`` as a table read it afresh for every micro-batch.
 """
@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from filingpulse.functions import dates
-from filingpulse.functions.signals import HIGH_SEVERITY, basis_points
+from filingpulse.functions.signals import basis_points
 from filingpulse.functions.text import is_filled
 from filingpulse.operators import gold
-from filingpulse.operators.groups import narrow_to_keys, ordered_row
+from filingpulse.operators.groups import narrow_to_keys, ordered_row, split_by_keys
 from filingpulse.operators.silver import normalize_filings, with_event_profile
 from filingpulse.schemas import ARRIVAL_ORDER, DATE, DOUBLE, LONG, STRING, TIMESTAMP, schema_of
 from filingpulse.session import cached
@@ -164,46 +164,6 @@ def _summary_changes(paired: DataFrame) -> DataFrame:
     )
 
 
-def watchlist_alerts(lake: Lake) -> Table:
-    """One alert per company and bearish high-severity filing."""
-    schema = schema_of(
-        cik=STRING,
-        filing_id=STRING,
-        alerted_at=TIMESTAMP,
-        company_name=STRING,
-        event_type=STRING,
-        severity_score=LONG,
-        recommended_action=STRING,
-        filing_url=STRING,
-    )
-    return lake.table("live/watchlist_alerts", schema, key=("cik", "filing_id"))
-
-
-def raise_watchlist_alerts(
-    lake: Lake,
-    records: DataFrame,
-    taxonomy: Taxonomy,
-    replies: Table,
-    trigger: Trigger = EVERY_TEN_MINUTES,
-) -> StreamingQuery:
-    """Alert on the first high-severity record of each company and filing with a negative reply."""
-
-    def store(batch: MicroBatch) -> None:
-        with _with_signals(batch.rows, replies) as filings:
-            bearish = filings.where(F.col("trading_signal") == "BEARISH")
-            alerts = bearish.withColumnRenamed("arrived_at", "alerted_at")
-            batch.append(watchlist_alerts(lake), gold.with_recommended_action(alerts))
-
-    keys = ["cik", "filing_id"]
-    identified = records.where(is_filled("cik", "filing_id"))
-    severe = (
-        with_event_profile(normalize_filings(identified), taxonomy)
-        .where(F.col("severity_score") >= HIGH_SEVERITY)
-        .select(*keys, *ARRIVAL_ORDER, "company_name", "event_type", "severity_score", "filing_url")
-    )
-    return start_on_first_arrivals(lake, "raise_watchlist_alerts", severe, keys, store, trigger)
-
-
 def company_states(lake: Lake) -> SnapshotTable:
     """Each company's latest filing and signal, and its last bearish day."""
     schema = schema_of(
@@ -234,15 +194,17 @@ def track_company_states(
         )
         bearish_day = F.when(F.col("trading_signal") == "BEARISH", F.col("last_day"))
         with _with_signals(batch.rows, replies) as filings:
+            stored = table.read(before=batch.number)
+            near, rest = split_by_keys(stored, batch.rows, "cik", batch.rows.count())
             merged = (
                 filings.withColumn("last_bearish_day", bearish_day)
                 .to(table.schema)
-                .unionByName(table.read(before=batch.number))
+                .unionByName(near)
                 .groupBy("cik")
                 .agg(F.max(latest).alias("latest"), F.max("last_bearish_day").alias("bearish_day"))
                 .select("cik", "latest.*", F.col("bearish_day").alias("last_bearish_day"))
             )
-            table.write(merged, batch.number)
+            table.write(merged.unionByName(rest), batch.number)
 
     dated = (
         normalize_filings(records)

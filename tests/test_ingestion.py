@@ -1,11 +1,13 @@
 """Feed parsing against a plain XML parser, and ingestion across reruns and stops."""
 
 import hashlib
+import random
 from functools import partial
 from pathlib import Path
 
 import pytest
 
+from filingpulse.operators import feed
 from filingpulse.plans import ingest
 from filingpulse.queries import ingestion, streams
 from filingpulse.sources.inputs import Inputs
@@ -53,6 +55,29 @@ def test_feed_queries_agree_with_a_plain_xml_parser(spark, request, tables):
         outcome.result()
 
 
+def test_damaged_documents_are_judged_as_a_plain_xml_parser_judges_them(spark):
+    # A made-up document, corrupted on purpose in thousands of small ways. The declaration is
+    # spared, and titles with markup inside are not compared: parsers differ on both.
+    sound = (
+        '<?xml version="1.0"?>\n<feed xmlns="urn:feed"><title>News</title><!-- note -->'
+        '<entry><title> A &amp; <![CDATA[B & C]]>&#233; </title><link href="u"/><x a="1"><y/></x>'
+        "</entry>\n<entry><id>7</id><title>Second</title></entry></feed>\n"
+    )
+    pieces = [*"<>/&;\"'=! \x01", "", "", "]]>", "--", "<entry/>", "</entry>", "</feed>", ' a="2"']
+    rng, damaged = random.Random(4), {sound}
+    for _ in range(4000):
+        at = rng.randrange(sound.index("\n"), len(sound) + 1)
+        damaged.add(sound[:at] + rng.choice(pieces) + sound[at + rng.choice([0, 1, 2, 9, 999]) :])
+
+    parsed = feed.parse_polls(frame(spark, "feed_polls", [{"xml": xml} for xml in damaged]))
+    for row in parsed.collect():
+        expected = feed_by_hand.entries_of(row.xml)
+        assert (row.status == "OK") == (expected is not None), row.xml
+        for entry, element in zip(row.entries or [], expected or [], strict=True):
+            if element.find("{*}title/*") is None:
+                assert (entry.title or "") == feed_by_hand.text_of(element, "title"), row.xml
+
+
 def test_the_form_to_keep_is_a_parameter(spark, lake):
     both = polls(spark, "ab").union(polls(spark, "", "c", form="8-K/A").where("poll_id = 1"))
     entries, _ = ingest.flatten_feed(lake, both, form="8-K/A")

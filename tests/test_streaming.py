@@ -18,7 +18,7 @@ from filingpulse.queries import streams_sql
 from filingpulse.sources.inputs import Inputs
 from filingpulse.sources.lake import Lake
 from filingpulse.sources.table import Table
-from filingpulse.streaming import bursts, dedup, intake, medallion, replies, signals
+from filingpulse.streaming import alerts, bursts, dedup, intake, medallion, replies, signals
 from filingpulse.streaming.runner import UNTIL_CAUGHT_UP
 from tests import feed_by_hand
 from tests.support import (
@@ -94,8 +94,8 @@ JOBS = {
         streams_sql.LIVE_SIGNAL_SUMMARY,
         ("reply_stream", "taxonomy"),
     ),
-    signals.raise_watchlist_alerts: Job(
-        stored(signals.watchlist_alerts), streams_sql.WATCHLIST_ALERTS, ("taxonomy", "replies")
+    alerts.raise_watchlist_alerts: Job(
+        stored(alerts.watchlist_alerts), streams_sql.WATCHLIST_ALERTS, ("taxonomy", "replies")
     ),
     signals.track_company_states: Job(
         stored(signals.company_states), streams_sql.COMPANY_STATES, ("replies",)
@@ -235,6 +235,21 @@ def test_a_filing_counts_as_neutral_until_its_reply_moves_it(landing):
     assert values(summary, *columns) == [("BEARISH", "IMMEDIATE_REVIEW", 1, 80)]
 
 
+def test_an_alert_is_raised_when_the_reply_trails_its_record(landing):
+    patience = timedelta(hours=5)
+    severe = [(0, "given up"), (10, "bad"), (11, "fine"), (12, "open")]
+    records = [record(*row, event_type="BANKRUPTCY") for row in severe]
+    landing.deliver(filings=records, sentiment_replies=[])
+    assert landing.catch_up(alerts.raise_watchlist_alerts, patience=patience).isEmpty()
+
+    answers = [reply("given up", "NEGATIVE"), reply("bad", "NEGATIVE"), reply("fine", "NEUTRAL")]
+    landing.deliver(filings=[record(13, "unrelated")], sentiment_replies=answers)
+    raised = landing.catch_up(alerts.raise_watchlist_alerts, patience=patience)
+
+    assert values(raised, "filing_id", "recommended_action") == [("bad", "IMMEDIATE_REVIEW")]
+    assert values(alerts.undecided_alerts(landing.lake).read(), "filing_id") == ["open"]
+
+
 def test_only_rows_that_can_still_match_are_held(landing):
     landing.deliver(
         filings=[record(0, "old"), record(5, "unanswered"), record(10, "new")],
