@@ -97,6 +97,11 @@ def floor_divide(number: Column, divisor: int) -> Column:
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
 
 
+def time_slice(timestamp: str, length: timedelta, epoch: date = _EPOCH) -> Column:
+    """Which slice of time of that ``length`` a timestamp lies in; slice 0 starts at ``epoch``."""
+    return floor_divide(epoch_micros(timestamp, epoch), span_micros(length))
+
+
 def iso_seconds(timestamp: Column) -> Column:
     """A zoneless timestamp as ``yyyy-MM-ddTHH:mm:ss``."""
     return F.replace(F.substring(timestamp.cast("string"), 1, 19), F.lit(" "), F.lit("T"))

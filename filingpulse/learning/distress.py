@@ -45,13 +45,11 @@ def company_histories(
 
     The features are rates per period, so that longer and shorter histories are comparable.
     """
-    since_cutoff = dates.epoch_micros("arrived_at", epoch=cutoff)
-    period = dates.floor_divide(since_cutoff, dates.span_micros(forecast))
     periods = (
         records.where(is_filled("cik"))
         .select(
             "cik",
-            period.alias("period"),
+            dates.time_slice("arrived_at", forecast, epoch=cutoff).alias("period"),
             "filing_id",
             taxonomy.rates_event_as("BEARISH").alias("is_bearish"),
             taxonomy.rates_event_as("CRITICAL").alias("is_critical"),

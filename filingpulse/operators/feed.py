@@ -5,6 +5,8 @@ Documents are parsed where they are read. Only the much smaller entries are ever
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -127,7 +129,7 @@ def poll_health(parsed_polls: DataFrame) -> DataFrame:
         polls.dropDuplicates(["poll_id"]).withColumn("sequence", F.struct("feed_id", "status")),
         key="sequence",
         order=("polled_at", "poll_id"),
-        block=F.col("polled_at").cast("date"),
+        block=dates.time_slice("polled_at", timedelta(hours=1)),
         columns=("polled_at", "ids"),
     )
     previous = F.col("previous")

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filingpulse.operators import reports, views
-from filingpulse.plans.publish import publish_views, read_view
-from filingpulse.plans.report import JobReport, report, require_equal
+from filingpulse.plans.report import JobReport, report
 from filingpulse.session import run_together
 from filingpulse.sources.lake import Lake
 from filingpulse.sources.snapshots import Snapshots
@@ -40,21 +39,18 @@ def read_dashboard(lake: Lake, name: str) -> DataFrame:
 def refresh_dashboard(lake: Lake) -> JobReport:
     """Store every page's detail table, chart counts and headline figures from the four views.
 
-    The tables are published together, and only if Gold's files did not change while they were read.
-    Charts and figures are computed from the stored detail tables, so they cannot contradict them.
+    Gold's files are listed once, so all pages show the same state even while a stream appends.
+    Charts and figures come from the stored detail tables, and all tables are published together.
     """
-    publish_views(lake)
+    gold = lake.gold.read()
     details = {
-        "feed_detail": reports.filter_feed(read_view(lake, views.FILING_FEED), signals=()),
-        "watchlist_detail": reports.watchlist_detail(read_view(lake, views.WATCHLIST)),
-        "signal_detail": read_view(lake, views.SIGNAL_SUMMARY),
-        "sector_detail": read_view(lake, views.SECTOR_SIGNALS),
+        "feed_detail": reports.filter_feed(views.FILING_FEED.of(gold), signals=()),
+        "watchlist_detail": reports.watchlist_detail(views.WATCHLIST.of(gold)),
+        "signal_detail": views.SIGNAL_SUMMARY.of(gold),
+        "sector_detail": views.SECTOR_SIGNALS.of(gold),
     }
-    gold_files = set(lake.gold.read().inputFiles())
     with _snapshots(lake).publishing() as folder:
         stored = _store(lake, folder, details)
-        changed_files = gold_files ^ set(lake.gold.read().inputFiles())
-        require_equal(gold_files_changed_meanwhile=len(changed_files), expected=0)
         summaries = {
             "headline_figures": _headline_figures(*stored),
             "chart_counts": _chart_counts(*stored),

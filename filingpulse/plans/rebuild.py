@@ -16,7 +16,7 @@ from filingpulse.plans.publish import publish_views, refresh_views
 from filingpulse.plans.report import JobReport, report, require_equal
 from filingpulse.plans.sentiment import Sentiment
 from filingpulse.schemas import STRING, schema_of
-from filingpulse.session import cached, run_together
+from filingpulse.session import cached, many_small_files, run_together
 from filingpulse.sources.bronze_folder import read_documents
 from filingpulse.sources.lake import Lake
 from filingpulse.sources.lookups import Taxonomy
@@ -29,6 +29,12 @@ def rejected_files(lake: Lake) -> Table:
     return lake.table("quarantine/bronze_files", schema)
 
 
+def _parse(lake: Lake, documents: DataFrame | None) -> DataFrame:
+    """Parsed documents that are cheap to cache: only the rejected ones keep their text."""
+    parsed = bronze.parse_documents(read_documents(lake) if documents is None else documents)
+    return parsed.withColumn("content", F.expr("if(reason IS NULL, NULL, content)"))
+
+
 def _replace_quarantine(lake: Lake, parsed: DataFrame) -> int:
     # Rejects are rare, so without a rebalance every task would write a tiny file.
     rejects = bronze.rejected_documents(parsed).hint("rebalance")
@@ -37,19 +43,15 @@ def _replace_quarantine(lake: Lake, parsed: DataFrame) -> int:
 
 def quarantine_rejects(lake: Lake, documents: DataFrame | None = None) -> JobReport:
     """Fill the quarantine from ``documents``, by default the lake's Bronze, and leave Silver be."""
-    documents = read_documents(lake) if documents is None else documents
-    rejected = _replace_quarantine(lake, bronze.parse_documents(documents))
+    with many_small_files(lake.spark):
+        rejected = _replace_quarantine(lake, _parse(lake, documents))
     return report("quarantine_rejects", {"rejected": rejected})
 
 
 def rebuild_silver(lake: Lake, taxonomy: Taxonomy, documents: DataFrame | None = None) -> JobReport:
     """Replace Silver and the quarantine from JSON ``documents``, by default the lake's Bronze."""
-    documents = read_documents(lake) if documents is None else documents
-    # Many small files are slow to read, so they are read once. Only rejects need their text kept.
-    parsed = bronze.parse_documents(documents).withColumn(
-        "content", F.when(F.col("reason").isNotNull(), F.col("content"))
-    )
-    with cached(parsed):
+    # Many small files are slow to read, so they are read once for both tables.
+    with many_small_files(lake.spark), cached(_parse(lake, documents)) as parsed:
         read, accepted = parsed.agg(F.count("*"), F.count_if(F.col("reason").isNull())).first()
         enriched = to_silver(bronze.accepted_records(parsed), taxonomy)
         written, rejected = run_together(

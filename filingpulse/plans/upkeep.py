@@ -12,7 +12,7 @@ from filingpulse.operators import bronze, companies, quality
 from filingpulse.plans.publish import refresh_views
 from filingpulse.plans.report import JobReport, report, require_equal
 from filingpulse.schemas import DATE, LONG, STRING, schema_of
-from filingpulse.session import cached, run_together
+from filingpulse.session import cached, many_small_files, run_together
 from filingpulse.sources import bronze_folder, periods
 from filingpulse.sources.lake import Lake
 from filingpulse.sources.lookups import Taxonomy
@@ -26,19 +26,21 @@ def unpackable_files(lake: Lake) -> Table:
     return lake.table("quarantine/unpackable_files", schemas.BRONZE_FILES, key=_FILE_VERSION)
 
 
+def _with_is_object(lake: Lake, documents: DataFrame | None) -> DataFrame:
+    if documents is None:
+        documents = bronze_folder.read_loose_files(lake.spark, lake.bronze.path)
+    parsed = bronze.with_fields(documents, keys=())
+    return parsed.select(*documents.columns, F.col("fields").isNotNull().alias("is_object"))
+
+
 def compact_bronze(lake: Lake, documents: DataFrame | None = None) -> JobReport:
     """Copy one-filing ``documents``, by default the lake's loose files, into JSON Lines by month.
 
     Only what the packed copy lacks is appended, so a rerun doubles nothing, and a run after the
     originals have expired loses nothing. The originals are left in place.
     """
-    if documents is None:
-        documents = bronze_folder.read_loose_files(lake.spark, lake.bronze.path)
     packed = bronze_folder.packed_table(lake)
-    checked = bronze.with_fields(documents, keys=()).select(
-        *documents.columns, F.col("fields").isNotNull().alias("is_object")
-    )
-    with cached(checked):
+    with many_small_files(lake.spark), cached(_with_is_object(lake, documents)) as checked:
         saved_month = year_month(F.col("modified_at"))
         read, objects, months = checked.agg(
             F.count("*"), F.count_if("is_object"), F.collect_set(saved_month)

@@ -15,6 +15,7 @@ from filingpulse.plans import merge, publish, rebuild, sentiment
 from filingpulse.schemas import PERIOD
 from filingpulse.sources.inputs import Inputs
 from filingpulse.sources.lake import Lake
+from filingpulse.sources.lookups import Lexicon, Taxonomy
 
 # Records that arrive from this day on form the newest load.
 NEWEST_LOAD_FROM = date(2026, 7, 1)
@@ -40,8 +41,10 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.stage_counts(inputs.bronze_files.read(), inputs.sentiment_replies.read())
 
 
-def _rebuilt_gold(lake: Lake, inputs: Inputs, labels: sentiment.Sentiment) -> DataFrame:
-    rebuild.rebuild_silver_from_records(lake, inputs.taxonomy, inputs.filings.read())
+def _rebuilt_gold(
+    lake: Lake, inputs: Inputs, taxonomy: Taxonomy, labels: sentiment.Sentiment
+) -> DataFrame:
+    rebuild.rebuild_silver_from_records(lake, taxonomy, inputs.filings.read())
     rebuild.rebuild_gold(lake, labels)
     return lake.gold.read()
 
@@ -50,14 +53,20 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the records as Silver, rebuild Gold with the classifier's replies and return it."""
     inputs = Inputs(spark, data_dir)
     labels = sentiment.from_replies(inputs.sentiment_replies.read())
-    return _rebuilt_gold(Lake.scratch(spark), inputs, labels)
+    return _rebuilt_gold(Lake.scratch(spark), inputs, inputs.taxonomy, labels)
 
 
-def silver_to_gold_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_to_gold_lexicon(
+    spark: SparkSession,
+    data_dir: str,
+    taxonomy: Taxonomy | None = None,
+    lexicon: Lexicon | None = None,
+) -> DataFrame:
     """Rebuild Gold with the lexicon in place of a service, and return each filing's signal."""
     inputs = Inputs(spark, data_dir)
-    labels = sentiment.from_lexicon(inputs.taxonomy, inputs.lexicon)
-    return _rebuilt_gold(Lake.scratch(spark), inputs, labels).select(
+    taxonomy = taxonomy or inputs.taxonomy
+    labels = sentiment.from_lexicon(taxonomy, lexicon or inputs.lexicon)
+    return _rebuilt_gold(Lake.scratch(spark), inputs, taxonomy, labels).select(
         "filing_id",
         "company_name",
         "cik",
@@ -82,7 +91,7 @@ def silver_to_gold_hosted_model(
     if scorer is None:
         scorer, pacing = inputs.lexicon.scorer(), pacing or Pacing(pause_seconds=0)
     labels = sentiment.from_model(lake, inputs.taxonomy, scorer, pacing or Pacing())
-    return _rebuilt_gold(lake, inputs, labels)
+    return _rebuilt_gold(lake, inputs, inputs.taxonomy, labels)
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,6 +57,19 @@ def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Abstra
     return session_settings(spark, unset)
 
 
+def many_small_files(spark: SparkSession) -> AbstractContextManager:
+    """Settings for a block that lists many folders or reads many tiny files.
+
+    Left alone, Spark starts a task per folder and per 32 files, which costs more than the work.
+    """
+    listing_tasks = 4 * spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+        "spark.sql.files.openCostInBytes": "128k",
+    }
+    return session_defaults(spark, settings)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

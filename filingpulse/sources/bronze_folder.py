@@ -28,20 +28,18 @@ def _relative_path(spark: SparkSession, folder: str) -> Column:
     return F.substr(decoded, F.lit(len(files.absolute_path(spark, folder)) + 2))
 
 
-def _as_documents(text: DataFrame, folder: str) -> DataFrame:
-    return text.select(
-        _relative_path(text.sparkSession, folder).alias("file_path"),
+def _as_documents(scan: DataFrame, content: str, folder: str) -> DataFrame:
+    return scan.select(
+        _relative_path(scan.sparkSession, folder).alias("file_path"),
         in_utc(F.col("_metadata.file_modification_time")).alias("modified_at"),
-        F.col("value").alias("content"),
+        F.col(content).cast("string").alias("content"),
     )
 
 
 def read_loose_files(spark: SparkSession, folder: str) -> DataFrame:
     """One document per ``FOLDER/NAME.json``. Executors share the listing of the many folders."""
-    text = spark.read.text(
-        folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json"
-    )
-    documents = filing_files(_as_documents(text, folder))
+    whole = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.json")
+    documents = filing_files(_as_documents(whole, "content", folder))
     return documents.where(~F.col("file_path").rlike(_LANDED_FILE))
 
 
@@ -51,7 +49,7 @@ def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
     if not files.count_matches(spark, days):
         return empty_frame(spark, BRONZE_FILES)
     text = spark.read.text(days, recursiveFileLookup=True)
-    return _as_documents(text, folder).where(F.col("file_path").rlike(_LANDED_FILE))
+    return _as_documents(text, "value", folder).where(F.col("file_path").rlike(_LANDED_FILE))
 
 
 def packed_table(lake: Lake) -> Table:

@@ -9,11 +9,10 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from filingpulse.session import scratch_folder, session_defaults
+from filingpulse.session import many_small_files, scratch_folder
 from filingpulse.sources import files
 
 _ROW_GROUP_BYTES = 128 << 20
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -43,9 +42,7 @@ class Table:
         """The rows stored now. Fails if the table was never written."""
         if not self.partition_by:
             return self.spark.read.load(self.path, self.file_format, self.schema)
-        # Left alone, Spark starts a task for each folder that it lists, which costs more than that.
-        listing = {_LISTING_TASKS: str(4 * self.spark.sparkContext.defaultParallelism)}
-        with session_defaults(self.spark, listing):
+        with many_small_files(self.spark):
             return self.spark.read.load(self.path, self.file_format, self.schema).to(self.schema)
 
     def read_or_empty(self) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from filingpulse.functions.dates import epoch_micros, floor_divide, span_micros
+from filingpulse.functions.dates import time_slice
 from filingpulse.functions.text import is_filled
 from filingpulse.operators.silver import with_event_profile
 from filingpulse.schemas import LONG, STRING, TIMESTAMP, schema_of
@@ -84,7 +84,7 @@ def detect_bursts(
     """
     # Records within one slice as long as the pause always share a burst, so a slice can stand in
     # for all of them, and a company's timeline has at most one row per slice.
-    time_slice = floor_divide(epoch_micros("arrived_at"), span_micros(pause))
+    arrival_slice = time_slice("arrived_at", pause)
 
     def store(batch: MicroBatch) -> None:
         state = open_bursts(lake)
@@ -113,6 +113,6 @@ def detect_bursts(
         "filing_id",
         "arrived_at",
         F.col("severity_score").alias("severity"),
-        time_slice.alias("slice"),
+        arrival_slice.alias("slice"),
     )
     return start_job(lake, "detect_bursts", sliced, store, trigger)

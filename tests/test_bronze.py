@@ -13,9 +13,10 @@ import pytest
 
 from filingpulse.operators import bronze
 from filingpulse.plans import rebuild, upkeep
+from filingpulse.queries import medallion_sql
 from filingpulse.sources import bronze_folder
 from filingpulse.sources.lake import Lake
-from tests.support import START, TAXONOMY, frame, record, values
+from tests.support import START, TAXONOMY, frame, read_rows, record, run_sql, values
 
 JSON_TYPES = {str: "STRING", bool: "BOOLEAN", type(None): "NULL", list: "ARRAY", dict: "OBJECT"}
 
@@ -120,6 +121,22 @@ def test_a_real_folder_gives_loose_files_and_landed_lines(spark, tmp_path):
     assert rejects == [("day 2/b+c.json", "INVALID_JSON", "{} {}")]
 
 
+def test_files_on_disk_give_the_same_silver_as_their_table(lake, awkward_dir):
+    save(lake, {row["file_path"]: row["content"] for row in read_rows(awkward_dir, "bronze_files")})
+    rebuild.rebuild_silver(lake, TAXONOMY)
+    silver, _ = run_sql(awkward_dir, medallion_sql.SILVER_FROM_FILES)
+    rejects, _ = run_sql(awkward_dir, medallion_sql.BRONZE_REJECTS)
+    assert values(lake.silver.read()) == sorted(silver)
+    assert values(rebuild.rejected_files(lake).read()) == sorted(rejects)
+
+
+def test_a_file_that_is_no_text_does_not_stop_the_job(lake):
+    save(lake, {"day/good.json": "{}"})
+    Path(lake.bronze.path, "day/binary.json").write_bytes(bytes(range(255, -1, -1)))
+    outcome = rebuild.rebuild_silver(lake, TAXONOMY)
+    assert outcome.figures == {"read": 2, "parsed": 1, "rejected": 1, "written": 1}
+
+
 def test_a_missing_bronze_folder_leaves_silver_alone(spark, lake):
     rebuild.rebuild_silver_from_records(lake, TAXONOMY, frame(spark, "filings", [record(1)]))
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):

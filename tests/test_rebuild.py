@@ -141,3 +141,17 @@ def test_dashboard_pages_change_together_or_not_at_all(lake):
     }
     sizes = [dashboard.read_dashboard(lake, name).count() for name in dashboard.DASHBOARD_TABLES]
     assert sizes == [9, 18, 3, 2, 3, 3]
+
+
+def test_rows_added_during_a_dashboard_refresh_reach_no_page(lake, monkeypatch):
+    build_gold(lake, "BANKRUPTCY")
+    watchlist_detail = reports.watchlist_detail
+
+    def append_meanwhile(watchlist):
+        lake.gold.append(lake.gold.read())
+        return watchlist_detail(watchlist)
+
+    monkeypatch.setattr(reports, "watchlist_detail", append_meanwhile)
+    figures = dashboard.refresh_dashboard(lake).figures
+    assert lake.gold.read().count() == 2
+    assert [figures[f"{page}.total_filings"] for page in ("feed", "signals", "sectors")] == [1] * 3
