@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filingpulse.functions.text import is_valid_cik
-from filingpulse.operators.groups import fits_broadcast, with_group_summary
+from filingpulse.operators.groups import with_group_summary
 from filingpulse.sources.lookups import Taxonomy
 from filingpulse.sources.table import stored_copy
 
+_MEMBERS_PER_PART = 1000
+
 
 def _with_company(records: DataFrame) -> DataFrame:
     """The records with a valid company number, which is added as the integer ``company``."""
@@ -95,15 +97,25 @@ def cofiler_groups(records: DataFrame) -> DataFrame:
     )
 
 
-def _offers(ties: DataFrame, tie_count: int, level: DataFrame) -> DataFrame:
+def _ties(filers: DataFrame) -> DataFrame:
+    """One row per ``tie`` and ``company``. A large tie's rows are split over several ``parts``."""
+    # The many joint filings of the same two companies are one and the same tie.
+    tie = F.struct("lowest", "highest", F.expr("if(members > 2, filing, '') AS filing"))
+    parts = F.ceil(F.col("members") / _MEMBERS_PER_PART)
+    part = F.pmod(F.xxhash64("company"), parts)
+    columns = tie.alias("tie"), "company", part.alias("part"), parts.alias("parts")
+    return _joint_filers(filers).select(*columns).distinct()
+
+
+def _offers(ties: DataFrame, level: DataFrame) -> DataFrame:
     """For each ``company`` tied to one of ``level``, the lowest ``source`` on offer per tie."""
-    if fits_broadcast(tie_count):
-        touched = level.join(F.broadcast(ties), "company").groupBy("tie")
-        offers = ties.join(F.broadcast(touched.agg(F.min("source").alias("nearest"))), "tie")
-    else:
-        touched = ties.join(level, "company", "left")
-        offers = with_group_summary(touched, "tie", "company", nearest=F.min("source"))
-    return offers.where("nearest IS NOT NULL").selectExpr("company", "nearest AS source")
+    touched = (
+        ties.join(level, "company")
+        .groupBy("tie", "parts")
+        .agg(F.min("source").alias("source"))
+        .selectExpr("tie", "explode(sequence(0, parts - 1)) AS part", "source")
+    )
+    return ties.join(touched, ["tie", "part"]).select("company", "source")
 
 
 def distress_exposure(records: DataFrame, taxonomy: Taxonomy) -> DataFrame:
@@ -112,17 +124,13 @@ def distress_exposure(records: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     A breadth-first search from all distressed companies at once, for as long as it finds any.
     """
     filers = _with_company(records)
-    # The many joint filings of the same two companies are one and the same tie.
-    tie = F.struct("lowest", "highest", F.expr("if(members > 2, md5(filing), '') AS filing"))
-    memberships = _joint_filers(filers).select(tie.alias("tie"), "company")
-    ties, tie_count = stored_copy(memberships.distinct())
-
+    ties, _ = stored_copy(_ties(filers))
     distressed = filers.where(taxonomy.rates_event_as("CRITICAL"))
     sources = distressed.selectExpr("company", "company AS source", "0L AS hops").distinct()
     level, found = stored_copy(sources)
     levels = [level]
     while found:
-        reached = _offers(ties, tie_count, level).withColumn("hops", F.lit(len(levels)))
+        reached = _offers(ties, level).withColumn("hops", F.lit(len(levels)))
         # Ties run both ways, so a neighbour that is not new belongs to one of the last two levels.
         nearest = (
             reduce(DataFrame.union, levels[-2:], reached)

@@ -38,19 +38,20 @@ def upsert_gold(
     """Merge a load into ``current_gold``, where a filing's latest record replaces earlier ones.
 
     Loads may overlap, repeat and come in any order. Only the periods that a filing of the load
-    enters or leaves are rewritten.
+    enters or leaves are rewritten. A log of record ids keeps the count of versions exact.
     """
     table = current_gold(lake)
-    versions = lake.table("state/filing_versions", _VERSIONS, key=("record_id",))
+    versions = lake.table("state/filing_versions", _VERSIONS)
     finish_rewrite(table)
     accepted = accepted_filings(records.where(is_filled("filing_id")))
-    versions.append_new(accepted.to(_VERSIONS).distinct())
     sizes = rows_per_period(accepted)
     loaded, load_rows = accepted.select("filing_id").distinct(), sum(sizes.values())
 
     def near_load(rows: DataFrame) -> DataFrame:
         return narrow_to_keys(rows, loaded, "filing_id", load_rows)
 
+    logged = near_load(versions.read_or_empty())
+    versions.append(accepted.to(_VERSIONS).distinct().join(logged, _VERSIONS.names, "left_anti"))
     known_versions = near_load(versions.read()).groupBy("filing_id")
     counts = known_versions.agg(F.count("*").alias("version_count"))
     latest = enrich(last_rows(accepted, ["filing_id"], ARRIVAL_ORDER), taxonomy)

@@ -98,7 +98,7 @@ def test_groups_follow_long_chains_and_huge_joint_filings(spark, either_way):
     ]
 
 
-def test_exposure_takes_the_nearest_source_and_then_the_lowest(spark, either_way):
+def test_exposure_takes_the_nearest_source_and_then_the_lowest(spark):
     filings = [(9, 20, 21), (21, 22), (22, 23), (23, 1), (20, 24), (24, 25), (30, 31), (40,)]
     records = joint_filings(spark, filings, distressed={1, 9, 40})
     found = values(cofilers.distress_exposure(records, TAXONOMY))
@@ -113,3 +113,9 @@ def test_exposure_takes_the_nearest_source_and_then_the_lowest(spark, either_way
         (25, 3, 9),
         (40, 0, 40),
     ]
+
+
+def test_exposure_reaches_every_member_of_a_huge_joint_filing(spark):
+    records = joint_filings(spark, [(1, 2), range(2, 3502), (3501, 9000)], distressed={1})
+    found = cofilers.distress_exposure(records, TAXONOMY)
+    assert values(found.groupBy("hops").count()) == [(0, 1), (1, 1), (2, 3499), (3, 1)]
