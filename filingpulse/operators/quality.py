@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from filingpulse.sources.lookups import ItemCodes, Taxonomy
 # A filing is on time if the poll after its publication picks it up.
 ON_TIME_SECONDS = 600
 
+# A band of latencies spans 2**12 seconds, a little over an hour.
+_BAND_BITS = 12
+
 
 def _unless(condition: Column) -> Column:
     """True where ``condition`` is false or unknown."""
@@ -72,33 +77,45 @@ def reconcile(documents: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def detection_latency(records: DataFrame, on_time_seconds: int = ON_TIME_SECONDS) -> DataFrame:
-    """Per day of arrival, the exact median, 95th percentile and maximum seconds since publication.
-
-    The percentiles are read off a histogram with one row per day and whole second, so a day's
-    filings are never sorted together.
-    """
+def _latency_histogram(records: DataFrame) -> DataFrame:
+    """The number of ``filings`` per ``arrival_day`` and ``latency`` in whole seconds."""
     timed = records.withColumn("published", dates.instant_seconds("filed_datetime"))
-    filings = first_arrivals(timed.where(F.col("published").isNotNull()), "published")
-    arrived = dates.floor_divide(dates.epoch_micros("arrived_at"), dates.MICROS_PER_SECOND)
-    histogram = filings.groupBy(
+    filings = first_arrivals(timed.where("published IS NOT NULL"), "published")
+    arrived = dates.time_slice("arrived_at", timedelta(seconds=1))
+    return filings.groupBy(
         F.col("arrived_at").cast("date").alias("arrival_day"),
         (arrived - F.col("published")).alias("latency"),
     ).agg(F.count("*").alias("filings"))
 
+
+def detection_latency(records: DataFrame, on_time_seconds: int = ON_TIME_SECONDS) -> DataFrame:
+    """Per day of arrival, the exact median, 95th percentile and maximum seconds since publication.
+
+    A backfill can bring a large share of all filings on one day, so a day is never sorted whole.
+    Latencies are ranked within bands, and each band adds the count of the bands below it.
+    """
+    band_key = ["arrival_day", "band"]
+    histogram = _latency_histogram(records).withColumn("band", F.shiftright("latency", _BAND_BITS))
     whole_day = Window.partitionBy("arrival_day")
-    cumulative = histogram.withColumns(
-        {
-            "so_far": F.sum("filings").over(whole_day.orderBy("latency")),
-            "total": F.sum("filings").over(whole_day),
-        }
+    bands = (
+        histogram.groupBy(*band_key)
+        .agg(F.sum("filings").alias("size"))
+        .select(
+            *band_key,
+            (F.sum("size").over(whole_day.orderBy("band")) - F.col("size")).alias("below"),
+            F.sum("size").over(whole_day).alias("total"),
+        )
+    )
+    in_band = Window.partitionBy(*band_key).orderBy("latency")
+    ranked = histogram.join(bands, band_key).withColumn(
+        "rank", F.col("below") + F.sum("filings").over(in_band)
     )
 
     def percentile(percent: int) -> Column:
-        return F.min(F.when(100 * F.col("so_far") >= percent * F.col("total"), F.col("latency")))
+        return F.min(F.when(100 * F.col("rank") >= percent * F.col("total"), F.col("latency")))
 
     is_on_time = F.col("latency").between(0, on_time_seconds)
-    return cumulative.groupBy("arrival_day").agg(
+    return ranked.groupBy("arrival_day").agg(
         F.sum("filings").alias("filing_count"),
         percentile(50).alias("p50_seconds"),
         percentile(95).alias("p95_seconds"),

@@ -51,19 +51,15 @@ def lexicon_gaps(
         .agg(positive.alias("positive_texts"), negative.alias("negative_texts"))
         .join(lexicon.broadcast(texts.sparkSession), "word", "left_anti")
     )
-    totals = judged.agg(F.struct(positive.alias("positive"), negative.alias("negative"))).scalar()
-    good = (F.col("positive_texts") + 1.0) * (F.col("totals.negative") + 1)
-    bad = (F.col("negative_texts") + 1.0) * (F.col("totals.positive") + 1)
+    all_positive, all_negative = judged.agg(positive, negative).first()
+    good = (F.col("positive_texts") + 1.0) * (all_negative + 1)
+    bad = (F.col("negative_texts") + 1.0) * (all_positive + 1)
     own_texts = F.when(good > bad, F.col("positive_texts")).otherwise(F.col("negative_texts"))
     ratio = F.greatest(good, bad) / F.least(good, bad)
-    return (
-        counts.withColumn("totals", totals)
-        .where((own_texts >= min_texts) & (ratio >= min_ratio))
-        .select(
-            "word",
-            F.when(good > bad, "POSITIVE").otherwise("NEGATIVE").alias("polarity"),
-            "positive_texts",
-            "negative_texts",
-            ratio.alias("share_ratio"),
-        )
+    return counts.where((own_texts >= min_texts) & (ratio >= min_ratio)).select(
+        "word",
+        F.when(good > bad, "POSITIVE").otherwise("NEGATIVE").alias("polarity"),
+        "positive_texts",
+        "negative_texts",
+        ratio.alias("share_ratio"),
     )
