@@ -13,15 +13,18 @@ from filingpulse.operators import bronze, reports
 from filingpulse.operators.gold import to_gold
 from filingpulse.operators.silver import to_silver
 from filingpulse.plans.publish import publish_views, refresh_views
-from filingpulse.plans.report import JobReport, report, require_equal
+from filingpulse.plans.report import DataCheckError, JobReport, report, require_equal
 from filingpulse.plans.sentiment import Sentiment
 from filingpulse.schemas import STRING, schema_of
 from filingpulse.session import cached, many_small_files, run_together
+from filingpulse.sources import files
 from filingpulse.sources.bronze_folder import read_documents
 from filingpulse.sources.lake import Lake
 from filingpulse.sources.lookups import Taxonomy
 from filingpulse.sources.table import Table
 
+_UNFINISHED_SILVER = "state/unfinished/rebuild_silver"
+
 
 def rejected_files(lake: Lake) -> Table:
     """The quarantine for documents that cannot become Silver rows."""
@@ -48,6 +51,14 @@ def quarantine_rejects(lake: Lake, documents: DataFrame | None = None) -> JobRep
     return report("quarantine_rejects", {"rejected": rejected})
 
 
+def _replace_silver(lake: Lake, silver: DataFrame) -> int:
+    marker = lake.path(_UNFINISHED_SILVER)
+    files.write_marker(lake.spark, marker, "started")
+    written = lake.silver.replace_counted(silver)["rows"]
+    files.write_marker(lake.spark, marker, "")
+    return written
+
+
 def rebuild_silver(lake: Lake, taxonomy: Taxonomy, documents: DataFrame | None = None) -> JobReport:
     """Replace Silver and the quarantine from JSON ``documents``, by default the lake's Bronze."""
     # Many small files are slow to read, so they are read once for both tables.
@@ -56,7 +67,7 @@ def rebuild_silver(lake: Lake, taxonomy: Taxonomy, documents: DataFrame | None =
         enriched = to_silver(bronze.accepted_records(parsed), taxonomy)
         written, rejected = run_together(
             lake.spark,
-            lambda: lake.silver.replace_counted(enriched)["rows"],
+            lambda: _replace_silver(lake, enriched),
             lambda: _replace_quarantine(lake, parsed),
         )
     require_equal(read=read, rejected_or_written=rejected + written)
@@ -71,8 +82,8 @@ def rebuild_silver(lake: Lake, taxonomy: Taxonomy, documents: DataFrame | None =
 
 def rebuild_silver_from_records(lake: Lake, taxonomy: Taxonomy, records: DataFrame) -> JobReport:
     """Replace Silver from raw records that are already split into their fields."""
-    written = lake.silver.replace_counted(to_silver(records, taxonomy))
-    return report("rebuild_silver_from_records", {"written": written["rows"]})
+    written = _replace_silver(lake, to_silver(records, taxonomy))
+    return report("rebuild_silver_from_records", {"written": written})
 
 
 def replace_gold(lake: Lake, gold: DataFrame, rebalance: bool = True) -> dict[str, int]:
@@ -84,6 +95,8 @@ def replace_gold(lake: Lake, gold: DataFrame, rebalance: bool = True) -> dict[st
 
 def rebuild_gold(lake: Lake, sentiment: Sentiment) -> JobReport:
     """Replace Gold from stored Silver, with one row for each Silver row."""
+    if files.read_marker(lake.spark, lake.path(_UNFINISHED_SILVER)):
+        raise DataCheckError("The last rebuild of Silver did not finish. Run it again first.")
     lake.finish_rewrites()
     silver = lake.silver.read()
     scored = to_gold(sentiment.attach(silver))

@@ -137,6 +137,14 @@ def test_a_file_that_is_no_text_does_not_stop_the_job(lake):
     assert outcome.figures == {"read": 2, "parsed": 1, "rejected": 1, "written": 1}
 
 
+def test_landed_files_are_never_read_whole(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.binaryFile.maxLength", "100")
+    lake = Lake(session, str(tmp_path))
+    save(lake, {"day/a.json": "{}", "ingest_date=2026-03-02/part-0.json": "{}\n" * 50})
+    assert rebuild.rebuild_silver(lake, TAXONOMY).figures["written"] == 51
+
+
 def test_a_missing_bronze_folder_leaves_silver_alone(spark, lake):
     rebuild.rebuild_silver_from_records(lake, TAXONOMY, frame(spark, "filings", [record(1)]))
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):

@@ -61,6 +61,16 @@ def test_a_refresh_after_a_stop_between_stages_leaves_no_stale_period(spark, lak
     }
 
 
+def test_gold_is_not_rebuilt_from_a_silver_that_failed_halfway(spark, lake):
+    build_gold(lake, "OTHER")
+    failing = spark.range(1).selectExpr("string(raise_error('disk full')) AS filing_id")
+    with pytest.raises(Exception, match="disk full"):
+        rebuild.rebuild_silver_from_records(lake, TAXONOMY, failing.to(schemas.FILINGS))
+    with pytest.raises(DataCheckError, match="did not finish"):
+        rebuild.rebuild_gold(lake, BY_LEXICON)
+    assert lake.gold.read().count() == 1
+
+
 def test_input_without_valid_files_gives_an_empty_typed_silver(spark, lake):
     rebuild.rebuild_silver(lake, TAXONOMY, documents(spark, {"cik": "1"}))
     rebuild.rebuild_silver(lake, TAXONOMY, documents(spark, "no object"))
