@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filingpulse.functions import dates
-from filingpulse.functions.evaluation import computed_once
 from filingpulse.functions.text import is_filled, is_valid_cik, matches_whole
 from filingpulse.operators import bronze
 from filingpulse.operators.identity import first_arrivals
 from filingpulse.operators.silver import normalize_filings, with_item_event_type
+from filingpulse.schemas import ARRIVAL_ORDER, RAW_FIELDS
 from filingpulse.sources.lookups import ItemCodes, Taxonomy
 
 # A filing is on time if the poll after its publication picks it up.
@@ -39,8 +39,8 @@ def with_violations(records: DataFrame, taxonomy: Taxonomy) -> DataFrame:
         "NO_COMPANY": _unless(F.trim("company_name") != ""),
         "NOT_8K": ~F.col("form_type").isin("8-K", "8-K/A"),
     }
-    broken = F.array_compact(F.array(*(F.when(rule, name) for name, rule in rules.items())))
-    return records.withColumn("violations", computed_once(broken))
+    verdicts = (F.when(rule, name).otherwise("") for name, rule in rules.items())
+    return records.withColumn("violations", F.array_remove(F.array(*verdicts), ""))
 
 
 def compare_item_codes(records: DataFrame, item_codes: ItemCodes) -> DataFrame:
@@ -77,6 +77,29 @@ def reconcile(documents: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def resend_changes(records: DataFrame) -> DataFrame:
+    """Per raw field: how often a company's last record of a resent filing differs from its first.
+
+    Appending keeps the first record and upserting the last, so this is how far the two can differ.
+    """
+    key = ("cik", "filing_id")
+    fields = [name for name in RAW_FIELDS if name not in key]
+    version = F.struct(*ARRIVAL_ORDER, *fields)
+    resent = (
+        records.where(is_filled(*key))
+        .groupBy(*key)
+        .agg(F.min(version).alias("oldest"), F.max(version).alias("newest"))
+        .where("oldest.record_id != newest.record_id")
+    )
+    changed = (F.expr(f"count_if(NOT oldest.{f} <=> newest.{f}) AS {f}") for f in fields)
+    return (
+        resent.agg(F.count("*").alias("resent_count"), *changed)
+        .unpivot("resent_count", fields, "field", "changed_count")
+        .select("field", "resent_count", "changed_count")
+        .withColumn("changed_share", F.try_divide("changed_count", "resent_count"))
+    )
+
+
 def _latency_histogram(records: DataFrame) -> DataFrame:
     """The number of ``filings`` per ``arrival_day`` and ``latency`` in whole seconds."""
     timed = records.withColumn("published", dates.instant_seconds("filed_datetime"))

@@ -38,6 +38,11 @@ def validate_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select("record_id", F.explode("violations").alias("violation"))
 
 
+def resend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields change when a filing is sent again, and how often."""
+    return quality.resend_changes(Inputs(spark, data_dir).filings.read())
+
+
 def detection_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how soon after their publication filings reached the stream."""
     return quality.detection_latency(Inputs(spark, data_dir).filings.read())

@@ -55,3 +55,19 @@ SELECT arrival_day, n AS filing_count, s[(n + 1) // 2] AS p50_seconds,
     s[(19 * n + 19) // 20] AS p95_seconds, s[n] AS max_seconds,
     len([x FOR x IN s IF x BETWEEN 0 AND 600]) AS on_time_count
 FROM days"""
+
+_RESENT_FIELDS = [name for name in RAW_FIELDS if name not in ("cik", "filing_id")]
+_CHANGES_PER_FIELD = " UNION ALL ".join(
+    f"""SELECT '{name}' AS field, count(*) AS resent_count,
+        count(*) FILTER (a.{name} IS DISTINCT FROM z.{name}) AS changed_count
+    FROM (FROM versions WHERE version = 1 AND total > 1) a
+    JOIN (FROM versions WHERE version = total) z USING (cik, filing_id)"""
+    for name in _RESENT_FIELDS
+)
+
+RESEND_CHANGES = f"""WITH versions AS (
+    SELECT *, count(*) OVER (PARTITION BY cik, filing_id) AS total,
+        row_number() OVER (PARTITION BY cik, filing_id ORDER BY arrived_at, record_id) AS version
+    FROM (SELECT DISTINCT * FROM filings) WHERE cik <> '' AND filing_id <> ''
+)
+SELECT *, changed_count / nullif(resent_count, 0) AS changed_share FROM ({_CHANGES_PER_FIELD})"""

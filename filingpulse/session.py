@@ -12,12 +12,14 @@ from typing import Any
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-_SESSION_DEFAULTS = {
+_SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+_STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
@@ -30,9 +32,16 @@ _ADAPTIVE_CACHING = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 def build_session(
     app_name: str = "filingpulse", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get a session that suits the jobs. Master and sizes are left to ``spark-submit``."""
-    chosen = {**_SESSION_DEFAULTS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    """Get a session that suits the jobs. SQL settings given to ``spark-submit`` are kept."""
+    builder = SparkSession.builder.appName(app_name)
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in _not_chosen(spark, _SQL_DEFAULTS).items():
+        spark.conf.set(key, value)
+    return spark
+
+
+def _not_chosen(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
 
 
 @contextmanager
@@ -53,8 +62,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager:
     """Like ``session_settings``, but a value that the session has chosen itself is kept."""
-    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-    return session_settings(spark, unset)
+    return session_settings(spark, _not_chosen(spark, settings))
 
 
 def many_small_files(spark: SparkSession) -> AbstractContextManager:

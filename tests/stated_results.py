@@ -69,6 +69,7 @@ STATED_RESULTS = {
     quality.reconcile_bronze_with_stream: quality_sql.BRONZE_AGAINST_STREAM,
     quality.bronze_schema_drift: quality_sql.SCHEMA_DRIFT,
     quality.validate_filings: quality_sql.RECORD_VIOLATIONS,
+    quality.resend_changes: quality_sql.RESEND_CHANGES,
     quality.detection_latency: quality_sql.DETECTION_LATENCY,
     trends.daily_signal_trend: trends_sql.DAILY_SIGNAL_TREND,
     trends.monthly_sector_change: trends_sql.MONTHLY_SECTOR_CHANGE,
