@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import argparse
+import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+import sys
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import cached_property
@@ -343,7 +346,7 @@ _QUERIES = queries.by_name()
 
 @_command(
     {
-        "name": {"choices": _QUERIES, "metavar": "NAME", "help": "one of: %(choices)s"},
+        "name": {"choices": _QUERIES, "metavar": "NAME", "help": "one of those listed below"},
         "--inputs": {"required": True, "help": "folder of the input tables"},
     }
     | _RESULT
@@ -362,20 +365,37 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=function)
         for flag, settings in options.items():
             subparser.add_argument(flag, **settings)
+    catalogue = subparsers.choices["query"]
+    catalogue.formatter_class = argparse.RawDescriptionHelpFormatter
+    catalogue.epilog = "queries:\n" + "\n".join(
+        f"  {name}\n      {function.__doc__.splitlines()[0]}" for name, function in _QUERIES.items()
+    )
     return parser
 
 
+@contextmanager
+def _printing_reports() -> Iterator[None]:
+    """Print the report of every job, and of the steps within it, as soon as it is made."""
+    log, handler = logging.getLogger("filingpulse"), logging.StreamHandler(sys.stdout)
+    log.setLevel(logging.INFO)
+    log.addHandler(handler)
+    try:
+        yield
+    finally:
+        log.removeHandler(handler)
+
+
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the command that ``argv`` names, by default in the active session or a new one."""
     args = _parser().parse_args(argv)
     spark = spark or SparkSession.getActiveSession()
     spark = spark or build_session(f"filingpulse {args.command.__name__}")
-    outcome = args.command(Run(spark, args))
-    if isinstance(outcome, StreamingQuery):
-        outcome.awaitTermination()
-    elif isinstance(outcome, JobReport):
-        print(outcome)
-    elif args.output:
-        outcome.write.parquet(args.output)
-    else:
-        outcome.show(50, truncate=60)
+    with _printing_reports():
+        outcome = args.command(Run(spark, args))
+        if isinstance(outcome, StreamingQuery):
+            outcome.awaitTermination()
+    if isinstance(outcome, DataFrame):
+        if args.output:
+            outcome.write.parquet(args.output)
+        else:
+            outcome.show(50, truncate=60)

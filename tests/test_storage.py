@@ -1,4 +1,4 @@
-"""Snapshots, appends and scratch space."""
+"""Snapshots, appends, scratch space and session settings."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -61,3 +61,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         session.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_session_keeps_its_own_settings_and_gets_them_back(spark):
+    zone, cost = "spark.sql.session.timeZone", "spark.sql.files.openCostInBytes"
+    assert spark.conf.get(zone) == "America/New_York"
+    own = spark.newSession()
+    with session.session_defaults(own, {zone: "UTC", cost: "1k"}):
+        assert (own.conf.get(zone), own.conf.get(cost)) == ("America/New_York", "1k")
+    assert own.conf.get(cost, None) is None
