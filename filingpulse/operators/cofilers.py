@@ -8,16 +8,21 @@ lets the job survive the loss of executors.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filingpulse.functions.text import is_valid_cik
 from filingpulse.operators.groups import with_group_summary
+from filingpulse.schemas import LONG, schema_of
+from filingpulse.session import scratch_folder
 from filingpulse.sources.lookups import Taxonomy
-from filingpulse.sources.table import stored_copy
+from filingpulse.sources.table import Table, stored_copy
 
 _MEMBERS_PER_PART = 1000
+_LEVEL = schema_of(company=LONG, source=LONG)
+_LEVELS = schema_of(company=LONG, source=LONG, hops=LONG)
 
 
 def _with_company(records: DataFrame) -> DataFrame:
@@ -125,21 +130,26 @@ def distress_exposure(records: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """
     filers = _with_company(records)
     ties, _ = stored_copy(_ties(filers))
+    # Each level is a partition of one table, so the result's plan stays small at any depth.
+    levels = Table(records.sparkSession, scratch_folder(records.sparkSession), _LEVELS, ("hops",))
+
     distressed = filers.where(taxonomy.rates_event_as("CRITICAL"))
-    sources = distressed.selectExpr("company", "company AS source", "0L AS hops").distinct()
-    level, found = stored_copy(sources)
-    levels = [level]
-    while found:
-        reached = _offers(ties, level).withColumn("hops", F.lit(len(levels)))
+    reached = distressed.selectExpr("company", "company AS source")
+    recent: list[DataFrame] = []
+    for hops in count():
         # Ties run both ways, so a neighbour that is not new belongs to one of the last two levels.
         nearest = (
-            reduce(DataFrame.union, levels[-2:], reached)
+            reduce(DataFrame.union, recent, reached.withColumn("is_new", F.lit(True)))
             .groupBy("company")
-            .agg(F.min("source").alias("source"), F.min("hops").alias("hops"))
+            .agg(F.min("source").alias("source"), F.every("is_new").alias("is_new"))
         )
-        level, found = stored_copy(nearest.where(f"hops = {len(levels)}"))
-        levels.append(level)
-
-    return reduce(DataFrame.union, levels).select(
+        level = Table(levels.spark, f"{levels.path}/hops={hops}", _LEVEL)
+        if not level.replace_counted(nearest.where("is_new"))["rows"]:
+            break
+        frontier = level.read()
+        recent = [*recent[-1:], frontier.withColumn("is_new", F.lit(False))]
+        reached = _offers(ties, frontier)
+
+    return levels.read().select(
         _as_cik(F.col("company")).alias("cik"), "hops", _as_cik(F.col("source")).alias("source_cik")
     )
