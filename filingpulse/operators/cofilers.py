@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filingpulse.functions.text import is_valid_cik
+from filingpulse.operators.components import link_to_lowest
 from filingpulse.operators.groups import with_group_summary
 from filingpulse.schemas import LONG, schema_of
 from filingpulse.session import scratch_folder
@@ -53,45 +54,11 @@ def _joint_filers(filers: DataFrame) -> DataFrame:
     return summarised.where("members > 1")
 
 
-def _large_star(edges: DataFrame, max_nodes: int) -> DataFrame:
-    """Link the higher neighbours of each node to the lowest node around it."""
-    both_ways = edges.toDF("node", "other").union(edges.select("low", "high"))
-    around = with_group_summary(both_ways, "node", "other", max_nodes, lowest=F.min("other"))
-    return around.where("other > node").selectExpr("other AS high", "least(lowest, node) AS low")
-
-
-def _small_star(edges: DataFrame, max_nodes: int) -> DataFrame:
-    """Link each node and its lower neighbours to the lowest of them."""
-    around = with_group_summary(edges, "high", "low", max_nodes, lowest=F.min("low"))
-    return around.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")
-
-
-def _count_nodes(edges: DataFrame) -> tuple[int, int]:
-    """The number of nodes, and of those that have a lower neighbour and any other besides."""
-    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    nodes = ends.groupBy("node").agg(F.expr("some(is_high) AND count(*) > 1 AS is_unsettled"))
-    return tuple(nodes.agg(F.count("*"), F.count_if("is_unsettled")).first())
-
-
-def _link_to_lowest(edges: DataFrame) -> tuple[DataFrame, int]:
-    """Rewire ``(high, low)`` edges until each node points at the lowest node of its component.
-
-    Alternating the two star steps (Kiveris et al., "Connected Components in MapReduce and Beyond")
-    shortens chains by a factor in each pass and never adds edges. Also gives the number of nodes.
-    """
-    while True:
-        edges, _ = stored_copy(edges.distinct())
-        nodes, unsettled = _count_nodes(edges)
-        if not unsettled:
-            return edges, nodes
-        edges = _small_star(_large_star(edges, nodes).distinct(), nodes)
-
-
 def cofiler_groups(records: DataFrame) -> DataFrame:
     """Each company with the lowest company number and the size of its group of joint filers."""
     filers = _with_company(records)
     edges = _joint_filers(filers).where("company != lowest").select("company", "lowest")
-    stars, nodes = _link_to_lowest(edges.toDF("high", "low"))
+    stars, nodes = link_to_lowest(edges.toDF("high", "low"))
     linked = stars.toDF("company", "group").union(stars.select("low", "low").distinct())
     groups = with_group_summary(linked, "group", "company", nodes, size=F.count("*"))
     companies = filers.select("company").distinct()

@@ -28,6 +28,17 @@ def last_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return _extreme_rows(rows, keys, order, F.max)
 
 
+def one_row_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """The least row of each ``key``; rows without one all stay.
+
+    Keys seldom repeat, so the key column is checked first and whole rows are shuffled only if so.
+    """
+    keyed = rows.where(F.col(key).isNotNull())
+    if keyed.groupBy(F.col(key).alias("key")).count().where("count > 1").isEmpty():
+        return rows
+    return first_rows(keyed, [key], []).union(rows.where(F.col(key).isNull()))
+
+
 def ordered_row(columns: Sequence[str], keys: Sequence[str], order: Sequence[str]) -> Column:
     """All columns but the keys as one struct that compares by ``order`` first."""
     return F.struct(*order, *(name for name in columns if name not in (*keys, *order)))
@@ -40,7 +51,7 @@ def _extreme_rows(
     return picked.select(*(name if name in keys else f"row.{name}" for name in rows.columns))
 
 
-def salt(spread_by: str, salts: int = SALTS) -> Column:
+def salt(spread_by: Column | str, salts: int = SALTS) -> Column:
     """A repeatable number below ``salts`` that spreads the rows of one key."""
     return F.pmod(F.xxhash64(spread_by), F.lit(salts))
 
@@ -63,6 +74,22 @@ def with_group_summary(
     return salted.join(per_part, [key, "salt"]).drop("salt")
 
 
+def spread_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left join to a ``lookup`` of any size with one row per ``key``, splitting hot keys.
+
+    A key's rows are split by a hash of ``spread_by``, and its match is copied once for each part
+    that it has. ``rows`` are read twice.
+    """
+    salted = rows.withColumn("salt", salt(spread_by))
+    per_part = salted.select(key, "salt").distinct().join(lookup, key)
+    return salted.join(per_part, [key, "salt"], "left").drop("salt")
+
+
+def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
+    """Mark ``row_count`` narrow rows for a broadcast join if they are few enough for one."""
+    return F.broadcast(rows) if fits_broadcast(row_count) else rows
+
+
 def fits_broadcast(row_count: int | None) -> bool:
     """Whether that many narrow rows of fixed width may be sent to every executor."""
     return row_count is not None and row_count <= MAX_BROADCAST_KEYS

@@ -48,3 +48,21 @@ def with_row_number(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return ranged.join(F.broadcast(shifts), "range").select(
         *rows.columns, (F.col("serial") + F.col("shift")).alias("row_number")
     )
+
+
+def with_total_before(rows: DataFrame, key: str, order: Sequence[str], amount: str) -> DataFrame:
+    """Add ``total_before``: the sum of ``amount`` over the earlier rows of a non-null ``key``.
+
+    ``order`` must be unique per key. A key's rows are cut into ranges that are summed in parallel,
+    then shifted by the totals of the ranges before them.
+    """
+    ranged = cut_lineage(
+        rows.repartitionByRange(key, *order).withColumn("range", F.spark_partition_id())
+    )
+    totals = ranged.groupBy(key, "range").agg(F.sum(amount).alias("total"))
+    ranges_before = F.sum("total").over(Window.partitionBy(key).orderBy("range")) - F.col("total")
+    shifts = totals.select(key, "range", ranges_before.alias("shift"))
+    in_range = F.sum(amount).over(Window.partitionBy(key, "range").orderBy(*order))
+    return ranged.join(shifts, [key, "range"]).select(
+        *rows.columns, (F.col("shift") + in_range - F.col(amount)).alias("total_before")
+    )

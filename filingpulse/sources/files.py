@@ -43,16 +43,21 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getPath()
 
 
-def write_marker(spark: SparkSession, path: str, line: str) -> None:
-    """Store one line of text at ``path``."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store a small file at ``path``."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(f"{line}\n".encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_marker(spark: SparkSession, path: str, line: str) -> None:
+    """Store one line of text at ``path``."""
+    write_bytes(spark, path, f"{line}\n".encode())
+
+
 def read_marker(spark: SparkSession, path: str) -> str:
     """The line stored at ``path``; empty if there is none or its writer was cut off."""
     file_system, location = _locate(spark, path)
