@@ -36,7 +36,10 @@ def one_row_per_key(rows: DataFrame, key: str) -> DataFrame:
     keyed = rows.where(F.col(key).isNotNull())
     if keyed.groupBy(F.col(key).alias("key")).count().where("count > 1").isEmpty():
         return rows
-    return first_rows(keyed, [key], []).union(rows.where(F.col(key).isNull()))
+    ordered = [rows[place] for place, (_, kind) in enumerate(rows.dtypes) if "map<" not in kind]
+    least = F.min_by(F.struct("*"), F.struct(*ordered)).alias("row")
+    chosen = keyed.groupBy(F.col(key).alias("key")).agg(least).select("row.*")
+    return chosen.union(rows.where(F.col(key).isNull()))
 
 
 def ordered_row(columns: Sequence[str], keys: Sequence[str], order: Sequence[str]) -> Column:
