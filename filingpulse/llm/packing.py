@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filingpulse.llm.arrays import binary_array, bounds_of, ranges
-from filingpulse.llm.batches import Columns, map_chunks, unused_name, valid_text
+from filingpulse.llm.batches import Columns, map_chunks, valid_text
 from filingpulse.llm.tokens import encoder_of
+from filingpulse.schemas import LONG, schema_of
 from filingpulse.shipping import ship_package
 
 DOCUMENTS_PER_POOL = 20_000
@@ -124,30 +125,29 @@ def pack_pieces(pieces: DataFrame, capacity: int, pools: int) -> DataFrame:
     their columns, so reruns agree. Spark sorts each pool and Python holds only its open sequences.
     """
     ship_package(pieces.sparkSession)
-    pieces = pieces.drop("sequence_id", "offset")
-    pool, draw = unused_name(pieces, "pool"), unused_name(pieces, "draw")
-    kept = pieces.columns
+    drawn = pieces.drop("sequence_id", "offset").select(
+        F.struct("*").alias("piece"), "length", F.xxhash64("*").alias("draw")
+    )
+    placed = schema_of(piece=drawn.schema["piece"].dataType, sequence_id=LONG, offset=LONG)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, bins = None, None
         for batch in batches:
             sequences, offsets = [], []
-            for number, length in zip(batch[pool].to_pylist(), batch["length"].to_pylist()):
-                if number != current:
-                    current, bins = number, BestFit(capacity)
+            for pool, length in zip(batch["pool"].to_pylist(), batch["length"].to_pylist()):
+                if pool != current:
+                    current, bins = pool, BestFit(capacity)
                 sequence, offset = bins.place(length or 0)
-                sequences.append(number * _SEQUENCES_PER_POOL + sequence)
+                sequences.append(pool * _SEQUENCES_PER_POOL + sequence)
                 offsets.append(offset)
-            placed = batch.select(kept).append_column("sequence_id", pa.array(sequences, pa.int64()))
-            yield placed.append_column("offset", pa.array(offsets, pa.int64()))
+            yield pa.record_batch([batch["piece"], sequences, offsets], names=placed.names)
 
-    no_place = F.lit(None).cast("long")
     return (
-        pieces.withColumn(draw, F.xxhash64("*"))
-        .withColumn(pool, F.pmod(draw, F.lit(pools)))
-        .repartitionById(pools, F.col(pool).cast("int"))
-        .sortWithinPartitions(pool, F.desc("length"), draw)
-        .mapInArrow(pack, pieces.withColumns({"sequence_id": no_place, "offset": no_place}).schema)
+        drawn.withColumn("pool", F.pmod("draw", F.lit(pools)).cast("int"))
+        .repartitionById(pools, "pool")
+        .sortWithinPartitions("pool", F.desc("length"), "draw")
+        .mapInArrow(pack, placed)
+        .select("piece.*", "sequence_id", "offset")
     )
 
 
