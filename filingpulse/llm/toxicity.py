@@ -91,12 +91,12 @@ def ordinal_gradient(
 
 
 def fit_cumulative_link(
-    features: SparseRows, grades: np.ndarray, lasso: float
+    features: SparseRows, grades: np.ndarray, ridge: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and the rising thresholds that best explain ``grades`` from 0 up, without gaps.
 
-    Adam steps with a soft threshold for the L1 penalty. The thresholds are kept in order by
-    learning the first one and the logarithms of the distances between them.
+    Adam steps on the likelihood, with a ``ridge`` penalty on the weights. The thresholds are kept
+    in order by learning the first one and the logarithms of the distances between them.
     """
     width, by_column = features.shape[1], features.transposed()
     point = np.zeros(width + grades.max(initial=0))
@@ -110,13 +110,11 @@ def fit_cumulative_link(
         by_score, by_threshold = ordinal_gradient(scores, np.cumsum(distances()), grades)
         by_distance = np.cumsum(by_threshold[::-1], dtype=float)[::-1]
         by_distance[1:] *= distances()[1:]
-        gradient = np.concatenate([by_column.times(by_score), by_distance])
+        gradient = np.concatenate([by_column.times(by_score) + ridge * point[:width], by_distance])
         momentum += 0.1 * (gradient - momentum)
         variance += 0.01 * (gradient**2 - variance)
         pace = _STEP_SIZE * (1 - step / _STEPS) / (np.sqrt(variance / (1 - 0.99**step)) + 1e-3)
         point -= pace * momentum
-        shrunk = np.maximum(np.abs(point[:width]) - lasso * pace[:width], 0)
-        point[:width] = np.sign(point[:width]) * shrunk
     return point[:width], np.cumsum(distances())
 
 
@@ -181,9 +179,9 @@ def _design(examples: DataFrame, markers: np.ndarray) -> tuple[SparseRows, np.nd
     return SparseRows(shape, *(part.to_numpy() for part in filled)), table["grade"].to_numpy()
 
 
-def _grade_by_markers(features: SparseRows, flags: np.ndarray, levels: int, lasso: float) -> np.ndarray:
+def _grade_by_markers(features: SparseRows, flags: np.ndarray, levels: int, ridge: float) -> np.ndarray:
     """Split the flagged texts into ``levels`` grades by how many telling markers they hold."""
-    weights, _ = fit_cumulative_link(features, flags.astype(int), lasso)
+    weights, _ = fit_cumulative_link(features, flags.astype(int), ridge)
     is_telling = np.append(weights[:-1] > weights[:-1].max(initial=0) / 4, False)
     hits = replace(features, values=np.rint(np.expm1(features.values))).times(is_telling)
     cuts = np.quantile(hits[flags], np.arange(1, levels) / levels)
@@ -199,7 +197,7 @@ def fit_toxicity_model(
     flag_levels: int | None = None,
     max_examples: int = 30_000,
     min_evidence: float = 12.0,
-    lasso: float = 0.3,
+    ridge: float = 0.2,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from the ``docs`` whose id has a ``grade`` in ``labels``: 0 is clean, more is worse.
@@ -223,12 +221,10 @@ def fit_toxicity_model(
     markers = _find_markers(examples, min_evidence)
     features, given = _design(examples, markers)
     if flag_levels and given.any():
-        given = _grade_by_markers(features, given > 0, flag_levels, lasso)
+        given = _grade_by_markers(features, given > 0, flag_levels, ridge)
     grades, ranks = np.unique(given, return_inverse=True)
-    weights, thresholds = fit_cumulative_link(features, ranks, lasso)
-    used = np.append(weights[:-1] != 0, True)
-    grades = grades if len(grades) else np.zeros(1, int)
-    return ToxicityModel(markers[used[:-1]], weights[used], thresholds, grades)
+    weights, thresholds = fit_cumulative_link(features, ranks, ridge)
+    return ToxicityModel(markers, weights, thresholds, grades if len(grades) else np.zeros(1, int))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:

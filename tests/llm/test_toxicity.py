@@ -45,7 +45,7 @@ def test_known_weights_and_thresholds_are_recovered():
     dense = rng.normal(size=(5000, 3))
     grades = np.searchsorted([-1, 0.5, 2], dense @ [2, -1, 0] + rng.logistic(size=5000))
     features = toxicity.SparseRows(dense.shape, *dense.nonzero(), dense.ravel())
-    weights, thresholds = toxicity.fit_cumulative_link(features, grades, lasso=0)
+    weights, thresholds = toxicity.fit_cumulative_link(features, grades, ridge=0)
     assert [*weights, *thresholds] == pytest.approx([2, -1, 0, -1, 0.5, 2], abs=0.12)
 
 
