@@ -81,7 +81,8 @@ class Encoder:
 def _part(word: str) -> tuple[str, str]:
     """A word of letters, in lower case if that is safe, and the marks after it."""
     stem = word.rstrip(_CLOSING_MARKS)
-    if not stem.isalpha():
+    # Beyond Latin-1, normalising a letter can end it in a combining mark, which joins the others.
+    if not stem.isalpha() or stem[-1] > "\xff":
         return word, ""
     return stem.lower() if stem.isascii() else stem, word[len(stem) :]
 

@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -36,6 +36,7 @@ def encoders(request):
 
 @settings(deadline=None, database=None, max_examples=400)
 @given(texts=st.lists(st.lists(st.sampled_from(PIECES)).map("".join) | st.text(), min_size=1))
+@example(texts=["İ. \u0958, <|ENDOFTEXT|>a"])
 def test_remembered_words_give_the_tokenizers_own_ids(encoders, texts):
     encoder, tokenizer = encoders
     ids, bounds = encoder.encode(pa.array(texts))
