@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from filingpulse import schemas
 from filingpulse.session import scratch_folder
+from filingpulse.sources import files
 from filingpulse.sources.periods import finish_rewrite
-from filingpulse.sources.snapshots import Snapshots, SnapshotTable
+from filingpulse.sources.snapshots import MergedTable, Snapshots, SnapshotTable
 from filingpulse.sources.table import Table
 
+_GOLD_BUILD = "state/gold_build"
+
 
 class Lake:
     """The tables that several jobs share, and factories for those that belong to one job.
@@ -41,6 +46,9 @@ class Lake:
         self.silver_by_load = replace(self.silver, schema=schemas.SILVER_BY_LOAD)
         self.gold = self.table("gold/signals", schemas.GOLD, schemas.PERIOD, key=by_filing)
         self.tracker = self.table("state/seen_filings", schemas.SEEN_FILINGS, key=by_filing)
+        # What the lake's own jobs add to the streams of records and of replies.
+        self.feed_records = self.table("streams/filings", schemas.FILINGS, key=by_filing)
+        self.model_replies = self.table("streams/sentiment_replies", schemas.SENTIMENT_REPLIES)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
@@ -52,6 +60,14 @@ class Lake:
         finish_rewrite(self.silver_by_load)
         finish_rewrite(self.gold)
 
+    def gold_build(self) -> str:
+        """A name for the last full rebuild of Gold, by which other jobs notice the next one."""
+        return files.read_marker(self.spark, self.path(_GOLD_BUILD)) or "none"
+
+    def begin_gold_build(self) -> None:
+        """Say that all of Gold is about to be replaced."""
+        files.write_marker(self.spark, self.path(_GOLD_BUILD), uuid.uuid4().hex)
+
     def path(self, name: str) -> str:
         """The full path of ``name`` under the root."""
         return f"{self.root}/{name}"
@@ -69,3 +85,9 @@ class Lake:
     def snapshot_table(self, name: str, schema: StructType) -> SnapshotTable:
         """A Parquet table that is rewritten from its own earlier content."""
         return SnapshotTable(Snapshots(self.spark, self.path(name)), schema)
+
+    def merged_table(
+        self, name: str, schema: StructType, key: str, combine: Callable[[DataFrame], DataFrame]
+    ) -> MergedTable:
+        """A Parquet table that takes small updates without being rewritten."""
+        return MergedTable(Snapshots(self.spark, self.path(name)), schema, key, combine)

@@ -7,16 +7,21 @@ it. Readers always find a complete version, and a repeated write starts from the
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from filingpulse.operators.groups import split_by_keys
 from filingpulse.sources import files
 from filingpulse.sources.table import Table, empty_frame
 
+# Changes are folded into the base once they have this share of its bytes, or so many files.
+_MAX_CHANGED_SHARE = 0.25
+_MAX_CHANGE_FILES = 2000
+
 
 @dataclass(frozen=True)
 class Snapshots:
@@ -73,3 +78,48 @@ class SnapshotTable:
         """Publish ``rows``, which may derive from ``read(before=version)``, as ``version``."""
         with self.snapshots.publishing(version) as folder:
             Table(self.snapshots.spark, folder, self.schema).replace(rows)
+
+
+@dataclass(frozen=True)
+class MergedTable:
+    """A base and the changes appended since, which ``combine`` reduces to the current rows.
+
+    ``combine`` works within each ``key`` and must not mind repeats, as a maximum does not. A merge
+    then costs what it changes, and may be repeated.
+    """
+
+    snapshots: Snapshots
+    schema: StructType
+    key: str
+    combine: Callable[[DataFrame], DataFrame]
+
+    def read(self) -> DataFrame:
+        """The current rows. Those of unchanged keys are not shuffled."""
+        folder = self.snapshots.folder()
+        if folder is None:
+            return empty_frame(self.snapshots.spark, self.schema)
+        base, changes = (part.read() for part in self._parts(folder))
+        near, rest = split_by_keys(base, changes, self.key, changes.count())
+        return self.combine(near.unionByName(changes)).to(self.schema).unionByName(rest)
+
+    def merge(
+        self, rows: DataFrame, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        """Update and insert ``rows``. When the base is rewritten, ``keep`` may let rows go."""
+        update, folder = self.combine(rows.to(self.schema)), self.snapshots.folder()
+        if folder is not None:
+            base, changes = self._parts(folder)
+            changes.append(update)
+            file_count, size = files.folder_size(base.spark, changes.path)
+            _, base_size = files.folder_size(base.spark, base.path)
+            if size <= _MAX_CHANGED_SHARE * base_size and file_count <= _MAX_CHANGE_FILES:
+                return
+            update = self.read()
+        with self.snapshots.publishing() as folder:
+            base, changes = self._parts(folder)
+            base.replace(keep(update))
+            changes.replace(empty_frame(base.spark, self.schema))
+
+    def _parts(self, folder: str) -> list[Table]:
+        spark = self.snapshots.spark
+        return [Table(spark, f"{folder}/{part}", self.schema) for part in ("base", "changes")]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import secrets
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
@@ -12,7 +13,8 @@ from pyspark.sql.types import StructType
 from filingpulse.session import many_small_files, scratch_folder
 from filingpulse.sources import files
 
-_ROW_GROUP_BYTES = 128 << 20
+# Left alone, a file stream silently skips files that are a week older than the newest it has seen.
+_ANY_FILE_AGE = "3650000d"
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -49,9 +51,20 @@ class Table:
         """The rows stored now; none if the table was never written."""
         return self.read() if self.exists() else empty_frame(self.spark, self.schema)
 
+    def read_partitions(self, values: Iterable) -> DataFrame:
+        """The rows with these ``values`` of the first partition column; no others are listed."""
+        folders = (f"{self.path}/{self.partition_by[0]}={value}" for value in values)
+        present = [folder for folder in folders if files.exists(self.spark, folder)]
+        if not present:
+            return empty_frame(self.spark, self.schema)
+        with many_small_files(self.spark):
+            rows = self.spark.read.load(present, self.file_format, self.schema, basePath=self.path)
+        return rows.to(self.schema)
+
     def stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
-        """The table as a stream of the files that are added to it, oldest first."""
+        """The table as a stream of the files that are added to it, oldest first, however old."""
         reader = self.spark.readStream.schema(self.schema).format(self.file_format)
+        reader = reader.option("maxFileAge", _ANY_FILE_AGE)
         if max_files_per_trigger is not None:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         # A file stream takes a folder or a glob. This glob also matches a table of a single file.
@@ -104,29 +117,6 @@ class Table:
         return rows.to(self.schema).write.format(self.file_format).partitionBy(*self.partition_by)
 
 
-@dataclass(frozen=True)
-class DocumentTable(Table):
-    """A table of documents, which cost far more to parse or score than to read.
-
-    They compress so well that a good deal of work can lie in too few row groups to keep all cores
-    busy. Such a table is spread out by its key as it is read; a large one is read as it lies.
-    """
-
-    def read(self) -> DataFrame:
-        """The documents stored now."""
-        return self._spread(super().read())
-
-    def stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
-        """The documents as a stream of the files that are added."""
-        return self._spread(super().stream(max_files_per_trigger))
-
-    def _spread(self, rows: DataFrame) -> DataFrame:
-        cores = self.spark.sparkContext.defaultParallelism
-        file_count, size = files.folder_size(self.spark, self.path)
-        is_lumped = file_count < cores and size < cores * _ROW_GROUP_BYTES
-        return rows.repartition(cores, *self.key) if is_lumped else rows
-
-
 def stored_copy(rows: DataFrame) -> tuple[DataFrame, int]:
     """Write ``rows`` to the shared folder; return them as read from there, and their number.
 

@@ -40,6 +40,8 @@ def lake(spark, tmp_path):
 @pytest.fixture(scope="session")
 def sample_dir():
     """Realistic tables with a few thousand filings."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
