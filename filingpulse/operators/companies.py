@@ -6,7 +6,7 @@ filings. They are first reduced to days, which the calendar bounds, or handled b
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filingpulse.functions.dates import leading_day, year_month
@@ -14,18 +14,21 @@ from filingpulse.functions.signals import HIGH_SEVERITY, TOP_SEVERITY
 from filingpulse.functions.text import is_filled
 from filingpulse.operators.gold import with_reply_label, with_trading_signal
 from filingpulse.operators.groups import first_rows, salt
-from filingpulse.operators.sequences import with_previous
+from filingpulse.operators.sequences import with_previous, with_ranges
 from filingpulse.operators.silver import normalize_filings, with_event_profile
 from filingpulse.schemas import ARRIVAL_ORDER
 from filingpulse.sources.lookups import Taxonomy
 
 _HISTORY_ORDER = ("filing_day", "record_id")
-_BLOCK_BITS = 20
 
 
-def _history_block() -> Column:
-    """A stretch of the history order within one day that holds at most about a million records."""
-    return F.struct("filing_day", F.shiftright("record_id", _BLOCK_BITS).alias("stretch"))
+def with_history_blocks(filings: DataFrame) -> DataFrame:
+    """Add ``block``: a stretch of a company's history within one day and one task's share of rows.
+
+    So a company has at most as many blocks as there are days and tasks, whatever its record ids.
+    """
+    ranged = with_ranges(filings, ["cik", *_HISTORY_ORDER])
+    return ranged.withColumn("block", F.struct("filing_day", "range")).drop("range")
 
 
 def company_filings(records: DataFrame, *columns: str) -> DataFrame:
@@ -48,9 +51,9 @@ def name_history(records: DataFrame) -> DataFrame:
     into the next block and how many came before.
     """
     name = F.col("company_name")
-    named = (
+    named = with_history_blocks(
         company_filings(records, "company_name")
-        .withColumns({"company_name": F.upper(F.trim(name)), "block": _history_block()})
+        .select("cik", *_HISTORY_ORDER, F.upper(F.trim(name)).alias("company_name"))
         .where(name != "")
     )
     in_block = Window.partitionBy("cik", "block").orderBy("record_id")
@@ -138,11 +141,12 @@ def signal_reversals(records: DataFrame, replies: DataFrame, within_days: int =
     directional = replies.where(F.col("label").isin("POSITIVE", "NEGATIVE")).select(
         "filing_id", F.col("label").alias("sentiment_label")
     )
+    signals = with_trading_signal(company_filings(records).join(directional, "filing_id"))
     sequenced = with_previous(
-        with_trading_signal(company_filings(records).join(directional, "filing_id")),
+        with_history_blocks(signals.select("cik", *_HISTORY_ORDER, "filing_id", "trading_signal")),
         key="cik",
         order=_HISTORY_ORDER,
-        block=_history_block(),
+        block=F.col("block"),
         columns=("filing_id", "filing_day", "trading_signal"),
     )
     days_between = F.datediff("filing_day", "previous.filing_day").cast("long")

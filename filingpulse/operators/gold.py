@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filingpulse.functions import signals
+from filingpulse.operators.groups import SALTS, salt
 from filingpulse.schemas import GOLD, SILVER
 
 
@@ -30,11 +31,18 @@ def with_scoring_fallback(rows: DataFrame) -> DataFrame:
 def with_reply_sentiment(filings: DataFrame, replies: DataFrame) -> DataFrame:
     """Add label, confidence and ``fell_back`` from the one reply that each filing may have.
 
-    Both sides grow with the filings, so the join strategy is left to adaptive execution, which
-    also splits the partition of a filing that is resent very often.
+    Both sides grow with the filings, so the join strategy is left to adaptive execution. Filings
+    without an id all have the same empty one, so they are spread out by their date.
     """
     answers = reply_answers(replies).drop("replied_at")
-    return with_scoring_fallback(filings.join(answers, "filing_id", "left"))
+    if "filed_date" not in filings.columns:
+        return with_scoring_fallback(filings.join(answers, "filing_id", "left"))
+    is_blank = F.col("filing_id") == ""
+    every_part = F.sequence(F.lit(0), F.when(is_blank, SALTS - 1).otherwise(0).cast("long"))
+    joined = filings.withColumn("salt", F.when(is_blank, salt("filed_date")).otherwise(0)).join(
+        answers.withColumn("salt", F.explode(every_part)), ["filing_id", "salt"], "left"
+    )
+    return with_scoring_fallback(joined.drop("salt"))
 
 
 def with_reply_label(filings: DataFrame, replies: DataFrame) -> DataFrame:

@@ -10,8 +10,17 @@ from pyspark.sql import functions as F
 from filingpulse.session import cut_lineage
 
 
+def with_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``range``, which cuts the rows by ``order`` into stretches of about equal size.
+
+    Unlike blocks computed from the values, these stay even however the values are spread. They
+    come from a sample, so they are stored to keep them fixed.
+    """
+    return cut_lineage(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+
+
 def with_previous(
-    rows: DataFrame, key: str, order: Sequence[str], block: Column, columns: Sequence[str]
+    rows: DataFrame, key: str, order: Sequence[Column | str], block: Column, columns: Sequence[str]
 ) -> DataFrame:
     """Add ``previous``: the ``columns`` of the row before, per key; null for a key's first row.
 
@@ -56,9 +65,7 @@ def with_total_before(rows: DataFrame, key: str, order: Sequence[str], amount: s
     ``order`` must be unique per key. A key's rows are cut into ranges that are summed in parallel,
     then shifted by the totals of the ranges before them.
     """
-    ranged = cut_lineage(
-        rows.repartitionByRange(key, *order).withColumn("range", F.spark_partition_id())
-    )
+    ranged = with_ranges(rows, [key, *order])
     totals = ranged.groupBy(key, "range").agg(F.sum(amount).alias("total"))
     ranges_before = F.sum("total").over(Window.partitionBy(key).orderBy("range")) - F.col("total")
     shifts = totals.select(key, "range", ranges_before.alias("shift"))
@@ -66,3 +73,20 @@ def with_total_before(rows: DataFrame, key: str, order: Sequence[str], amount: s
     return ranged.join(shifts, [key, "range"]).select(
         *rows.columns, (F.col("shift") + in_range - F.col(amount)).alias("total_before")
     )
+
+
+def filled_forward(
+    ranged: DataFrame, key: str, order: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """In rows from ``with_ranges``, replace nulls in ``columns`` by their key's last value."""
+    position = F.struct(*order)
+    last_values = (F.max_by(c, F.when(F.col(c).isNotNull(), position)).alias(c) for c in columns)
+    before = Window.partitionBy(key).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    inherited = F.struct(*(F.last(c, ignorenulls=True).over(before).alias(c) for c in columns))
+    ends = ranged.groupBy(key, "range").agg(*last_values)
+    starts = ends.select(key, "range", inherited.alias("inherited"))
+    in_range = Window.partitionBy(key, "range").orderBy(*order)
+    filled = {
+        c: F.coalesce(F.last(c, ignorenulls=True).over(in_range), f"inherited.{c}") for c in columns
+    }
+    return ranged.join(starts, [key, "range"]).withColumns(filled).drop("inherited")

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from filingpulse.operators import cofilers, companies, groups
 from filingpulse.operators.horizon import emit_once_per_horizon
-from filingpulse.operators.sequences import with_previous, with_row_number
+from filingpulse.operators.sequences import (
+    filled_forward,
+    with_previous,
+    with_ranges,
+    with_row_number,
+    with_total_before,
+)
 from tests.support import TAXONOMY, frame, record, values
 
 
@@ -59,11 +65,42 @@ def test_the_horizon_walk_is_exact_however_few_records_it_gathers(spark, records
     assert values(emitted, "record_id") == sorted(expected)
 
 
-def test_name_runs_are_joined_across_blocks_of_one_day(spark):
+@pytest.fixture
+def finely_split(spark):
+    """A session that keeps all its shuffle partitions, however small."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
+@pytest.mark.parametrize("spacing", [1, 1 << 20])
+def test_a_hot_company_has_few_and_small_blocks_whatever_its_ids(finely_split, spacing):
+    rows = [record(n * spacing, str(n), hours=0) for n in range(2000)]
+    filings = companies.company_filings(frame(finely_split, "filings", rows))
+    sizes = values(companies.with_history_blocks(filings).groupBy("block").count(), "count")
+    assert len(sizes) == 8 and max(sizes) < 500
+
+
+def test_totals_and_last_values_run_on_across_ranges(finely_split):
+    rows = finely_split.range(300).selectExpr("id", "least(id, 1) AS key", "nullif(id, id | 128) x")
+    totals = with_total_before(rows, "key", ["id"], "id")
+    assert values(totals, "id", "total_before") == [(n, sum(range(n))) for n in range(300)]
+    filled = filled_forward(with_ranges(rows, ["key", "id"]), "key", ["id"], ["x"])
+    assert values(filled, "id", "x") == [(n, 127 if 128 <= n < 256 else n) for n in range(300)]
+
+
+def test_a_spread_join_equals_a_plain_one(spark):
+    rows = spark.range(3000).selectExpr("id", "nullif(least(id, 3), 0) AS key")
+    lookup = spark.range(2, 9).selectExpr("id AS key", "-id AS found")
+    plain = rows.join(lookup, "key", "left")
+    assert values(groups.spread_join(rows, lookup, "key", "id")) == values(plain)
+
+
+def test_name_runs_are_joined_across_blocks_of_one_day(finely_split):
     rng = random.Random(2)
     names = rng.choices("AAAB", k=200)
     rows = [record(n << 17, str(n), hours=0, company_name=name) for n, name in enumerate(names)]
-    history = companies.name_history(frame(spark, "filings", rows))
+    history = companies.name_history(frame(finely_split, "filings", rows))
     runs = [(name, len(list(run))) for name, run in groupby(names)]
     found = values(history, "name_version", "company_name", "filing_count")
     assert found == [(version, *run) for version, run in enumerate(runs, start=1)]
