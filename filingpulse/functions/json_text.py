@@ -18,18 +18,25 @@ _STRICT = {
     "columnNameOfCorruptRecord": "_corrupt",
 }
 
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+
 # Text that a number, boolean, array or object turns into when it is read as a string.
-_NON_STRING_SPELLING = r'\A(?:[\[{"]|(?:true|false|-?(?:0|[1-9][0-9]*)(?:\.[0-9E-]+)?)\z)'
+_NON_STRING_SPELLING = rf'\A(?:[\[{{"]|(?:true|false|{_NUMBER})\z)'
+
+# A member whose value may hold a number that the parser would print in another way.
+_MAY_BE_RESPELLED = r'"\s*:\s*(?:\[|-0|-?[0-9]+[.eE])'
+# All up to the next number outside strings, and that number, if it is a value.
+_UP_TO_A_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-])*+)({_NUMBER})(?=\s*[,}}\]])'
 
 
-def _sole_value(document: Column, value_type: str) -> Column:
+def _sole_value(document: Column, value_type: str, original: Column | None = None) -> Column:
     """An array of the document's one value as ``value_type``; null if it holds anything else.
 
     The document is parsed as the middle of a list, between two seals. They stay the first and the
     third element only if it holds exactly one value, and it cannot forge a seal, because that
-    would take its own hash.
+    would take its own hash, or that of the ``original`` which it was made from.
     """
-    digest = F.xxhash64(document).cast("string")
+    digest = F.xxhash64(document if original is None else original).cast("string")
     seal = F.concat(F.lit('{"_seal":'), digest, F.lit("}"))
     listed = F.concat(F.lit('{"values":['), F.concat_ws(",", seal, document, seal), F.lit("]}"))
     parsed = F.from_json(listed, f"values array<{value_type}>, _corrupt string", _STRICT)
@@ -46,10 +53,24 @@ def _sole_value(document: Column, value_type: str) -> Column:
 def strict_object(document: Column, keys: Sequence[str]) -> Column:
     """The top-level values of ``keys`` as text if the document is one JSON object, else null.
 
-    The last of repeated keys wins. Values that are no strings come in their JSON spelling.
+    The last of repeated keys wins. Values that are no strings come in their JSON spelling. The
+    parser would round and reprint fractions, so numbers pass through it as marked strings.
     """
-    fields = ",".join(f"`{key}`:string" for key in (*keys, "_seal"))
-    return F.get(_sole_value(document, f"struct<{fields}>"), 0)
+    names = (*keys, "_seal")
+    object_type = f"struct<{','.join(f'`{name}`:string' for name in names)}>"
+    opening, closing = (F.format_string(form, F.md5(document)) for form in ("<%s:", ":%s>"))
+    quote = F.lit('"')
+    quoted = F.concat(F.lit('$1"'), opening, F.lit("$2"), closing, quote)
+    is_marked = document.rlike(_MAY_BE_RESPELLED) if keys else F.lit(False)
+
+    def unmarked(fields: Column) -> Column:
+        marks = F.concat(quote, F.lit("?"), opening, F.lit("|"), closing, quote, F.lit("?"))
+        cleaned = F.struct(*(F.regexp_replace(fields[n], marks, F.lit("")).alias(n) for n in names))
+        return F.when(is_marked & fields.isNotNull(), cleaned).otherwise(fields)
+
+    marked = F.when(is_marked, F.regexp_replace(document, F.lit(_UP_TO_A_NUMBER), quoted))
+    parsed = _sole_value(marked.otherwise(document), object_type, original=document)
+    return F.get(F.transform(parsed, unmarked), 0)
 
 
 def is_one_json_value(document: Column) -> Column:

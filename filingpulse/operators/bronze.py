@@ -18,9 +18,14 @@ from filingpulse.operators.gold import with_reply_sentiment
 from filingpulse.schemas import RAW_FIELDS
 
 
+def has_filing_path() -> Column:
+    """True for a ``FOLDER/NAME.json`` whose name does not mark it as hidden."""
+    return matches_whole(F.col("file_path"), r"[^/]+/[^/_.][^/]*\.json")
+
+
 def is_filing_file() -> Column:
-    """True for a non-empty ``FOLDER/NAME.json`` whose name does not mark it as hidden."""
-    return is_filled("content") & matches_whole(F.col("file_path"), r"[^/]+/[^/_.][^/]*\.json")
+    """True for a non-empty file at the path of a filing."""
+    return is_filled("content") & has_filing_path()
 
 
 def filing_files(files: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Upkeep: packing small files, validating records and tracking company names."""
+"""Upkeep: packing small files, validating records, and the histories of names and signals."""
 
 from __future__ import annotations
 
@@ -8,27 +8,19 @@ from pyspark.sql.types import ArrayType
 
 from filingpulse import schemas
 from filingpulse.functions.dates import year_month
-from filingpulse.operators import bronze, companies, quality
+from filingpulse.operators import answers, bronze, companies, history, quality
 from filingpulse.plans.publish import refresh_views
 from filingpulse.plans.report import JobReport, report, require_equal
 from filingpulse.schemas import DATE, LONG, STRING, schema_of
 from filingpulse.session import cached, many_small_files, run_together
 from filingpulse.sources import bronze_folder, periods
+from filingpulse.sources.bronze_folder import FILE_VERSION, unpackable_files
 from filingpulse.sources.lake import Lake
 from filingpulse.sources.lookups import Taxonomy
 from filingpulse.sources.table import Table
 
-_FILE_VERSION = ("file_path", "modified_at")
 
-
-def unpackable_files(lake: Lake) -> Table:
-    """The files that compaction left out because they hold no single JSON object, unchanged."""
-    return lake.table("quarantine/unpackable_files", schemas.BRONZE_FILES, key=_FILE_VERSION)
-
-
-def _with_is_object(lake: Lake, documents: DataFrame | None) -> DataFrame:
-    if documents is None:
-        documents = bronze_folder.read_loose_files(lake.spark, lake.bronze.path)
+def _with_is_object(documents: DataFrame) -> DataFrame:
     parsed = bronze.with_fields(documents, keys=())
     return parsed.select(*documents.columns, F.col("fields").isNotNull().alias("is_object"))
 
@@ -37,17 +29,28 @@ def compact_bronze(lake: Lake, documents: DataFrame | None = None) -> JobReport:
     """Copy one-filing ``documents``, by default the lake's loose files, into JSON Lines by month.
 
     Only what the packed copy lacks is appended, so a rerun doubles nothing, and a run after the
-    originals have expired loses nothing. The originals are left in place.
+    originals have expired loses nothing. The originals are left in place, and a folder is not read
+    again, here or by a rebuild, until a file is added to it.
     """
+    if documents is not None:
+        return _pack(lake, documents)
+    folders = bronze_folder.unpacked_folders(lake)
+    with many_small_files(lake.spark):
+        outcome = _pack(lake, bronze_folder.read_loose_files(lake.spark, lake.bronze.path, folders))
+    bronze_folder.mark_packed(lake, folders)
+    return outcome
+
+
+def _pack(lake: Lake, documents: DataFrame) -> JobReport:
     packed = bronze_folder.packed_table(lake)
-    with many_small_files(lake.spark), cached(_with_is_object(lake, documents)) as checked:
+    with cached(_with_is_object(documents)) as checked:
         saved_month = year_month(F.col("modified_at"))
         read, objects, months = checked.agg(
             F.count("*"), F.count_if("is_object"), F.collect_set(saved_month)
         ).first()
         earlier = packed.read_or_empty().where(F.col("saved_month").isin(months))
         missing = checked.where("is_object").join(
-            bronze_folder.unpack_lines(earlier), list(_FILE_VERSION), "left_anti"
+            bronze_folder.unpack_lines(earlier), list(FILE_VERSION), "left_anti"
         )
         unpackable = checked.where("NOT is_object").hint("rebalance")
         run_together(
@@ -136,3 +139,21 @@ def rebuild_company_names(lake: Lake, records: DataFrame) -> JobReport:
     return report(
         "rebuild_company_names", {"names": written["rows"], "companies": written["companies"]}
     )
+
+
+def signal_history(lake: Lake) -> Table:
+    """Each filing's signals with the times from and until which they were the known ones."""
+    return lake.table("gold/signal_history", history.SIGNAL_HISTORY)
+
+
+def rebuild_signal_history(
+    lake: Lake, records: DataFrame, replies: DataFrame, calls: DataFrame, taxonomy: Taxonomy
+) -> JobReport:
+    """Replace the history of signals from all raw records, first replies and rescoring calls."""
+    answered = answers.answers_of_replies(replies).unionByName(answers.answers_of_calls(calls))
+    written = signal_history(lake).replace_counted(
+        history.signal_history(records, answered, taxonomy),
+        filings=F.count_if(F.col("valid_to").isNull()),
+    )
+    figures = {"periods": written["rows"], "filings": written["filings"]}
+    return report("rebuild_signal_history", figures)

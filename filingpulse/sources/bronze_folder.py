@@ -6,19 +6,32 @@ JSON Lines that the ingest jobs land; and the packed copy that compaction makes
 
 from __future__ import annotations
 
+import json
+import re
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingpulse.functions.dates import in_utc, year_month
-from filingpulse.operators.bronze import filing_files
-from filingpulse.operators.groups import last_rows
+from filingpulse.operators.bronze import has_filing_path
+from filingpulse.operators.groups import broadcast_if_few
 from filingpulse.schemas import BRONZE_FILES, STRING, schema_of
 from filingpulse.sources import files
 from filingpulse.sources.lake import Lake
-from filingpulse.sources.table import Table, empty_frame
+from filingpulse.sources.table import Table, empty_frame, stored_copy
 
 _LANDED_FILE = r"\Aingest_date=[^/]+/part-[^/]+\.json\z"
 _RECORD_KEY = ',"record":'
+_PACKED_FOLDERS = "state/packed_folders"
+
+FILE_VERSION = ("file_path", "modified_at")
+
+# Hadoop's usual local file system fails on a name with a colon while it looks for a checksum.
+_NO_LOCAL_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def _relative_path(spark: SparkSession, folder: str) -> Column:
@@ -36,19 +49,50 @@ def _as_documents(scan: DataFrame, content: str, folder: str) -> DataFrame:
     )
 
 
-def read_loose_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One document per ``FOLDER/NAME.json``. Executors share the listing of the many folders."""
-    whole = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.json")
-    documents = filing_files(_as_documents(whole, "content", folder))
-    return documents.where(~F.col("file_path").rlike(_LANDED_FILE))
+def _literal_paths(root: str, names: Iterable[str]) -> list[str]:
+    """Paths that Spark does not take for patterns, whatever the ``names`` hold."""
+    return [f"{root}/" + re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name) for name in names]
+
+
+def read_loose_files(spark: SparkSession, root: str, folders: Iterable[str]) -> DataFrame:
+    """One document per ``FOLDER/NAME.json`` of some ``folders``, which executors list.
+
+    They are named one by one, because Spark would skip those that start with an underscore or dot.
+    """
+    paths = _literal_paths(root, folders)
+    if not paths:
+        return empty_frame(spark, BRONZE_FILES)
+    options = {"recursiveFileLookup": True, "pathGlobFilter": "*.json", **_NO_LOCAL_CHECKSUMS}
+    whole = spark.read.load(paths, "binaryFile", **options).where("length > 0")
+    is_loose = has_filing_path() & ~F.col("file_path").rlike(_LANDED_FILE)
+    return _as_documents(whole, "content", root).where(is_loose)
+
+
+def _packed_folders(lake: Lake) -> dict[str, int]:
+    return json.loads(files.read_marker(lake.spark, lake.path(_PACKED_FOLDERS)) or "{}")
+
+
+def unpacked_folders(lake: Lake) -> dict[str, int]:
+    """The folders of Bronze that have changed since they were last packed, and when.
+
+    A store that keeps no time for folders has them all listed every time.
+    """
+    packed, present = _packed_folders(lake), files.subfolders(lake.spark, lake.bronze.path)
+    return {name: time for name, time in present.items() if not time or packed.get(name) != time}
+
+
+def mark_packed(lake: Lake, folders: Mapping[str, int]) -> None:
+    """Note that the packed copy has all files that ``folders`` held at the given times."""
+    noted = json.dumps(_packed_folders(lake) | dict(folders))
+    files.write_marker(lake.spark, lake.path(_PACKED_FOLDERS), noted)
 
 
 def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """One document per line that the ingest jobs have landed."""
-    days = f"{folder}/ingest_date=*"
-    if not files.count_matches(spark, days):
+    days = [name for name in files.subfolders(spark, folder) if name.startswith("ingest_date=")]
+    if not days:
         return empty_frame(spark, BRONZE_FILES)
-    text = spark.read.text(days, recursiveFileLookup=True)
+    text = spark.read.text(_literal_paths(folder, days), recursiveFileLookup=True)
     return _as_documents(text, "value", folder).where(F.col("file_path").rlike(_LANDED_FILE))
 
 
@@ -59,6 +103,11 @@ def packed_table(lake: Lake) -> Table:
     return Table(lake.spark, path, schema, partition_by=("saved_month",), file_format="text")
 
 
+def unpackable_files(lake: Lake) -> Table:
+    """The files that compaction left out because they hold no single JSON object, unchanged."""
+    return lake.table("quarantine/unpackable_files", BRONZE_FILES, key=FILE_VERSION)
+
+
 def pack_lines(objects: DataFrame) -> DataFrame:
     """One line per JSON object: its ``source_path``, ``modified_at`` and the ``record`` itself.
 
@@ -91,15 +140,39 @@ def unpack_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _latest_versions(loose: DataFrame, kept: DataFrame) -> DataFrame:
+    """The newest version of each file; the ``kept`` one, if it also still exists ``loose``.
+
+    Only paths and times are compared. The texts of the kept files pass by the few outdated ones.
+    """
+    sides = [loose.withColumn("is_kept", F.lit(False)), kept.withColumn("is_kept", F.lit(True))]
+    versions = F.sort_array(F.collect_list(F.struct("modified_at", "is_kept")))
+    outdated, _ = stored_copy(
+        sides[0]
+        .unionByName(sides[1])
+        .groupBy("file_path")
+        .agg(versions.alias("versions"))
+        .selectExpr("file_path", "inline(slice(versions, 1, size(versions) - 1))")
+    )
+
+    def current(documents: DataFrame, is_kept: bool) -> DataFrame:
+        dropped = outdated.where(F.col("is_kept") == is_kept).select(*FILE_VERSION)
+        return documents.join(broadcast_if_few(dropped, dropped.count()), [*FILE_VERSION], "anti")
+
+    return current(loose, False).unionByName(current(kept, True))
+
+
 def read_documents(lake: Lake) -> DataFrame:
-    """Every document in the lake's Bronze, once, whether or not packed files still exist loose."""
+    """Every document in the lake's Bronze, once. Folders that are packed are not listed."""
     spark, landing, packed = lake.spark, lake.bronze, packed_table(lake)
     if packed.exists() and not landing.exists():
         loose = landed = empty_frame(spark, BRONZE_FILES)
+    elif not landing.exists():
+        raise FileNotFoundError(f"[PATH_NOT_FOUND] There is no Bronze folder at {landing.path}.")
     else:
-        loose = read_loose_files(spark, landing.path)
+        loose = read_loose_files(spark, landing.path, unpacked_folders(lake))
         landed = read_landed_lines(spark, landing.path)
     if packed.exists():
-        saved = loose.unionByName(unpack_lines(packed.read()))
-        loose = last_rows(saved, ["file_path"], ["modified_at"])
+        kept = unpack_lines(packed.read()).unionByName(unpackable_files(lake).read_or_empty())
+        loose = _latest_versions(loose, kept)
     return loose.unionByName(landed)

@@ -18,12 +18,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def count_matches(spark: SparkSession, pattern: str) -> int:
-    """How many files and folders match a glob."""
-    file_system, location = _locate(spark, pattern)
-    return len(file_system.globStatus(location) or ())
-
-
 def folder_size(spark: SparkSession, path: str) -> tuple[int, int]:
     """The number of files at or below ``path``, and their total bytes."""
     file_system, location = _locate(spark, path)
@@ -31,6 +25,13 @@ def folder_size(spark: SparkSession, path: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
+def subfolders(spark: SparkSession, path: str) -> dict[str, int]:
+    """The names of the folders in ``path``, hidden ones too, and when each was last changed."""
+    file_system, location = _locate(spark, path)
+    folders = (entry for entry in file_system.listStatus(location) if entry.isDirectory())
+    return {entry.getPath().getName(): entry.getModificationTime() for entry in folders}
+
+
 def qualified_path(spark: SparkSession, path: str) -> str:
     """``path`` in full, with scheme and host, so that it means the same in any session."""
     file_system, location = _locate(spark, path)

@@ -16,7 +16,7 @@ from filingpulse.plans import rebuild, upkeep
 from filingpulse.queries import medallion_sql
 from filingpulse.sources import bronze_folder
 from filingpulse.sources.lake import Lake
-from tests.support import START, TAXONOMY, frame, read_rows, record, run_sql, values
+from tests.support import START, TAXONOMY, frame, read_rows, record, run_sql, stopped_at, values
 
 JSON_TYPES = {str: "STRING", bool: "BOOLEAN", type(None): "NULL", list: "ARRAY", dict: "OBJECT"}
 
@@ -98,6 +98,13 @@ def test_key_types_agree_with_a_strict_parser(spark, damaged):
     assert {(row.json_key, row.json_type): row.file_count for row in found} == expected
 
 
+def test_numbers_keep_their_spelling(spark):
+    numbers = ["12345678.5", "1e999", "1.10", "-0", "2E+3", '[1.50,{"a":-1e-7,"b":"1.0"}]']
+    texts = [f'{{"x": "1.5, \\"", "cik": {number}, "company_name": "2.50"}}' for number in numbers]
+    records = bronze.accepted_records(bronze.parse_documents(documents(spark, texts)))
+    assert values(records, "cik", "company_name") == [(n, "2.50") for n in sorted(numbers)]
+
+
 def save(lake, files):
     for name, content in files.items():
         path = Path(lake.bronze.path) / name
@@ -130,6 +137,28 @@ def test_files_on_disk_give_the_same_silver_as_their_table(lake, awkward_dir):
     assert values(rebuild.rejected_files(lake).read()) == sorted(rejects)
 
 
+def test_no_name_of_a_folder_or_file_hides_a_filing_or_stops_the_job(lake):
+    names = ["_backfill/b.json", ".old/c.json", "day/2026-07-17T09:30:00.json", "[a]{b}*/d.json"]
+    save(lake, {name: json.dumps({"cik": name}) for name in [*names, "09:30/e.json"]})
+    rebuild.rebuild_silver(lake, TAXONOMY)
+    assert values(lake.silver.read(), "cik") == sorted([*names, "09:30/e.json"])
+
+
+def test_packed_folders_are_not_listed_and_packed_texts_not_shuffled(spark, tmp_path, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    lake = Lake(session, str(tmp_path))
+    save(lake, {"done/a.json": '{"v":1}', "busy/b.json": '{"v":2}', "busy/c.json": '{"v":3}'})
+    upkeep.compact_bronze(lake)
+    save(lake, {"busy/c.json": '{"v":4}', "busy/d.json": '{"v":5}'})
+
+    found = bronze_folder.read_documents(lake)
+    assert [json.loads(text)["v"] for text in values(found, "content")] == [1, 2, 4, 5]
+    assert not any("/done/" in path for path in found.inputFiles())
+    found.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
 def test_a_file_that_is_no_text_does_not_stop_the_job(lake):
     save(lake, {"day/good.json": "{}"})
     Path(lake.bronze.path, "day/binary.json").write_bytes(bytes(range(255, -1, -1)))
@@ -159,11 +188,13 @@ def test_packing_keeps_every_key_and_doubles_nothing(lake):
     }
     later = {"later/c.json": "{}"}
     save(lake, first | {"day/cut.json": '{"cik": \n'})
-    upkeep.compact_bronze(lake)
+    with stopped_at(bronze_folder, "mark_packed"):
+        upkeep.compact_bronze(lake)
     save(lake, later)
     outcome = upkeep.compact_bronze(lake)
 
     assert outcome.figures == {"read": 4, "packed": 3, "set_aside": 1}
+    assert upkeep.compact_bronze(lake).figures["read"] == 0
     lines = values(bronze_folder.packed_table(lake).read(), "value")
     packed = [dict(json.loads(line, object_pairs_hook=list, parse_float=str)) for line in lines]
     assert [(line["source_path"], line["record"]) for line in packed] == [
