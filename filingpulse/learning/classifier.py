@@ -1,7 +1,7 @@
 """The classifier that the labelling models share: naive Bayes over which tokens a text holds.
 
-It trains in a fixed number of passes, however many examples there are, and its size depends only
-on the vocabulary. It also learns well from a few hundred examples.
+It trains in a fixed number of passes, however many examples there are. Tokens are hashed, so every
+one counts and the model still has a fixed size. It also learns well from a few hundred examples.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import HashingTF, RegexTokenizer, StringIndexer, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +23,6 @@ from filingpulse.sources.lake import Lake
 # A word, joined to a negation in front of it so that "no growth" is not read as "growth".
 WORD = r"(?:\b(?:no|not|never|without) )?\p{L}+"
 
-VOCABULARY_SIZE = 1 << 16
-
 
 @dataclass(frozen=True)
 class Classifier:
@@ -38,6 +36,7 @@ class Classifier:
     labels: Sequence[str]
     token: str = WORD
     counts_repeats: bool = False
+    hash_buckets: int = 1 << 18
 
     def model_path(self, lake: Lake) -> str:
         """Where the trained model is saved."""
@@ -45,7 +44,7 @@ class Classifier:
 
     def train(self, lake: Lake, examples: DataFrame) -> None:
         """Learn ``known_label`` from ``text`` and save the model."""
-        # The empty token at the end of every text keeps the vocabulary from being empty.
+        # The empty token at the end of every text keeps the features from being none at all.
         tokenizer = RegexTokenizer(
             inputCol="text",
             outputCol="tokens",
@@ -53,16 +52,22 @@ class Classifier:
             gaps=False,
             minTokenLength=0,
         )
-        stages = [
-            StringIndexer(inputCol="target", outputCol="label", stringOrderType="alphabetAsc"),
-            tokenizer,
-            CountVectorizer(
-                inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True
-            ),
-            NaiveBayes(probabilityCol="probabilities"),
-        ]
+        hasher = HashingTF(
+            inputCol="tokens", outputCol="hashed", numFeatures=self.hash_buckets, binary=True
+        )
         pairs = examples.selectExpr("text", "known_label AS target")
         with cached(pairs if self.counts_repeats else pairs.distinct()) as training:
+            # A bucket that no example fills would only favour the labels with few examples.
+            hashed = hasher.transform(tokenizer.transform(training))
+            filled = hashed.select(F.explode(F.unwrap_udt("hashed")["indices"])).distinct()
+            buckets = sorted(filled.toArrow()[0].to_pylist())
+            stages = [
+                StringIndexer(inputCol="target", outputCol="label", stringOrderType="alphabetAsc"),
+                tokenizer,
+                hasher,
+                VectorSlicer(inputCol="hashed", outputCol="features", indices=buckets),
+                NaiveBayes(probabilityCol="probabilities"),
+            ]
             model = Pipeline(stages=stages).fit(training)
         model.write().overwrite().save(self.model_path(lake))
 

@@ -26,7 +26,7 @@ from filingpulse.sources.lake import Lake
 from filingpulse.sources.lookups import Taxonomy
 
 FORECAST = timedelta(days=90)
-TRAINING_PERIODS = 4
+DEFAULT_TRAINING_PERIODS = 4
 
 _COUNTS = ("filings", "bearish", "critical")
 _FEATURES = [f"{scope}_{count}" for scope in ("usual", "recent") for count in _COUNTS]
@@ -39,7 +39,11 @@ def model_path(lake: Lake) -> str:
 
 
 def company_histories(
-    records: DataFrame, taxonomy: Taxonomy, cutoff: date, forecast: timedelta = FORECAST
+    records: DataFrame,
+    taxonomy: Taxonomy,
+    cutoff: date,
+    forecast: timedelta = FORECAST,
+    training_periods: int = DEFAULT_TRAINING_PERIODS,
 ) -> DataFrame:
     """Per company and ``target`` period: features from before it, and ``became_critical`` in it.
 
@@ -69,7 +73,7 @@ def company_histories(
         features[f"usual_{count}"] = F.try_divide(F.sum(F.when(age > 0, F.col(count))), F.max(age))
         features[f"recent_{count}"] = F.sum(F.when(age == 1, F.col(count)).otherwise(0))
     return (
-        periods.withColumn("target", F.explode(F.sequence(F.lit(-TRAINING_PERIODS), F.lit(0))))
+        periods.withColumn("target", F.explode(F.sequence(F.lit(-training_periods), F.lit(0))))
         .groupBy("cik", "target")
         .agg(
             F.some(age > 0).alias("has_history"),
@@ -96,15 +100,24 @@ def with_risk(lake: Lake, histories: DataFrame) -> DataFrame:
 
 
 def learn_distress_risk(
-    lake: Lake, records: DataFrame, taxonomy: Taxonomy, cutoff: date, forecast: timedelta = FORECAST
+    lake: Lake,
+    records: DataFrame,
+    taxonomy: Taxonomy,
+    cutoff: date,
+    forecast: timedelta = FORECAST,
+    training_periods: int = DEFAULT_TRAINING_PERIODS,
 ) -> tuple[DataFrame, JobReport]:
     """Train and save the model, and store the risk of each company known before ``cutoff``.
 
+    The labelled examples are bounded: one per company for each of the last ``training_periods``
+    periods. Their features cover the company's whole history before that period.
+
     The report's ``ranking_auc`` is the chance that a company which became critical got a higher
     risk than one which did not. Without any history to learn from, every risk is 0.
     """
     table = lake.table("predictions/distress_risk", _RISKS)
-    with cached(company_histories(records, taxonomy, cutoff, forecast)) as histories:
+    histories = company_histories(records, taxonomy, cutoff, forecast, training_periods)
+    with cached(histories):
         examples, current = histories.where("target < 0"), histories.where("target = 0")
         example_count = examples.count()
         if example_count:
