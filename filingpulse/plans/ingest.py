@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from filingpulse.session import cached
 from filingpulse.sources import files
 from filingpulse.sources.lake import Lake
 from filingpulse.sources.lookups import ItemCodes
-from filingpulse.sources.table import Table
+from filingpulse.sources.table import Table, stored_copy
 
 
 def unreadable_polls(lake: Lake) -> Table:
@@ -65,14 +66,24 @@ def adopt_tracker(lake: Lake, seen: DataFrame) -> None:
     lake.tracker.append_new(seen)
 
 
+def adopt_tracker_once(lake: Lake, seen: Table) -> None:
+    """Like ``adopt_tracker``, unless the files of ``seen`` are as they were the last time."""
+    marker = lake.path("state/adopted_tracker")
+    version = f"{files.folder_size(lake.spark, seen.path)} in {seen.path}"
+    if files.read_marker(lake.spark, marker) != version:
+        adopt_tracker(lake, seen.read())
+        files.write_marker(lake.spark, marker, version)
+
+
 def as_seen_now(filings: DataFrame) -> DataFrame:
     """The tracker's entries for ``filings``."""
     return filings.select("filing_id", in_utc(F.current_timestamp()).alias("marked_at"))
 
 
-def unseen(lake: Lake, filings: DataFrame) -> DataFrame:
-    """Those of the cached ``filings`` that the lake's tracker does not know."""
-    seen = narrow_to_keys(lake.tracker.read_or_empty(), filings, "filing_id", filings.count())
+def unseen(lake: Lake, filings: DataFrame, *also_known: Table) -> DataFrame:
+    """Those of the cached ``filings`` that are neither in the lake's tracker nor ``also_known``."""
+    known = (table.read_or_empty().select("filing_id") for table in (lake.tracker, *also_known))
+    seen = narrow_to_keys(reduce(DataFrame.union, known), filings, "filing_id", filings.count())
     return identity.drop_seen(filings, seen)
 
 
@@ -93,11 +104,10 @@ def _admit(lake: Lake, job: str, filings: DataFrame, output: Table) -> tuple[str
         files.write_marker(lake.spark, marker, run_id)
 
     with cached(filings):
-        fresh = unseen(lake, filings)
-        count = fresh.count()
-        if count:
-            output.append(fresh.withColumn("run_id", F.lit(run_id)))
-            lake.tracker.append(as_seen_now(fresh))
+        fresh, count = stored_copy(unseen(lake, filings))
+    if count:
+        output.append(fresh.withColumn("run_id", F.lit(run_id)))
+        lake.tracker.append(as_seen_now(fresh))
     files.write_marker(lake.spark, marker, "")
     return run_id, count
 

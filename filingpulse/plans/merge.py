@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filingpulse import schemas
+from filingpulse.functions.dates import Period
 from filingpulse.functions.text import is_filled
 from filingpulse.operators import answers
 from filingpulse.operators.gold import to_gold, with_recommended_action, with_trading_signal
@@ -15,11 +18,13 @@ from filingpulse.plans.publish import refresh_views
 from filingpulse.plans.report import JobReport, report
 from filingpulse.plans.sentiment import Sentiment
 from filingpulse.schemas import ARRIVAL_ORDER, LONG, PERIOD, STRING, TIMESTAMP, schema_of
+from filingpulse.session import cached, run_together
+from filingpulse.sources import files
 from filingpulse.sources.lake import Lake
 from filingpulse.sources.lookups import Taxonomy
 from filingpulse.sources.periods import finish_rewrite, in_periods, rewrite_periods, rows_per_period
-from filingpulse.sources.snapshots import SnapshotTable
-from filingpulse.sources.table import Table
+from filingpulse.sources.snapshots import MergedTable
+from filingpulse.sources.table import Table, stored_copy
 
 _CURRENT_GOLD = schema_of(
     record_id=LONG, arrived_at=TIMESTAMP, version_count=LONG, **schemas.GOLD_TYPES
@@ -60,7 +65,9 @@ def upsert_gold(
     if table.exists():
         stored = table.read()
         periods.update(rows_per_period(near_load(stored).join(loaded, "filing_id", "left_semi")))
-        merged = _latest_versions(stored.where(in_periods(periods)), merged)
+        touched = stored.where(in_periods(periods))
+        near, rest = split_by_keys(touched, loaded, "filing_id", load_rows)
+        merged = _latest_versions(near, merged).to(_CURRENT_GOLD).unionByName(rest)
     rewrite_periods(table, merged, periods)
     return report("upsert_gold", {"records": load_rows, "rewritten_periods": len(periods)})
 
@@ -108,16 +115,24 @@ def months_after_refresh(lake: Lake, load_id: str) -> DataFrame:
     )
 
 
-def stored_answers(lake: Lake) -> SnapshotTable:
+def stored_answers(lake: Lake) -> MergedTable:
     """The classifier's latest answer for each filing."""
-    return lake.snapshot_table("scoring/answers", answers.ANSWERS)
+    return lake.merged_table(
+        "scoring/answers", answers.ANSWERS, "filing_id", answers.latest_answers
+    )
+
+
+def _unapplied(lake: Lake) -> Table:
+    """The filings whose answers ``relabel_gold`` has yet to bring into Gold."""
+    return lake.table("scoring/unapplied", schema_of(filing_id=STRING))
 
 
 def _merge_answers(lake: Lake, new_answers: DataFrame) -> None:
-    """Publish the merged table. A small merge copies untouched answers without a shuffle."""
-    table = stored_answers(lake)
-    near, rest = split_by_keys(table.read(), new_answers, "filing_id", new_answers.count())
-    table.write(answers.latest_answers(near.unionByName(new_answers)).unionByName(rest))
+    run_together(
+        lake.spark,
+        lambda: _unapplied(lake).append(new_answers),
+        lambda: stored_answers(lake).merge(new_answers),
+    )
 
 
 def merge_replies(lake: Lake, replies: DataFrame) -> None:
@@ -131,20 +146,47 @@ def merge_rescoring_run(lake: Lake, calls: DataFrame) -> JobReport:
     return report_calls(calls)
 
 
+def apply_answers(
+    lake: Lake, latest: DataFrame, count: int, within: Collection[Period] | None = None
+) -> dict[Period, int]:
+    """Give Gold at most ``count`` answers, one per filing; returns the changed rows by period.
+
+    Only periods in which a row changes are rewritten, and only those ``within`` are searched.
+    """
+    sentiment = ("sentiment_label", "sentiment_confidence")
+    gold = lake.gold.read() if within is None else lake.gold.read().where(in_periods(within))
+    near, rest = split_by_keys(gold, latest, "filing_id", count)
+    given = latest.select("filing_id", F.struct(*sentiment).alias("answer"))
+    paired = near.join(given, "filing_id", "left")
+    changes = rows_per_period(paired.where(F.col("answer") != F.struct(*sentiment)))
+    labelled = paired.withColumns({name: F.coalesce(f"answer.{name}", name) for name in sentiment})
+    rows = with_recommended_action(with_trading_signal(labelled)).drop("answer").unionByName(rest)
+    rewrite_periods(lake.gold, rows.where(in_periods(changes)), changes)
+    return changes
+
+
 def relabel_gold(lake: Lake) -> JobReport:
     """Bring the stored answers into Gold, rewriting only the months in which a row changes.
 
-    This corrects filings that were NEUTRAL only because their answer came late or was rescored.
+    This corrects filings whose answer came after a rebuild or was rescored. Only the answers merged
+    since the last run are looked at, unless Gold has been rebuilt since. An answer whose filing is
+    not in Gold yet waits for a later run.
     """
     lake.finish_rewrites()
-    sentiment = ("sentiment_label", "sentiment_confidence")
-    latest = stored_answers(lake).read().select("filing_id", F.struct(*sentiment).alias("answer"))
-    paired = lake.gold.read().join(latest, "filing_id", "left")
-    changes = rows_per_period(paired.where(F.col("answer") != F.struct(*sentiment)))
-    relabelled = paired.where(in_periods(changes)).withColumns(
-        {name: F.coalesce(f"answer.{name}", name) for name in sentiment}
-    )
-    rewrite_periods(lake.gold, with_recommended_action(with_trading_signal(relabelled)), changes)
+    marker, build = lake.path("state/relabelled_gold_build"), lake.gold_build()
+    latest = stored_answers(lake).read()
+    if files.read_marker(lake.spark, marker) == build:
+        pending = _unapplied(lake).read()
+        latest = narrow_to_keys(latest, pending, "filing_id", pending.count())
+    with cached(latest):
+        count = latest.count()
+        changes = apply_answers(lake, latest, count)
+        present = narrow_to_keys(lake.gold.read(), latest, "filing_id", count)
+        absent, _ = stored_copy(latest.select("filing_id").join(present, "filing_id", "left_anti"))
+    # Without the marker, a run that follows a stop looks at all answers again.
+    files.write_marker(lake.spark, marker, "")
+    _unapplied(lake).replace(absent)
+    files.write_marker(lake.spark, marker, build)
     refresh_views(lake)
     figures = {"changed_rows": sum(changes.values()), "rewritten_periods": len(changes)}
     return report("relabel_gold", figures)

@@ -88,21 +88,28 @@ def rebuild_silver_from_records(lake: Lake, taxonomy: Taxonomy, records: DataFra
 
 def replace_gold(lake: Lake, gold: DataFrame, rebalance: bool = True) -> dict[str, int]:
     """Store Gold rows that carry ``fell_back``, count those, and let the views show the result."""
+    lake.begin_gold_build()
     written = lake.gold.replace_counted(gold, rebalance, fell_back=F.count_if("fell_back"))
     refresh_views(lake)
     return written
 
 
 def rebuild_gold(lake: Lake, sentiment: Sentiment) -> JobReport:
-    """Replace Gold from stored Silver, with one row for each Silver row."""
+    """Replace Gold from stored Silver, with one row for each Silver row.
+
+    A sentiment that could lose or multiply rows is checked first, so that a failed check leaves
+    the old Gold and its views as they were.
+    """
     if files.read_marker(lake.spark, lake.path(_UNFINISHED_SILVER)):
         raise DataCheckError("The last rebuild of Silver did not finish. Run it again first.")
     lake.finish_rewrites()
     silver = lake.silver.read()
     scored = to_gold(sentiment.attach(silver))
+    silver_rows = silver.count()
+    if not sentiment.is_row_by_row:
+        require_equal(silver_rows=silver_rows, gold_rows=scored.count())
     written = replace_gold(lake, scored, rebalance=not sentiment.is_row_by_row)
-    gold = lake.gold.read()
-    silver_rows, gold_rows = run_together(lake.spark, silver.count, gold.count)
+    gold, gold_rows = lake.gold.read(), written["rows"]
     require_equal(silver_rows=silver_rows, gold_rows=gold_rows)
     return report(
         "rebuild_gold",

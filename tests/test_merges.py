@@ -145,6 +145,36 @@ def test_late_answers_reach_gold_and_only_their_months_are_rewritten(spark, lake
     assert files_of_month(lake.gold, 1) == untouched != set()
 
 
+def test_a_small_merge_leaves_the_stored_answers_untouched(spark, lake):
+    def answer_files():
+        found = Path(lake.path("scoring/answers")).rglob("*.parquet")
+        return {(path, path.stat().st_mtime_ns) for path in found}
+
+    many = [reply(f"{n * 7919:x}", "NEUTRAL", n / 5000, hours=-n) for n in range(5000)]
+    merge.merge_replies(lake, frame(spark, "sentiment_replies", many))
+    before = answer_files()
+    merge.merge_replies(lake, frame(spark, "sentiment_replies", [reply("0", "MIXED", hours=1)]))
+
+    assert before < answer_files() and len(answer_files() - before) == 1
+    counts = merge.stored_answers(lake).read().groupBy("sentiment_label").count()
+    assert values(counts) == [("MIXED", 1), ("NEUTRAL", 4999)]
+
+
+def test_applied_answers_reach_filings_added_later_and_a_rebuilt_gold(spark, lake):
+    def rebuild_from(*rows):
+        rebuild.rebuild_silver_from_records(lake, TAXONOMY, frame(spark, "filings", rows))
+        rebuild.rebuild_gold(lake, sentiment.from_lexicon(TAXONOMY, LEXICON))
+
+    rebuild_from(dated(1, "a", 1))
+    later = spark.createDataFrame(lake.gold.read().replace("a", "b").collect(), lake.gold.schema)
+    merge.merge_replies(lake, frame(spark, "sentiment_replies", [reply(n, "MIXED") for n in "ab"]))
+    assert merge.relabel_gold(lake).figures["changed_rows"] == 1
+    lake.gold.append(later)
+    assert merge.relabel_gold(lake).figures["changed_rows"] == 1
+    rebuild_from(dated(1, "a", 1), dated(2, "b", 1))
+    assert merge.relabel_gold(lake).figures["changed_rows"] == 2
+
+
 def test_compaction_merges_the_files_of_crowded_months_only(spark, lake):
     for row in (dated(1, "a", 1), dated(2, "b", 2), dated(3, "c", 2), dated(3, "c", 2)):
         lake.silver.append(to_silver(frame(spark, "filings", [row]), TAXONOMY))

@@ -85,8 +85,10 @@ def test_gold_counts_fallbacks_and_refuses_multiplied_rows(spark, lake):
 
     outcome = rebuild.rebuild_gold(lake, sentiment.from_replies(replies))
     assert outcome.figures == {"silver_rows": 4, "gold_rows": 4, "fell_back": 2}
+    publish.publish_views(lake)
     with pytest.raises(DataCheckError, match="'gold_rows': 6"):
         rebuild.rebuild_gold(lake, sentiment.from_replies(replies.union(replies)))
+    assert lake.gold.read().count() == publish.read_view(lake, views.FILING_FEED).count() == 4
 
 
 def test_taxonomy_templates_and_lexicon_can_be_replaced(spark, lake):
