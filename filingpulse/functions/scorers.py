@@ -1,7 +1,8 @@
 """The Python side of batch scoring: what a scorer is, how it is called, and a built-in one.
 
 A scorer is any picklable callable that takes a list of texts and returns one ``(label, scores)``
-pair per text, in order. ``scores`` maps label names, in any case, to numbers.
+pair per text, in order. ``scores`` maps label names, in any case, to numbers. One that
+holds a connection or a loaded model is given as ``PerTask(function that makes it)``.
 """
 
 from __future__ import annotations
@@ -19,6 +20,18 @@ Scorer = Callable[[list[str | None]], Sequence[Answer]]
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+class PerTask:
+    """A scorer that ``set_up`` makes on the executor, once in each task that has a call to make."""
+
+    def __init__(self, set_up: Callable[[], Scorer]) -> None:
+        self.set_up = set_up
+
+
+def ready_scorer(scorer: Scorer | PerTask) -> Scorer:
+    """The scorer to call in this task."""
+    return scorer.set_up() if isinstance(scorer, PerTask) else scorer
+
+
 def call_scorer(scorer: Scorer, texts: list[str | None]) -> tuple[list[dict] | None, str | None]:
     """Call the scorer once. Returns its results, or the name of the error that it ran into."""
     try:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pandas as pd
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filingpulse.functions.dates import floor_divide
-from filingpulse.functions.scorers import Scorer, call_scorer
+from filingpulse.functions.scorers import PerTask, Scorer, call_scorer, ready_scorer
 from filingpulse.operators.answers import pair_with_results
 from filingpulse.operators.sequences import with_row_number
 from filingpulse.schemas import SCORING_CALLS, STRING, schema_of
@@ -24,45 +24,53 @@ class Pacing:
     """How hard a scorer is used.
 
     Each task pauses after each of its calls, so the scorer gets at most ``parallel_calls`` divided
-    by ``pause_seconds`` calls a second. By default there is one calling task per core.
+    by ``pause_seconds`` calls a second. By default there is one calling task per core. A task
+    makes ``calls_per_task`` calls, which is all that has to be repeated if it is lost or stopped.
     """
 
     batch_size: int = 25
     pause_seconds: float = 0.5
     parallel_calls: int | None = None
+    calls_per_task: int = 500
 
     def __post_init__(self) -> None:
         no_callers = self.parallel_calls is not None and self.parallel_calls < 1
-        if self.batch_size < 1 or self.pause_seconds < 0 or no_callers:
+        if min(self.batch_size, self.calls_per_task) < 1 or self.pause_seconds < 0 or no_callers:
             raise ValueError(f"Invalid pacing: {self}")
 
 
+def with_batch_number(rows: DataFrame, order: Sequence[str], batch_size: int) -> DataFrame:
+    """Cut ``rows`` into consecutive batches by ``order``, however they are partitioned."""
+    numbered = with_row_number(rows, order)
+    return numbered.withColumn("batch_number", floor_divide(F.col("row_number"), batch_size))
+
+
 def call_in_batches(
-    rows: DataFrame, text: str, order: Sequence[str], scorer: Scorer, pacing: Pacing
+    batched: DataFrame, text: str, scorer: Scorer | PerTask, pause_seconds: float, callers: int
 ) -> DataFrame:
-    """Cut ``rows`` into consecutive batches by a unique ``order`` and call the scorer on each.
+    """Call the scorer on each batch of ``with_batch_number``, from ``callers`` tasks.
 
     Gives one row per call: ``batch_number``, the rows sent as ``members``, ``results`` and
-    ``error_code``. Batches do not depend on partitioning, and nothing is retried. Every action on
-    the result calls the scorer again, so store it before use.
+    ``error_code``. Nothing is retried. Every action on the result calls the scorer again, so store
+    it before use.
     """
-    pause_seconds = pacing.pause_seconds
 
     @F.pandas_udf(_CALL_RESULT)
-    def call(batches: pd.Series) -> pd.DataFrame:
-        outcomes = []
-        for texts in batches:
-            outcomes.append(call_scorer(scorer, list(texts)))
-            time.sleep(pause_seconds)
-        return pd.DataFrame(outcomes, columns=["results", "error_code"])
-
-    callers = pacing.parallel_calls or rows.sparkSession.sparkContext.defaultParallelism
+    def call(chunks: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        ready = None
+        for batches in chunks:
+            outcomes = []
+            for texts in batches:
+                ready = ready_scorer(scorer) if ready is None else ready
+                outcomes.append(call_scorer(ready, list(texts)))
+                time.sleep(pause_seconds)
+            yield pd.DataFrame(outcomes, columns=["results", "error_code"])
+
+    member = F.struct("row_number", *batched.drop("row_number", "batch_number").columns)
     batches = (
-        with_row_number(rows, order)
-        .withColumn("batch_number", floor_divide(F.col("row_number"), pacing.batch_size))
-        .repartition(callers, "batch_number")
+        batched.repartition(callers, "batch_number")
         .groupBy("batch_number")
-        .agg(F.sort_array(F.collect_list(F.struct("row_number", *rows.columns))).alias("members"))
+        .agg(F.sort_array(F.collect_list(member)).alias("members"))
     )
     outcome = call.asNondeterministic()(F.col("members")[text])
     return batches.withColumn("outcome", outcome).select("batch_number", "members", "outcome.*")

@@ -9,14 +9,23 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filingpulse.functions.scorers import Scorer
+from filingpulse.functions.scorers import PerTask, Scorer
 from filingpulse.operators.answers import call_outcome
-from filingpulse.operators.batch_scoring import Pacing, call_in_batches, unpack_batches
+from filingpulse.operators.batch_scoring import (
+    Pacing,
+    call_in_batches,
+    unpack_batches,
+    with_batch_number,
+)
 from filingpulse.operators.gold import with_reply_sentiment
+from filingpulse.operators.groups import spread_join
 from filingpulse.operators.scoring import with_event_text, with_lexicon_sentiment
 from filingpulse.plans.report import JobReport, report
+from filingpulse.session import scratch_folder
+from filingpulse.sources import files
 from filingpulse.sources.lake import Lake
 from filingpulse.sources.lookups import Lexicon, Taxonomy
+from filingpulse.sources.table import Table
 
 
 @dataclass(frozen=True)
@@ -42,22 +51,72 @@ def from_lexicon(taxonomy: Taxonomy, lexicon: Lexicon) -> Sentiment:
 
 
 def from_model(
-    lake: Lake, taxonomy: Taxonomy, scorer: Scorer, pacing: Pacing = Pacing()
+    lake: Lake,
+    taxonomy: Taxonomy,
+    scorer: Scorer | PerTask,
+    pacing: Pacing = Pacing(),
+    share_texts: bool = False,
 ) -> Sentiment:
-    """Send event texts to ``scorer`` in paced batches.
+    """Send each filing's event text to ``scorer`` in paced batches.
 
-    A text depends only on company name and event type, so each such pair is sent once, however
-    many filings share it.
+    A failed call then costs one batch of filings their label. With ``share_texts``, filings with
+    the same company name and event type share one answer: that takes far fewer calls, but one that
+    fails costs all filings of its texts.
     """
-    text_key = ["company_name", "event_type"]
 
-    def with_model_sentiment(silver: DataFrame) -> DataFrame:
-        texts = with_event_text(silver.select(*text_key).distinct(), taxonomy)
-        scored, _ = score_texts(lake, "event_texts", texts, "event_text", text_key, scorer, pacing)
-        answers = scored.select(*text_key, "sentiment_label", "sentiment_confidence", "fell_back")
-        return silver.join(answers, text_key, "left")
+    def scored(rows: DataFrame) -> DataFrame:
+        texts = with_event_text(rows, taxonomy).withColumn("draw", F.xxhash64(*rows.columns))
+        order = ["draw", *rows.columns]
+        given, _ = score_texts(lake, "event_texts", texts, "event_text", order, scorer, pacing)
+        return given.select(*rows.columns, "sentiment_label", "sentiment_confidence", "fell_back")
+
+    def scored_by_text(silver: DataFrame) -> DataFrame:
+        subject = "company_name", "event_type"
+        answers = scored(silver.select(*subject).distinct())
+        filings, answers = (x.withColumn("subject", F.struct(*subject)) for x in (silver, answers))
+        return spread_join(filings, answers.drop(*subject), "subject", "filing_id").drop("subject")
+
+    return Sentiment(scored_by_text if share_texts else scored)
+
+
+def make_calls(
+    lake: Lake,
+    log_name: str,
+    rows: DataFrame,
+    text: str,
+    order: Sequence[str],
+    scorer: Scorer | PerTask,
+    pacing: Pacing = Pacing(),
+) -> tuple[DataFrame, JobReport]:
+    """Send the column ``text`` in consecutive batches by ``order``; store and return the calls.
 
-    return Sentiment(with_model_sentiment)
+    The calls are made in rounds of one task per caller, and each round is stored under ``log_name``
+    before the next begins. A run that follows a stopped one over the same rows goes on from there.
+    """
+    spark = rows.sparkSession
+    callers = pacing.parallel_calls or spark.sparkContext.defaultParallelism
+    batched = with_batch_number(rows, order, pacing.batch_size)
+    queue = Table(spark, scratch_folder(spark), batched.schema)
+    queued = queue.replace_counted(batched, digest=F.bit_xor(F.xxhash64(*batched.columns)))
+    batch_count = -(-queued["rows"] // pacing.batch_size)
+    firsts = range(0, batch_count, callers * pacing.calls_per_task)
+
+    def calls_from(first: int) -> DataFrame:
+        due = queue.read().where(F.col("batch_number").between(first, first + firsts.step - 1))
+        return call_in_batches(due, text, scorer, pacing.pause_seconds, callers)
+
+    schema = calls_from(0).schema.toNullable()
+    log = lake.table(f"scoring/{log_name}", schema, partition_by=("first_batch",))
+    marker, work = lake.path(f"state/unfinished/scoring/{log_name}"), str(queued["digest"])
+    stopped_work, _, rounds_stored = files.read_marker(spark, marker).partition(" ")
+    done = int(rounds_stored) if stopped_work == f"{work}/{firsts.step}" else 0
+    for done, first in enumerate(firsts[done:], start=done + 1):
+        Table(spark, f"{log.path}/first_batch={first}", schema).replace(calls_from(first))
+        files.write_marker(spark, marker, f"{work}/{firsts.step} {done}")
+    calls = log.read_partitions(firsts)
+    failed = calls.where(call_outcome("members") != "SUCCEEDED").count()
+    files.write_marker(spark, marker, "")
+    return calls, report("score_texts", {"batches": batch_count, "failed_batches": failed})
 
 
 def score_texts(
@@ -66,16 +125,12 @@ def score_texts(
     rows: DataFrame,
     text: str,
     order: Sequence[str],
-    scorer: Scorer,
+    scorer: Scorer | PerTask,
     pacing: Pacing = Pacing(),
 ) -> tuple[DataFrame, JobReport]:
-    """Score the column ``text`` in consecutive batches by a unique ``order``.
+    """The ``rows`` with the answers of ``make_calls``. All of a failed batch are NEUTRAL at 0.5.
 
-    The calls are stored under ``log_name`` and the scored rows are read from there, so using them
-    never calls the scorer again. All rows of a failed batch are NEUTRAL at 0.5.
+    They are read from the stored calls, so using them never calls the scorer again.
     """
-    calls = call_in_batches(rows, text, order, scorer, pacing)
-    log = lake.table(f"scoring/{log_name}", calls.schema)
-    counts = log.replace_counted(calls, failed=F.count_if(call_outcome("members") != "SUCCEEDED"))
-    figures = {"batches": counts["rows"], "failed_batches": counts["failed"]}
-    return unpack_batches(log.read()), report("score_texts", figures)
+    calls, outcome = make_calls(lake, log_name, rows, text, order, scorer, pacing)
+    return unpack_batches(calls), outcome

@@ -2,15 +2,30 @@
 
 import time
 import uuid
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from filingpulse.operators import scoring
+from filingpulse.functions.scorers import PerTask
+from filingpulse.operators import answers, history, scoring
 from filingpulse.operators.batch_scoring import Pacing
-from filingpulse.plans.sentiment import score_texts
+from filingpulse.operators.silver import to_silver
+from filingpulse.plans.sentiment import from_model, score_texts
 from filingpulse.queries import medallion, medallion_sql
-from tests.support import LEXICON, TAXONOMY, assert_same_rows, frame, record, run_sql, values
+from filingpulse.sources.table import Table
+from tests.support import (
+    LEXICON,
+    START,
+    TAXONOMY,
+    assert_same_rows,
+    frame,
+    record,
+    reply,
+    run_sql,
+    stopped_at,
+    values,
+)
 
 UNPACED = Pacing(pause_seconds=0)
 
@@ -95,14 +110,14 @@ def test_batch_size_and_pause_are_parameters(lake, tmp_path):
 def test_a_bad_answer_fails_its_whole_batch_and_no_other(lake):
     def unreliable(batch):
         good = ("NEGATIVE", {"negative": 0.9, "unheard of": 0.1})
-        answers = {
+        by_case = {
             "fine": [good, ("MIXED", {})],
             "short": [good],
             "long": [good] * 3,
             "garbled": [good, ("MIXED", {"mixed": "high"})],
             "silent": None,
         }
-        return answers[batch[0]]
+        return by_case[batch[0]]
 
     cases = ["fine", "raises", "short", "long", "garbled", "silent"]
     bodies = [text for case in cases for text in (case, None)]
@@ -130,3 +145,51 @@ def test_gold_keeps_every_row_when_the_model_is_down(spark, awkward_dir):
     expected, _ = run_sql(awkward_dir, medallion_sql.GOLD_FROM_REPLIES)
     found = values(gold, "sentiment_label", "sentiment_confidence", "recommended_action")
     assert found == [("NEUTRAL", 0.5, "ROUTINE")] * len(expected)
+
+
+@pytest.mark.parametrize(("share_texts", "most_lost"), [(False, 25), (True, 201)])
+def test_one_failed_call_costs_one_batch_unless_texts_are_shared(lake, share_texts, most_lost):
+    def scorer(batch):
+        return [] if any("Unlucky" in text for text in batch) else [("MIXED", {})] * len(batch)
+
+    rows = [record(n, str(n % 150)) for n in range(200)] + [record(200, company_name="Unlucky")]
+    silver = to_silver(frame(lake.spark, "filings", rows).drop("record_id", "arrived_at"), TAXONOMY)
+    scored = from_model(lake, TAXONOMY, scorer, UNPACED, share_texts).attach(silver)
+    lost = values(scored, "fell_back")
+    assert len(lost) == 201 and 0 < sum(lost) <= most_lost
+
+
+def test_a_run_after_a_stop_does_not_send_the_stored_batches_again(lake, tmp_path):
+    scorer, bodies = logging_scorer(tmp_path / "calls"), list(map(str, range(10)))
+    pacing = Pacing(batch_size=2, pause_seconds=0, parallel_calls=1, calls_per_task=2)
+    with stopped_at(Table, "replace", lambda table, _: table.path.endswith("first_batch=4")):
+        score(lake, bodies, scorer, pacing)
+    scored, _ = score(lake, bodies, scorer, pacing)
+
+    assert values(scored, "sentiment_confidence") == [n / 1000 for n in range(10)]
+    assert len(logged_calls(tmp_path / "calls")) == 5
+    fewer, _ = score(lake, "7", scorer, pacing)
+    assert values(fewer, "sentiment_confidence") == [0.007]
+
+
+def test_a_scorer_can_be_set_up_once_per_task(lake):
+    def set_up():
+        name = uuid.uuid4().hex
+        return lambda batch: [(name, {})] * len(batch)
+
+    pacing = Pacing(batch_size=1, pause_seconds=0, parallel_calls=2)
+    scored, _ = score(lake, "abcdefghijklmnop", PerTask(set_up), pacing)
+    assert len(set(values(scored, "sentiment_label"))) == 2
+
+
+def test_the_history_shows_only_what_was_known_at_an_instant(spark):
+    records = frame(spark, "filings", [record(1, event_type="OTHER"), record(5, event_type="X")])
+    replies = frame(spark, "sentiment_replies", [reply("f", "NEGATIVE", hours=3)])
+    stored = history.signal_history(records, answers.answers_of_replies(replies), TAXONOMY)
+    known = [history.signals_as_of(stored, START + timedelta(hours=h)) for h in (0, 1, 3, 9)]
+    assert [values(rows, "event_type", "trading_signal") for rows in known] == [
+        [],
+        [("OTHER", "NEUTRAL")],
+        [("OTHER", "BEARISH")],
+        [("X", "BEARISH")],
+    ]
