@@ -9,16 +9,18 @@ import sys
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import date, timedelta
-from functools import cached_property
+from datetime import date, datetime, timedelta
+from functools import cached_property, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from filingpulse import queries
+from filingpulse.functions.scorers import PerTask, Scorer
 from filingpulse.learning import distress, labels
 from filingpulse.operators.batch_scoring import Pacing
+from filingpulse.operators.history import signals_as_of
 from filingpulse.plans import dashboard, ingest, merge, publish, rebuild, sentiment, upkeep
 from filingpulse.plans.report import JobReport
 from filingpulse.session import build_session
@@ -26,7 +28,17 @@ from filingpulse.sources import files
 from filingpulse.sources.inputs import Inputs
 from filingpulse.sources.lake import Lake
 from filingpulse.sources.table import Table
-from filingpulse.streaming import alerts, bursts, dedup, intake, medallion, replies, signals
+from filingpulse.streaming import (
+    alerts,
+    bursts,
+    dedup,
+    intake,
+    medallion,
+    relay,
+    replies,
+    scoring,
+    signals,
+)
 from filingpulse.streaming.runner import EVERY_TEN_MINUTES, UNTIL_CAUGHT_UP, Trigger
 
 Options = dict[str, dict[str, Any]]
@@ -43,15 +55,20 @@ _ROOT: Options = {
     "--inputs": {"help": "folder of the input tables (default: ROOT/inputs)"},
     "--database": {"help": "catalog database in which Gold and its views are published"},
 }
+_CALLS: Options = {
+    "--per-task": {"action": "store_true", "help": "MODULE:NAME makes the scorer, once per task"},
+    "--batch-size": {"type": int, "default": Pacing.batch_size, "help": "texts per scorer call"},
+    "--pause": {"type": float, "default": Pacing.pause_seconds, "help": "seconds after each call"},
+    "--parallel-calls": {"type": int, "help": "tasks that call the scorer (default: one per core)"},
+}
 _SENTIMENT: Options = {
     "--sentiment": {
         "type": _sentiment_source,
         "default": "lexicon",
         "help": "'lexicon' (default), 'replies', or MODULE:NAME of a scorer to call in batches",
     },
-    "--batch-size": {"type": int, "default": Pacing.batch_size, "help": "texts per scorer call"},
-    "--pause": {"type": float, "default": Pacing.pause_seconds, "help": "seconds after each call"},
-    "--parallel-calls": {"type": int, "help": "tasks that call the scorer (default: one per core)"},
+    "--share-texts": {"action": "store_true", "help": "send a text that filings share only once"},
+    **_CALLS,
 }
 _STREAM: Options = {
     "--until-caught-up": {
@@ -67,6 +84,13 @@ _CUTOFF: Options = {
         "help": "learn only from what was known before this day (yyyy-MM-dd)",
     }
 }
+_TRAINING_PERIODS: Options = {
+    "--training-periods": {
+        "type": int,
+        "default": distress.DEFAULT_TRAINING_PERIODS,
+        "help": "how many periods of ninety days before the cutoff give labelled examples",
+    }
+}
 _RESULT: Options = {
     "--output": {"help": "new folder for the whole result as Parquet (default: print its head)"}
 }
@@ -94,9 +118,20 @@ class Run:
     def trigger(self) -> Trigger:
         return UNTIL_CAUGHT_UP if self.args.until_caught_up else EVERY_TEN_MINUTES
 
-    def stream(self, table: Table | None = None) -> DataFrame:
-        """An input table, by default the raw records, as a stream."""
-        return (table or self.inputs.filings).stream(self.args.max_files)
+    def stream(self, *tables: Table) -> DataFrame:
+        """Some tables as one stream; by default the raw records and those from the feed."""
+        tables = tables or (self.inputs.filings, self.lake.feed_records)
+        return reduce(DataFrame.union, (table.stream(self.args.max_files) for table in tables))
+
+    def reply_stream(self) -> DataFrame:
+        """The outside classifier's replies, and those that ``stream-scores`` has fetched."""
+        return self.stream(self.inputs.sentiment_replies, self.lake.model_replies)
+
+    def model(self, name: str) -> tuple[Scorer | PerTask, Pacing]:
+        """The scorer ``MODULE:NAME``, and how hard it may be used."""
+        args, named = self.args, pkgutil.resolve_name(name)
+        pacing = Pacing(args.batch_size, args.pause, args.parallel_calls)
+        return PerTask(named) if args.per_task else named, pacing
 
     def sentiment(self) -> sentiment.Sentiment:
         """The chosen source of sentiment."""
@@ -105,14 +140,13 @@ class Run:
             return sentiment.from_lexicon(inputs.taxonomy, inputs.lexicon)
         if args.sentiment == "replies":
             return sentiment.from_replies(inputs.sentiment_replies.read())
-        scorer = pkgutil.resolve_name(args.sentiment)
-        pacing = Pacing(args.batch_size, args.pause, args.parallel_calls)
-        return sentiment.from_model(self.lake, inputs.taxonomy, scorer, pacing)
+        scorer, pacing = self.model(args.sentiment)
+        return sentiment.from_model(self.lake, inputs.taxonomy, scorer, pacing, args.share_texts)
 
     def tracking_lake(self) -> Lake:
         """The lake, after its tracker has taken over any ``seen_filings`` among the inputs."""
         if self.inputs.seen_filings.exists():
-            ingest.adopt_tracker(self.lake, self.inputs.seen_filings.read())
+            ingest.adopt_tracker_once(self.lake, self.inputs.seen_filings)
         return self.lake
 
 
@@ -225,6 +259,39 @@ def rebuild_company_names(run: Run) -> JobReport:
     return upkeep.rebuild_company_names(run.lake, run.inputs.filings.read())
 
 
+@_command(_ROOT)
+def rebuild_signal_history(run: Run) -> JobReport:
+    """Replace the history of what was known about each filing."""
+    inputs = run.inputs
+    answers = inputs.sentiment_replies.read_or_empty().union(run.lake.model_replies.read_or_empty())
+    records = inputs.filings.read().union(run.lake.feed_records.read_or_empty())
+    calls = inputs.scoring_calls.read_or_empty()
+    return upkeep.rebuild_signal_history(run.lake, records, answers, calls, inputs.taxonomy)
+
+
+@_command({"instant": {"type": datetime.fromisoformat, "help": "a time in UTC"}} | _ROOT | _RESULT)
+def signals_at(run: Run) -> DataFrame:
+    """Give all filings' signals as they were known at an instant, from the stored history."""
+    return signals_as_of(upkeep.signal_history(run.lake).read(), run.args.instant)
+
+
+@_command(_ROOT | _STREAM)
+def stream_relay(run: Run) -> StreamingQuery:
+    """Put the feed's new filings in Bronze and on the record stream that other jobs read."""
+    polls, others = run.stream(run.inputs.feed_polls), run.stream(run.inputs.filings)
+    return relay.relay_feed(run.tracking_lake(), polls, others, run.inputs.item_codes, run.trigger)
+
+
+@_command(_ROOT | _STREAM | {"--scorer": {"help": "MODULE:NAME (default: the lexicon)"}} | _CALLS)
+def stream_scores(run: Run) -> StreamingQuery:
+    """Ask a scorer about each filing without a label, and pass its replies to the other streams."""
+    name, inputs = run.args.scorer, run.inputs
+    model = run.model(name) if name else (inputs.lexicon.scorer(), Pacing(pause_seconds=0))
+    return scoring.score_filings(
+        run.lake, run.stream(), run.reply_stream(), inputs.taxonomy, *model, run.trigger
+    )
+
+
 @_command(_ROOT | _STREAM | _SENTIMENT)
 def stream_feed(run: Run) -> StreamingQuery:
     """Take new filings from the feed polls through Bronze, Silver and Gold."""
@@ -243,8 +310,8 @@ def stream_bronze(run: Run) -> StreamingQuery:
 @_command(_ROOT | _STREAM)
 def stream_gold(run: Run) -> StreamingQuery:
     """Append each filing of the record stream to Silver and Gold once."""
-    taxonomy, answers = run.inputs.taxonomy, run.inputs.sentiment_replies
-    return medallion.keep_gold_current(run.lake, run.stream(), taxonomy, answers, run.trigger)
+    answers, taxonomy = run.reply_stream(), run.inputs.taxonomy
+    return medallion.keep_gold_current(run.lake, run.stream(), answers, taxonomy, run.trigger)
 
 
 @_command(_ROOT | _STREAM | {"--horizon-hours": {"type": float, "help": "how long to remember"}})
@@ -259,37 +326,35 @@ def stream_dedup(run: Run) -> StreamingQuery:
 @_command(_ROOT | _STREAM)
 def stream_windows(run: Run) -> StreamingQuery:
     """Count signals per ten minutes of filing time."""
-    answers = run.inputs.sentiment_replies
+    answers = run.reply_stream()
     return signals.count_signal_windows(run.lake, run.stream(), answers, trigger=run.trigger)
 
 
 @_command(_ROOT | _STREAM)
 def stream_summary(run: Run) -> StreamingQuery:
     """Keep the signal summary current from the streams of records and replies."""
-    answers, taxonomy = run.stream(run.inputs.sentiment_replies), run.inputs.taxonomy
+    answers, taxonomy = run.reply_stream(), run.inputs.taxonomy
     return signals.summarise_signals(run.lake, run.stream(), answers, taxonomy, run.trigger)
 
 
 @_command(_ROOT | _STREAM)
 def stream_alerts(run: Run) -> StreamingQuery:
     """Raise an alert per company and bearish high-severity filing."""
-    taxonomy, answers = run.inputs.taxonomy, run.inputs.sentiment_replies
-    return alerts.raise_watchlist_alerts(
-        run.lake, run.stream(), taxonomy, answers, trigger=run.trigger
-    )
+    answers, taxonomy = run.reply_stream(), run.inputs.taxonomy
+    return alerts.raise_watchlist_alerts(run.lake, run.stream(), answers, taxonomy, run.trigger)
 
 
 @_command(_ROOT | _STREAM)
 def stream_companies(run: Run) -> StreamingQuery:
     """Keep each company's current signal."""
-    answers = run.inputs.sentiment_replies
+    answers = run.reply_stream()
     return signals.track_company_states(run.lake, run.stream(), answers, run.trigger)
 
 
 @_command(_ROOT | _STREAM)
 def stream_replies(run: Run) -> StreamingQuery:
     """Join each record to the reply that comes within an hour of it."""
-    answers = run.stream(run.inputs.sentiment_replies)
+    answers = run.reply_stream()
     return replies.join_replies(run.lake, run.stream(), answers, trigger=run.trigger)
 
 
@@ -327,11 +392,13 @@ def learn_events(run: Run) -> JobReport:
     return labels.learn_event_types(run.lake, texts, records, item_codes, run.args.cutoff)[1]
 
 
-@_command(_ROOT | _CUTOFF)
+@_command(_ROOT | _CUTOFF | _TRAINING_PERIODS)
 def learn_distress(run: Run) -> JobReport:
     """Predict each company's chance of a critical filing in the ninety days from the cutoff."""
     records, taxonomy = run.inputs.filings.read(), run.inputs.taxonomy
-    return distress.learn_distress_risk(run.lake, records, taxonomy, run.args.cutoff)[1]
+    return distress.learn_distress_risk(
+        run.lake, records, taxonomy, run.args.cutoff, training_periods=run.args.training_periods
+    )[1]
 
 
 @_command({"statement": {"help": "SQL over gold_signals and the vw_* views"}} | _ROOT | _RESULT)

@@ -19,8 +19,31 @@ _OPTIONS = {
     "valueTag": "_text",
     "wildcardColName": "_other",
     "columnNameOfCorruptRecord": "_corrupt",
+    "ignoreNamespace": "true",
 }
-_PROLOG = r"\A\x{FEFF}?((?:<\?xml\s[^>]*>)?(?:\s*<!DOCTYPE[^>\[]*>)?)"
+
+# The parts of XML's grammar that may come before the root element.
+_DECLARATION = r"\A\x{FEFF}?((?:<\?xml\s[^>]*>)?)"
+_ASIDE = r"<!--.*?-->|<\?.*?\?>"
+_QUOTED = "\"[^\"]*+\"|'[^']*+'"
+_INTERNAL_SUBSET = rf"\[(?>{_ASIDE}|{_QUOTED}|[^\]])*+\]"
+_DOCTYPE = rf"(?s)\A((?>[\s﻿]|{_ASIDE})*+)(<!DOCTYPE(?>{_QUOTED}|{_INTERNAL_SUBSET}|[^>])*+>)"
+# An entity whose value is short and refers to no other, so that filling it in is always safe.
+_PLAIN_ENTITY = (
+    r"""<!ENTITY\s+([\w.-]+)\s+(["'])((?:(?!\2)[^&%]|&(?:#\w+|amp|lt|gt|quot|apos);){0,256})\2"""
+)
+
+
+def _without_doctype(xml: Column) -> Column:
+    """The document with its plain entities filled in. Nothing external is ever fetched."""
+
+    def fill_in(text: Column, declaration: Column) -> Column:
+        name, value = (F.regexp_extract(declaration, _PLAIN_ENTITY, group) for group in (1, 3))
+        return F.replace(text, F.concat(F.lit("&"), name, F.lit(";")), value)
+
+    entities = F.regexp_extract_all(F.regexp_extract(xml, _DOCTYPE, 2), F.lit(_PLAIN_ENTITY), 0)
+    filled = F.aggregate(entities, F.regexp_replace(xml, _DOCTYPE, "$1"), fill_in)
+    return F.when(xml.contains("<!DOCTYPE"), filled).otherwise(xml)
 
 
 def parse_feed(xml: Column) -> Column:
@@ -29,9 +52,10 @@ def parse_feed(xml: Column) -> Column:
     Each entry has ``title``, ``link``, ``summary``, ``updated`` and ``id``, decoded and trimmed,
     and null where it lacks that child. Markup within a child stays in its text. ``from_xml``
     neither reports the root's name nor looks beyond its end, so the document is parsed inside an
-    outer element that shows both.
+    outer element that shows both. Elements are matched by their local names.
     """
-    wrapped = F.concat(F.regexp_replace(xml, _PROLOG, "$1<poll-answer>"), F.lit("</poll-answer>"))
+    opened = F.regexp_replace(_without_doctype(xml), _DECLARATION, "$1<poll-answer>")
+    wrapped = F.concat(opened, F.lit("</poll-answer>"))
 
     def flatten(entry: Column) -> Column:
         texts = (F.get(entry[tag], 0).alias(tag) for tag in ("title", "summary", "updated", "id"))
@@ -52,7 +76,7 @@ def parse_feed(xml: Column) -> Column:
 
 def title_pattern(form: str) -> str:
     """Matches ``FORM - NAME (CIK) (ROLE)`` and captures the longest name and the company number."""
-    return rf"(?s)\A{re.escape(form)} - (.*) \(([0-9]+)\) \([^()]*\)\z"
+    return rf"(?s)\A{re.escape(form)} - (.*) \(([0-9]+)\) \(.*\)\z"
 
 
 def accession_number(entry_id: Column) -> Column:

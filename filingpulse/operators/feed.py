@@ -79,7 +79,8 @@ def feed_records(
             "ingested_at": dates.iso_seconds(F.col("polled_at")),
         }
     )
-    return records.select(*RAW_FIELDS, F.col("polled_at").cast("date").alias("ingest_date"))
+    arrival = "polled_at AS arrived_at", "date(polled_at) AS ingest_date"
+    return records.selectExpr(*RAW_FIELDS, *arrival)
 
 
 def understated_filings(

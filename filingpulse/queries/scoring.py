@@ -9,7 +9,7 @@ from filingpulse.functions.scorers import Scorer
 from filingpulse.functions.text import CLASSIFIER_TEXT_LIMIT, truncate_text
 from filingpulse.operators import answers, scoring, verdicts, views
 from filingpulse.operators.batch_scoring import Pacing
-from filingpulse.plans import merge, sentiment
+from filingpulse.plans import merge, sentiment, upkeep
 from filingpulse.queries import layers
 from filingpulse.sources.inputs import Inputs
 from filingpulse.sources.lake import Lake
@@ -80,6 +80,14 @@ def relabel_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.FILING_FEED.of(lake.gold.read())
 
 
+def signal_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return each filing's signal and action as they were known over time."""
+    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
+    replies, calls = inputs.sentiment_replies.read(), inputs.scoring_calls.read()
+    upkeep.rebuild_signal_history(lake, inputs.filings.read(), replies, calls, inputs.taxonomy)
+    return upkeep.signal_history(lake).read()
+
+
 def rescore_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filings that look neutral only because scoring failed or never ran."""
     inputs = Inputs(spark, data_dir)

@@ -111,3 +111,37 @@ WITH judged AS (FROM filing_texts WHERE analyst_label IN ('POSITIVE', 'NEGATIVE'
 SELECT word, if(p > n, 'POSITIVE', 'NEGATIVE') AS polarity, positive_texts, negative_texts,
     greatest(p / n, n / p) AS share_ratio
 FROM weighed WHERE p >= 5 * n AND positive_texts >= 10 OR n >= 5 * p AND negative_texts >= 10"""
+
+SIGNAL_HISTORY = f"""WITH answers AS (
+    SELECT filing_id, replied_at AS instant, 0 AS is_call, 0 AS call_id, 0 AS place, label
+    FROM sentiment_replies
+    UNION ALL
+    SELECT unnest(filing_ids), called_at, 1, call_id, generate_subscripts(filing_ids, 1),
+        unnest(results).label
+    FROM scoring_calls WHERE error_code IS NULL AND len(results) = len(filing_ids)
+), instants AS (
+    SELECT filing_id, arrived_at AS instant FROM filings
+    UNION SELECT filing_id, instant FROM answers
+), typed AS (
+    SELECT i.*,
+        last(coalesce(event_type, 'UNKNOWN') ORDER BY arrived_at, record_id) AS event_type
+    FROM instants i JOIN filings f ON f.filing_id = i.filing_id AND arrived_at <= instant
+    WHERE i.filing_id <> '' GROUP BY ALL
+), known AS (
+    SELECT t.*, coalesce(severity_score, 1) AS severity_score,
+        coalesce(last(label ORDER BY a.instant, is_call, call_id, place), 'NEUTRAL')
+            AS sentiment_label
+    FROM typed t LEFT JOIN event_taxonomy USING (event_type)
+    LEFT JOIN answers a
+        ON a.filing_id = t.filing_id AND a.instant <= t.instant AND label IS NOT NULL
+    GROUP BY ALL
+), changes AS (
+    SELECT *, {SIGNAL} AS trading_signal, {ACTION} AS recommended_action,
+        [event_type, trading_signal, recommended_action] AS knowledge
+    FROM known
+    QUALIFY knowledge IS DISTINCT FROM lag(knowledge) OVER (PARTITION BY filing_id ORDER BY instant)
+)
+SELECT filing_id, instant AS valid_from,
+    lead(instant) OVER (PARTITION BY filing_id ORDER BY instant) AS valid_to,
+    event_type, trading_signal, recommended_action
+FROM changes"""

@@ -6,15 +6,30 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filingpulse.functions.scorers import PerTask, Scorer
+from filingpulse.operators.batch_scoring import Pacing
 from filingpulse.plans import ingest, sentiment
-from filingpulse.schemas import PERIOD
+from filingpulse.schemas import PERIOD, SCORES
 from filingpulse.sources.inputs import Inputs
 from filingpulse.sources.lake import Lake
-from filingpulse.streaming import alerts, bursts, dedup, intake, medallion, replies, signals
+from filingpulse.streaming import (
+    alerts,
+    bursts,
+    dedup,
+    intake,
+    medallion,
+    relay,
+    replies,
+    scoring,
+    signals,
+)
 from filingpulse.streaming.runner import UNTIL_CAUGHT_UP
 
 _FILING = ("filing_id", "company_name", "cik", "event_type")
 
+# The word-count scorer has no quota, so it needs no pause.
+_UNPACED = Pacing(pause_seconds=0)
+
 
 def land_stream_in_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each streamed record in Bronze once, and return what Bronze then holds."""
@@ -26,8 +41,9 @@ def land_stream_in_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each streamed filing to Silver and Gold once, and return its signal."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
+    records, reply_stream = inputs.filings.stream(), inputs.sentiment_replies.stream()
     medallion.keep_gold_current(
-        lake, inputs.filings.stream(), inputs.taxonomy, inputs.sentiment_replies, UNTIL_CAUGHT_UP
+        lake, records, reply_stream, inputs.taxonomy, UNTIL_CAUGHT_UP
     ).awaitTermination()
     return lake.gold.read_or_empty().select(
         *_FILING,
@@ -54,6 +70,46 @@ def live_feed_to_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.select(*_FILING, "severity_score", "sentiment_label", "trading_signal")
 
 
+def feed_to_record_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the feed's new filings on the record stream, score them, and count their alerts."""
+    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
+    ingest.adopt_tracker(lake, inputs.seen_filings.read())
+    polls, others = inputs.feed_polls.stream(), inputs.filings.stream()
+    relay.relay_feed(lake, polls, others, inputs.item_codes, UNTIL_CAUGHT_UP).awaitTermination()
+
+    streams = lake.feed_records.stream(), lake.model_replies.stream()
+    scoring.score_filings(
+        lake, *streams, inputs.taxonomy, inputs.lexicon.scorer(), _UNPACED, UNTIL_CAUGHT_UP
+    ).awaitTermination()
+    alerts.raise_watchlist_alerts(
+        lake, *streams, inputs.taxonomy, UNTIL_CAUGHT_UP
+    ).awaitTermination()
+
+    raised = alerts.watchlist_alerts(lake).read_or_empty().groupBy("filing_id").count()
+    added = lake.feed_records.read_or_empty().join(raised, "filing_id", "left")
+    return added.selectExpr(
+        "filing_id", "record_id", "arrived_at", *_FILING[1:], "coalesce(count, 0) AS alert_count"
+    )
+
+
+def stream_score_filings(
+    spark: SparkSession,
+    data_dir: str,
+    scorer: Scorer | PerTask | None = None,
+    pacing: Pacing = _UNPACED,
+) -> DataFrame:
+    """Send each streamed filing without a label to ``scorer``, and return all stored replies."""
+    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
+    records, reply_stream = inputs.filings.stream(), inputs.sentiment_replies.stream()
+    scorer = scorer or inputs.lexicon.scorer()
+    scoring.score_filings(
+        lake, records, reply_stream, inputs.taxonomy, scorer, pacing, UNTIL_CAUGHT_UP
+    ).awaitTermination()
+    scores = (f"scores.{name} AS {name}_score" for name in SCORES.names)
+    stored = scoring.reply_store(lake, inputs.sentiment_replies.read())
+    return stored.selectExpr("filing_id", "label AS sentiment_label", *scores, "newly_scored")
+
+
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first record of each filing on the stream."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
@@ -74,8 +130,9 @@ def stream_dedup_horizon(
 def stream_signal_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signals per ten minutes of filing time, late filings included."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
+    records, reply_stream = inputs.filings.stream(), inputs.sentiment_replies.stream()
     signals.count_signal_windows(
-        lake, inputs.filings.stream(), inputs.sentiment_replies, trigger=UNTIL_CAUGHT_UP
+        lake, records, reply_stream, trigger=UNTIL_CAUGHT_UP
     ).awaitTermination()
     return signals.signal_windows(lake).read()
 
@@ -93,9 +150,9 @@ def stream_signal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_watchlist_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per company and bearish high-severity filing on the stream."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
-    records = inputs.filings.stream()
+    records, reply_stream = inputs.filings.stream(), inputs.sentiment_replies.stream()
     alerts.raise_watchlist_alerts(
-        lake, records, inputs.taxonomy, inputs.sentiment_replies, trigger=UNTIL_CAUGHT_UP
+        lake, records, reply_stream, inputs.taxonomy, UNTIL_CAUGHT_UP
     ).awaitTermination()
     return alerts.watchlist_alerts(lake).read_or_empty()
 
@@ -103,10 +160,9 @@ def stream_watchlist_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_company_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's current signal, kept from the stream."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
-    signals.track_company_states(
-        lake, inputs.filings.stream(), inputs.sentiment_replies, UNTIL_CAUGHT_UP
-    ).awaitTermination()
-    return signals.company_states(lake).read().drop("record_id")
+    records, reply_stream = inputs.filings.stream(), inputs.sentiment_replies.stream()
+    signals.track_company_states(lake, records, reply_stream, UNTIL_CAUGHT_UP).awaitTermination()
+    return signals.company_states(lake).read().drop("record_id", "is_answered")
 
 
 def stream_reply_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,4 +189,4 @@ def stream_intake_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     intake.count_intake(
         lake, inputs.filings.stream(), inputs.taxonomy, trigger=UNTIL_CAUGHT_UP
     ).awaitTermination()
-    return intake.intake_rates(lake)
+    return intake.intake_rates(lake).read()

@@ -1,6 +1,13 @@
 """What the streaming jobs hold once they have caught up, stated in DuckDB's SQL."""
 
-from filingpulse.queries.layers_sql import CONFIDENCE, GOLD, SIGNAL, TIMED_FILINGS
+from filingpulse.queries.layers_sql import (
+    CONFIDENCE,
+    EVENT_TEXTS,
+    GOLD,
+    SIGNAL,
+    TIMED_FILINGS,
+    lexicon_scores,
+)
 from filingpulse.schemas import RAW_FIELDS
 
 _FIRST_OF_FILING = "row_number() OVER (PARTITION BY filing_id ORDER BY arrived_at, record_id) = 1"
@@ -77,3 +84,15 @@ SELECT date_trunc('hour', arrived_at) AS window_start, count(*) AS record_count,
     count(*) FILTER (period = '' OR filing_id = '') AS unusable_count,
     count(*) FILTER (is_high_severity) AS high_severity_count
 FROM enriched GROUP BY ALL"""
+
+REPLIES_AFTER_SCORING = f"""WITH {EVENT_TEXTS}, unlabelled AS (
+    SELECT filing_id, whole_text FROM event_texts WHERE filing_id <> '' AND fell_back
+    QUALIFY {_FIRST_OF_FILING}
+), {lexicon_scores("unlabelled", "left(whole_text, 4800)")}
+SELECT filing_id, sentiment_label, (p - m) / total AS positive_score,
+    (n - m) / total AS negative_score, 1 / total AS neutral_score, 2 * m / total AS mixed_score,
+    true AS newly_scored
+FROM scored
+UNION ALL
+SELECT filing_id, label, scores.positive, scores.negative, scores.neutral, scores.mixed, false
+FROM sentiment_replies ANTI JOIN scored USING (filing_id)"""

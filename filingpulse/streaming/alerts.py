@@ -2,27 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from filingpulse.functions.signals import HIGH_SEVERITY
 from filingpulse.functions.text import is_filled
-from filingpulse.operators.gold import with_recommended_action, with_reply_sentiment
-from filingpulse.operators.groups import narrow_to_keys
+from filingpulse.operators.gold import with_recommended_action
 from filingpulse.operators.silver import normalize_filings, with_event_profile
 from filingpulse.schemas import ARRIVAL_ORDER, LONG, STRING, TIMESTAMP, schema_of
-from filingpulse.session import cached
 from filingpulse.sources.lake import Lake
 from filingpulse.sources.lookups import Taxonomy
-from filingpulse.sources.snapshots import SnapshotTable
 from filingpulse.sources.table import Table
-from filingpulse.streaming.first_arrivals import start_on_first_arrivals
-from filingpulse.streaming.runner import EVERY_TEN_MINUTES, MicroBatch, Trigger, latest_times
-
-DEFAULT_PATIENCE = timedelta(days=30)
+from filingpulse.streaming.late_replies import PairedBatch, start_on_records_and_replies
+from filingpulse.streaming.runner import EVERY_TEN_MINUTES, Trigger
 
 _KEY = ("cik", "filing_id")
 _ALERTS = schema_of(
@@ -42,37 +35,22 @@ def watchlist_alerts(lake: Lake) -> Table:
     return lake.table("live/watchlist_alerts", _ALERTS, key=_KEY)
 
 
-def undecided_alerts(lake: Lake) -> SnapshotTable:
-    """The high-severity records whose filing has no label yet."""
-    return lake.snapshot_table("state/undecided_alerts", _ALERTS)
-
-
 def raise_watchlist_alerts(
     lake: Lake,
     records: DataFrame,
+    reply_stream: DataFrame,
     taxonomy: Taxonomy,
-    replies: Table,
-    patience: timedelta = DEFAULT_PATIENCE,
     trigger: Trigger = EVERY_TEN_MINUTES,
 ) -> StreamingQuery:
     """Alert on the first high-severity record of each company and filing with a negative reply.
 
-    A reply often trails its record. So a record without one is looked up again with each later
-    micro-batch, until records more than ``patience`` newer have arrived.
+    The alert is raised as soon as both have arrived, whichever is later and by however much.
     """
 
-    def store(batch: MicroBatch) -> None:
-        undecided = undecided_alerts(lake)
-        arrived = batch.rows.withColumnRenamed("arrived_at", "alerted_at").to(_ALERTS)
-        with cached(arrived.union(undecided.read(before=batch.number))) as candidates:
-            answers = narrow_to_keys(replies.read(), candidates, "filing_id", candidates.count())
-            labelled = with_recommended_action(with_reply_sentiment(candidates, answers))
-            [newest] = latest_times(candidates, "alerted_at")
-            is_awaited = F.col("fell_back") & (F.col("alerted_at") >= newest - F.lit(patience))
-            is_alarming = F.col("sentiment_label") == "NEGATIVE"
-            with cached(labelled.where(is_alarming | is_awaited)) as kept:
-                batch.append(watchlist_alerts(lake), kept.where("NOT fell_back"))
-                undecided.write(kept.where("fell_back"), batch.number)
+    def store(batch: PairedBatch) -> None:
+        alarming = batch.rows.unionByName(batch.answered).where("sentiment_label = 'NEGATIVE'")
+        raised = with_recommended_action(alarming).withColumnRenamed("arrived_at", "alerted_at")
+        batch.append(watchlist_alerts(lake), raised)
 
     identified = normalize_filings(records.where(is_filled(*_KEY)))
     severe = (
@@ -80,4 +58,6 @@ def raise_watchlist_alerts(
         .where(F.col("severity_score") >= HIGH_SEVERITY)
         .select(*_KEY, *ARRIVAL_ORDER, "company_name", "event_type", "severity_score", "filing_url")
     )
-    return start_on_first_arrivals(lake, "raise_watchlist_alerts", severe, _KEY, store, trigger)
+    return start_on_records_and_replies(
+        lake, "raise_watchlist_alerts", severe, reply_stream, store, trigger, per="cik"
+    )

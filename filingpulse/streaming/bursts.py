@@ -2,7 +2,8 @@
 
 ``session_window`` cannot count distinct filings in a stream without holding a burst's ids in one
 state row, and a busy company's burst never ends. So only the bounds of open bursts are carried
-from one micro-batch to the next. Each filing is logged under its burst and counted from the log.
+from one micro-batch to the next, and their ids are kept in a table. A burst that closes is counted
+and stored as one row, and its ids are let go.
 """
 
 from __future__ import annotations
@@ -15,12 +16,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from filingpulse.functions.dates import time_slice
 from filingpulse.functions.text import is_filled
+from filingpulse.operators.groups import narrow_to_keys, salt
 from filingpulse.operators.silver import with_event_profile
 from filingpulse.schemas import LONG, STRING, TIMESTAMP, schema_of
-from filingpulse.session import cached, run_together
+from filingpulse.session import cached
 from filingpulse.sources.lake import Lake
 from filingpulse.sources.lookups import Taxonomy
-from filingpulse.sources.snapshots import SnapshotTable
+from filingpulse.sources.snapshots import MergedTable, SnapshotTable
 from filingpulse.sources.table import Table
 from filingpulse.streaming.runner import (
     EVERY_TEN_MINUTES,
@@ -32,36 +34,60 @@ from filingpulse.streaming.runner import (
 
 DEFAULT_PAUSE = timedelta(hours=72)
 
+_BURST = ["cik", "burst_start"]
+_BOUNDS = {"cik": STRING, "burst_start": TIMESTAMP, "burst_end": TIMESTAMP}
+
 
 def open_bursts(lake: Lake) -> SnapshotTable:
     """The bursts that a further record could still extend."""
-    schema = schema_of(cik=STRING, first_at=TIMESTAMP, last_at=TIMESTAMP)
-    return lake.snapshot_table("state/open_bursts", schema)
+    return lake.snapshot_table("state/open_bursts", schema_of(**_BOUNDS))
 
 
-def _burst_log(lake: Lake) -> Table:
-    """Records by burst. Only maxima and distinct ids are read, so a retry may log a row twice."""
-    schema = schema_of(
-        cik=STRING, burst_start=TIMESTAMP, filing_id=STRING, arrived_at=TIMESTAMP, severity=LONG
-    )
-    return lake.table("live/burst_records", schema)
+def closed_bursts(lake: Lake) -> Table:
+    """The bursts that have ended, of any size."""
+    schema = schema_of(**_BOUNDS, filing_count=LONG, max_severity=LONG)
+    return lake.table("live/closed_bursts", schema, key=tuple(_BURST))
 
 
-def filing_bursts(lake: Lake, min_filings: int = 3) -> DataFrame:
-    """The bursts so far, open ones included, with at least ``min_filings`` distinct filings."""
+def _one_row_per_filing(filings: DataFrame) -> DataFrame:
+    maxima = (F.max(name).alias(name) for name in ("burst_end", "max_severity"))
+    return filings.groupBy(*_BURST, "filing_id").agg(*maxima)
+
+
+def _burst_filings(lake: Lake) -> MergedTable:
+    """The filings of the open bursts, and of those closed since the table was last rewritten."""
+    schema = schema_of(**_BOUNDS, filing_id=STRING, max_severity=LONG)
+    return lake.merged_table("state/burst_filings", schema, "filing_id", _one_row_per_filing)
+
+
+def _in_bursts(filings: DataFrame, bursts: DataFrame) -> DataFrame:
+    """At least those ``filings`` that belong to ``bursts``, found without a shuffle."""
+    named = [rows.withColumn("burst", F.struct(*_BURST)) for rows in (filings, bursts)]
+    return narrow_to_keys(*named, "burst", bursts.count()).drop("burst")
+
+
+def _summarise(filings: DataFrame, bursts: DataFrame) -> DataFrame:
     return (
-        _burst_log(lake)
-        .read_or_empty()
-        .groupBy("cik", "burst_start")
+        _in_bursts(filings, bursts)
+        .groupBy(*_BURST)
         .agg(
-            F.max("arrived_at").alias("burst_end"),
+            F.max("burst_end").alias("burst_end"),
             F.count_distinct("filing_id").alias("filing_count"),
-            F.max("severity").alias("max_severity"),
+            F.max("max_severity").alias("max_severity"),
         )
-        .where(F.col("filing_count") >= min_filings)
+        .join(bursts, _BURST, "left_semi")
     )
 
 
+def filing_bursts(lake: Lake, min_filings: int = 3) -> DataFrame:
+    """The bursts so far, open ones included, with at least ``min_filings`` distinct filings."""
+    still_open = open_bursts(lake).read()
+    # A micro-batch that is under way may have stored bursts that this version has as open.
+    closed = closed_bursts(lake).read_or_empty().join(still_open, _BURST, "left_anti")
+    bursts = closed.unionByName(_summarise(_burst_filings(lake).read(), still_open))
+    return bursts.where(F.col("filing_count") >= min_filings)
+
+
 def _with_burst_start(spans: DataFrame, pause: timedelta) -> DataFrame:
     """Chain each company's spans of time into bursts, and name each by its first moment."""
     in_order = Window.partitionBy("cik").orderBy("first_at", "last_at")
@@ -87,32 +113,37 @@ def detect_bursts(
     arrival_slice = time_slice("arrived_at", pause)
 
     def store(batch: MicroBatch) -> None:
-        state = open_bursts(lake)
+        state, filings = open_bursts(lake), _burst_filings(lake)
         spans = (
             batch.rows.groupBy("cik", "slice")
-            .agg(F.min("arrived_at").alias("first_at"), F.max("arrived_at").alias("last_at"))
-            .unionByName(state.read(before=batch.number), allowMissingColumns=True)
+            .agg(
+                F.min("burst_end").alias("first_at"),
+                F.max("burst_end").alias("last_at"),
+                F.collect_set("salt").alias("salts"),
+            )
+            .unionByName(
+                state.read(before=batch.number).toDF("cik", "first_at", "last_at"),
+                allowMissingColumns=True,
+            )
         )
         with cached(_with_burst_start(spans, pause)) as chained:
             [newest] = latest_times(chained, "last_at")
-            still_open = (
-                chained.where(F.col("last_at") >= newest - F.lit(pause))
-                .groupBy("cik", F.col("burst_start").alias("first_at"))
-                .agg(F.max("last_at").alias("last_at"))
-            )
-            logged = batch.rows.join(chained, ["cik", "slice"])
-            run_together(
-                chained.sparkSession,
-                lambda: _burst_log(lake).append(logged),
-                lambda: state.write(still_open, batch.number),
-            )
+            bursts = chained.groupBy(*_BURST).agg(F.max("last_at").alias("burst_end"))
+            is_open = F.col("burst_end") >= newest - F.lit(pause)
+            per_part = chained.withColumn("salt", F.explode("salts"))
+            added = batch.rows.join(per_part, ["cik", "slice", "salt"]).to(filings.schema)
+            ended = _summarise(added.union(filings.read()), bursts.where(~is_open))
+            batch.append(closed_bursts(lake), ended)
+            filings.merge(added, keep=lambda rows: _in_bursts(rows, bursts.where(is_open)))
+            state.write(bursts.where(is_open), batch.number)
 
     identified = records.where(is_filled("cik", "filing_id"))
     sliced = with_event_profile(identified, taxonomy).select(
         "cik",
         "filing_id",
-        "arrived_at",
-        F.col("severity_score").alias("severity"),
+        F.col("arrived_at").alias("burst_end"),
+        F.col("severity_score").alias("max_severity"),
         arrival_slice.alias("slice"),
+        salt("record_id").alias("salt"),
     )
     return start_job(lake, "detect_bursts", sliced, store, trigger)

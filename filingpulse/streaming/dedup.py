@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from filingpulse.functions.text import is_filled
-from filingpulse.operators.groups import split_by_keys
+from filingpulse.operators.groups import narrow_to_keys, split_by_keys
 from filingpulse.operators.horizon import emit_once_per_horizon
 from filingpulse.schemas import LONG, STRING, TIMESTAMP, schema_of
+from filingpulse.sources import files
 from filingpulse.sources.lake import Lake
 from filingpulse.sources.snapshots import SnapshotTable
 from filingpulse.sources.table import Table
@@ -60,6 +61,21 @@ def remembered_filings(lake: Lake) -> SnapshotTable:
     return lake.snapshot_table("state/remembered_filings", schema_of(**_EMISSION))
 
 
+def _forgotten_emissions(lake: Lake, rows: DataFrame, horizon: timedelta) -> DataFrame:
+    """The stored emissions that may hold back ``rows``, if some predate an earlier delivery."""
+    marker = lake.path("state/latest_deduplicated_arrival")
+    times = (extreme("arrived_at").cast("string") for extreme in (F.min, F.max))
+    first, last = rows.agg(*times).first()
+    latest = files.read_marker(lake.spark, marker)
+    if last and last > latest:
+        files.write_marker(lake.spark, marker, last)
+    if not first or "" < latest <= first:
+        return rows.limit(0)
+    start, end = (F.lit(text).cast("timestamp_ntz") for text in (first, last))
+    stored = emitted_filings(lake).read_or_empty()
+    return stored.where(F.col("arrived_at").between(start - F.lit(horizon), end))
+
+
 def deduplicate_within(
     lake: Lake,
     records: DataFrame,
@@ -68,14 +84,18 @@ def deduplicate_within(
 ) -> StreamingQuery:
     """Drop a record if its filing was emitted at most ``horizon`` earlier; then forget the filing.
 
-    Deliveries must come in order of arrival. ``dropDuplicatesWithinWatermark`` forgets only between
-    micro-batches, so its output would depend on how the stream is cut; this job's does not.
+    ``dropDuplicatesWithinWatermark`` forgets only between micro-batches, so its output would depend
+    on how the stream is cut; this job's does not. A delivery that reaches back before an earlier
+    one, such as a replay, is also held against the stored output of its time.
     """
 
     def store(batch: MicroBatch) -> None:
         memory = remembered_filings(lake)
         remembered = memory.read(before=batch.number).to(_EMITTED)
-        near, rest = split_by_keys(remembered, batch.rows, "filing_id", batch.rows.count())
+        count = batch.rows.count()
+        near, rest = split_by_keys(remembered, batch.rows, "filing_id", count)
+        forgotten = _forgotten_emissions(lake, batch.rows, horizon)
+        near = near.union(narrow_to_keys(forgotten, batch.rows, "filing_id", count))
         # On equal arrival, is_new sorts a remembered record before its own redelivery.
         known = batch.rows.select(F.lit(True).alias("is_new"), "*").unionByName(
             near.withColumn("is_new", F.lit(False))

@@ -1,8 +1,8 @@
 """Exact deduplication of a stream that keeps each key's *first* row.
 
 ``dropDuplicates`` keeps whichever row of a micro-batch it meets first, and sends all rows of a key
-to one task. Here the work is split: the state store, which holds nothing but keys, says which keys
-are new, and the micro-batch picks their first rows. Both steps combine rows before they shuffle.
+to one task. Here the work is split: the state store, which holds only keys and counts, says which
+keys are new, and the micro-batch picks their first rows. Both combine rows before they shuffle.
 """
 
 from __future__ import annotations
@@ -20,25 +20,21 @@ from filingpulse.sources.lake import Lake
 from filingpulse.streaming.runner import MicroBatch, Trigger, start_job
 
 
-def _with_new_key_marks(records: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stream plus one extra row, flagged ``is_new_key``, whenever a key first appears."""
-    # In a stream, the current timestamp is one fixed value per micro-batch.
-    stamped = records.select(*keys, F.current_timestamp().alias("batch_time"))
-    seen_in_one_batch = F.min("batch_time") == F.max("batch_time")
-    marks = stamped.groupBy(*keys).agg(seen_in_one_batch.alias("is_new_key")).where("is_new_key")
-    return records.withColumn("is_new_key", F.lit(False)).unionByName(
-        marks, allowMissingColumns=True
-    )
+def _with_totals(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stream, plus one row per micro-batch and key with the ``total`` of its records so far."""
+    totals = records.groupBy(*keys).agg(F.count("*").alias("total"))
+    return records.unionByName(totals, allowMissingColumns=True)
 
 
-def _first_of_new_keys(marked: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """From a micro-batch of ``_with_new_key_marks``, the first record to arrive per new key."""
-    columns = [name for name in marked.columns if name != "is_new_key"]
+def _first_of_new_keys(with_totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first record to arrive of each key all of whose records are in this micro-batch."""
+    columns = [name for name in with_totals.columns if name != "total"]
     order = [name for name in ARRIVAL_ORDER if name not in keys]
-    record = F.when(~F.col("is_new_key"), ordered_row(columns, keys, order))
+    is_record = F.col("total").isNull()
+    first = F.min(F.when(is_record, ordered_row(columns, keys, order)))
     return (
-        marked.groupBy(*keys)
-        .agg(F.min(record).alias("record"), F.some("is_new_key").alias("is_new_key"))
+        with_totals.groupBy(*keys)
+        .agg(first.alias("record"), (F.count_if(is_record) == F.max("total")).alias("is_new_key"))
         .where("is_new_key")
         .select(*keys, "record.*")
     )
@@ -57,4 +53,4 @@ def start_on_first_arrivals(
     def store_first(batch: MicroBatch) -> None:
         store(replace(batch, rows=_first_of_new_keys(batch.rows, keys)))
 
-    return start_job(lake, job, _with_new_key_marks(records, keys), store_first, trigger)
+    return start_job(lake, job, _with_totals(records, keys), store_first, trigger)

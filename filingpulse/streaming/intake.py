@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,50 +15,40 @@ from filingpulse.operators.silver import with_event_profile
 from filingpulse.schemas import LONG, TIMESTAMP, schema_of
 from filingpulse.sources.lake import Lake
 from filingpulse.sources.lookups import Taxonomy
-from filingpulse.sources.table import Table
-from filingpulse.streaming.runner import EVERY_TEN_MINUTES, MicroBatch, Trigger, start_job
+from filingpulse.sources.snapshots import SnapshotTable
+from filingpulse.streaming.runner import EVERY_TEN_MINUTES, MicroBatch, Trigger, add_up, start_job
 
 _COUNTS = ("record_count", "unusable_count", "high_severity_count")
 
 
-def _updates(lake: Lake) -> Table:
+def intake_rates(lake: Lake) -> SnapshotTable:
+    """The counts of each window so far."""
     schema = schema_of(window_start=TIMESTAMP, **dict.fromkeys(_COUNTS, LONG))
-    return lake.table("live/intake_updates", schema)
-
-
-def intake_rates(lake: Lake) -> DataFrame:
-    """Each window's current counts. They only grow, so the largest update is the latest."""
-    updates = _updates(lake).read_or_empty()
-    return updates.groupBy("window_start").agg(*(F.max(name).alias(name) for name in _COUNTS))
+    return lake.snapshot_table("live/intake_rates", schema)
 
 
 def count_intake(
     lake: Lake,
     records: DataFrame,
     taxonomy: Taxonomy,
-    width: str = "1 hour",
-    disorder: str = "1 day",
+    width: timedelta = timedelta(hours=1),
     trigger: Trigger = EVERY_TEN_MINUTES,
 ) -> StreamingQuery:
     """Count all records, repeats included, per window of ``arrived_at``.
 
-    The stream stamps that time itself, so it runs nearly in order. A window leaves the state once
-    records more than ``disorder`` newer have been seen, and is not counted up any further.
+    No window ever closes, so the counts add up to the records delivered, in whatever order.
     """
 
     def store(batch: MicroBatch) -> None:
-        _updates(lake).append(batch.rows.hint("rebalance"))
-
-    counts = (
-        with_event_profile(records, taxonomy)
-        .withColumn("arrival", F.timestamp_micros(dates.epoch_micros("arrived_at")))
-        .withWatermark("arrival", disorder)
-        .groupBy(F.window("arrival", width))
-        .agg(
-            F.count("*").alias("record_count"),
-            F.count_if(~(dates.has_period() & is_filled("filing_id"))).alias("unusable_count"),
-            F.count_if(F.col("severity_score") >= HIGH_SEVERITY).alias("high_severity_count"),
-        )
-        .select(dates.in_utc(F.col("window.start")).alias("window_start"), *_COUNTS)
+        table = intake_rates(lake)
+        totals = add_up(batch.rows, table.read(before=batch.number), ["window_start"])
+        table.write(totals, batch.number)
+
+    start = dates.time_slice("arrived_at", width) * (width // timedelta(seconds=1))
+    is_unusable = ~(dates.has_period() & is_filled("filing_id"))
+    counted = F.lit(True), is_unusable, F.col("severity_score") >= HIGH_SEVERITY
+    amounts = with_event_profile(records, taxonomy).select(
+        dates.from_epoch_seconds(start).alias("window_start"),
+        *(applies.cast("long").alias(name) for applies, name in zip(counted, _COUNTS)),
     )
-    return start_job(lake, "count_intake", counts, store, trigger)
+    return start_job(lake, "count_intake", amounts, store, trigger)

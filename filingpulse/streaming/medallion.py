@@ -10,17 +10,20 @@ from filingpulse.functions.dates import has_period
 from filingpulse.functions.text import is_filled
 from filingpulse.operators import feed
 from filingpulse.operators.gold import to_gold
-from filingpulse.operators.groups import narrow_to_keys
-from filingpulse.operators.silver import accepted_filings, enrich, to_silver
+from filingpulse.operators.silver import to_silver, with_filing_period
 from filingpulse.plans import ingest
+from filingpulse.plans.merge import apply_answers
 from filingpulse.plans.publish import refresh_views
-from filingpulse.plans.sentiment import Sentiment, from_replies
+from filingpulse.plans.sentiment import Sentiment
 from filingpulse.schemas import RECORD_TYPES, STRING, schema_of
 from filingpulse.session import cached, run_together
+from filingpulse.sources import files
 from filingpulse.sources.lake import Lake
 from filingpulse.sources.lookups import ItemCodes, Taxonomy
+from filingpulse.sources.periods import rows_per_period
 from filingpulse.sources.table import Table
 from filingpulse.streaming.first_arrivals import start_on_first_arrivals
+from filingpulse.streaming.late_replies import PairedBatch, start_on_records_and_replies
 from filingpulse.streaming.runner import EVERY_TEN_MINUTES, MicroBatch, Trigger, start_job
 
 
@@ -36,51 +39,71 @@ def land_records(
     return start_on_first_arrivals(lake, "land_records", records, ["record_id"], store, trigger)
 
 
-def _append_silver_and_gold(
-    lake: Lake, batch: MicroBatch, silver: DataFrame, sentiment: Sentiment
+def rejected_records(lake: Lake) -> Table:
+    """The streamed records and feed filings that could not become Silver rows, with the reason."""
+    schema = schema_of(**RECORD_TYPES, reason=STRING)
+    return lake.table("quarantine/stream_records", schema, key=("record_id", "filing_id"))
+
+
+def _with_reason(records: DataFrame) -> DataFrame:
+    reason = F.when(~has_period(), "BAD_FILED_DATE").when(~is_filled("filing_id"), "NO_FILING_ID")
+    return records.withColumn("reason", reason)
+
+
+def _append_layers(
+    lake: Lake, batch: MicroBatch, silver: DataFrame, scored: DataFrame, judged: DataFrame
 ) -> None:
     lake.finish_rewrites()
+    rejected = judged.where("reason IS NOT NULL").hint("rebalance")
     run_together(
         silver.sparkSession,
         lambda: batch.append(lake.silver, silver),
-        lambda: batch.append(lake.gold, to_gold(sentiment.attach(silver))),
+        lambda: batch.append(lake.gold, to_gold(scored)),
+        lambda: batch.append(rejected_records(lake), rejected),
     )
-    refresh_views(lake)
 
 
-def rejected_records(lake: Lake) -> Table:
-    """The streamed records that could not become Silver rows, each with its reason."""
-    schema = schema_of(**RECORD_TYPES, reason=STRING)
-    return lake.table("quarantine/stream_records", schema, key=("record_id",))
+def _filings_of_rebuilds(lake: Lake, job: str) -> DataFrame:
+    """A stream of the ids in Gold when ``job`` first started, or restarted after a rebuild."""
+    known = lake.table(f"state/known_filings/{job}", schema_of(filing_id=STRING))
+    adopted, build = lake.path(f"checkpoints/{job}/adopted_gold_build"), lake.gold_build()
+    if files.read_marker(lake.spark, adopted) != build:
+        lake.finish_rewrites()
+        known.append(lake.gold.read_or_empty())
+        files.write_marker(lake.spark, adopted, build)
+    return known.stream()
 
 
 def keep_gold_current(
     lake: Lake,
     records: DataFrame,
+    reply_stream: DataFrame,
     taxonomy: Taxonomy,
-    replies: Table,
     trigger: Trigger = EVERY_TEN_MINUTES,
 ) -> StreamingQuery:
-    """Append each filing's first usable record to Silver and Gold.
+    """Append the first usable record of each filing that Gold does not hold to Silver and Gold.
 
-    ``replies`` is read afresh for every micro-batch. A filing without a reply by then is NEUTRAL.
+    A filing is NEUTRAL at 0.5 until its reply arrives. Then its month of Gold is rewritten.
     """
-    reason = F.when(~has_period(), "BAD_FILED_DATE").when(~is_filled("filing_id"), "NO_FILING_ID")
-
-    def store(batch: MicroBatch) -> None:
-        with cached(batch.rows) as fresh:
-            answers = narrow_to_keys(replies.read(), fresh, "filing_id", fresh.count())
-            silver = to_silver(fresh.where("reason IS NULL"), taxonomy)
-            _append_silver_and_gold(lake, batch, silver, from_replies(answers))
-            rejected = fresh.where("reason IS NOT NULL")
-            batch.append(rejected_records(lake), rejected.hint("rebalance"))
-
-    # A rejected record gets a key of its own, so that it cannot stand in for its filing.
-    judged = records.withColumn("reason", reason).withColumn(
+    job = "keep_gold_current"
+
+    def store(batch: PairedBatch) -> None:
+        fresh = batch.rows.where("record_id IS NOT NULL")
+        scored = to_silver(fresh.where("reason IS NULL"), taxonomy)
+        _append_layers(lake, batch, scored, scored, fresh)
+        if batch.answered_filings:
+            answered = with_filing_period(batch.answered.where("reason IS NULL"))
+            apply_answers(lake, answered, batch.answered_filings, rows_per_period(answered))
+        refresh_views(lake)
+
+    # A rejected record is a part of its own, so that it cannot stand in for its filing.
+    judged = _with_reason(records).withColumn(
         "rejected_id", F.expr("if(reason IS NULL, NULL, record_id)")
     )
-    keys = ["filing_id", "rejected_id"]
-    return start_on_first_arrivals(lake, "keep_gold_current", judged, keys, store, trigger)
+    candidates = judged.unionByName(_filings_of_rebuilds(lake, job), allowMissingColumns=True)
+    return start_on_records_and_replies(
+        lake, job, candidates, reply_stream, store, trigger, per="rejected_id"
+    )
 
 
 def follow_feed(
@@ -94,8 +117,8 @@ def follow_feed(
     """Take each filing that the polls list for the first time through Bronze, Silver and Gold.
 
     The lake's tracker, which batch ingestion uses too, decides what is new. It is written last, so
-    a filing counts as seen only once all three tables hold it. A seen filing gets no second chance,
-    so a malformed date does not cost it its signal.
+    a filing counts as seen only once all tables hold it. One with a malformed date is landed in
+    Bronze and then set aside in ``rejected_records``.
     """
 
     def store(batch: MicroBatch) -> None:
@@ -107,8 +130,9 @@ def follow_feed(
             ingest.set_aside_unreadable(lake, parsed)
             if fresh.count():
                 batch.append(lake.bronze, fresh)
-                silver = enrich(accepted_filings(fresh, keep_bad_dates=True), taxonomy)
-                _append_silver_and_gold(lake, batch, silver, sentiment)
+                silver = to_silver(fresh, taxonomy)
+                _append_layers(lake, batch, silver, sentiment.attach(silver), _with_reason(fresh))
+                refresh_views(lake)
                 lake.tracker.append(ingest.as_seen_now(fresh))
 
     return start_job(lake, "follow_feed", polls, store, trigger)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -77,6 +77,13 @@ def start_job(
         )
 
 
+def add_up(changes: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Running ``totals`` after ``changes``, whose columns besides ``keys`` are all amounts."""
+    amounts = [name for name in changes.columns if name not in keys]
+    combined = changes.unionByName(totals.select(*changes.columns))
+    return combined.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in amounts))
+
+
 def latest_times(rows: DataFrame, *columns: str) -> list[Column]:
     """A stream's clocks: the maximum of each timestamp column as a constant, null without one."""
     # Fetched as text, because Python datetimes would be read back in the machine's time zone.

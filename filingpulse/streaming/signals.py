@@ -1,47 +1,38 @@
 """Live tables of signals: counts per time window, the summary and each company's state.
 
-Jobs that take ``replies`` as a table read it afresh for every micro-batch.
+A filing counts as NEUTRAL at 0.5 until its reply arrives, and is then moved. The streams of records
+and of replies may interleave in any way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from filingpulse.functions import dates
 from filingpulse.functions.signals import basis_points
 from filingpulse.functions.text import is_filled
-from filingpulse.operators import gold
-from filingpulse.operators.groups import narrow_to_keys, ordered_row, split_by_keys
+from filingpulse.operators.gold import with_recommended_action, with_trading_signal
+from filingpulse.operators.groups import ordered_row
 from filingpulse.operators.silver import normalize_filings, with_event_profile
-from filingpulse.schemas import ARRIVAL_ORDER, DATE, DOUBLE, LONG, STRING, TIMESTAMP, schema_of
-from filingpulse.session import cached
+from filingpulse.schemas import (
+    ARRIVAL_ORDER,
+    BOOLEAN,
+    DATE,
+    DOUBLE,
+    LONG,
+    STRING,
+    TIMESTAMP,
+    schema_of,
+)
 from filingpulse.sources.lake import Lake
 from filingpulse.sources.lookups import Taxonomy
-from filingpulse.sources.snapshots import SnapshotTable
-from filingpulse.sources.table import Table
-from filingpulse.streaming.first_arrivals import start_on_first_arrivals
-from filingpulse.streaming.runner import EVERY_TEN_MINUTES, MicroBatch, Trigger, start_job
-
-
-@contextmanager
-def _with_signals(rows: DataFrame, replies: Table) -> Iterator[DataFrame]:
-    """Give a block the rows of a micro-batch with the label and signal of their replies."""
-    with cached(rows):
-        answers = narrow_to_keys(replies.read(), rows, "filing_id", rows.count())
-        yield gold.with_trading_signal(gold.with_reply_label(rows, answers))
-
-
-def _add_up(changes: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Running ``totals`` after ``changes``, whose columns besides ``keys`` are all amounts."""
-    amounts = [name for name in changes.columns if name not in keys]
-    combined = changes.unionByName(totals.select(*changes.columns))
-    return combined.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in amounts))
+from filingpulse.sources.snapshots import MergedTable, SnapshotTable
+from filingpulse.streaming.late_replies import PairedBatch, start_on_records_and_replies
+from filingpulse.streaming.runner import EVERY_TEN_MINUTES, Trigger, add_up
 
 
 def signal_windows(lake: Lake) -> SnapshotTable:
@@ -53,7 +44,7 @@ def signal_windows(lake: Lake) -> SnapshotTable:
 def count_signal_windows(
     lake: Lake,
     records: DataFrame,
-    replies: Table,
+    reply_stream: DataFrame,
     width: timedelta = timedelta(minutes=10),
     trigger: Trigger = EVERY_TEN_MINUTES,
 ) -> StreamingQuery:
@@ -65,23 +56,23 @@ def count_signal_windows(
     published = F.col("published")
     start = published - F.pmod(published, F.lit(width // timedelta(seconds=1)))
 
-    def store(batch: MicroBatch) -> None:
+    def store(batch: PairedBatch) -> None:
         table = signal_windows(lake)
-        with _with_signals(batch.rows, replies) as filings:
-            added = filings.select(
-                dates.from_epoch_seconds(start).alias("window_start"),
-                "trading_signal",
-                F.lit(1).alias("filing_count"),
-            )
-            table.write(_add_up(added, table.read(before=batch.number), keys), batch.number)
+        changes = with_trading_signal(batch.bookings()).select(
+            dates.from_epoch_seconds(start).alias("window_start"),
+            "trading_signal",
+            F.col("sign").alias("filing_count"),
+        )
+        totals = add_up(changes, table.read(before=batch.number), keys)
+        table.write(totals.where(F.col("filing_count") > 0), batch.number)
 
     timed = records.select(
         "filing_id",
         *ARRIVAL_ORDER,
         dates.instant_seconds("filed_datetime").alias("published"),
     ).where(is_filled("filing_id") & published.isNotNull())
-    return start_on_first_arrivals(
-        lake, "count_signal_windows", timed, ["filing_id"], store, trigger
+    return start_on_records_and_replies(
+        lake, "count_signal_windows", timed, reply_stream, store, trigger
     )
 
 
@@ -106,65 +97,44 @@ def summarise_signals(
     taxonomy: Taxonomy,
     trigger: Trigger = EVERY_TEN_MINUTES,
 ) -> StreamingQuery:
-    """Keep the signal summary current from two streams that may interleave in any way.
-
-    A filing counts as NEUTRAL at 0.5 until its reply arrives, and is then moved. The state store
-    pairs filings with replies, so a micro-batch touches only the filings that it changes.
-    """
-    now = F.current_timestamp()
-    record = F.struct(now.alias("seen"), *ARRIVAL_ORDER, "severity_score")
-    answer = F.struct(now.alias("seen"), "sentiment_label", "sentiment_confidence")
-    filings = with_event_profile(records.where(is_filled("filing_id")), taxonomy)
-    answers = gold.reply_answers(reply_stream).select("filing_id", answer.alias("answer"))
-    paired = (
-        filings.select("filing_id", record.alias("record"))
-        .unionByName(answers, allowMissingColumns=True)
-        .groupBy("filing_id")
-        .agg(F.min("record").alias("record"), F.min("answer").alias("answer"))
-        .select(
-            "record.severity_score",
-            "answer",
-            (F.col("record.seen") == now).alias("is_new"),
-            ((F.col("record.seen") != now) & (F.col("answer.seen") == now)).alias("is_moved"),
-        )
-    )
+    """Keep the signal summary current, counting the first record of each filing."""
+    keys = ["trading_signal", "recommended_action"]
+    sign = F.col("sign")
 
-    def store(batch: MicroBatch) -> None:
+    def store(batch: PairedBatch) -> None:
         table = signal_summary(lake)
-        keys = ["trading_signal", "recommended_action"]
-        totals = _add_up(_summary_changes(batch.rows), table.read(before=batch.number), keys)
+        changes = with_recommended_action(with_trading_signal(batch.bookings())).select(
+            *keys,
+            sign.alias("filing_count"),
+            (sign * basis_points()).alias("confidence_points"),
+            (sign * F.col("severity_score")).alias("severity_total"),
+        )
+        totals = add_up(changes, table.read(before=batch.number), keys)
         means = {
             "avg_confidence_pct": F.col("confidence_points") / F.col("filing_count") / 100,
             "avg_severity": F.col("severity_total") / F.col("filing_count"),
         }
         table.write(totals.where(F.col("filing_count") > 0).withColumns(means), batch.number)
 
-    return start_job(lake, "summarise_signals", paired, store, trigger)
-
-
-def _summary_changes(paired: DataFrame) -> DataFrame:
-    """A new or moved filing adds to its group; a moved one also leaves the fallback's group."""
+    filings = with_event_profile(records.where(is_filled("filing_id")), taxonomy).select(
+        "filing_id", *ARRIVAL_ORDER, "severity_score"
+    )
+    return start_on_records_and_replies(
+        lake, "summarise_signals", filings, reply_stream, store, trigger
+    )
 
-    def booking(sign: int, applies: Column, answer: Column) -> Column:
-        return F.when(applies, F.struct(F.lit(sign).alias("sign"), answer.alias("counted_as")))
 
-    bookings = F.array(
-        booking(1, F.col("is_new") | F.col("is_moved"), F.col("answer")),
-        booking(-1, F.col("is_moved"), F.lit(None)),
-    )
-    booked = paired.select("severity_score", F.inline(F.array_compact(bookings)))
-    labelled = gold.with_scoring_fallback(booked.select("severity_score", "sign", "counted_as.*"))
-    sign = F.col("sign")
-    return gold.with_recommended_action(gold.with_trading_signal(labelled)).select(
-        "trading_signal",
-        "recommended_action",
-        sign.alias("filing_count"),
-        (sign * basis_points()).alias("confidence_points"),
-        (sign * F.col("severity_score")).alias("severity_total"),
+def _latest_states(states: DataFrame) -> DataFrame:
+    order = "last_day", "record_id", "is_answered"
+    latest = ordered_row(states.columns, ("cik", "last_bearish_day"), order)
+    return (
+        states.groupBy("cik")
+        .agg(F.max(latest).alias("latest"), F.max("last_bearish_day").alias("last_bearish_day"))
+        .select("cik", "latest.*", "last_bearish_day")
     )
 
 
-def company_states(lake: Lake) -> SnapshotTable:
+def company_states(lake: Lake) -> MergedTable:
     """Each company's latest filing and signal, and its last bearish day."""
     schema = schema_of(
         cik=STRING,
@@ -175,41 +145,33 @@ def company_states(lake: Lake) -> SnapshotTable:
         last_day=DATE,
         last_bearish_day=DATE,
         record_id=LONG,
+        is_answered=BOOLEAN,
     )
-    return lake.snapshot_table("live/company_states", schema)
+    return lake.merged_table("live/company_states", schema, "cik", _latest_states)
 
 
 def track_company_states(
-    lake: Lake, records: DataFrame, replies: Table, trigger: Trigger = EVERY_TEN_MINUTES
+    lake: Lake, records: DataFrame, reply_stream: DataFrame, trigger: Trigger = EVERY_TEN_MINUTES
 ) -> StreamingQuery:
-    """Merge each micro-batch into ``company_states``.
+    """Merge each micro-batch into ``company_states``, writing only the companies that it touches.
 
     Every column is a maximum, so late and repeated records cannot set a company back.
     """
 
-    def store(batch: MicroBatch) -> None:
-        table = company_states(lake)
-        latest = ordered_row(
-            table.schema.names, ("cik", "last_bearish_day"), ("last_day", "record_id")
-        )
-        bearish_day = F.when(F.col("trading_signal") == "BEARISH", F.col("last_day"))
-        with _with_signals(batch.rows, replies) as filings:
-            stored = table.read(before=batch.number)
-            near, rest = split_by_keys(stored, batch.rows, "cik", batch.rows.count())
-            merged = (
-                filings.withColumn("last_bearish_day", bearish_day)
-                .to(table.schema)
-                .unionByName(near)
-                .groupBy("cik")
-                .agg(F.max(latest).alias("latest"), F.max("last_bearish_day").alias("bearish_day"))
-                .select("cik", "latest.*", F.col("bearish_day").alias("last_bearish_day"))
-            )
-            table.write(merged.unionByName(rest), batch.number)
+    def store(batch: PairedBatch) -> None:
+        standing = {
+            "last_bearish_day": F.when(F.col("trading_signal") == "BEARISH", F.col("last_day")),
+            "is_answered": ~F.col("fell_back"),
+        }
+        filings = with_trading_signal(batch.rows.unionByName(batch.answered))
+        company_states(lake).merge(filings.withColumns(standing))
 
     dated = (
         normalize_filings(records)
         .withColumn("last_day", dates.leading_day("filed_date"))
         .where(is_filled("cik", "filing_id") & F.col("last_day").isNotNull())
-        .select("cik", "filing_id", "company_name", "event_type", "last_day", "record_id")
+        .select("cik", "filing_id", *ARRIVAL_ORDER, "company_name", "event_type", "last_day")
+    )
+    return start_on_records_and_replies(
+        lake, "track_company_states", dated, reply_stream, store, trigger, per="record_id"
     )
-    return start_job(lake, "track_company_states", dated, store, trigger)

@@ -24,11 +24,26 @@ def polls_in_order(folder):
     return sorted(distinct.values(), key=lambda poll: (poll["polled_at"], poll["poll_id"]))
 
 
+def name_and_number(title):
+    """Split ``8-K - NAME (DIGITS) (ROLE)`` at the last place where that is possible."""
+    if title.startswith("8-K - ") and title.endswith(")"):
+        for cut in reversed(range(len("8-K - "), len(title))):
+            digits, found, _ = title[cut + 2 : -1].partition(") (")
+            if title[cut : cut + 2] == " (" and found and digits.isascii() and digits.isdigit():
+                return title[len("8-K - ") : cut], digits
+    return None
+
+
+def has_period(filing):
+    day = filing["filed_date"]
+    return len(day) < 10 or bool(re.match(r"[0-9]+-[0-9]+(-|\Z)", day))
+
+
 def listings(folder):
     event_types = {row["item_code"]: row["event_type"] for row in read_rows(folder, "item_codes")}
     for poll in polls_in_order(folder):
         for position, entry in enumerate(entries_of(poll["xml"]) or [], start=1):
-            title = re.fullmatch(r"8-K - (.*) \((\d+)\) \([^()]*\)", text_of(entry, "title"), re.S)
+            title = name_and_number(text_of(entry, "title"))
             number = re.fullmatch(r"accession-number=(.+)", text_of(entry, "id"))
             if not (title and number):
                 continue
@@ -37,8 +52,8 @@ def listings(folder):
             yield poll | {
                 "entry_position": position,
                 "filing_id": hashlib.md5(number[1].encode()).hexdigest(),
-                "company_name": title[1],
-                "cik": title[2],
+                "company_name": title[0],
+                "cik": title[1],
                 "form_type": "8-K",
                 "filed_date": text_of(entry, "updated")[:10],
                 "filed_datetime": text_of(entry, "updated"),
@@ -63,7 +78,7 @@ def unseen_filings(folder):
     return [filing for filing in first_listings(folder) if filing["filing_id"] not in seen]
 
 
-def signals(folder):
+def scored(folder):
     taxonomy = {row["event_type"]: row for row in read_rows(folder, "event_taxonomy")}
     polarity = {row["word"]: row["polarity"] for row in read_rows(folder, "sentiment_lexicon")}
     for filing in unseen_filings(folder):
@@ -81,6 +96,18 @@ def signals(folder):
         yield filing | event | {"sentiment_label": label, "trading_signal": signal}
 
 
+def signals(folder):
+    return filter(has_period, scored(folder))
+
+
+def relayed(folder):
+    streamed = {row["filing_id"] for row in read_rows(folder, "filings")}
+    for filing in scored(folder):
+        if filing["filing_id"] not in streamed:
+            is_alarming = filing["severity_score"] >= 4 and filing["trading_signal"] == "BEARISH"
+            yield filing | {"arrived_at": filing["polled_at"], "alert_count": int(is_alarming)}
+
+
 def understated(folder):
     scores = {r["event_type"]: r["severity_score"] for r in read_rows(folder, "event_taxonomy")}
     severity = {r["item_code"]: scores[r["event_type"]] for r in read_rows(folder, "item_codes")}

@@ -62,6 +62,7 @@ STATED_RESULTS = {
     scoring.unpack_scoring_calls: scoring_sql.UNPACKED_CALLS,
     scoring.merge_rescored_signals: scoring_sql.RESCORED_SIGNALS,
     scoring.relabel_gold: scoring_sql.RELABELLED_FEED,
+    scoring.signal_history: scoring_sql.SIGNAL_HISTORY,
     scoring.rescore_backlog: scoring_sql.RESCORE_BACKLOG,
     scoring.classifier_calibration: scoring_sql.CLASSIFIER_CALIBRATION,
     scoring.lexicon_gaps: scoring_sql.LEXICON_GAPS,
@@ -87,6 +88,7 @@ STATED_RESULTS = {
     companies.distress_exposure: companies_sql.DISTRESS_EXPOSURE,
     streams.land_stream_in_bronze: streams_sql.LANDED_RECORDS,
     streams.incremental_gold: streams_sql.FIRST_GOLD_PER_FILING,
+    streams.stream_score_filings: streams_sql.REPLIES_AFTER_SCORING,
     streams.stream_dedup: streams_sql.FIRST_RECORD_PER_FILING,
     streams.stream_dedup_horizon: streams_sql.ONE_RECORD_PER_HORIZON,
     streams.stream_signal_windows: streams_sql.SIGNAL_WINDOWS,

@@ -2,8 +2,10 @@
 
 import hashlib
 import random
+import re
 from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -18,6 +20,7 @@ from tests.support import (
     START,
     assert_same_rows,
     frame,
+    read_rows,
     record,
     run_each,
     stopped_at,
@@ -55,6 +58,42 @@ def test_feed_queries_agree_with_a_plain_xml_parser(spark, request, tables):
         outcome.result()
 
 
+@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir", "empty_dir"])
+def test_new_feed_filings_reach_the_record_stream_under_unused_ids(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    added = streams.feed_to_record_stream(spark, folder)
+    fixed, ids = added.drop("record_id"), values(added, "record_id")
+    expected = [[row[name] for name in fixed.columns] for row in feed_by_hand.relayed(folder)]
+    assert_same_rows(fixed.collect(), expected)
+    assert len(set(ids) - {row["record_id"] for row in read_rows(folder, "filings")}) == len(ids)
+
+
+def test_every_well_formed_prolog_and_prefix_is_read(spark, tmp_path):
+    # Made-up documents. The last one tries to read a local file.
+    (tmp_path / "secret").write_text("secret")
+    entry = "<entry><title>8-K - A (1) (Filer (agent))</title><id>accession-number=1</id></entry>"
+    page, by_entity = f"<feed>{entry}</feed>", f"<feed>{entry.replace('- A', '- &co;')}</feed>"
+    prefixed = re.sub("<(/?)", r"<\1a:", page).replace("<a:feed", '<a:feed xmlns:a="urn:a"')
+    documents = [
+        f'<?xml version="1.0"?><!-- a > b --><?style x?>\n<!DOCTYPE feed>{page}',
+        f"<!DOCTYPE feed [<!ELEMENT feed ANY><!-- it's ] --><!ENTITY odd ']>'>]>{page}",
+        f'<!DOCTYPE feed [<!ENTITY co "A">]>{by_entity}',
+        prefixed,
+        f'<!DOCTYPE feed [<!ENTITY co SYSTEM "{(tmp_path / "secret").as_uri()}">]>{by_entity}',
+    ]
+    stored = frame(spark, "feed_polls", [dict(poll_id=n, xml=x) for n, x in enumerate(documents)])
+    entries = feed.feed_entries(feed.parse_polls(stored))
+    assert values(entries, "poll_id", "company_name", "cik") == [(n, "A", "1") for n in range(4)]
+
+
+def test_an_unchanged_tracker_is_adopted_only_once(spark, lake, awkward_dir):
+    seen = Inputs(spark, awkward_dir).seen_filings
+    ingest.adopt_tracker_once(lake, seen)
+    with patch.object(ingest, "adopt_tracker", side_effect=AssertionError):
+        ingest.adopt_tracker_once(lake, seen)
+    assert lake.tracker.read().count() == seen.read().count()
+
+
 def test_damaged_documents_are_judged_as_a_plain_xml_parser_judges_them(spark):
     # A made-up document, corrupted on purpose in thousands of small ways. The declaration is
     # spared, and titles with markup inside are not compared: parsers differ on both.

@@ -1,9 +1,11 @@
 """Streams give the same result however they are cut into deliveries, stopped and restarted."""
 
+import os
 import time
 from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 from unittest.mock import patch
@@ -13,12 +15,23 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
-from filingpulse.plans import ingest, merge, publish, sentiment
+from filingpulse.operators.batch_scoring import Pacing
+from filingpulse.plans import ingest, merge, publish, rebuild, sentiment
 from filingpulse.queries import streams_sql
 from filingpulse.sources.inputs import Inputs
 from filingpulse.sources.lake import Lake
 from filingpulse.sources.table import Table
-from filingpulse.streaming import alerts, bursts, dedup, intake, medallion, replies, signals
+from filingpulse.streaming import (
+    alerts,
+    bursts,
+    dedup,
+    intake,
+    medallion,
+    relay,
+    replies,
+    scoring,
+    signals,
+)
 from filingpulse.streaming.runner import UNTIL_CAUGHT_UP
 from tests import feed_by_hand
 from tests.support import (
@@ -48,17 +61,18 @@ class Landing:
         self.lake = Lake(spark, str(self.folder / "lake"))
         self.inputs = Inputs(spark, str(self.folder))
 
-    def deliver(self, **tables):
+    def deliver(self, days_old=0, **tables):
         for name, rows in tables.items():
             target = self.folder / f"{name}.parquet"
             target.mkdir(parents=True, exist_ok=True)
-            pq.write_table(arrow_table(name, rows), target / f"{time.time_ns()}.parquet")
+            file = target / f"{time.time_ns()}.parquet"
+            pq.write_table(arrow_table(name, rows), file)
+            os.utime(file, (time.time() - days_old * 86_400,) * 2)
 
     def catch_up(self, job, **options):
         """Start ``job`` anew from its checkpoint and wait until it has handled all deliveries."""
         available = {
             "taxonomy": lambda: TAXONOMY,
-            "replies": lambda: self.inputs.sentiment_replies,
             "reply_stream": self.inputs.sentiment_replies.stream,
         }
         arguments = {name: available[name]() for name in JOBS[job].needs} | options
@@ -80,14 +94,16 @@ def stored(table):
 JOBS = {
     medallion.land_records: Job(stored(lambda lake: lake.bronze), streams_sql.LANDED_RECORDS),
     medallion.keep_gold_current: Job(
-        stored(lambda lake: lake.gold), streams_sql.FIRST_GOLD_PER_FILING, ("taxonomy", "replies")
+        stored(lambda lake: lake.gold),
+        streams_sql.FIRST_GOLD_PER_FILING,
+        ("reply_stream", "taxonomy"),
     ),
     dedup.deduplicate: Job(stored(dedup.unique_filings), streams_sql.FIRST_RECORD_PER_FILING),
     dedup.deduplicate_within: Job(
         stored(dedup.emitted_filings), streams_sql.ONE_RECORD_PER_HORIZON
     ),
     signals.count_signal_windows: Job(
-        stored(signals.signal_windows), streams_sql.SIGNAL_WINDOWS, ("replies",)
+        stored(signals.signal_windows), streams_sql.SIGNAL_WINDOWS, ("reply_stream",)
     ),
     signals.summarise_signals: Job(
         stored(signals.signal_summary),
@@ -95,16 +111,16 @@ JOBS = {
         ("reply_stream", "taxonomy"),
     ),
     alerts.raise_watchlist_alerts: Job(
-        stored(alerts.watchlist_alerts), streams_sql.WATCHLIST_ALERTS, ("taxonomy", "replies")
+        stored(alerts.watchlist_alerts), streams_sql.WATCHLIST_ALERTS, ("reply_stream", "taxonomy")
     ),
     signals.track_company_states: Job(
-        stored(signals.company_states), streams_sql.COMPANY_STATES, ("replies",)
+        stored(signals.company_states), streams_sql.COMPANY_STATES, ("reply_stream",)
     ),
     replies.join_replies: Job(
         replies.joined_records, streams_sql.RECORDS_WITH_TIMELY_REPLIES, ("reply_stream",)
     ),
     bursts.detect_bursts: Job(bursts.filing_bursts, streams_sql.FILING_BURSTS, ("taxonomy",)),
-    intake.count_intake: Job(intake.intake_rates, streams_sql.INTAKE_RATES, ("taxonomy",)),
+    intake.count_intake: Job(stored(intake.intake_rates), streams_sql.INTAKE_RATES, ("taxonomy",)),
 }
 
 
@@ -113,11 +129,12 @@ def landing(spark, tmp_path):
     return Landing(spark, tmp_path)
 
 
-@pytest.fixture(scope="module")
-def interrupted_runs(spark, awkward_dir, tmp_path_factory):
+@pytest.fixture(scope="module", params=["replies overtake", "replies come last"])
+def interrupted_runs(request, spark, awkward_dir, tmp_path_factory):
     """Each job's result after three deliveries, of which the second is stored but not committed.
 
-    The cuts fall between two copies of a record, and the replies first lag and then run ahead.
+    The cuts fall between two copies of a record, and the last delivery is dated a year back. Either
+    the replies first lag and then run ahead, or each follows all records and the last come alone.
     """
     records = sorted(
         read_rows(awkward_dir, "filings"), key=lambda row: (row["arrived_at"], row["record_id"])
@@ -126,6 +143,14 @@ def interrupted_runs(spark, awkward_dir, tmp_path_factory):
     copies = [n for n in range(1, len(records)) if records[n] == records[n - 1]]
     first_cut, second_cut = copies[len(copies) // 3], copies[2 * len(copies) // 3]
     folder, to_stop = tmp_path_factory.mktemp("streams"), set()
+    if request.param == "replies overtake":
+        record_cuts, reply_cuts = (0, first_cut, second_cut, None), (0, 10, len(answers), None)
+    else:
+        record_cuts, reply_cuts = (0, len(records), len(records), None), (0, 0, 60, None)
+    first, second, third = (
+        {"filings": records[slice(*filed)], "sentiment_replies": answers[slice(*replied)]}
+        for filed, replied in zip(pairwise(record_cuts), pairwise(reply_cuts))
+    )
     foreach_batch = DataStreamWriter.foreachBatch
 
     def stop_once(writer, store):
@@ -139,14 +164,13 @@ def interrupted_runs(spark, awkward_dir, tmp_path_factory):
 
     def run(job, session):
         landing = Landing(session, folder / job.__name__)
-        early = 10 if "reply_stream" in JOBS[job].needs else len(answers)
-        landing.deliver(filings=records[:first_cut], sentiment_replies=answers[:early])
+        landing.deliver(**first)
         landing.catch_up(job)
-        landing.deliver(filings=records[first_cut:second_cut], sentiment_replies=answers[early:])
+        landing.deliver(**second)
         to_stop.add(session)
         with pytest.raises(StreamingQueryException, match="stopped by the test"):
             landing.catch_up(job)
-        landing.deliver(filings=records[second_cut:])
+        landing.deliver(days_old=365, **{name: rows for name, rows in third.items() if rows})
         return landing.catch_up(job).collect()
 
     with patch.object(DataStreamWriter, "foreachBatch", stop_once):
@@ -206,9 +230,12 @@ def test_the_feed_stream_survives_a_stop_and_ignores_replayed_polls(landing, awk
     catch_up()
 
     filings = feed_by_hand.first_listings(awkward_dir)
-    expected = sorted((row["filing_id"], row["cik"]) for row in filings)
-    for table in (lake.bronze, lake.silver, lake.gold):
-        assert values(table.read(), "filing_id", "cik") == expected
+    dated = list(filter(feed_by_hand.has_period, filings))
+    undated = [row for row in filings if row not in dated]
+    tables = lake.bronze, lake.silver, lake.gold, medallion.rejected_records(lake)
+    for table, rows in zip(tables, (filings, dated, dated, undated)):
+        expected = sorted((row["filing_id"], row["cik"]) for row in rows)
+        assert values(table.read(), "filing_id", "cik") == expected != []
     broken = [row["poll_id"] for row in feed_by_hand.health(awkward_dir) if row["status"] != "OK"]
     assert values(ingest.unreadable_polls(lake).read(), "poll_id") == sorted(broken)
 
@@ -235,19 +262,104 @@ def test_a_filing_counts_as_neutral_until_its_reply_moves_it(landing):
     assert values(summary, *columns) == [("BEARISH", "IMMEDIATE_REVIEW", 1, 80)]
 
 
-def test_an_alert_is_raised_when_the_reply_trails_its_record(landing):
-    patience = timedelta(hours=5)
-    severe = [(0, "given up"), (10, "bad"), (11, "fine"), (12, "open")]
+def test_a_replayed_file_repeats_no_record_however_old_it_is(landing):
+    old = [record(1, "a"), record(2, "a"), record(400, "b")]
+    for delivery in (old, old + [record(401, "a")]):
+        landing.deliver(filings=delivery)
+        emitted = landing.catch_up(dedup.deduplicate_within)
+    assert values(emitted, "record_id") == [1, 400, 401]
+
+
+def test_a_reply_sixty_days_late_raises_its_alert_without_reading_history(landing):
+    severe = [(0, "old"), (24 * 30, "between"), (24 * 60, "new"), (24 * 60 + 1, "fine")]
     records = [record(*row, event_type="BANKRUPTCY") for row in severe]
-    landing.deliver(filings=records, sentiment_replies=[])
-    assert landing.catch_up(alerts.raise_watchlist_alerts, patience=patience).isEmpty()
+    landing.deliver(filings=records, sentiment_replies=[reply("ahead", "NEGATIVE")])
+    assert landing.catch_up(alerts.raise_watchlist_alerts).isEmpty()
+
+    # Corrupted on purpose: neither earlier replies nor the other days' records may be read again.
+    history = ["sentiment_replies.parquet", "lake/state/unanswered/*/day=2026-04-01"]
+    for folder in history:
+        [file] = landing.folder.glob(f"{folder}/*.parquet")
+        file.write_text("unreadable")
+    answers = [reply("old", "NEGATIVE"), reply("new", "NEGATIVE"), reply("fine", "NEUTRAL")]
+    landing.deliver(sentiment_replies=answers)
+    assert values(landing.catch_up(alerts.raise_watchlist_alerts), "filing_id") == ["new", "old"]
+
+    landing.deliver(filings=[record(2000, "ahead", event_type="BANKRUPTCY"), *records[:1]])
+    landing.deliver(sentiment_replies=answers)
+    raised = landing.catch_up(alerts.raise_watchlist_alerts)
+    assert values(raised, "filing_id") == ["ahead", "new", "old"]
+
+
+def test_the_stream_adds_no_filing_that_a_rebuild_put_into_gold(spark, landing):
+    lake, rows = landing.lake, [record(n, name) for n, name in enumerate("abcd")]
+    for known in (1, 3):
+        rebuild.rebuild_silver_from_records(lake, TAXONOMY, frame(spark, "filings", rows[:known]))
+        rebuild.rebuild_gold(lake, sentiment.from_lexicon(TAXONOMY, LEXICON))
+        landing.deliver(filings=rows[: known + 1], sentiment_replies=[])
+        gold = landing.catch_up(medallion.keep_gold_current)
+        assert values(gold, "filing_id") == list("abcd"[: known + 1])
+    assert lake.silver.read().count() == 4
+
+
+def test_a_bankruptcy_in_the_feed_raises_one_alert_across_stops(landing):
+    lake, inputs = landing.lake, landing.inputs
+    entry = (
+        "<entry><title>8-K - Acme (7) (Filer)</title><summary>Item 1.03</summary>"
+        "<id>accession-number={}</id></entry>"
+    )
+
+    def catch_up():
+        polls, others = inputs.feed_polls.stream(), inputs.filings.stream()
+        relay.relay_feed(lake, polls, others, ITEM_CODES, UNTIL_CAUGHT_UP).awaitTermination()
+        streams = lake.feed_records.stream(), lake.model_replies.stream()
+        scorer = LEXICON.scorer(), Pacing(pause_seconds=0)
+        scoring.score_filings(lake, *streams, TAXONOMY, *scorer, UNTIL_CAUGHT_UP).awaitTermination()
+        alerts.raise_watchlist_alerts(lake, *streams, TAXONOMY, UNTIL_CAUGHT_UP).awaitTermination()
+
+    def poll(poll_id, numbers):
+        xml = f"<feed>{''.join(map(entry.format, numbers))}</feed>"
+        return dict(poll_id=poll_id, feed_id=1, polled_at=START, xml=xml)
+
+    landing.deliver(feed_polls=[poll(1, "a")], filings=[record(-1, "other")])
+    for stop in (lake.tracker, lake.model_replies):
+        with stopped_at(Table, "append", lambda table, _: table == stop, stop != lake.tracker):
+            catch_up()
+    landing.deliver(feed_polls=[poll(1, "a"), poll(2, "ab")])
+    catch_up()
+
+    filings = values(lake.feed_records.read(), "filing_id")
+    assert len(filings) == len(set(values(lake.feed_records.read(), "record_id")) - {-1}) == 2
+    for table in (lake.bronze, lake.model_replies, alerts.watchlist_alerts(lake)):
+        assert values(table.read(), "filing_id") == filings
+
 
-    answers = [reply("given up", "NEGATIVE"), reply("bad", "NEGATIVE"), reply("fine", "NEUTRAL")]
-    landing.deliver(filings=[record(13, "unrelated")], sentiment_replies=answers)
-    raised = landing.catch_up(alerts.raise_watchlist_alerts, patience=patience)
+def test_a_failed_call_stores_failed_replies_and_no_filing_is_sent_twice(landing, tmp_path):
+    lake, inputs, sent = landing.lake, landing.inputs, tmp_path / "sent"
+
+    def scorer(texts):
+        name = texts[0].split()[-1].rstrip(".")
+        with sent.open("a") as log:
+            print(name, file=log)
+        return {"short": [], "fine": [("MIXED", {"mixed": 0.7})]}[name]
+
+    rows = [record(n, x, company_name=x) for n, x in enumerate(["fine", "short", "down", "known"])]
+    rows = [row | {"event_type": "UNLISTED"} for row in rows]
+    landing.deliver(sentiment_replies=[reply("known", "POSITIVE"), reply("fine", None)])
+    for _ in range(2):
+        landing.deliver(filings=rows)
+        streams, pacing = (inputs.filings.stream(), inputs.sentiment_replies.stream()), Pacing(1, 0)
+        job = scoring.score_filings(lake, *streams, TAXONOMY, scorer, pacing, UNTIL_CAUGHT_UP)
+        job.awaitTermination()
 
-    assert values(raised, "filing_id", "recommended_action") == [("bad", "IMMEDIATE_REVIEW")]
-    assert values(alerts.undecided_alerts(landing.lake).read(), "filing_id") == ["open"]
+    assert sorted(sent.read_text().split()) == ["down", "fine", "short"]
+    store = scoring.reply_store(lake, inputs.sentiment_replies.read())
+    assert values(store, "filing_id", "label", "error_code", "newly_scored") == [
+        ("down", None, "KeyError", True),
+        ("fine", "MIXED", None, True),
+        ("known", "POSITIVE", None, False),
+        ("short", None, "SHORT", True),
+    ]
 
 
 def test_only_rows_that_can_still_match_are_held(landing):
@@ -275,6 +387,7 @@ def test_a_burst_spans_a_restart_and_a_closed_one_is_let_go(landing):
 
     assert values(found) == [("0000000001", START, START + timedelta(hours=145), 3, 5)]
     assert values(bursts.open_bursts(landing.lake).read(), "cik") == ["0000000001"]
+    assert values(bursts.closed_bursts(landing.lake).read(), "cik") == ["quiet"]
 
 
 def test_a_running_stream_picks_up_new_deliveries(spark, landing):
