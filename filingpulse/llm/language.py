@@ -167,7 +167,8 @@ def fit_language_model(
         F.col(language).cast("string").alias("language"), valid_text(text).alias("text")
     ).where(F.col("text").rlike(_LETTER))
     drawn = sample_per_stratum(labelled, "language", texts_per_language, MAX_LANGUAGES, seed)
-    length = F.expr(f"{texts_per_language * passage_bytes} div count(*) OVER (PARTITION BY language)")
+    sample_bytes = texts_per_language * passage_bytes
+    length = F.expr(f"{sample_bytes} div count(*) OVER (PARTITION BY language)")
 
     def passages(texts: pa.Array, lengths: pa.Array) -> Columns:
         cut = []

@@ -71,7 +71,8 @@ class PieceModel:
         if (scores == np.round(scores)).all():
             scores = -np.log(np.argsort(np.argsort(-scores, kind="stable")) + _RANK_OFFSET)
         spelled = (file.id_to_piece(i).replace("▁", " ").encode() for i in ids)
-        return cls.of({s: score for i, s, score in zip(ids, spelled, scores) if not file.is_byte(i)})
+        listed = zip(ids, spelled, scores)
+        return cls.of({piece: score for i, piece, score in listed if not file.is_byte(i)})
 
 
 class Lattice:

@@ -18,13 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filingpulse.llm.arrays import keep_where, list_array, owners_of, stretches, sum_each
-from filingpulse.llm.batches import (
-    Columns,
-    map_chunks,
-    sum_over_rows,
-    valid_text,
-    with_computed,
-)
+from filingpulse.llm.batches import Columns, map_chunks, sum_over_rows, valid_text, with_computed
 from filingpulse.llm.lattice import Lattice, PieceModel
 from filingpulse.llm.texts import Spans, Texts
 from filingpulse.sources.table import stored_copy
@@ -132,7 +126,8 @@ def _score_words(counts: WordCounts, model: PieceModel) -> DataFrame:
         parts = [Lattice(words[part], model).log_likelihoods() for part in _lattice_sized(words)]
         return [np.concatenate(parts)]
 
-    scored = with_computed(counts.words, likelihoods, ["word"], "log_likelihood double", _CHUNK_BYTES)
+    result = "log_likelihood double"
+    scored = with_computed(counts.words, likelihoods, ["word"], result, _CHUNK_BYTES)
     terms = "double(count > 0) AS n_known", "log10(count + 1) AS log_counts", "log_likelihood"
     return stored_copy(scored.selectExpr("key", "occurrences", *terms))[0]
 
@@ -157,9 +152,10 @@ def _sum_over_words(docs: DataFrame, scored: DataFrame, least_occurrences: int)
         places = pc.fill_null(pc.index_in(keys, value_set=table["key"]), -1).to_numpy()
         found, bounds = keep_where(places, words.bounds, places >= 0)
         sums = (sum_each(table[name].to_numpy()[found], bounds) for name in _SUMS)
-        return [(ids, words.counts(), list_array(*keep_where(keys, words.bounds, places < 0)), *sums)]
+        rare = list_array(*keep_where(keys, words.bounds, places < 0))
+        return [(ids, words.counts(), rare, *sums)]
 
-    results = ", ".join(["id long, n_words long, rare array<long>", *(f"{x} double" for x in _SUMS)])
+    results = "id long, n_words long, rare array<long>" + "".join(f", {x} double" for x in _SUMS)
     begun = map_chunks(docs, sum_frequent, results, _CHUNK_BYTES)
     # Once stored, the serial number tells rows apart even if their ids are null or repeat.
     begun, _ = stored_copy(begun.withColumn("serial", F.monotonically_increasing_id()))

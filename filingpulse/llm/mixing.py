@@ -95,7 +95,8 @@ def _quotas(draws: DataFrame, mix: Mix) -> DataFrame:
     schema, rows = arrow_schema(_QUOTAS), []
     for number, ((source, size), target) in enumerate(zip(totals, targets)):
         epochs, rest = divmod(target, size or 1)
-        rows.append(dict(zip(schema.names, (source, number, size, float(target), epochs, float(rest)))))
+        quota = source, number, size, float(target), epochs, float(rest)
+        rows.append(dict(zip(schema.names, quota)))
     return draws.sparkSession.createDataFrame(pa.Table.from_pylist(rows, schema), _QUOTAS)
 
 

@@ -89,7 +89,7 @@ def similar_documents(
     with one id the least text counts.
     """
     if not 0 < similarity <= 1 or shingle_words < 1:
-        raise ValueError("The similarity must be above 0 and at most 1, and a shingle needs a word.")
+        raise ValueError("The similarity must be above 0 and at most 1; a shingle needs a word.")
     threshold = Fraction(similarity).limit_denominator(1_000_000)
     named = docs.select(F.col(id_column).cast("long").alias("id"), valid_text(text).alias("text"))
     texts = one_row_per_key(named.where("id IS NOT NULL"), "id")

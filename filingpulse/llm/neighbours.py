@@ -49,7 +49,7 @@ class InvertedFiles:
         self._starts = bounds_of(self._counts)
 
     def footrule(self, prefix: np.ndarray) -> np.ndarray:
-        """Each row's footrule distance to ``prefix``; a missing pivot counts as just past its end."""
+        """Each row's footrule distance to ``prefix``; a missing pivot lies just past its end."""
         counts = self._counts[prefix]
         postings = ranges(self._starts[prefix], counts)
         later = np.maximum(self._places[postings], np.repeat(np.arange(self._length), counts))
@@ -109,7 +109,8 @@ class _Shard:
         found = []
         for query, prefix in enumerate(as_matrix(queries["nearest"], np.int16)):
             waiting = self._ids != ids[query] if skip_own else np.ones(len(self._ids), bool)
-            found.append(self._rerank(vectors, query, self._files.footrule(prefix), waiting, k, depth))
+            footrule = self._files.footrule(prefix)
+            found.append(self._rerank(vectors, query, footrule, waiting, k, depth))
         rows, scores = map(np.concatenate, zip(*found))
         return np.repeat(ids, [len(best) for best, _ in found]), self._ids[rows], scores
 

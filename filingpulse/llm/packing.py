@@ -2,7 +2,7 @@
 
 Only documents longer than a sequence are cut (Ding et al., "Fewer Truncations Improve Language
 Modeling"). The pieces are taken longest first, and each goes into the open sequence with the least
-room that still holds it. A segment tree over the amounts of room finds that one in logarithmic time.
+room that still holds it. A segment tree over the amounts of room finds it in logarithmic time.
 
 Pieces are dealt by a hash into pools that are packed in parallel. Every pool gets the same mix of
 lengths, so this costs about one partly filled sequence per pool.
@@ -41,7 +41,7 @@ class BestFit:
         self._tree = bytearray(2 * self._leaves)
 
     def place(self, length: int) -> tuple[int, int]:
-        """Put an item into the tightest bin, or a new one; gives its number and the offset in it."""
+        """Put an item into the tightest bin, or a new one; gives that bin and the offset in it."""
         if not 0 < length <= self._capacity:
             raise ValueError(f"A piece of {length} tokens does not fit {self._capacity}.")
         room = self._least_room(length)
@@ -119,7 +119,7 @@ def pools_for(docs: DataFrame) -> int:
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, pools: int) -> DataFrame:
-    """Add a ``sequence_id`` and a gapless ``offset`` to rows with a ``length`` of 1 to ``capacity``.
+    """Add ``sequence_id`` and a gapless ``offset`` to rows whose ``length`` is 1 to ``capacity``.
 
     Any other length fails the job. Pieces of one length are taken in the order of a hash of all
     their columns, so reruns agree. Spark sorts each pool and Python holds only its open sequences.
@@ -165,9 +165,10 @@ def pack_documents(
 
 
 def assemble_sequences(packed: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """One row per sequence: its ``token_ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per sequence: its ``token_ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     piece = F.struct("offset", F.col(id_column).alias("id"), "token_ids")
-    gathered = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+    in_order = F.sort_array(F.collect_list(piece))
+    gathered = packed.groupBy("sequence_id").agg(in_order.alias("pieces"))
     return gathered.select(
         "sequence_id",
         F.aggregate("pieces.token_ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("token_ids"),

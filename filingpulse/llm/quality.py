@@ -157,7 +157,7 @@ def fit_quality_model(
 
 
 def with_quality_score(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
-    """Add ``quality_score``, from 0 to 1, from the text alone. A null text scores as an empty one."""
+    """Add ``quality_score``, from 0 to 1, from the text alone. A null text counts as empty."""
     return with_computed(
         docs, lambda texts: [model.score(texts)], [valid_text(text)], "quality_score double"
     )

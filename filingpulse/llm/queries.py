@@ -119,9 +119,8 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
         sharding.text_bytes().alias("size"),
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
     )
-    return sharding.assign_shards(docs, shards=8).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    place = "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    return sharding.assign_shards(docs, shards=8).selectExpr("doc_id", "size", "text_crc32", *place)
 
 
 def duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:

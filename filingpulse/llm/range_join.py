@@ -35,7 +35,7 @@ _TILE = ("cell_key", "resident_block", "partner_block")
 def place_in_cells(
     unit: np.ndarray, pivots: np.ndarray, cell_counts: np.ndarray, min_cosine: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each vector's home among its first ``cell_counts`` pivots, and a mask of the cells it is in."""
+    """Each vector's home among its first ``cell_counts`` pivots, and a mask of all its cells."""
     pivots = pivots[: cell_counts.max()]
     nearness = np.where(np.arange(len(pivots)) < cell_counts[:, None], unit @ pivots.T, -np.inf)
     homes = nearness.argmax(axis=1)

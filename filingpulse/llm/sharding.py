@@ -106,8 +106,9 @@ def assign_shards(
     digest = F.coalesce(F.unhex(F.md5(F.col(group).cast("string"))), F.lit(b""))
     # A large group's rows are numbered in many parts, not in one task.
     part = F.struct(digest.alias("group"), salt(id_column).alias("salt"))
+    load = F.greatest(F.col(size).cast("long"), F.lit(0))
     parts, _ = stored_copy(
-        rows.select(part.alias("part"), F.greatest(F.col(size).cast("long"), F.lit(0)).alias("size"))
+        rows.select(part.alias("part"), load.alias("size"))
         .groupBy("part.group", "part.salt")
         .agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
     )

@@ -93,8 +93,8 @@ def _build_groups(members: DataFrame) -> DataFrame:
         holds[owners_of(byte_bounds // 8), places] = True
         ids, sizes = rows["id"].to_numpy(), np.diff(byte_bounds) // 8
         lists = (matrix_rows(values[None]) for values in (ids, rows["copies"].to_numpy(), union))
-        columns = [[ids.min()], [sizes.min()], [sizes.max()], *lists, [np.packbits(holds).tobytes()]]
-        return pa.table(columns, schema=schema)
+        bits = np.packbits(holds).tobytes()
+        return pa.table([[ids.min()], [sizes.min()], [sizes.max()], *lists, [bits]], schema=schema)
 
     return stored_copy(members.groupBy("anchor", "part").applyInArrow(build, _GROUP))[0]
 

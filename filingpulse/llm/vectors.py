@@ -14,7 +14,7 @@ from filingpulse.llm.sampling import sample_rows
 def usable_vectors(rows: DataFrame, dimension: int | None = None) -> tuple[DataFrame, int]:
     """The rows with an ``id`` and a finite, non-zero ``vector`` of one length, and their number.
 
-    The length is ``dimension``, or else the most frequent one; the shorter of equally frequent ones.
+    The length is ``dimension``, or else the most frequent one; on a tie, the shorter.
     """
     is_finite = F.forall("vector", lambda component: F.abs(component) < float("inf"))
     is_non_zero = F.exists("vector", lambda component: component != 0)

@@ -74,7 +74,9 @@ def test_the_range_join_is_exact_across_cells_and_tiles(spark, dimension, min_co
     vectors[::3] = vectors[0] + 0.1 * vectors[::3]
     vectors[::10] = vectors[1]
     rows = embeddings(spark, zip(range(900), vectors.tolist(), labels.tolist()))
-    found = range_join.near_duplicate_vectors(rows, min_cosine, "label", cell_rows=30, block_rows=90)
+    found = range_join.near_duplicate_vectors(
+        rows, min_cosine, "label", cell_rows=30, block_rows=90
+    )
 
     linked = (cosines(vectors) >= min_cosine) & (labels == labels[:, None])
     expected = links_and_components(range(900), linked)

@@ -28,14 +28,16 @@ def phrases_by_search(text, sample):
     st.lists(st.tuples(st.text("abc ", min_size=1), st.integers(1, 150)), min_size=1, max_size=4),
 )
 def test_the_automaton_finds_the_longest_phrases(sample, repeated):
-    texts, samples = [(text * times).encode() for text, times in repeated], [sample.encode(), b"cab"]
+    texts = [(text * times).encode() for text, times in repeated]
+    samples = [sample.encode(), b"cab"]
     expected = [[phrases_by_search(text, sample) for sample in samples] for text in texts]
     assert language.count_phrases(texts, samples).tolist() == expected
 
 
 def test_short_texts_are_identified_and_odd_ones_defined(spark):
     rng = random.Random(3)
-    training = [(n, prose(rng, 80, name), name) for n, name in enumerate(["aa"] * 50 + [*SYLLABLES])]
+    names = ["aa"] * 50 + [*SYLLABLES]
+    training = [(n, prose(rng, 80, name), name) for n, name in enumerate(names)]
     unusable = [(*row, "zz") for row in odd_rows()[:3]] + odd_rows()
     model = language.fit_language_model(documents(spark, training + unusable), texts_per_language=8)
     assert list(model.samples) == list(SYLLABLES)
@@ -73,5 +75,6 @@ def test_a_tie_goes_to_the_first_name_and_no_language_gives_und(spark):
 def test_held_out_documents_get_their_language(spark, sample_dir):
     given = {row["doc_id"]: row["lang"] for row in read_rows(sample_dir, "documents")}
     found = queries.document_languages(spark, sample_dir).collect()
-    assert all(row.held_out == (fold_of(row.doc_id, 3) == 1) and 0 <= row.score <= 1 for row in found)
+    assert all(row.held_out == (fold_of(row.doc_id, 3) == 1) for row in found)
+    assert all(0 <= row.score <= 1 for row in found)
     assert np.mean([row.lang_pred == given[row.doc_id] for row in found if row.held_out]) >= 0.99

@@ -15,7 +15,8 @@ from filingpulse.llm.tokens import tokenizer_file
 from tests.llm.corpus import corpus_sql, documents, fold_of, odd_rows, prose, words_of
 from tests.support import assert_same_rows, read_rows, values
 
-SCORES = {b" ": -2, b"a": -2, b"k": -3, b" k": -1.5, b"ka": -1, b" ka": -2.5, b"aka": -4, b"\xc3\xa9": -3}
+SCORES = {b" ": -2, b"a": -2, b"k": -3, b" k": -1.5, b"ka": -1, b" ka": -2.5, b"aka": -4}
+SCORES["é".encode()] = -3
 MODEL = PieceModel.of(SCORES)
 PIECES = list(dict.fromkeys([*(bytes([byte]) for byte in range(256)), *SCORES]))
 
@@ -47,7 +48,8 @@ def test_the_recursions_sum_over_all_segmentations():
 def test_a_vocabulary_of_ranks_becomes_a_distribution():
     model = PieceModel.load(tokenizer_file(queries.SCORING_VOCABULARY))
     assert np.exp(model.log_probabilities).sum() == pytest.approx(1)
-    common, rare, unlisted = Lattice(pa.array(["the", "qzx", "\U000e0041"]), model).log_likelihoods()
+    words = pa.array(["the", "qzx", "\U000e0041"])
+    common, rare, unlisted = Lattice(words, model).log_likelihoods()
     assert 0 > common > rare > unlisted > -math.inf
 
 
@@ -88,7 +90,8 @@ def test_without_training_texts_the_vocabularys_own_scores_stand(spark):
     counts = likelihood.count_words(docs, training=F.lit(False))
     model = likelihood.adapt_model(MODEL, counts)
     assert model.log_probabilities == pytest.approx(MODEL.log_probabilities)
-    assert values(likelihood.score_documents(docs, counts, model).drop("score")) == [(1, 3, 0, 0, 0)]
+    scores = likelihood.score_documents(docs, counts, model)
+    assert values(scores.drop("score")) == [(1, 3, 0, 0, 0)]
 
 
 def test_the_sample_baseline_is_the_one_that_sql_states(spark, sample_dir):

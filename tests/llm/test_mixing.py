@@ -1,7 +1,6 @@
 """Targets, epochs and the weighted draw, against a plain loop."""
 
 import random
-from collections import Counter
 from fractions import Fraction
 from itertools import groupby
 
@@ -67,12 +66,13 @@ def test_documents_are_taken_in_the_order_of_their_keys_after_complete_epochs(sp
 
 
 def test_odd_rows_are_mixed_and_a_source_without_weight_is_left_out(spark):
-    rows = [(1, "", "", "a"), (1, "", "", "a"), (None, "", "", "a"), (2, "", "", "b"), (3, "", "", "c")]
+    rows = [(doc_id, "", "", source) for doc_id, source in zip([1, 1, None, 2, 3], "aaabc")]
     docs = documents(spark, rows).selectExpr(
         "*", "if(source = 'c', NULL, 5) AS size", "double(if(doc_id = 1, 'NaN', NULL)) AS quality"
     )
     mixed = mixing.mix_sources(docs, mixing.Mix({"a": 1, "c": 1}, budget=1.5))
-    assert values(mixed, "doc_id", "epoch") == [(1, 0), (1, 0), (1, 1), (1, 1), (None, 0), (None, 1)]
+    twice_each = [(1, 0), (1, 0), (1, 1), (1, 1), (None, 0), (None, 1)]
+    assert values(mixed, "doc_id", "epoch") == twice_each
     assert_extras_kept(mixed.collect())
 
 

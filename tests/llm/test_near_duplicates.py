@@ -22,7 +22,7 @@ from tests.support import assert_same_rows, values
 
 
 def tangled_texts():
-    """Chains of edits, a crowd of near copies, a shared passage, and texts of few distinct words."""
+    """Chains of edits, a crowd of near copies, a shared passage, and texts of two words only."""
     rng, texts = random.Random(6), []
 
     def edited(words):

@@ -23,9 +23,9 @@ def piece_ids(rows, capacity):
     """Each piece as id, number and token ids, straight from the tokenizer."""
     tokenizer = Tokenizer.from_file(tokens.tokenizer_file(queries.PACKING_TOKENIZER))
     for doc_id, text in rows:
-        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
         for start in range(0, len(ids), capacity):
-            yield doc_id, start // capacity, np.array(ids[start : start + capacity], "<u4").tobytes()
+            yield doc_id, start // capacity, ids[start : start + capacity].tobytes()
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -36,7 +36,7 @@ def encoders(request):
 
 @settings(deadline=None, database=None, max_examples=400)
 @given(texts=st.lists(st.lists(st.sampled_from(PIECES)).map("".join) | st.text(), min_size=1))
-@example(texts=["İ. \u0958, <|ENDOFTEXT|>a"])
+@example(texts=["İ. \u0958, <|ENDOFTEXT|>a", *(f"{chr(n)}a{chr(n)}. {chr(n)}" for n in range(600))])
 def test_remembered_words_give_the_tokenizers_own_ids(encoders, texts):
     encoder, tokenizer = encoders
     ids, bounds = encoder.encode(pa.array(texts))

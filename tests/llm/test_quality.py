@@ -16,7 +16,8 @@ def labelled(count):
     """Prose with label 1, and shouted or stuttered junk with label 0."""
     rng = random.Random(1)
     styles = [str, str, lambda text: text.upper().replace(" ", "!! "), lambda text: text[:9] * 40]
-    return [(n, styles[n % 4](prose(rng, rng.randint(20, 200))), int(n % 4 < 2)) for n in range(count)]
+    texts = (styles[n % 4](prose(rng, rng.randint(20, 200))) for n in range(count))
+    return [(n, text, int(n % 4 < 2)) for n, text in enumerate(texts)]
 
 
 def fit(spark, rows, **options):

@@ -55,7 +55,8 @@ def test_pools_make_up_for_a_large_group(spark, pool_groups):
     found = sharding.assign_shards(rows, 4, pool_groups=pool_groups).collect()
     assert_lawful(found, 4, lambda row: row.text)
     sizes = [row.size for row in found]
-    assert len(found) == 6000 and spread(sizes, [row.shard for row in found], 4) < sum(sizes) / 20_000
+    assert len(found) == 6000
+    assert spread(sizes, [row.shard for row in found], 4) < sum(sizes) / 20_000
 
 
 def test_odd_rows_are_sharded_and_come_back_from_the_files(spark, tmp_path):

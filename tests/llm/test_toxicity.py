@@ -71,7 +71,9 @@ def test_plain_flags_are_graded_by_their_insults(spark):
     assert values(assessed, "doc_id", "grade") == [(0, 0), (1, 1), (9, 2)]
 
 
-@pytest.mark.parametrize(("grades", "result"), [([], (0, 0, 0)), ([0], (0, 0, 0)), ([2], (2, 2, 1))])
+@pytest.mark.parametrize(
+    ("grades", "result"), [([], (0, 0, 0)), ([0], (0, 0, 0)), ([2], (2, 2, 1))]
+)
 def test_with_fewer_than_two_grades_all_texts_get_the_one_seen(spark, grades, result):
     model = fit(spark, [(n, "some text", grade) for n, grade in enumerate(grades)])
     assessed = toxicity.with_toxicity(documents(spark, [(1, "other"), (2, None)]), model)
