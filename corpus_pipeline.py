@@ -23,7 +23,7 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def _wrapped(docs: DataFrame, *inputs: str) -> DataFrame:
-    """Some ``inputs``, and each whole ``row`` where an operator's results cannot replace a column."""
+    """Some ``inputs``, and each whole ``row`` where no result can replace its columns."""
     return docs.select(F.struct("*").alias("row"), *inputs)
 
 
@@ -37,7 +37,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the texts that the classifier of the table ``labels`` accepts; all, if none has a label."""
+    """Keep the texts that a classifier of the table ``labels`` accepts; all if none has one."""
     model = quality.fit_quality_model(docs, queries.read_table(spark, sf_dir, "labels"))
     judged = quality.with_quality_score(_wrapped(docs, "text"), model)
     return judged.where(F.col("quality_score") >= queries.MIN_QUALITY).select("row.*")
