@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import struct
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -16,6 +18,8 @@ TOKEN = np.dtype("<u4")
 
 _MAX_CACHED_WORDS = 500_000
 _MAX_CACHED_LENGTH = 40
+# Beyond Latin-1, normalising a letter can give combining marks, which the tokenizer splits off.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _CLOSING_MARKS = ".,;:!?*#$%&)"
 _PROBE = "The the THE\tquick,  (Brown)\n\nfox's 12 3.5! end. End...\r\nété?! Éa a*** "
 
@@ -27,21 +31,46 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+class _Memo(dict):
+    """The packed ids of short strings. Frequent ones come early, so a full memo stays as is."""
+
+    def __init__(self, ids_of: Callable[[str], list[int]]) -> None:
+        super().__init__()
+        self._ids_of = ids_of
+
+    def __missing__(self, string: str) -> bytes:
+        ids = self._ids_of(string)
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(self) < _MAX_CACHED_WORDS and len(string) <= _MAX_CACHED_LENGTH:
+            self[string] = packed
+        return packed
+
+    def look_up(self, strings: pa.Array) -> pa.Array:
+        numbered = strings.dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
+        return pa.array(list(map(self.__getitem__, distinct)), pa.binary()).take(numbered.indices)
+
+
 class Encoder:
     """Encodes texts without adding special tokens.
 
-    Some tokenizers ignore case and white space and never merge a word with the marks after it. For
-    those, a text's ids are its words' ids in a row, and remembering the frequent words saves most
-    of the work. Whether a tokenizer is of that kind is tried out; any other gets whole texts.
+    Some tokenizers ignore case and white space and never merge letters with the marks after them.
+    For those, a text's ids are its words' ids in a row, so frequent words are remembered, and plain
+    ones skip the normaliser. Whether a tokenizer is of that kind is tried out; any other gets
+    whole texts.
     """
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        by_word, _ = self._encode_by_word(pa.array([_PROBE]))
-        self._splits_into_words = by_word.tobytes() == self._encode_each([_PROBE])[0]
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._anything = _Memo(lambda text: tokenizer.encode(text, add_special_tokens=False).ids)
+        self._splits_into_words = False
+        if tokenizer.normalizer is not None and tokenizer.pre_tokenizer is not None:
+            spelling, model = _spelling_of_letters(tokenizer), tokenizer.model
+            self._letters = _Memo(lambda x: [t.id for t in model.tokenize(x.translate(spelling))])
+            by_word, _ = self._encode_by_word(pa.array([_PROBE]))
+            self._splits_into_words = by_word.tobytes() == self._anything[_PROBE]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in a row, and the bounds of each. A null text has none."""
@@ -49,42 +78,28 @@ class Encoder:
         if self._splits_into_words:
             data, bounds = self._encode_by_word(texts)
         else:
-            data, bounds = flat_bytes(pa.array(self._encode_each(texts.to_pylist()), pa.binary()))
+            data, bounds = flat_bytes(self._anything.look_up(texts))
         return data.view(TOKEN), bounds // TOKEN.itemsize
 
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, TOKEN).tobytes() for encoding in encodings]
-
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = pc.ascii_split_whitespace(texts)
         numbered = words.flatten().dictionary_encode()
-        distinct = pa.array(self._encode_words(numbered.dictionary.to_pylist()), pa.large_binary())
-        data, bounds = flat_bytes(distinct.take(numbered.indices))
+        data, bounds = flat_bytes(self._encode_words(numbered.dictionary).take(numbered.indices))
         return data, bounds[words.offsets.to_numpy()]
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        known = self._known
-        encoded = list(map(known.get, words))
-        parted = {place: _part(words[place]) for place, ids in enumerate(encoded) if ids is None}
-        new = list({part for parts in parted.values() for part in parts if part not in known})
-        known.update(zip(new, self._encode_each(new)))
-        for place, (stem, marks) in parted.items():
-            encoded[place] = known[stem] + known[marks]
-        # Frequent words come early, so a full cache keeps what it has.
-        for part in new:
-            if len(known) > _MAX_CACHED_WORDS or len(part) > _MAX_CACHED_LENGTH:
-                del known[part]
-        return encoded
-
-
-def _part(word: str) -> tuple[str, str]:
-    """A word of letters, in lower case if that is safe, and the marks after it."""
-    stem = word.rstrip(_CLOSING_MARKS)
-    # Beyond Latin-1, normalising a letter can end it in a combining mark, which joins the others.
-    if not stem.isalpha() or stem[-1] > "\xff":
-        return word, ""
-    return stem.lower() if stem.isascii() else stem, word[len(stem) :]
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        tails = pc.utf8_ltrim(words, _PLAIN_LETTERS)
+        is_plain = pc.equal(pc.ascii_ltrim(tails, _CLOSING_MARKS), "")
+        stems = pc.if_else(is_plain, pc.ascii_lower(pc.ascii_rtrim(words, _CLOSING_MARKS)), "")
+        rests = pc.if_else(is_plain, tails, words)
+        parts = self._letters.look_up(stems), self._anything.look_up(rests)
+        return pc.binary_join_element_wise(*parts, b"")
+
+
+def _spelling_of_letters(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the tokenizer's model gets to see for each of the ``_PLAIN_LETTERS``."""
+    normalise, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+    return {ord(x): "".join(part for part, _ in split(normalise(x))) for x in _PLAIN_LETTERS}
 
 
 @lru_cache(maxsize=1)
