@@ -4,4 +4,4 @@ Raw filings land in Bronze, are enriched into Silver and get a sentiment, a trad
 recommended action in Gold. Reports, SQL views, streams and models are built on those tables.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
