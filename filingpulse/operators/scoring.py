@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,9 +69,29 @@ def with_lexicon_scores(rows: DataFrame, text: Column, lexicon: Lexicon) -> Data
     )
 
 
+def _gist(template: str, polar_words: set[str]) -> str:
+    """The template without the stretches that cannot count, whatever name is filled in."""
+
+    def may_count(stretch: str) -> bool:
+        is_plain = stretch.isascii() and "{company}" not in stretch
+        return not (is_plain and polar_words.isdisjoint(re.findall("[a-z]+", stretch.lower())))
+
+    return " ".join(filter(may_count, template.split(" ")))
+
+
 def with_lexicon_sentiment(filings: DataFrame, taxonomy: Taxonomy, lexicon: Lexicon) -> DataFrame:
-    """Add the label and confidence that the lexicon gives each filing's event text."""
-    scored = with_lexicon_scores(with_event_text(filings, taxonomy), F.col("event_text"), lexicon)
+    """Add the label and confidence that the lexicon gives each filing's event text.
+
+    The few templates are sifted once, so only their polar words and the name are read per filing.
+    A text that is long enough to be cut is read as it stands.
+    """
+    polar_words = {row["word"] for row in lexicon.rows}
+    gists = Taxonomy(
+        (row | {"template": _gist(row["template"], polar_words)}).values() for row in taxonomy.rows
+    )
+    sifted = with_event_text(filings, gists).select(*filings.columns, F.expr("event_text AS gist"))
+    text = F.expr("if(was_truncated, event_text, gist)")
+    scored = with_lexicon_scores(with_event_text(sifted, taxonomy), text, lexicon)
     return scored.select(
         *filings.columns,
         "sentiment_label",
