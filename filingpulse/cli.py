@@ -139,7 +139,10 @@ class Run:
         if args.sentiment == "lexicon":
             return sentiment.from_lexicon(inputs.taxonomy, inputs.lexicon)
         if args.sentiment == "replies":
-            return sentiment.from_replies(inputs.sentiment_replies.read())
+            given = inputs.sentiment_replies.read()
+            if self.lake.model_replies.exists():
+                given = scoring.reply_store(self.lake, given)
+            return sentiment.from_replies(given)
         scorer, pacing = self.model(args.sentiment)
         return sentiment.from_model(self.lake, inputs.taxonomy, scorer, pacing, args.share_texts)
 
@@ -354,7 +357,7 @@ def stream_companies(run: Run) -> StreamingQuery:
 @_command(_ROOT | _STREAM)
 def stream_replies(run: Run) -> StreamingQuery:
     """Join each record to the reply that comes within an hour of it."""
-    answers = run.reply_stream()
+    answers = run.stream(run.inputs.sentiment_replies)
     return replies.join_replies(run.lake, run.stream(), answers, trigger=run.trigger)
 
 

@@ -5,6 +5,7 @@ Documents are parsed where they are read. Only the much smaller entries are ever
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -21,7 +22,7 @@ from filingpulse.sources.lookups import ItemCodes, Taxonomy
 
 DEFAULT_FORM = "8-K"
 
-_LISTING_ORDER = ("polled_at", "poll_id", "entry_position")
+LISTING_ORDER = ("polled_at", "poll_id", "entry_position")
 
 
 def parse_polls(polls: DataFrame) -> DataFrame:
@@ -35,15 +36,20 @@ def parse_polls(polls: DataFrame) -> DataFrame:
     return parsed.withColumn("status", status)
 
 
-def _listings(parsed_polls: DataFrame, form: str) -> DataFrame:
-    """One row per stored poll and entry of ``form`` that names a company and a filing."""
+def _listings(parsed_polls: DataFrame, form: str, of_failures: Sequence[str] = ()) -> DataFrame:
+    """One row per stored poll and entry of ``form`` that names a company and a filing.
+
+    If columns ``of_failures`` are named, they are kept, and an unreadable poll has one row too.
+    """
     entry, pattern = F.col("entry"), feed_xml.title_pattern(form)
     accession_number = feed_xml.accession_number(entry["id"])
     items = feed_xml.item_numbers(entry["summary"])
+    is_kept_failure = F.lit(bool(of_failures)) & (F.col("status") != "OK")
     listings = (
-        parsed_polls.select("poll_id", "polled_at", F.posexplode("entries").alias("index", "entry"))
-        .where(entry["title"].rlike(pattern) & (accession_number != ""))
+        parsed_polls.select("*", F.posexplode_outer("entries").alias("index", "entry"))
+        .where(entry["title"].rlike(pattern) & (accession_number != "") | is_kept_failure)
         .select(
+            *of_failures,
             "poll_id",
             (F.col("index") + 1).cast("long").alias("entry_position"),
             "polled_at",
@@ -66,13 +72,28 @@ def feed_entries(parsed_polls: DataFrame, form: str = DEFAULT_FORM) -> DataFrame
     return _listings(parsed_polls, form).drop("items").distinct()
 
 
+def listings_and_failures(parsed_polls: DataFrame) -> DataFrame:
+    """All listings, each with its ``filing_id``, and the unreadable polls by ``failed_poll_id``."""
+    is_ok = F.col("status") == "OK"
+    rows = _listings(parsed_polls, DEFAULT_FORM, ("status", "feed_id", "http_status", "xml"))
+    return rows.select(
+        "*",
+        F.when(is_ok, fingerprint(F.col("accession_number"))).alias("filing_id"),
+        F.when(~is_ok, F.col("poll_id")).alias("failed_poll_id"),
+    )
+
+
 def feed_records(
     parsed_polls: DataFrame, item_codes: ItemCodes, form: str = DEFAULT_FORM
 ) -> DataFrame:
     """One Bronze record per filing, made from the entry that listed it first."""
     listings = _listings(parsed_polls, form).drop("items")
-    first = first_rows(listings, ["accession_number"], _LISTING_ORDER)
-    records = with_item_event_type(first, item_codes).withColumns(
+    return as_records(first_rows(listings, ["accession_number"], LISTING_ORDER), item_codes, form)
+
+
+def as_records(listings: DataFrame, item_codes: ItemCodes, form: str = DEFAULT_FORM) -> DataFrame:
+    """The raw fields of ``listings``, with the time and the day of their polls."""
+    records = with_item_event_type(listings, item_codes).withColumns(
         {
             "filing_id": fingerprint(F.col("accession_number")),
             "form_type": F.lit(form),
@@ -88,9 +109,9 @@ def understated_filings(
 ) -> DataFrame:
     """Filings that list a more severe item after the first, which alone sets their event type."""
     listings = _listings(parsed_polls, DEFAULT_FORM).select(
-        "accession_number", *_LISTING_ORDER, "cik", "items"
+        "accession_number", *LISTING_ORDER, "cik", "items"
     )
-    first = first_rows(listings, ["accession_number"], _LISTING_ORDER)
+    first = first_rows(listings, ["accession_number"], LISTING_ORDER)
 
     mildest = UNLISTED_EVENT["severity_score"]
     severity_of_type = {row["event_type"]: row["severity_score"] for row in taxonomy.rows}

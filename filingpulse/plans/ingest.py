@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -80,10 +79,9 @@ def as_seen_now(filings: DataFrame) -> DataFrame:
     return filings.select("filing_id", in_utc(F.current_timestamp()).alias("marked_at"))
 
 
-def unseen(lake: Lake, filings: DataFrame, *also_known: Table) -> DataFrame:
-    """Those of the cached ``filings`` that are neither in the lake's tracker nor ``also_known``."""
-    known = (table.read_or_empty().select("filing_id") for table in (lake.tracker, *also_known))
-    seen = narrow_to_keys(reduce(DataFrame.union, known), filings, "filing_id", filings.count())
+def _unseen(lake: Lake, filings: DataFrame) -> DataFrame:
+    """Those of the cached ``filings`` that the lake's tracker does not know."""
+    seen = narrow_to_keys(lake.tracker.read_or_empty(), filings, "filing_id", filings.count())
     return identity.drop_seen(filings, seen)
 
 
@@ -104,7 +102,7 @@ def _admit(lake: Lake, job: str, filings: DataFrame, output: Table) -> tuple[str
         files.write_marker(lake.spark, marker, run_id)
 
     with cached(filings):
-        fresh, count = stored_copy(unseen(lake, filings))
+        fresh, count = stored_copy(_unseen(lake, filings))
     if count:
         output.append(fresh.withColumn("run_id", F.lit(run_id)))
         lake.tracker.append(as_seen_now(fresh))

@@ -146,7 +146,7 @@ def _latest_versions(loose: DataFrame, kept: DataFrame) -> DataFrame:
     Only paths and times are compared. The texts of the kept files pass by the few outdated ones.
     """
     sides = [loose.withColumn("is_kept", F.lit(False)), kept.withColumn("is_kept", F.lit(True))]
-    versions = F.sort_array(F.collect_list(F.struct("modified_at", "is_kept")))
+    versions = F.sort_array(F.collect_set(F.struct("modified_at", "is_kept")))
     outdated, _ = stored_copy(
         sides[0]
         .unionByName(sides[1])

@@ -81,11 +81,11 @@ def _summarise(filings: DataFrame, bursts: DataFrame) -> DataFrame:
 
 def filing_bursts(lake: Lake, min_filings: int = 3) -> DataFrame:
     """The bursts so far, open ones included, with at least ``min_filings`` distinct filings."""
-    still_open = open_bursts(lake).read()
-    # A micro-batch that is under way may have stored bursts that this version has as open.
-    closed = closed_bursts(lake).read_or_empty().join(still_open, _BURST, "left_anti")
-    bursts = closed.unionByName(_summarise(_burst_filings(lake).read(), still_open))
-    return bursts.where(F.col("filing_count") >= min_filings)
+    still_open = _summarise(_burst_filings(lake).read(), open_bursts(lake).read())
+    bursts = closed_bursts(lake).read_or_empty().unionByName(still_open)
+    # A burst is there twice after a replay, or while a micro-batch is closing it.
+    fullest = (F.max(name).alias(name) for name in bursts.columns if name not in _BURST)
+    return bursts.where(F.col("filing_count") >= min_filings).groupBy(*_BURST).agg(*fullest)
 
 
 def _with_burst_start(spans: DataFrame, pause: timedelta) -> DataFrame:
@@ -114,6 +114,7 @@ def detect_bursts(
 
     def store(batch: MicroBatch) -> None:
         state, filings = open_bursts(lake), _burst_filings(lake)
+        carried = state.read(before=batch.number)
         spans = (
             batch.rows.groupBy("cik", "slice")
             .agg(
@@ -121,21 +122,18 @@ def detect_bursts(
                 F.max("burst_end").alias("last_at"),
                 F.collect_set("salt").alias("salts"),
             )
-            .unionByName(
-                state.read(before=batch.number).toDF("cik", "first_at", "last_at"),
-                allowMissingColumns=True,
-            )
+            .unionByName(carried.toDF("cik", "first_at", "last_at"), allowMissingColumns=True)
         )
         with cached(_with_burst_start(spans, pause)) as chained:
             [newest] = latest_times(chained, "last_at")
             bursts = chained.groupBy(*_BURST).agg(F.max("last_at").alias("burst_end"))
-            is_open = F.col("burst_end") >= newest - F.lit(pause)
+            still_open = bursts.where(F.col("burst_end") >= newest - F.lit(pause))
+            ended = bursts.union(carried).join(still_open, _BURST, "left_anti")
             per_part = chained.withColumn("salt", F.explode("salts"))
             added = batch.rows.join(per_part, ["cik", "slice", "salt"]).to(filings.schema)
-            ended = _summarise(added.union(filings.read()), bursts.where(~is_open))
-            batch.append(closed_bursts(lake), ended)
-            filings.merge(added, keep=lambda rows: _in_bursts(rows, bursts.where(is_open)))
-            state.write(bursts.where(is_open), batch.number)
+            batch.append(closed_bursts(lake), _summarise(added.union(filings.read()), ended))
+            filings.merge(added, keep=lambda rows: _in_bursts(rows, still_open))
+            state.write(still_open, batch.number)
 
     identified = records.where(is_filled("cik", "filing_id"))
     sliced = with_event_profile(identified, taxonomy).select(

@@ -20,20 +20,22 @@ from filingpulse.sources.lake import Lake
 from filingpulse.streaming.runner import MicroBatch, Trigger, start_job
 
 
-def _with_totals(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+def with_totals(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stream, plus one row per micro-batch and key with the ``total`` of its records so far."""
     totals = records.groupBy(*keys).agg(F.count("*").alias("total"))
     return records.unionByName(totals, allowMissingColumns=True)
 
 
-def _first_of_new_keys(with_totals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The first record to arrive of each key all of whose records are in this micro-batch."""
-    columns = [name for name in with_totals.columns if name != "total"]
-    order = [name for name in ARRIVAL_ORDER if name not in keys]
+def first_of_new_keys(
+    batch: DataFrame, keys: Sequence[str], order: Sequence[str] = ARRIVAL_ORDER
+) -> DataFrame:
+    """From a micro-batch of ``with_totals``, the first record of each key that had none before."""
+    columns = [name for name in batch.columns if name != "total"]
+    order = [name for name in order if name not in keys]
     is_record = F.col("total").isNull()
     first = F.min(F.when(is_record, ordered_row(columns, keys, order)))
     return (
-        with_totals.groupBy(*keys)
+        batch.groupBy(*keys)
         .agg(first.alias("record"), (F.count_if(is_record) == F.max("total")).alias("is_new_key"))
         .where("is_new_key")
         .select(*keys, "record.*")
@@ -51,6 +53,6 @@ def start_on_first_arrivals(
     """Start a job whose ``store`` sees each key once, with its first record. Keys never expire."""
 
     def store_first(batch: MicroBatch) -> None:
-        store(replace(batch, rows=_first_of_new_keys(batch.rows, keys)))
+        store(replace(batch, rows=first_of_new_keys(batch.rows, keys)))
 
-    return start_job(lake, job, _with_totals(records, keys), store_first, trigger)
+    return start_job(lake, job, with_totals(records, keys), store_first, trigger)

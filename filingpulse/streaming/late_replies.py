@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DataType, StructType
 
 from filingpulse.operators.gold import reply_answers, with_scoring_fallback
-from filingpulse.operators.groups import broadcast_if_few, ordered_row
+from filingpulse.operators.groups import broadcast_if_few, ordered_row, spread_join
 from filingpulse.schemas import ARRIVAL_ORDER, DATE, schema_of
 from filingpulse.session import cached, run_together
 from filingpulse.sources.lake import Lake
@@ -126,7 +126,7 @@ def start_on_records_and_replies(
             firsts = news.where("record IS NOT NULL").select("filing_id", "record.*", "answer")
             if per:
                 answers = news.where("answer IS NOT NULL").select("filing_id", "answer")
-                firsts = firsts.drop("answer").join(answers, "filing_id", "left")
+                firsts = spread_join(firsts.drop("answer"), answers, "filing_id", per)
             fresh = with_sentiment(firsts)
             paired = PairedBatch(fresh, batch.number, batch.is_retry, with_sentiment(waited), count)
             unanswered = fresh.withColumn("day", F.col("arrived_at").cast("date"))

@@ -8,15 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from filingpulse.functions.dates import has_period
 from filingpulse.functions.text import is_filled
-from filingpulse.operators import feed
 from filingpulse.operators.gold import to_gold
 from filingpulse.operators.silver import to_silver, with_filing_period
-from filingpulse.plans import ingest
 from filingpulse.plans.merge import apply_answers
 from filingpulse.plans.publish import refresh_views
 from filingpulse.plans.sentiment import Sentiment
 from filingpulse.schemas import RECORD_TYPES, STRING, schema_of
-from filingpulse.session import cached, run_together
+from filingpulse.session import run_together
 from filingpulse.sources import files
 from filingpulse.sources.lake import Lake
 from filingpulse.sources.lookups import ItemCodes, Taxonomy
@@ -24,7 +22,8 @@ from filingpulse.sources.periods import rows_per_period
 from filingpulse.sources.table import Table
 from filingpulse.streaming.first_arrivals import start_on_first_arrivals
 from filingpulse.streaming.late_replies import PairedBatch, start_on_records_and_replies
-from filingpulse.streaming.runner import EVERY_TEN_MINUTES, MicroBatch, Trigger, start_job
+from filingpulse.streaming.relay import start_on_new_filings
+from filingpulse.streaming.runner import EVERY_TEN_MINUTES, MicroBatch, Trigger
 
 
 def land_records(
@@ -116,23 +115,15 @@ def follow_feed(
 ) -> StreamingQuery:
     """Take each filing that the polls list for the first time through Bronze, Silver and Gold.
 
-    The lake's tracker, which batch ingestion uses too, decides what is new. It is written last, so
-    a filing counts as seen only once all tables hold it. One with a malformed date is landed in
-    Bronze and then set aside in ``rejected_records``.
+    The lake's tracker decides what is new. A filing with a malformed date is landed in Bronze and
+    then set aside in ``rejected_records``.
     """
 
-    def store(batch: MicroBatch) -> None:
-        with (
-            cached(ingest.parse_for_ingest(batch.rows)) as parsed,
-            cached(feed.feed_records(parsed, item_codes)) as listed,
-            cached(ingest.unseen(lake, listed)) as fresh,
-        ):
-            ingest.set_aside_unreadable(lake, parsed)
-            if fresh.count():
-                batch.append(lake.bronze, fresh)
-                silver = to_silver(fresh, taxonomy)
-                _append_layers(lake, batch, silver, sentiment.attach(silver), _with_reason(fresh))
-                refresh_views(lake)
-                lake.tracker.append(ingest.as_seen_now(fresh))
-
-    return start_job(lake, "follow_feed", polls, store, trigger)
+    def store(batch: MicroBatch, known: DataFrame) -> None:
+        if not batch.rows.isEmpty():
+            batch.append(lake.bronze, batch.rows)
+            silver = to_silver(batch.rows, taxonomy)
+            _append_layers(lake, batch, silver, sentiment.attach(silver), _with_reason(batch.rows))
+            refresh_views(lake)
+
+    return start_on_new_filings(lake, "follow_feed", polls, item_codes, store, trigger)

@@ -1,7 +1,10 @@
-"""Passing the feed's new filings on to the record stream, so that every stream job sees them."""
+"""Following the feed: its new filings as a stream, and passing them on to the record stream."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,35 +12,49 @@ from pyspark.sql.streaming import StreamingQuery
 from filingpulse.operators import feed
 from filingpulse.operators.sequences import with_row_number
 from filingpulse.plans import ingest
-from filingpulse.schemas import FEED_POLLS, LONG, STRING, schema_of
+from filingpulse.schemas import LONG, schema_of
 from filingpulse.session import cached, run_together
-from filingpulse.sources import files
 from filingpulse.sources.lake import Lake
 from filingpulse.sources.lookups import ItemCodes
-from filingpulse.sources.table import Table, stored_copy
+from filingpulse.streaming.first_arrivals import first_of_new_keys, with_totals
 from filingpulse.streaming.runner import EVERY_TEN_MINUTES, MicroBatch, Trigger, start_job
 
-_IDS = schema_of(record_id=LONG, filing_id=STRING)
+_KEYS = ("filing_id", "failed_poll_id")
 
 
-def _foreign_ids(lake: Lake) -> Table:
-    """The ids that other producers have put on the record stream."""
-    return lake.table("state/foreign_records", _IDS)
+def start_on_new_filings(
+    lake: Lake,
+    job: str,
+    polls: DataFrame,
+    item_codes: ItemCodes,
+    store: Callable[[MicroBatch, DataFrame], None],
+    trigger: Trigger,
+    also_known: DataFrame | None = None,
+) -> StreamingQuery:
+    """Start a job whose ``store`` gets a record for each filing that ``polls`` list first.
 
+    The lake's tracker, which batch ingestion uses too, and the stream ``also_known`` say which
+    filings are not new. They flow into the job's state, so a micro-batch reads only what was added
+    to them; ``store`` gets those rows as well. The new filings are tracked, and unreadable polls
+    are set aside.
+    """
 
-def _reserve_record_ids(lake: Lake, foreign: DataFrame, count: int) -> int:
-    """The first of ``count`` unused record ids. They lie below zero and below all ids seen.
+    def store_new(batch: MicroBatch) -> None:
+        with (
+            cached(batch.rows) as delivered,
+            cached(first_of_new_keys(delivered, _KEYS, feed.LISTING_ORDER)) as firsts,
+        ):
+            ingest.set_aside_unreadable(lake, firsts)
+            fresh = feed.as_records(firsts.where("status = 'OK'"), item_codes)
+            store(replace(batch, rows=fresh), delivered.where("status IS NULL AND total IS NULL"))
+            batch.append(lake.tracker, ingest.as_seen_now(fresh))
 
-    The reservation is stored before it is used, so a stop can waste ids but never repeat one.
-    """
-    marker = lake.path("state/lowest_record_id")
-    reserved = files.read_marker(lake.spark, marker)
-    if not reserved:
-        own = lake.feed_records.read_or_empty().to(_IDS)
-        foreign = _foreign_ids(lake).read_or_empty().union(own)
-    first = min(int(reserved or 0), foreign.agg(F.min("record_id")).first()[0] or 0) - count
-    files.write_marker(lake.spark, marker, str(first))
-    return first
+    # A known filing has no time of polling, so it comes before any listing of itself.
+    sightings = feed.listings_and_failures(ingest.parse_for_ingest(polls))
+    for known in (lake.tracker.stream().select("filing_id"), also_known):
+        if known is not None:
+            sightings = sightings.unionByName(known, allowMissingColumns=True)
+    return start_job(lake, job, with_totals(sightings, _KEYS), store_new, trigger)
 
 
 def relay_feed(
@@ -50,30 +67,22 @@ def relay_feed(
     """Append each new filing of the ``polls`` to ``lake.feed_records`` and to Bronze, once.
 
     A filing is new unless the lake's tracker or ``records``, the stream of the other producers,
-    has it. The tracker is written last, so a filing counts as seen only once both tables hold it.
+    has it. Its record id lies below zero and below all ids so far, out of the others' way.
     """
+    lowest_id = lake.snapshot_table("state/lowest_record_id", schema_of(record_id=LONG))
 
-    def store(batch: MicroBatch) -> None:
-        foreign = batch.rows.where("record_id IS NOT NULL").to(_IDS)
-        _foreign_ids(lake).append(foreign)
-        delivered = batch.rows.where("poll_id IS NOT NULL").to(FEED_POLLS)
-        with (
-            cached(ingest.parse_for_ingest(delivered)) as parsed,
-            cached(feed.feed_records(parsed, item_codes)) as listed,
-        ):
-            ingest.set_aside_unreadable(lake, parsed)
-            fresh, count = stored_copy(ingest.unseen(lake, listed, _foreign_ids(lake)))
-        first_id = _reserve_record_ids(lake, foreign, count)
-        if not count:
-            return
-        numbered = with_row_number(fresh, ["arrived_at", "filing_id"])
+    def store(batch: MicroBatch, known: DataFrame) -> None:
+        taken = known.select("record_id").union(lowest_id.read(before=batch.number))
+        first_id = min(taken.agg(F.min("record_id")).first()[0] or 0, 0) - batch.rows.count()
+        numbered = with_row_number(batch.rows, ["arrived_at", "filing_id"])
         identified = numbered.withColumn("record_id", F.col("row_number") + first_id)
+        reserved = identified.sparkSession.range(first_id, first_id + 1, 1, 1).toDF("record_id")
         run_together(
-            fresh.sparkSession,
+            identified.sparkSession,
             lambda: batch.append(lake.feed_records, identified),
-            lambda: batch.append(lake.bronze, fresh),
+            lambda: batch.append(lake.bronze, identified),
+            lambda: lowest_id.write(reserved, batch.number),
         )
-        lake.tracker.append(ingest.as_seen_now(fresh))
 
-    both = polls.unionByName(records.to(_IDS), allowMissingColumns=True)
-    return start_job(lake, "relay_feed", both, store, trigger)
+    others = records.select("filing_id", "record_id")
+    return start_on_new_filings(lake, "relay_feed", polls, item_codes, store, trigger, others)

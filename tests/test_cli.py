@@ -10,12 +10,13 @@ from tests import feed_by_hand
 from tests.support import run_each, values
 
 CAUGHT_UP = "--until-caught-up"
-STREAMS = ("bronze", "windows", "summary", "alerts", "companies", "replies", "bursts", "intake")
+STREAMS = ("bronze", "windows", "summary", "companies", "replies", "bursts", "intake")
 MODELS = ("sentiment", "fallback", "events", "distress")
 SCRIPTS = [
     ["admit-records", "validate-records", "rebuild-company-names"],
     ["refresh-months --load-id first", "rebuild-gold --sentiment replies", "refresh-dashboard"],
-    ["upsert-gold"],
+    ["upsert-gold", "rebuild-signal-history", "signals-at 2026-05-01T12:00"],
+    [f"stream-{job} {CAUGHT_UP}" for job in ("relay", "scores", "alerts")],
     [f"stream-feed {CAUGHT_UP}", "compact-periods", "compact-bronze", "rebuild-silver"],
     [f"stream-gold {CAUGHT_UP} --max-files 1", "merge-answers", "relabel-gold", "publish-views"],
     [f"stream-dedup {CAUGHT_UP}", f"stream-dedup {CAUGHT_UP} --horizon-hours 1.5"],
