@@ -1,7 +1,7 @@
 """From the links that a similarity join finds to link counts and components, without pair lists.
 
-Equal rows are joined as one, under their lowest id. A task reduces the links that it finds to one
-row per linked id, so a crowd of near copies gives rows in proportion to its size, not its square.
+Equal rows are joined as one, under their lowest id. A join compares blocks of rows, and reduces the
+links between two blocks to one row per linked id.
 """
 
 from __future__ import annotations

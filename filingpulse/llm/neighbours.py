@@ -105,7 +105,7 @@ class _Shard:
     def search(self, queries: pa.Table, k: int, first_share: float, skip_own: bool) -> Columns:
         """The query id, row id and cosine of the best ``k`` rows found for each query."""
         ids, vectors = queries["id"].to_numpy(), Vectors(queries["vector"])
-        depth = max(4 * k, math.ceil(first_share * len(self._ids)))
+        depth = max(8 * k, math.ceil(first_share * len(self._ids)))
         found = []
         for query, prefix in enumerate(as_matrix(queries["nearest"], np.int16)):
             waiting = self._ids != ids[query] if skip_own else np.ones(len(self._ids), bool)

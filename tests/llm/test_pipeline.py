@@ -31,10 +31,12 @@ OTHERS = [
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     rng = random.Random(12)
-    clean = [(n, prose(rng, 150), "aa", "big" if n % 4 else "small") for n in range(60)]
+    clean = [(n, prose(rng, 150), "aa", "big") for n in range(60)]
+    clean[::4] = [(n, prose(rng, 150, "bb"), "bb", "small") for n in range(0, 60, 4)]
     junk = [(n, f"{prose(rng, 2)} " * 70, "aa", "big") for n in range(100, 130)]
     copies = [(200, clean[1][1], "aa", "big"), (201, clean[2][1] + " kaki", None, None)]
     foreign = [(300, None), (301, ""), (302, "1 2 3"), (303, "未知の文字" * 20)]
+    foreign.append((304, prose(rng, 3000, "bb"), "aa"))
     labels = [(n, int(n < 100)) for n, *_ in clean[10:] + junk[5:]]
     folder = write_corpus(tmp_path, labels=labels)
     docs = documents(spark, clean + clean[:1] + junk + copies + foreign)

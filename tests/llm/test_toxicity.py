@@ -1,6 +1,7 @@
 """Ordinal regression against its likelihood, and toxicity grades on held-out texts."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -81,7 +82,7 @@ def test_with_fewer_than_two_grades_all_texts_get_the_one_seen(spark, grades, re
 
 
 def test_toxic_documents_are_caught_and_clean_ones_left_alone(spark, sample_dir):
-    folder = sample_dir.replace("sf0.01", "sf0.1")
+    folder = Path(sample_dir).with_name("sf0.1")
     found = {row.doc_id: row for row in queries.toxicity_grades(spark, folder).collect()}
     held_out = [row for row in read_rows(folder, "labels") if found[row["doc_id"]].held_out]
     clean, toxic = (
