@@ -28,12 +28,15 @@ def _wrapped(docs: DataFrame, *inputs: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the texts that are more likely than not in one of the languages that ``lang`` names.
+    """Keep the texts that are more likely than not in the language that their ``lang`` claims.
 
-    Texts that are null or have no letter go. A null ``lang`` only keeps a text from being learned.
+    Any learned language will do for a null ``lang``. Texts that are null or have no letter go.
     """
-    judged = language.with_language(_wrapped(docs, "text"), language.fit_language_model(docs))
-    return judged.where(F.col("language_score") >= MIN_LANGUAGE_SCORE).select("row.*")
+    model = language.fit_language_model(docs)
+    judged = language.with_language(_wrapped(docs, "text", "lang"), model)
+    is_as_claimed = F.col("language") == F.coalesce("lang", "language")
+    is_likely = F.col("language_score") >= MIN_LANGUAGE_SCORE
+    return judged.where(is_as_claimed & is_likely).select("row.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
