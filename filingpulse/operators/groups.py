@@ -36,9 +36,9 @@ def one_row_per_key(rows: DataFrame, key: str) -> DataFrame:
     keyed = rows.where(F.col(key).isNotNull())
     if keyed.groupBy(F.col(key).alias("key")).count().where("count > 1").isEmpty():
         return rows
-    ordered = [rows[place] for place, (_, kind) in enumerate(rows.dtypes) if "map<" not in kind]
-    least = F.min_by(F.struct("*"), F.struct(*ordered)).alias("row")
-    chosen = keyed.groupBy(F.col(key).alias("key")).agg(least).select("row.*")
+    order = F.struct(*(F.col("row")[name] for name, kind in rows.dtypes if "map<" not in kind))
+    wrapped = keyed.select(F.col(key).alias("key"), F.struct("*").alias("row"))
+    chosen = wrapped.groupBy("key").agg(F.min_by("row", order).alias("row")).select("row.*")
     return chosen.union(rows.where(F.col(key).isNull()))
 
 
