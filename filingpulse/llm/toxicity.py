@@ -1,7 +1,10 @@
 """Toxicity grades by cumulative-link ordinal regression on sparse text features.
 
 All grades share one weight per feature and differ only in ordered thresholds (McCullagh,
-"Regression Models for Ordinal Data"): ``P(grade > k) = sigmoid(features @ weights - threshold[k])``.
+"Regression Models for Ordinal Data"):
+
+    P(grade > k) = sigmoid(features @ weights - thresholds[k])
+
 The features are a text's words of letters and their stems, in lower case, named by 64-bit hashes.
 """
 
@@ -19,11 +22,13 @@ from pyspark.sql import functions as F
 from filingpulse.llm.arrays import distinct_each, find_sorted, list_array, owners_of
 from filingpulse.llm.batches import Columns, map_chunks, valid_text, with_computed
 from filingpulse.llm.sampling import sample_rows
-from filingpulse.llm.texts import Spans, Texts, is_letter
+from filingpulse.llm.texts import Spans, Texts, is_letter, shingle_sets
 from filingpulse.operators.groups import broadcast_if_few
 from filingpulse.sources.table import stored_copy
 
 _STEM_BYTES = range(4, 9)
+# A marker at least doubles the odds that a text is toxic.
+_LEAST_ODDS_RATIO = 2
 _STEPS = 600
 _STEP_SIZE = 0.2
 
@@ -137,6 +142,13 @@ class ToxicityModel:
         return expected, self.grades[(above >= 0.5).sum(axis=1)].astype(np.int32), toxic
 
 
+def _signatures(texts: pa.Array) -> Columns:
+    """The lowest hashes of each text's shingles, on which near copies mostly agree."""
+    words = _words(texts)
+    hashes, bounds = shingle_sets(words.hashes(), words.bounds, 5)
+    return [[hashes[start:end][:2].tobytes() for start, end in zip(bounds, bounds[1:])]]
+
+
 def _count_features(texts: pa.Array, grades: pa.Array) -> Iterator[Columns]:
     is_toxic = grades.to_numpy() > 0
     for features in _features(_words(texts)):
@@ -158,7 +170,8 @@ def _find_markers(examples: DataFrame, min_evidence: float) -> np.ndarray:
         return F.when(count > 0, 2 * count * F.log(count / (texts * share))).otherwise(0.0)
 
     evidence = surprise(toxic, usual) + surprise(texts - toxic, 1 - usual)
-    markers = totals.where((toxic > texts * usual) & (evidence >= min_evidence))
+    is_telling = toxic * (1 - usual) >= _LEAST_ODDS_RATIO * (texts - toxic) * usual
+    markers = totals.where(is_telling & (evidence >= min_evidence))
     return np.sort(markers.select("feature").toArrow()["feature"].to_numpy())
 
 
@@ -171,15 +184,16 @@ def _design(examples: DataFrame, markers: np.ndarray) -> tuple[SparseRows, np.nd
         return list_array(encoded.columns, bounds), list_array(encoded.values, bounds)
 
     encoded = with_computed(examples, cells, ["text"], "columns array<long>, values array<double>")
-    table = encoded.select(F.xxhash64("text").alias("order"), "grade", "columns", "values").toArrow()
-    table = table.sort_by("order")
+    table = encoded.withColumn("text", F.xxhash64("text")).toArrow().sort_by("text")
     columns, values = (table[name].combine_chunks() for name in ("columns", "values"))
     filled = pc.list_parent_indices(columns), columns.flatten(), values.flatten()
     shape = len(table), len(markers) + 1
     return SparseRows(shape, *(part.to_numpy() for part in filled)), table["grade"].to_numpy()
 
 
-def _grade_by_markers(features: SparseRows, flags: np.ndarray, levels: int, ridge: float) -> np.ndarray:
+def _grade_by_markers(
+    features: SparseRows, flags: np.ndarray, levels: int, ridge: float
+) -> np.ndarray:
     """Split the flagged texts into ``levels`` grades by how many telling markers they hold."""
     weights, _ = fit_cumulative_link(features, flags.astype(int), ridge)
     is_telling = np.append(weights[:-1] > weights[:-1].max(initial=0) / 4, False)
@@ -207,17 +221,17 @@ def fit_toxicity_model(
 
     The fit is bounded: it uses at most ``max_examples`` labelled ids, drawn evenly. Spark counts
     all their features and keeps those whose G statistic for toxicity reaches ``min_evidence``.
-    Null ids and null or negative grades are ignored. An id or a text that repeats counts once,
-    with its highest grade. With fewer than two grades every text gets the one seen, or 0.
+    Null ids and null or negative grades are ignored. Copies and near copies of one grade count
+    once. With fewer than two grades every text gets the one seen, or 0.
     """
     graded = labels.select(F.col(id_column).alias("id"), F.col(grade).cast("int").alias("grade"))
     drawn = sample_rows(graded.where("id IS NOT NULL AND grade >= 0"), max_examples, seed)
     texts = docs.select(F.col(id_column).alias("id"), valid_text(text).alias("text"))
-    examples, _ = stored_copy(
-        texts.join(broadcast_if_few(drawn, max_examples), "id")
-        .groupBy("text")
-        .agg(F.max("grade").alias("grade"))
-    )
+    sample = texts.join(broadcast_if_few(drawn, max_examples), "id")
+    # Else every word of a much copied toxic text would pass for a marker.
+    signed = with_computed(sample, _signatures, ["text"], "signature binary")
+    distinct = signed.groupBy("signature", "grade").agg(F.min("text").alias("text"))
+    examples, _ = stored_copy(distinct.select("text", "grade"))
     markers = _find_markers(examples, min_evidence)
     features, given = _design(examples, markers)
     if flag_levels and given.any():
