@@ -105,24 +105,21 @@ def assign_shards(
         raise ValueError("There must be at least one shard, and one group per pool.")
     digest = F.coalesce(F.unhex(F.md5(F.col(group).cast("string"))), F.lit(b""))
     # A large group's rows are numbered in many parts, not in one task.
-    part = F.struct(digest.alias("group"), salt(id_column).alias("salt"))
+    part = [digest.alias("group"), salt(id_column).alias("salt")]
     load = F.greatest(F.col(size).cast("long"), F.lit(0))
     parts, _ = stored_copy(
-        rows.select(part.alias("part"), load.alias("size"))
-        .groupBy("part.group", "part.salt")
-        .agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
+        rows.groupBy(*part).agg(F.sum(load).alias("size"), F.count("*").alias("rows"))
     )
     groups = parts.groupBy("group").agg(F.sum("size").alias("size"))
     placed = parts.join(_place_groups(groups, shards, pool_groups).drop("size"), "group")
     numbered = with_total_before(placed.drop("size"), "shard", ["group", "salt"], "rows")
 
-    key, place = unused_name(rows, "part"), unused_name(rows, "place")
-    places = numbered.select(
-        F.struct("group", "salt").alias(key), F.struct("shard", "total_before").alias(place)
-    )
-    in_part = F.row_number().over(Window.partitionBy(key).orderBy(id_column, size)) - 1
+    *keys, place = (unused_name(rows, name) for name in ("group", "salt", "place"))
+    places = numbered.select("group", "salt", F.struct("shard", "total_before")).toDF(*keys, place)
+    in_part = F.row_number().over(Window.partitionBy(*keys).orderBy(id_column, size)) - 1
     results = {"shard": F.col(place)["shard"], "slot": F.col(place)["total_before"] + in_part}
-    return rows.withColumn(key, part).join(places, key).withColumns(results).drop(key, place)
+    joined = rows.withColumns(dict(zip(keys, part))).join(places, keys)
+    return joined.withColumns(results).drop(*keys, place)
 
 
 def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 100_000) -> None:

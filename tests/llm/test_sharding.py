@@ -59,6 +59,15 @@ def test_pools_make_up_for_a_large_group(spark, pool_groups):
     assert spread(sizes, [row.shard for row in found], 4) < sum(sizes) / 20_000
 
 
+def test_the_rows_are_not_shuffled_again_to_be_numbered(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(9).selectExpr("id AS doc_id", "id % 2 AS text", "id AS size")
+    sharding.assign_shards(rows, 2).explain()
+    above_the_join, _, _ = capsys.readouterr().out.partition("Join")
+    assert "Window" in above_the_join and "Exchange" not in above_the_join
+
+
 def test_odd_rows_are_sharded_and_come_back_from_the_files(spark, tmp_path):
     docs = documents(spark, [*odd_rows(), (5, None)]).withColumn("size", sharding.text_bytes())
     assigned = sharding.assign_shards(docs, 16)
