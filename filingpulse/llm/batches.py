@@ -47,6 +47,8 @@ def _chunks(columns: Sequence[pa.Array], chunk_bytes: int) -> Iterator[list[pa.A
             sizes += pc.fill_null(pc.binary_length(column), 0).to_numpy()
     for stretch in stretches(sizes, chunk_bytes):
         yield [column[stretch] for column in columns]
+    # A worker outlives its task, and NumPy cannot use what Arrow's allocator holds on to.
+    pa.default_memory_pool().release_unused()
 
 
 def with_computed(

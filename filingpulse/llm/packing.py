@@ -108,7 +108,7 @@ def cut_into_pieces(
         docs.select(F.col(id_column).cast("long"), valid_text(text)),
         cut,
         "id long, piece int, start long, length long, token_ids binary",
-        chunk_bytes=4 << 20,
+        chunk_bytes=2 << 20,
     )
     return pieces.withColumnRenamed("id", id_column)
 

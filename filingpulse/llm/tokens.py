@@ -16,7 +16,7 @@ from filingpulse.llm.arrays import flat_bytes
 
 TOKEN = np.dtype("<u4")
 
-_MAX_CACHED_WORDS = 500_000
+_MAX_CACHED_WORDS = 300_000
 _MAX_CACHED_LENGTH = 40
 # Beyond Latin-1, normalising a letter can give combining marks, which the tokenizer splits off.
 _PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
