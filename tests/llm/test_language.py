@@ -22,7 +22,7 @@ def phrases_by_search(text, sample):
     return count
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, derandomize=True)
 @given(
     st.text("ab ", min_size=1, max_size=60),
     st.lists(st.tuples(st.text("abc ", min_size=1), st.integers(1, 150)), min_size=1, max_size=4),

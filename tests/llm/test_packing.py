@@ -34,7 +34,7 @@ def encoders(request):
     return tokens.Encoder(definition), Tokenizer.from_str(definition)
 
 
-@settings(deadline=None, database=None, max_examples=400)
+@settings(deadline=None, derandomize=True, max_examples=400)
 @given(texts=st.lists(st.lists(st.sampled_from(PIECES)).map("".join) | st.text(), min_size=1))
 @example(texts=["İ. \u0958, <|ENDOFTEXT|>a", *(f"{chr(n)}a{chr(n)}. {chr(n)}" for n in range(600))])
 def test_remembered_words_give_the_tokenizers_own_ids(encoders, texts):

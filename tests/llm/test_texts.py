@@ -17,7 +17,7 @@ PIECES = [" ", "\n", "\x0b", "a", "A", "é", "\0", "\x1c", "12345678", "87654321
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PIECES)).map("".join), min_size=1)
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, derandomize=True)
 @given(TEXTS, st.integers(1, 5))
 def test_equal_hashes_are_equal_words_and_equal_shingles(texts, width):
     words = Texts(pc.ascii_lower(pa.array(["skipped", *texts], pa.string()))[1:]).words()
