@@ -27,7 +27,8 @@ _DECLARATION = r"\A\x{FEFF}?((?:<\?xml\s[^>]*>)?)"
 _ASIDE = r"<!--.*?-->|<\?.*?\?>"
 _QUOTED = "\"[^\"]*+\"|'[^']*+'"
 _INTERNAL_SUBSET = rf"\[(?>{_ASIDE}|{_QUOTED}|[^\]])*+\]"
-_DOCTYPE = rf"(?s)\A((?>[\s﻿]|{_ASIDE})*+)(<!DOCTYPE(?>{_QUOTED}|{_INTERNAL_SUBSET}|[^>])*+>)"
+_BEFORE_DOCTYPE = rf"(?>\s|\x{{FEFF}}|{_ASIDE})*+"
+_DOCTYPE = rf"(?s)\A({_BEFORE_DOCTYPE})(<!DOCTYPE(?>{_QUOTED}|{_INTERNAL_SUBSET}|[^>])*+>)"
 # An entity whose value is short and refers to no other, so that filling it in is always safe.
 _PLAIN_ENTITY = (
     r"""<!ENTITY\s+([\w.-]+)\s+(["'])((?:(?!\2)[^&%]|&(?:#\w+|amp|lt|gt|quot|apos);){0,256})\2"""

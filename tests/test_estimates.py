@@ -1,5 +1,6 @@
 """Estimates stay within their error bounds, and models hold up on rows that they never saw."""
 
+import itertools
 import math
 from bisect import bisect_left, bisect_right
 from datetime import date, datetime, timedelta
@@ -168,6 +169,21 @@ def test_copies_of_one_passage_do_not_drown_out_the_others(spark, lake):
     assert values(predicted, "predicted_label") == ["NEGATIVE"]
 
 
+def test_the_rarest_tokens_count_however_large_the_vocabulary(spark, lake):
+    common = " ".join(map("".join, itertools.product("abcdefghijklmnop", repeat=4)))
+    examples = [(f"{common} upturn", "POSITIVE"), (f"{common} slump", "NEGATIVE")]
+    labels.TEXT_SENTIMENT.train(lake, spark.createDataFrame(examples, ["text", "known_label"]))
+    asked = spark.createDataFrame([("slump",), ("upturn",)], ["text"])
+    predicted = values(labels.TEXT_SENTIMENT.predict(lake, asked), "text", "predicted_label")
+    assert predicted == [("slump", "NEGATIVE"), ("upturn", "POSITIVE")]
+
+
+def test_the_training_periods_are_a_parameter(spark):
+    old = frame(spark, "filings", [record(1, hours=-24 * 1000)])
+    histories = distress.company_histories(old, TAXONOMY, date(2026, 4, 1), training_periods=7)
+    assert values(histories, "target") == list(range(-7, 1))
+
+
 def test_filings_after_the_cutoff_have_no_influence_on_risk(spark, lake):
     def filing(number, company, days, event_type):
         return record(number, str(number), hours=24 * days, cik=company, event_type=event_type)
