@@ -3,11 +3,15 @@
 The pieces of an existing vocabulary that occur in a word form a lattice, and the word's probability
 is the sum over all paths through it (Kudo, "Subword Regularization"). The forward recursion takes
 that sum in log space, for many words side by side.
+
+All paths meet between two bytes that no piece holds side by side, so the sum is a product over the
+sections between such places. A long text without spaces, as in Chinese or in encoded data, thus
+falls into many short lattices, and no segmentation is lost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,12 +19,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 
-from filingpulse.llm.arrays import bounds_of, find_sorted, flat_bytes, owners_of
+from filingpulse.llm.arrays import (
+    binary_array,
+    bounds_of,
+    find_sorted,
+    flat_bytes,
+    owners_of,
+    stretches,
+    sum_each,
+)
 
 # The chance of a text's end until one has been learned.
 _END_PROBABILITY = 1e-3
 # The usual offset of the Zipf-Mandelbrot law, which turns ranks into probabilities.
 _RANK_OFFSET = 2.7
+# The bytes whose edges are in memory at one time.
+_GRAPH_BYTES = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -29,11 +43,13 @@ class PieceModel:
 
     ``moves`` are the sorted keys ``256 * node + byte``, and ``targets`` the nodes they lead to.
     ``piece_at`` has each node's piece, or -1. The last probability is that of a text's end.
+    ``adjacent[a, b]`` says whether some piece has the byte ``b`` right after ``a``.
     """
 
     moves: np.ndarray
     targets: np.ndarray
     piece_at: np.ndarray
+    adjacent: np.ndarray
     log_probabilities: np.ndarray
 
     @classmethod
@@ -45,18 +61,23 @@ class PieceModel:
         lowest = min(scores.values(), default=0.0)
         scores = {bytes([byte]): lowest for byte in range(256)} | dict(scores)
         trie: dict[int, int] = {}
-        last_nodes = []
+        last_nodes, pairs = [], set()
         for piece in scores:
             node = 0
             for byte in piece:
                 node = trie.setdefault(256 * node + byte, len(trie) + 1)
             last_nodes.append(node)
+            pairs.update(zip(piece, piece[1:]))
+        adjacent = np.zeros((256, 256), bool)
+        for pair in pairs:
+            adjacent[pair] = True
         piece_at = np.full(len(trie) + 1, -1, np.int32)
         piece_at[last_nodes] = np.arange(len(scores))
         moves, targets = np.array(sorted(trie.items()), np.int32).T.copy()
         weights = np.array(list(scores.values()))
         weights += np.log1p(-_END_PROBABILITY) - np.logaddexp.reduce(weights)
-        return cls(moves, targets, piece_at, np.append(weights, np.log(_END_PROBABILITY)))
+        with_end = np.append(weights, np.log(_END_PROBABILITY))
+        return cls(moves, targets, piece_at, adjacent, with_end)
 
     @classmethod
     def load(cls, path: str) -> PieceModel:
@@ -76,15 +97,43 @@ class PieceModel:
 
 
 class Lattice:
-    """The lattices of many words. Nodes are the places between bytes, and edges are pieces."""
+    """The lattices of many words, as their sections. Equal sections are worked out once."""
 
     def __init__(self, words: pa.Array, model: PieceModel) -> None:
-        # A space starts each word. The byte after it, which no text has, holds its last node.
-        marked = pc.binary_join_element_wise(b" ", words.cast(pa.binary()), b"\xff", b"")
-        data, bounds = flat_bytes(marked)
-        self._firsts, self._lasts, self._word_of = bounds[:-1], bounds[1:] - 1, owners_of(bounds)
+        # A space starts each word.
+        data, bounds = flat_bytes(pc.binary_join_element_wise(b" ", words.cast(pa.binary()), b""))
+        is_cut = np.ones(len(data) + 1, bool)
+        is_cut[1:-1] = ~model.adjacent[data[:-1], data[1:]]
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        numbered = binary_array(data, cuts).dictionary_encode()
+        self._sections, self._numbers = numbered.dictionary, numbered.indices.to_numpy()
+        self._bounds, self._model = np.searchsorted(cuts, bounds), model
+
+    def _graphs(self) -> Iterator[tuple[slice, _Graph]]:
+        for part in stretches(pc.binary_length(self._sections).to_numpy(), _GRAPH_BYTES):
+            yield part, _Graph(self._sections[part], self._model)
+
+    def log_likelihoods(self) -> np.ndarray:
+        """The natural logarithm of each word's probability over all its segmentations."""
+        by_section = np.concatenate([graph.log_likelihoods() for _, graph in self._graphs()])
+        return sum_each(by_section[self._numbers], self._bounds)
+
+    def expected_counts(self, word_counts: np.ndarray, size: int) -> np.ndarray:
+        """How often each of ``size`` pieces is used, with each path weighted by its posterior."""
+        counts = np.bincount(self._numbers, np.repeat(word_counts, np.diff(self._bounds)))
+        return sum(graph.expected_counts(counts[part], size) for part, graph in self._graphs())
+
+
+class _Graph:
+    """Some sections side by side. Nodes are the places between bytes, and edges are pieces."""
+
+    def __init__(self, sections: pa.Array, model: PieceModel) -> None:
+        # The byte after a section, which no text has, holds its last node.
+        data, bounds = flat_bytes(pc.binary_join_element_wise(sections, b"\xff", b""))
+        self._firsts, self._lasts, self._owners = bounds[:-1], bounds[1:] - 1, owners_of(bounds)
         sources, targets, pieces = self._match(data, model)
-        steps = targets - self._firsts[self._word_of[targets]]
+        steps = targets - self._firsts[self._owners[targets]]
         order = np.argsort(steps.astype(np.min_scalar_type(steps.max())), kind="stable")
         self._sources, self._targets, self._pieces = sources[order], targets[order], pieces[order]
         self._weights = model.log_probabilities[self._pieces]
@@ -108,8 +157,8 @@ class Lattice:
     def _sum_paths(
         self, origins: np.ndarray, tails: np.ndarray, heads: np.ndarray, steps: list[slice]
     ) -> np.ndarray:
-        """For each node, the logarithm of the weight of all paths to it from its word's origin."""
-        sums = np.full(len(self._word_of), -np.inf)
+        """For each node, the logarithm of the weight of all paths to it from its origin."""
+        sums = np.full(len(self._owners), -np.inf)
         sums[origins] = 0
         for edges in steps:
             np.logaddexp.at(sums, heads[edges], sums[tails[edges]] + self._weights[edges])
@@ -119,14 +168,12 @@ class Lattice:
         return self._sum_paths(self._firsts, self._sources, self._targets, self._steps)
 
     def log_likelihoods(self) -> np.ndarray:
-        """The natural logarithm of each word's probability over all its segmentations."""
         return self._forward()[self._lasts]
 
-    def expected_counts(self, word_counts: np.ndarray, size: int) -> np.ndarray:
-        """How often each of ``size`` pieces is used, with each path weighted by its posterior."""
+    def expected_counts(self, section_counts: np.ndarray, size: int) -> np.ndarray:
         forward = self._forward()
         backward = self._sum_paths(self._lasts, self._targets, self._sources, self._steps[::-1])
-        words = self._word_of[self._sources]
+        sections = self._owners[self._sources]
         through = forward[self._sources] + self._weights + backward[self._targets]
-        shares = np.exp(through - forward[self._lasts][words])
-        return np.bincount(self._pieces, shares * word_counts[words], size)
+        shares = np.exp(through - forward[self._lasts][sections])
+        return np.bincount(self._pieces, shares * section_counts[sections], size)

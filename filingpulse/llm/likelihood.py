@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filingpulse.llm.arrays import keep_where, list_array, owners_of, stretches, sum_each
+from filingpulse.llm.arrays import keep_where, list_array, owners_of, sum_each
 from filingpulse.llm.batches import Columns, map_chunks, sum_over_rows, valid_text, with_computed
 from filingpulse.llm.lattice import Lattice, PieceModel
 from filingpulse.llm.texts import Spans, Texts
@@ -25,7 +25,6 @@ from filingpulse.sources.table import stored_copy
 
 _SUMS = "n_known", "log_counts", "log_likelihood"
 _CHUNK_BYTES = 8 << 20
-_LATTICE_BYTES = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -87,16 +86,9 @@ def count_words(docs: DataFrame, training: Column | None = None, text: str = "te
     )
 
 
-def _lattice_sized(words: pa.Array) -> list[slice]:
-    return list(stretches(pc.binary_length(words).to_numpy(), _LATTICE_BYTES))
-
-
 def _reestimate(model: PieceModel, counts: WordCounts, prior: np.ndarray) -> PieceModel:
     def expected(words: pa.Array, word_counts: pa.Array) -> np.ndarray:
-        return sum(
-            Lattice(words[part], model).expected_counts(word_counts[part].to_numpy(), len(prior))
-            for part in _lattice_sized(words)
-        )
+        return Lattice(words, model).expected_counts(word_counts.to_numpy(), len(prior))
 
     trained = counts.words.where("count > 0").select("word", "count")
     uses = prior + sum_over_rows(trained, expected, prior.shape, _CHUNK_BYTES)
@@ -123,8 +115,7 @@ def _score_words(counts: WordCounts, model: PieceModel) -> DataFrame:
     """What each word adds to the ``_SUMS`` of a document."""
 
     def likelihoods(words: pa.Array) -> Columns:
-        parts = [Lattice(words[part], model).log_likelihoods() for part in _lattice_sized(words)]
-        return [np.concatenate(parts)]
+        return [Lattice(words, model).log_likelihoods()]
 
     result = "log_likelihood double"
     scored = with_computed(counts.words, likelihoods, ["word"], result, _CHUNK_BYTES)

@@ -1,7 +1,9 @@
 """The lattice against the enumeration of all segmentations, and the scores of documents."""
 
+import base64
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -45,6 +47,29 @@ def test_the_recursions_sum_over_all_segmentations():
     assert lattice.expected_counts(counts, len(PIECES)) == pytest.approx(expected_uses)
 
 
+def test_a_long_word_scores_as_in_one_unbroken_recursion():
+    word = "".join(random.Random(4).choices(["ka", "a", "k", "é", "z"], k=5000))
+    spelled, forward = f" {word}".encode(), [0.0]
+    scores = dict(zip(PIECES, MODEL.log_probabilities))
+    for end in range(1, len(spelled) + 1):
+        starts = (start for start in range(max(end - 3, 0), end) if spelled[start:end] in scores)
+        forward.append(np.logaddexp.reduce([forward[n] + scores[spelled[n:end]] for n in starts]))
+    assert Lattice(pa.array([word]), MODEL).log_likelihoods() == pytest.approx([forward[-1]], 1e-12)
+
+
+def test_megabytes_without_a_space_need_little_memory():
+    model = PieceModel.load(tokenizer_file(queries.SCORING_VOCABULARY))
+    # Random bytes, made up to look like an encoded attachment.
+    word = base64.b64encode(random.Random(5).randbytes(3_000_000))
+    tracemalloc.start()
+    try:
+        (score,) = Lattice(pa.array([word]), model).log_likelihoods()
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert -math.inf < score < -len(word) and peak < 20 * len(word)
+
+
 def test_a_vocabulary_of_ranks_becomes_a_distribution():
     model = PieceModel.load(tokenizer_file(queries.SCORING_VOCABULARY))
     assert np.exp(model.log_probabilities).sum() == pytest.approx(1)
