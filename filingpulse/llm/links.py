@@ -58,18 +58,22 @@ def classes_of(members: DataFrame) -> DataFrame:
     )
 
 
+def lowest_reached(summaries: DataFrame) -> DataFrame:
+    """Each ``id`` that the summaries connect to a lower one, and the lowest of them as ``root``."""
+    edges = summaries.where("id != root").select(F.greatest("id", "root"), F.least("id", "root"))
+    return link_to_lowest(edges.toDF("high", "low"))[0].toDF("id", "root")
+
+
 def with_components(members: DataFrame, classes: DataFrame, summaries: DataFrame) -> DataFrame:
     """Add ``n_links`` and ``component_id`` to all ``members``, from the links between classes.
 
     Each link must be in one summary only. A member without a fingerprint links with nothing.
     """
     summaries, _ = stored_copy(summaries)
-    edges = summaries.where("id != root").select(F.greatest("id", "root"), F.least("id", "root"))
-    lowest, _ = link_to_lowest(edges.toDF("high", "low"))
     facts = (
         classes.selectExpr("id", "copies - 1 AS links", "id AS reaches")
         .union(summaries.select("id", "links", "id"))
-        .union(lowest.select("high", F.lit(0), "low"))
+        .union(lowest_reached(summaries).select("id", F.lit(0), "root"))
         .groupBy("id")
         .agg(F.sum("links").alias("n_links"), F.min("reaches").alias("component_id"))
     )

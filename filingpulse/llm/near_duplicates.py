@@ -21,7 +21,7 @@ from filingpulse.llm.arrays import keep_where, list_array
 from filingpulse.llm.batches import Columns, map_chunks, valid_text
 from filingpulse.llm.links import classes_of, with_components
 from filingpulse.llm.texts import Texts, shingle_sets
-from filingpulse.llm.token_groups import ANCHORS, join_sets
+from filingpulse.llm.token_groups import ANCHORS, GroupLimits, connect_sets, join_sets
 from filingpulse.operators.groups import broadcast_if_few, one_row_per_key
 from filingpulse.sources.table import stored_copy
 
@@ -78,11 +78,13 @@ def similar_documents(
     text: str = "text",
     id_column: str = "doc_id",
     group_size: int = 128,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link all documents whose sets of shingles have a Jaccard ``similarity`` of at least that.
 
     Gives one row per integer id: ``n_shingles``, ``component_id``, the lowest id that links lead
-    to, and ``n_links``, the other documents linked to it. A to Z are read as lower case.
+    to, and ``n_links``, the other documents linked to it. A to Z are read as lower case. Without
+    ``count_links`` that column is left out, which spares a crowd of near copies most comparisons.
 
     A text with fewer than ``shingle_words`` words has its whole sequence as its one shingle. A
     null text or one without words links with nothing. Rows without an id are left out, and of rows
@@ -97,11 +99,11 @@ def similar_documents(
     describe = partial(_describe_sets, shingle_words, threshold)
     sets, _ = stored_copy(map_chunks(texts.join(own, "id", "left"), describe, _SETS))
     classes = classes_of(sets)
-    summaries = join_sets(sets, classes, threshold, group_size)
+    join = join_sets if count_links else connect_sets
+    summaries = join(sets, classes, threshold, GroupLimits(sets=group_size))
     linked = with_components(sets.select("id", "size", "fingerprint"), classes, summaries)
-    return linked.select(
-        F.col("id").alias(id_column), F.col("size").alias("n_shingles"), "component_id", "n_links"
-    )
+    results = ["component_id", "n_links"] if count_links else ["component_id"]
+    return linked.select(F.col("id").alias(id_column), F.col("size").alias("n_shingles"), *results)
 
 
 def drop_near_duplicates(
@@ -116,7 +118,7 @@ def drop_near_duplicates(
     Of rows with one id the least stays. Rows without an id or without words all stay.
     """
     docs = one_row_per_key(docs, id_column)
-    found = similar_documents(docs, similarity, shingle_words, text, id_column)
+    found = similar_documents(docs, similarity, shingle_words, text, id_column, count_links=False)
     later = found.where(F.col(id_column) != F.col("component_id")).select(id_column)
     dropped = broadcast_if_few(*stored_copy(later))
     return docs.join(dropped, docs[id_column] == dropped[id_column], "left_anti")

@@ -8,6 +8,11 @@ overlap with its union reaches the threshold.
 The matrix is far too large to scan per query, so it is also kept by column. A query reads the
 columns of its rarest tokens and takes all others for present, which already rules out nearly every
 group. The few that remain are held against the query in full.
+
+The groups of a crowd of near copies all qualify for each other, and counting their links means
+opening every pair. Where only components are wanted, a few openings per set first connect each
+crowd. Its groups then share a ``rank``, from 1 for the smallest crowd, and are opened only for
+groups of lower rank. All other groups have rank 0 and are joined as ever, so no component changes.
 """
 
 from __future__ import annotations
@@ -25,9 +30,11 @@ from pyspark.sql import functions as F
 
 from filingpulse.llm.arrays import find_sorted, flat_bytes, matrix_rows, owners_of
 from filingpulse.llm.batches import Columns, arrow_schema, map_chunks
-from filingpulse.llm.links import LINK_SUMMARY, Side, summarise_links
-from filingpulse.operators.groups import broadcast_if_few, with_group_summary
-from filingpulse.sources.table import stored_copy
+from filingpulse.llm.links import LINK_SUMMARY, Side, lowest_reached, summarise_links
+from filingpulse.operators.groups import broadcast_if_few, spread_join, with_group_summary
+from filingpulse.operators.sequences import with_row_number
+from filingpulse.schemas import LONG, schema_of
+from filingpulse.sources.table import empty_frame, stored_copy
 
 # How many of its lowest tokens a set offers as the anchor of its group.
 ANCHORS = 4
@@ -36,13 +43,24 @@ ANCHORS = 4
 _REQUIRED_HITS = 4
 _CELLS_PER_PART = 10_000
 _SLAB_TOKENS = 16_384
+# An anchor is crowded if its sets fill more groups than this. Fewer are cheaper to open in pairs.
+_CROWD_GROUPS = 8
+_CROWDS = schema_of(id=LONG, root=LONG, rank=LONG)
 _CONTENT = "ids", "copies", "tokens", "holds"
 _GROUP = (
-    "group long, smallest long, largest long, "
+    "group long, rank long, smallest long, largest long, "
     "ids array<long>, copies array<long>, tokens array<long>, holds binary"
 )
 
 
+@dataclass(frozen=True)
+class GroupLimits:
+    """About the most ``sets`` and ``tokens`` of a group. They decide the work, never the result."""
+
+    sets: int = 128
+    tokens: int = 1 << 17
+
+
 @dataclass(frozen=True)
 class Group:
     """Some sets as their sorted union, ``tokens``, and a matrix of which member ``holds`` which."""
@@ -51,6 +69,15 @@ class Group:
     tokens: np.ndarray
     holds: np.ndarray
 
+    @classmethod
+    def of(cls, sets: pa.Table) -> Group:
+        """The group of some rows of ``id``, ``copies`` and ``tokens``."""
+        data, byte_bounds = flat_bytes(sets["tokens"].combine_chunks())
+        union, places = np.unique(data.view(np.int64), return_inverse=True)
+        holds = np.zeros((len(sets), len(union)), bool)
+        holds[owners_of(byte_bounds // 8), places] = True
+        return cls(Side(sets["id"].to_numpy(), sets["copies"].to_numpy()), union, holds)
+
     @classmethod
     def read(cls, row: pa.StructScalar) -> Group:
         """A group as it is stored."""
@@ -68,18 +95,25 @@ def _least_overlap(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
     return -(-sizes * threshold.numerator // threshold.denominator)
 
 
-def _assign_groups(sets: DataFrame, group_size: int, group_tokens: int) -> DataFrame:
+def _rate_offers(offers: DataFrame, limits: GroupLimits) -> DataFrame:
+    """Add how many sets offer each ``anchor``, and into how many ``parts`` they would be split."""
+    parts = F.ceil(F.greatest(F.count("*") / limits.sets, F.sum("size") / limits.tokens))
+    return with_group_summary(offers, "anchor", "id", offers=F.count("*"), parts=parts)
+
+
+def _assign_groups(sets: DataFrame, limits: GroupLimits) -> DataFrame:
     """Give each set an ``anchor``, its lowest token that another set offers too, and a ``part``.
 
     Tokens are hashes, so similar sets mostly agree on their lowest ones. An anchor with more sets
     or tokens than fit a group is split into parts.
     """
-    offers = sets.select("id", "copies", "size", F.explode("anchors").alias("anchor"))
-    parts = F.ceil(F.greatest(F.count("*") / group_size, F.sum("size") / group_tokens))
-    rated = with_group_summary(offers, "anchor", "id", is_lonely=F.count("*") == 1, parts=parts)
-    best = F.min(F.struct("is_lonely", "anchor", "parts")).alias("best")
+    member = "id", "copies", "rank"
+    offers = sets.select(*member, "size", F.explode("anchors").alias("anchor"))
+    # Each rank counts an anchor on its own, and the order of the anchors hardly changes.
+    rated = _rate_offers(offers.withColumn("anchor", F.expr("anchor ^ rank")), limits)
+    best = F.min(F.struct(F.col("offers") == 1, "anchor", "parts")).alias("best")
     part = F.pmod(F.xxhash64("id"), F.col("best.parts")).alias("part")
-    return rated.groupBy("id", "copies").agg(best).select("id", "copies", "best.anchor", part)
+    return rated.groupBy(*member).agg(best).select(*member, "best.anchor", part)
 
 
 def _build_groups(members: DataFrame) -> DataFrame:
@@ -87,28 +121,29 @@ def _build_groups(members: DataFrame) -> DataFrame:
     schema = arrow_schema(_GROUP)
 
     def build(rows: pa.Table) -> pa.Table:
-        data, byte_bounds = flat_bytes(rows["tokens"].combine_chunks())
-        union, places = np.unique(data.view(np.int64), return_inverse=True)
-        holds = np.zeros((len(rows), len(union)), bool)
-        holds[owners_of(byte_bounds // 8), places] = True
-        ids, sizes = rows["id"].to_numpy(), np.diff(byte_bounds) // 8
-        lists = (matrix_rows(values[None]) for values in (ids, rows["copies"].to_numpy(), union))
-        bits = np.packbits(holds).tobytes()
-        return pa.table([[ids.min()], [sizes.min()], [sizes.max()], *lists, [bits]], schema=schema)
+        group = Group.of(rows)
+        sizes = group.sizes()
+        facts = group.members.ids.min(), rows["rank"][0].as_py(), sizes.min(), sizes.max()
+        lists = (matrix_rows(values[None]) for values in (*group.members, group.tokens))
+        bits = np.packbits(group.holds).tobytes()
+        return pa.table([*([fact] for fact in facts), *lists, [bits]], schema=schema)
 
-    return stored_copy(members.groupBy("anchor", "part").applyInArrow(build, _GROUP))[0]
+    return stored_copy(members.groupBy("rank", "anchor", "part").applyInArrow(build, _GROUP))[0]
 
 
 def _shared_cells(groups: DataFrame) -> DataFrame:
-    """The matrix by column, with each column's ``height``, for the tokens of several groups."""
-    cells = groups.select("group", "smallest", "largest", F.explode("tokens").alias("token"))
-    counted = with_group_summary(cells, "token", "group", height=F.count("*"))
+    """The matrix by column, for tokens of several groups, with its ``height`` and ``top_rank``."""
+    cells = groups.selectExpr("group", "rank", "smallest", "largest", "explode(tokens) AS token")
+    column = {"height": F.count("*"), "top_rank": F.max("rank")}
+    counted = with_group_summary(cells, "token", "group", **column)
     return stored_copy(counted.where("height > 1"))[0]
 
 
-def _choose_probes(threshold: Fraction, contents: pa.Array, shared: pa.Array) -> Iterator[Columns]:
+def _choose_probes(
+    threshold: Fraction, contents: pa.Array, ranks: pa.Array, shared: pa.Array
+) -> Iterator[Columns]:
     """Per group, the rarest tokens of its members, and what a partner's group has to look like."""
-    for content, cells in zip(contents, shared):
+    for content, rank, cells in zip(contents, ranks.to_pylist(), shared):
         group = Group.read(content)
         tokens, their_heights = (field.to_numpy() for field in cells.values.flatten())
         heights = np.ones(len(group.tokens), np.int64)
@@ -125,7 +160,7 @@ def _choose_probes(threshold: Fraction, contents: pa.Array, shared: pa.Array) ->
             probed[by_rarity[group.holds[member, by_rarity]][:count]] = True
         probed &= heights > 1
         largest = math.floor(int(sizes[askers].max()) / threshold)
-        demands = group.members.ids.min(), hits[askers].min(), needed[askers].min(), largest
+        demands = group.members.ids.min(), rank, hits[askers].min(), needed[askers].min(), largest
         yield *(np.full(probed.sum(), x) for x in demands), group.tokens[probed], heights[probed]
 
 
@@ -140,11 +175,16 @@ def _parts(height: Column) -> Column:
 def _qualifying_pairs(groups: DataFrame, threshold: Fraction) -> DataFrame:
     """Each ``asker`` with the later groups that the probed columns do not rule out."""
     cells = _shared_cells(groups)
-    shared = cells.groupBy("group").agg(F.collect_list(F.struct("token", "height")).alias("shared"))
+    shared = (
+        cells.where("rank = 0 OR rank < top_rank")
+        .groupBy("group", "rank")
+        .agg(F.collect_list(F.struct("token", "height")).alias("shared"))
+    )
     probes = map_chunks(
         _content(groups, "group", "content").join(shared, "group").drop("group"),
         partial(_choose_probes, threshold),
-        "asker long, required long, min_size long, max_size long, token long, height long",
+        "asker long, asker_rank long, required long, min_size long, max_size long, "
+        "token long, height long",
     )
     # A tall column is split into parts, and a probe of it goes to each.
     parts = _parts(F.col("height"))
@@ -152,7 +192,8 @@ def _qualifying_pairs(groups: DataFrame, threshold: Fraction) -> DataFrame:
     return (
         cells.withColumn("part", F.pmod(F.xxhash64("group"), parts))
         .join(probes, ["token", "part"])
-        .where("asker < group AND largest >= min_size AND smallest <= max_size")
+        .where("asker_rank < rank OR (asker_rank = 0 AND asker < group)")
+        .where("largest >= min_size AND smallest <= max_size")
         .groupBy("asker", "group", "required")
         .count()
         .where("count >= required")
@@ -188,29 +229,80 @@ def _open_groups(threshold: Fraction, askers: pa.Array, targets: pa.Array) -> It
             yield summarise_links(linked, queries.members, opened.members)
 
 
-def join_sets(
-    sets: DataFrame,
-    classes: DataFrame,
-    threshold: Fraction,
-    group_size: int = 128,
-    group_tokens: int = 1 << 17,
+def _distinct_sets(sets: DataFrame, classes: DataFrame) -> DataFrame:
+    described = sets.where("fingerprint IS NOT NULL").select("id", "size", "anchors")
+    return described.join(classes.select("id", "copies"), "id")
+
+
+def _with_tokens(sets: DataFrame, seats: DataFrame, count: int) -> DataFrame:
+    described = sets.where("fingerprint IS NOT NULL").select("id", "tokens")
+    return described.join(broadcast_if_few(seats, count), "id")
+
+
+def _find_crowds(
+    sets: DataFrame, distinct: DataFrame, threshold: Fraction, limits: GroupLimits
 ) -> DataFrame:
-    """Link summaries for all pairs of ``classes`` whose Jaccard similarity reaches ``threshold``.
+    """The ``root`` and ``rank`` of sets that verified links connect to more than a group of others.
 
-    ``sets`` has the ``size``, sorted 64-bit ``tokens`` and ``anchors`` of each class's ``id``. A
-    group holds about ``group_size`` sets or ``group_tokens`` tokens at most; the grouping decides
-    how much is pruned, never what is found.
+    Each crowded anchor deals its sets into groups in a way of its own, and each group is opened
+    for its own members. A set sits in several, so their links chain the whole crowd together.
     """
-    described = sets.where("fingerprint IS NOT NULL")
-    distinct = described.select("id", "size", "anchors").join(classes.select("id", "copies"), "id")
-    assigned = broadcast_if_few(*stored_copy(_assign_groups(distinct, group_size, group_tokens)))
-    groups = _build_groups(described.select("id", "tokens").join(assigned, "id"))
+    offers = distinct.select("id", "copies", "size", F.explode("anchors").alias("anchor"))
+    crowded = _rate_offers(offers, limits).where(F.col("offers") > _CROWD_GROUPS * limits.sets)
+    part = F.pmod(F.xxhash64("id", "anchor"), "parts").alias("part")
+    seats, count = stored_copy(crowded.select("id", "copies", "anchor", part))
+    if not count:
+        return empty_frame(sets.sparkSession, _CROWDS)
+    schema = arrow_schema(LINK_SUMMARY)
+
+    def link_members(rows: pa.Table) -> pa.Table:
+        group = Group.of(rows)
+        linked = open_group(group, group, threshold)
+        return pa.table(list(summarise_links(linked, group.members, group.members)), schema=schema)
+
+    groups = _with_tokens(sets, seats, count).groupBy("anchor", "part")
+    stars = lowest_reached(groups.applyInArrow(link_members, LINK_SUMMARY))
+    sizes = stars.groupBy("root").count().where(F.col("count") >= limits.sets)
+    numbered = with_row_number(sizes, ["count", "root"])
+    ranks, _ = stored_copy(numbered.selectExpr("root", "row_number + 1 AS rank"))
+    others = spread_join(stars, ranks, "root", "id").where("rank IS NOT NULL")
+    return stored_copy(others.unionByName(ranks.withColumn("id", F.col("root"))))[0]
+
+
+def _join_groups(
+    sets: DataFrame, ranked: DataFrame, threshold: Fraction, limits: GroupLimits
+) -> DataFrame:
+    groups = _build_groups(_with_tokens(sets, *stored_copy(_assign_groups(ranked, limits))))
     across = (
         _qualifying_pairs(groups, threshold)
         .join(_content(groups, "asker", "queries"), "asker")
         .join(_content(groups, "group", "target"), "group")
         .select("queries", "target")
     )
-    within = _content(groups.where("size(ids) > 1"), "group", "queries").drop("group")
+    within = _content(groups.where("rank = 0 AND size(ids) > 1"), "group", "queries").drop("group")
     to_open = across.unionByName(within, allowMissingColumns=True)
     return map_chunks(to_open, partial(_open_groups, threshold), LINK_SUMMARY)
+
+
+def join_sets(
+    sets: DataFrame, classes: DataFrame, threshold: Fraction, limits: GroupLimits = GroupLimits()
+) -> DataFrame:
+    """Link summaries for all pairs of ``classes`` whose Jaccard similarity reaches ``threshold``.
+
+    ``sets`` has the ``size``, sorted 64-bit ``tokens`` and ``anchors`` of each class's ``id``.
+    """
+    unranked = _distinct_sets(sets, classes).withColumn("rank", F.lit(0).cast("long"))
+    return _join_groups(sets, unranked, threshold, limits)
+
+
+def connect_sets(
+    sets: DataFrame, classes: DataFrame, threshold: Fraction, limits: GroupLimits = GroupLimits()
+) -> DataFrame:
+    """Summaries with the same components as those of ``join_sets``, but not its numbers of links.
+
+    The work on a crowd of near copies grows with its size rather than with the square of that.
+    """
+    distinct = _distinct_sets(sets, classes)
+    crowds = _find_crowds(sets, distinct, threshold, limits)
+    ranked = distinct.join(crowds.drop("root"), "id", "left").fillna({"rank": 0})
+    return _join_groups(sets, ranked, threshold, limits).union(crowds.selectExpr("id", "0", "root"))

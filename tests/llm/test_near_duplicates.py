@@ -68,6 +68,44 @@ def test_every_link_is_found_however_the_sets_are_grouped(
     assert values(found) == by_all_pairs(texts, similarity, width)
 
 
+@pytest.mark.parametrize(("similarity", "width", "group_size"), [(0.8, 5, 7), (0.5, 1, 2)])
+def test_components_are_whole_without_counting_links(
+    spark, monkeypatch, similarity, width, group_size
+):
+    if group_size == 7:
+        monkeypatch.setattr(groups, "MAX_BROADCAST_KEYS", 0)
+    texts = tangled_texts()
+    docs = documents(spark, enumerate(texts))
+    found = near_duplicates.similar_documents(
+        docs, similarity, width, group_size=group_size, count_links=False
+    )
+    assert values(found) == [row[:3] for row in by_all_pairs(texts, similarity, width)]
+
+
+def test_crowds_are_opened_for_others_but_not_for_themselves(spark, monkeypatch):
+    def stretch(first, *more):
+        return " ".join(map(str, [*range(first, first + 90), *more]))
+
+    # One link at the limit joins the first two crowds, and one ties a single text to the second.
+    texts = [stretch(first, f"{first}-{n}") for first in (0, 10) for n in range(70 + first)]
+    texts += [stretch(first) for first in (0, 10, 20, -11)]
+    first_apart = len(texts)
+    texts += [stretch(1000, f"x{n}") for n in range(300)]
+    opened, qualifying_pairs = [], token_groups._qualifying_pairs
+
+    def recorded(*arguments):
+        pairs = qualifying_pairs(*arguments)
+        opened.extend(pairs.collect())
+        return pairs
+
+    monkeypatch.setattr(token_groups, "_qualifying_pairs", recorded)
+    docs = documents(spark, enumerate(texts))
+    found = values(near_duplicates.similar_documents(docs, 0.8, 1, group_size=8, count_links=False))
+    assert found == [row[:3] for row in by_all_pairs(texts, 0.8, 1)]
+    assert {component for *_, component in found} == {0, first_apart - 1, first_apart}
+    assert opened and max(map(max, opened)) < first_apart
+
+
 def test_a_similarity_at_the_limit_links(spark):
     letters = "a b c d e f g h i j"
     docs = documents(spark, enumerate([letters, letters[:-2], letters[:-2] + " k l"]))
