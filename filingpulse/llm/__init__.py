@@ -5,6 +5,7 @@ Nothing else in the library depends on them. They share these conventions:
 
 - A word is a run of bytes other than ASCII white space, unless an operator says otherwise.
 - Texts are handled whole, however long. Invalid UTF-8 is read as the replacement character.
+- A table without rows gives a result without rows, with the usual columns.
 - A function that adds columns keeps all rows, repeated ones included, and replaces any column that
   has the name of one of its results. Other columns pass through whatever their names.
 - Chance comes from seeded hashes of a row's values, so reruns and retried tasks agree.

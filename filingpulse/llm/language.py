@@ -190,6 +190,9 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") ->
     A text that is null or has no letter is ``und`` with score 0, as is every text if no language
     was learned. A tie goes to the first name and splits the score. A text in a script that was
     never learned still gets the nearest language, with a score near 0.
+
+    Every row is judged on its whole text, repeated rows too, and no rows give none. Columns with
+    the names of the results are replaced; all others pass through.
     """
     results = "language string, language_score double"
     return with_computed(docs, model.identify, [valid_text(text)], results, chunk_bytes=2 << 20)

@@ -174,6 +174,7 @@ def score_documents(
     ``n_tokens``, how many of them are ``n_known`` from training, the number of ``train_tokens``,
     and two log10 probabilities: ``base_score`` from add-one smoothed token counts, and ``score``
     over all segmentations by ``model``. Rows with a null or repeated id each get their own result.
+    Texts of any length are scored whole, other columns are ignored, and no rows give none.
     At most ``max_shared_words`` words are broadcast, which changes no score.
     """
     sums = _sum_over_words(

@@ -131,7 +131,12 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
 
 
 def with_copies(docs: DataFrame, mix: Mix, plan: DataFrame) -> DataFrame:
-    """Add how many ``copies`` of each row the mix takes, and its ``source_size`` and ``target``."""
+    """Add how many ``copies`` of each row the mix takes, and its ``source_size`` and ``target``.
+
+    A null size counts as 0 and a null quality as the worst. Repeated rows get the same number of
+    copies, and a source that the ``plan`` lacks gets none. Columns with the names of the results
+    are replaced, and no rows give none.
+    """
     name = unused_name(docs, "quota")
     quota = F.col(name)
     quotas = F.broadcast(plan.select(F.struct("*").alias(name)))

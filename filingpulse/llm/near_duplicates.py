@@ -88,7 +88,8 @@ def similar_documents(
 
     A text with fewer than ``shingle_words`` words has its whole sequence as its one shingle. A
     null text or one without words links with nothing. Rows without an id are left out, and of rows
-    with one id the least text counts.
+    with one id the least text counts. Texts of any length are compared whole, other columns are
+    ignored, and no rows give none.
     """
     if not 0 < similarity <= 1 or shingle_words < 1:
         raise ValueError("The similarity must be above 0 and at most 1; a shingle needs a word.")
@@ -115,7 +116,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each component of ``similar_documents``, keep the document with the lowest id.
 
-    Of rows with one id the least stays. Rows without an id or without words all stay.
+    Of rows with one id the least stays. Rows without an id or without words all stay. All
+    columns pass through whatever their names, and no rows give none.
     """
     docs = one_row_per_key(docs, id_column)
     found = similar_documents(docs, similarity, shingle_words, text, id_column, count_links=False)

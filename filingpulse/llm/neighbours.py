@@ -158,7 +158,8 @@ def nearest_neighbours(
     Reranking starts with ``first_share`` of a shard and has no cap: it doubles for as long as that
     finds better rows, and takes equal footrule distances together. Ties go to the smaller id. With
     ``skip_own`` a query does not find its own id. A query that ``build_index`` would leave out has
-    no rows, and one with fewer than ``k`` candidates gets them all.
+    no rows, and one with fewer than ``k`` candidates gets them all. Other columns are ignored, and
+    an empty index or no queries give no rows.
     """
     pivot_count, dimension = index.pivots.shape
     asked, count = usable_vectors(_keyed(queries, id_column, vector), dimension)

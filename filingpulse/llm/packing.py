@@ -159,7 +159,11 @@ def pack_documents(
     text: str = "text",
     id_column: str = "doc_id",
 ) -> DataFrame:
-    """The pieces of ``cut_into_pieces``, each with its place from ``pack_pieces``."""
+    """The pieces of ``cut_into_pieces``, each with its place from ``pack_pieces``.
+
+    A null or empty text is one token, and a long one as many pieces as it needs. Repeated rows are
+    each packed, other columns are ignored, and no rows give none.
+    """
     pieces = cut_into_pieces(docs, tokenizer_path, capacity, end_id, text, id_column)
     return pack_pieces(pieces, capacity, pools_for(docs))
 

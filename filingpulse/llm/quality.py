@@ -157,7 +157,11 @@ def fit_quality_model(
 
 
 def with_quality_score(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
-    """Add ``quality_score``, from 0 to 1, from the text alone. A null text counts as empty."""
+    """Add ``quality_score``, from 0 to 1, from the text alone. A null text counts as empty.
+
+    Every row is scored on its whole text, so equal texts tie, and no rows give none. A column with
+    the name of the result is replaced; all others pass through.
+    """
     return with_computed(
         docs, lambda texts: [model.score(texts)], [valid_text(text)], "quality_score double"
     )

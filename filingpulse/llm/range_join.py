@@ -140,7 +140,8 @@ def near_duplicate_vectors(
     A row links with nothing if its ``within`` is null, or its vector is null, zero, not of the
     usual length, or holds a null or non-finite component. Rows without an id are left out, and of
     rows with one id the least counts. A value of ``within`` gets a pivot per ``cell_rows`` vectors,
-    fitted on at most ``2 * max_pivots`` sampled rows; neither changes the result.
+    fitted on at most ``2 * max_pivots`` sampled rows; neither changes the result. Other columns are
+    ignored, and no rows give none.
     """
     if not -1 <= min_cosine <= 1 or not 1 <= max_pivots < np.iinfo(np.int16).max:
         raise ValueError("The cosine must be from -1 to 1, and the pivots from 1 to 32,766.")

@@ -99,7 +99,8 @@ def assign_shards(
     Rows with an equal ``group`` share a shard and lie next to each other; null is one group. A
     null or negative ``size`` counts as 0. Repeated rows each get a slot. A group larger than a
     shard's share makes its shard that large, and with fewer groups than shards some stay empty.
-    The rows are read twice and shuffled once.
+    Groups of equal size are taken in the order of their digests, so reruns agree. Columns with the
+    names of the results are replaced, and no rows give none. Rows are read twice and shuffled once.
     """
     if shards < 1 or pool_groups < 1:
         raise ValueError("There must be at least one shard, and one group per pool.")

@@ -244,7 +244,9 @@ def fit_toxicity_model(
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Add the expected ``severity``, the median ``grade`` and ``toxic_score``, from 0 to 1.
 
-    They come from the text alone. A null text is assessed as an empty one.
+    They come from the whole text alone, so equal texts tie. A null text is assessed as an empty
+    one, repeated rows all stay, and no rows give none. Columns with the names of the results are
+    replaced; all others pass through.
     """
     results = "severity double, grade int, toxic_score double"
     return with_computed(docs, model.assess, [valid_text(text)], results)
