@@ -2,6 +2,7 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input
 tables. All but the last return the columns that they were given, so no documents give no rows.
+Every stage reads texts whole, and no column's name gets in its way.
 
     spark-submit corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
 """
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from filingpulse.llm import language, mixing, near_duplicates, packing, quality, queries
 from filingpulse.llm.statistics import with_size_and_weight
 from filingpulse.llm.tokens import tokenizer_file
+from filingpulse.plans.report import report
 from filingpulse.session import build_session
 from filingpulse.sources.table import stored_copy
 
@@ -31,6 +33,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the texts that are more likely than not in the language that their ``lang`` claims.
 
     Any learned language will do for a null ``lang``. Texts that are null or have no letter go.
+    Repeated rows stay or go together.
     """
     model = language.fit_language_model(docs)
     judged = language.with_language(_wrapped(docs, "text", "lang"), model)
@@ -40,25 +43,38 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the texts that a classifier of the table ``labels`` accepts; all if none has one."""
+    """Keep the texts that a classifier of the table ``labels`` accepts; all if none has one.
+
+    A null text is judged as an empty one. A score at the limit is accepted, and repeated rows stay
+    or go together.
+    """
     model = quality.fit_quality_model(docs, queries.read_table(spark, sf_dir, "labels"))
     judged = quality.with_quality_score(_wrapped(docs, "text"), model)
     return judged.where(F.col("quality_score") >= queries.MIN_QUALITY).select("row.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of near duplicates, and one row of an id that repeats."""
+    """Keep the lowest id of each group of near duplicates, and one row of an id that repeats.
+
+    A similarity at the limit links. Rows without an id, a text or a word all stay.
+    """
     return near_duplicates.drop_near_duplicates(docs, similarity=0.8, shingle_words=5)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Weight the sources 1, 2, 3 in turn. A document has as many rows as the mix takes of it."""
+    """Weight the sources 1, 2, 3 in turn. A document has as many rows as the mix takes of it.
+
+    A null source comes last, and a null or empty text has size 0. Repeated rows are taken alike.
+    """
     sized = with_size_and_weight(_wrapped(docs, "doc_id", "source", "text"))
     return mixing.mix_sources(sized, queries.SOURCE_MIX).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row, repeats included, into pieces of token ids, and place them in sequences."""
+    """Cut every row, repeats included, into pieces of token ids, and place them in sequences.
+
+    A null or empty text is just the end token. A hash orders pieces of equal length.
+    """
     tokenizer = tokenizer_file(queries.PACKING_TOKENIZER)
     return packing.pack_documents(docs, tokenizer, queries.SEQUENCE_TOKENS, queries.END_OF_DOCUMENT)
 
@@ -73,10 +89,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``, storing each result in the shared folder."""
+    """Apply all stages to the table ``documents``, storing each result in the shared folder.
+
+    The number of rows that each stage gives is logged.
+    """
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs, _ = stored_copy(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs, rows = stored_copy(stage(spark, docs, sf_dir))
+        report(name, {"rows": rows})
     return docs
 
 
