@@ -10,4 +10,5 @@ Nothing else in the library depends on them. They share these conventions:
   has the name of one of its results. Other columns pass through whatever their names.
 - Chance comes from seeded hashes of a row's values, so reruns and retried tasks agree.
 - Results that are needed twice are stored in the folder that ``spark.checkpoint.dir`` names.
+- A session that has not set ``spark.sql.execution.arrow.maxBytesPerBatch`` is given 6 MB for it.
 """

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +20,16 @@ Columns = Sequence[pa.Array | np.ndarray | list]
 # The work on a chunk takes some tens of times its bytes in memory.
 CHUNK_BYTES = 1 << 20
 _ROW_BYTES = 512
+# A batch is held several times over, outside the JVM's heap and in Python.
+BATCH_BYTES = 6 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the package to the Python workers, and bound their batches unless the session has."""
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -62,7 +72,7 @@ def with_computed(
 
     Only the inputs travel to Python, and nothing is shuffled.
     """
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = arrow_schema(results)
 
     def compute_batch(*columns: pa.Array) -> pa.Array:
@@ -86,7 +96,7 @@ def map_chunks(
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """The rows that ``produce`` yields, as columns, for each non-empty chunk of all columns."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = arrow_schema(results)
 
     def produce_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +120,7 @@ def sum_over_rows(
     Each partition adds up its own terms and Spark adds up the partitions cell by cell, so only the
     total is collected.
     """
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)

@@ -20,10 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filingpulse.llm.arrays import binary_array, bounds_of, ranges
-from filingpulse.llm.batches import Columns, map_chunks, valid_text
+from filingpulse.llm.batches import Columns, map_chunks, prepare_workers, valid_text
 from filingpulse.llm.tokens import encoder_of
 from filingpulse.schemas import LONG, schema_of
-from filingpulse.shipping import ship_package
 
 DOCUMENTS_PER_POOL = 20_000
 _SEQUENCES_PER_POOL = 1 << 32
@@ -124,7 +123,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, pools: int) -> DataFrame:
     Any other length fails the job. Pieces of one length are taken in the order of a hash of all
     their columns, so reruns agree. Spark sorts each pool and Python holds only its open sequences.
     """
-    ship_package(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     drawn = pieces.drop("sequence_id", "offset").select(
         F.struct("*").alias("piece"), "length", F.xxhash64("*").alias("draw")
     )
