@@ -49,11 +49,17 @@ def word_count_scorer(positive: Iterable[str], negative: Iterable[str]) -> Score
     """A scorer that weighs polar words. Like hosted ones, it fails a batch with an empty text."""
     positive, negative = frozenset(positive), frozenset(negative)
     word_pattern = regex.compile(r"\p{L}+")
+    ascii_letters = bytes(code if chr(code).isalpha() else ord(" ") for code in range(256)).lower()
+
+    def words_of(text: str) -> list[str]:
+        if text.isascii():
+            return text.encode().translate(ascii_letters).decode().split()
+        return [word.lower() for word in word_pattern.findall(text)]
 
     def answer(text: str) -> Answer:
-        words = [word.lower() for word in word_pattern.findall(text)]
-        good = sum(word in positive for word in words)
-        bad = sum(word in negative for word in words)
+        words = words_of(text)
+        good = sum(map(positive.__contains__, words))
+        bad = sum(map(negative.__contains__, words))
         both = min(good, bad)
         weights = {"NEUTRAL": 1, "NEGATIVE": bad - both, "POSITIVE": good - both, "MIXED": 2 * both}
         scores = {label: weight / (good + bad + 1) for label, weight in weights.items()}

@@ -6,15 +6,17 @@ import time
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from filingpulse.functions.dates import floor_divide
 from filingpulse.functions.scorers import PerTask, Scorer, call_scorer, ready_scorer
 from filingpulse.operators.answers import pair_with_results
 from filingpulse.operators.sequences import with_row_number
 from filingpulse.schemas import SCORING_CALLS, STRING, schema_of
+from filingpulse.sources.table import stored_copy
 
 _CALL_RESULT = schema_of(results=SCORING_CALLS["results"].dataType, error_code=STRING)
 
@@ -25,7 +27,7 @@ class Pacing:
 
     Each task pauses after each of its calls, so the scorer gets at most ``parallel_calls`` divided
     by ``pause_seconds`` calls a second. By default there is one calling task per core. A task
-    makes ``calls_per_task`` calls, which is all that has to be repeated if it is lost or stopped.
+    makes ``calls_per_task`` calls, which is all that has to be repeated if it is lost.
     """
 
     batch_size: int = 25
@@ -38,48 +40,70 @@ class Pacing:
         if min(self.batch_size, self.calls_per_task) < 1 or self.pause_seconds < 0 or no_callers:
             raise ValueError(f"Invalid pacing: {self}")
 
+    @property
+    def is_unlimited(self) -> bool:
+        """Whether only the number of cores holds the calls back."""
+        return self.pause_seconds == 0 and self.parallel_calls is None
 
-def with_batch_number(rows: DataFrame, order: Sequence[str], batch_size: int) -> DataFrame:
-    """Cut ``rows`` into consecutive batches by ``order``, however they are partitioned."""
-    numbered = with_row_number(rows, order)
+
+def with_batch_number(
+    rows: DataFrame, order: Sequence[str], batch_size: int, block: Column | None = None
+) -> DataFrame:
+    """Cut ``rows`` into consecutive batches by ``order``, however they are partitioned.
+
+    The numbered rows are stored as Parquet, so each use of them reads only the columns it needs.
+    For ``block``, see ``with_row_number``.
+    """
+    numbered = with_row_number(rows, order, block, store=lambda ranged: stored_copy(ranged)[0])
     return numbered.withColumn("batch_number", floor_divide(F.col("row_number"), batch_size))
 
 
+def pack_batches(batched: DataFrame, kept_together: int) -> DataFrame:
+    """One row per batch of ``with_batch_number``, with its rows in order as ``members``.
+
+    Each stretch of ``kept_together`` consecutive batches lies in one partition.
+    """
+    member = F.struct("row_number", *batched.drop("row_number", "batch_number").columns)
+    stretch = floor_divide(F.col("batch_number"), kept_together)
+    return (
+        batched.select("batch_number", stretch.alias("stretch"), member.alias("member"))
+        .repartition("stretch")
+        .groupBy("stretch", "batch_number")
+        .agg(F.sort_array(F.collect_list("member")).alias("members"))
+        .drop("stretch")
+    )
+
+
 def call_in_batches(
-    batched: DataFrame, text: str, scorer: Scorer | PerTask, pause_seconds: float, callers: int
+    batches: DataFrame, text: str, scorer: Scorer | PerTask, pause_seconds: float, callers: int
 ) -> DataFrame:
-    """Call the scorer on each batch of ``with_batch_number``, from ``callers`` tasks.
+    """Call the scorer on each batch of ``pack_batches``; ``callers`` tasks take them in turns.
 
     Gives one row per call: ``batch_number``, the rows sent as ``members``, ``results`` and
     ``error_code``. Nothing is retried. Every action on the result calls the scorer again, so store
     it before use.
     """
+    result_type = to_arrow_type(_CALL_RESULT)
 
-    @F.pandas_udf(_CALL_RESULT)
-    def call(chunks: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf(_CALL_RESULT)
+    def call(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ready = None
-        for batches in chunks:
+        for chunk in chunks:
             outcomes = []
-            for texts in batches:
+            for texts in chunk:
                 ready = ready_scorer(scorer) if ready is None else ready
-                outcomes.append(call_scorer(ready, list(texts)))
+                outcomes.append(call_scorer(ready, texts.as_py()))
                 time.sleep(pause_seconds)
-            yield pd.DataFrame(outcomes, columns=["results", "error_code"])
+            # As in pandas, a score that is not a number counts as missing.
+            yield pa.array(outcomes, result_type, from_pandas=True)
 
-    member = F.struct("row_number", *batched.drop("row_number", "batch_number").columns)
-    batches = (
-        batched.repartition(callers, "batch_number")
-        .groupBy("batch_number")
-        .agg(F.sort_array(F.collect_list(member)).alias("members"))
-    )
+    dealt = batches.repartitionById(callers, (F.col("batch_number") % callers).cast("int"))
     outcome = call.asNondeterministic()(F.col("members")[text])
-    return batches.withColumn("outcome", outcome).select("batch_number", "members", "outcome.*")
+    return dealt.withColumn("outcome", outcome).select("batch_number", "members", "outcome.*")
 
 
-def unpack_batches(calls: DataFrame) -> DataFrame:
-    """The rows that ``call_in_batches`` sent, each with label, confidence and ``fell_back``."""
-    paired = pair_with_results(calls, "members", "member")
-    scored = paired.select(
-        "member.*", "batch_number", "sentiment_label", "sentiment_confidence", "fell_back"
-    )
-    return scored.drop("row_number")
+def unpack_batches(calls: DataFrame, batched: DataFrame) -> DataFrame:
+    """The rows of ``batched``, each with the label, confidence and ``fell_back`` of its call."""
+    numbers = calls.select(F.col("members.row_number").alias("sent"), "results", "error_code")
+    answers = pair_with_results(numbers, "sent", "row_number").drop("batch_position")
+    return batched.join(answers, "row_number").drop("row_number")

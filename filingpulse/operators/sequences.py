@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,18 +39,25 @@ def with_previous(
     return local.withColumn("previous", bridged).drop("block", "next_block")
 
 
-def with_row_number(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def with_row_number(
+    rows: DataFrame,
+    order: Sequence[str],
+    block: Column | None = None,
+    store: Callable[[DataFrame], DataFrame] = cut_lineage,
+) -> DataFrame:
     """Add ``row_number``, from 0 and without gaps, over the whole table by a unique ``order``.
 
     Ranges of the order are sorted and numbered in parallel, then shifted by the sizes of the
-    ranges before them. The ranges come from a sample, so they are stored to keep them fixed.
+    ranges before them. The ranges come from a sample, so ``store`` has to keep them fixed. A
+    non-null ``block`` that cuts the order into some thousand even stretches saves the sampling.
     """
-    ranged = cut_lineage(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
-    )
-    # One row per partition, which bounds both the window and the broadcast.
+    if block is None:
+        dealt, block = rows.repartitionByRange(*order), F.spark_partition_id()
+    else:
+        dealt = rows.repartition(block)
+    places = {"range": block, "serial": F.monotonically_increasing_id()}
+    ranged = store(dealt.sortWithinPartitions(*order).withColumns(places))
+    # One row per range, which bounds both the window and the broadcast.
     sizes = ranged.groupBy("range").agg(F.count("*").alias("size"), F.min("serial").alias("first"))
     rows_before = F.sum("size").over(Window.orderBy("range")) - F.col("size")
     shifts = sizes.select("range", (rows_before - F.col("first")).alias("shift"))

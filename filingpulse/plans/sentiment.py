@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filingpulse.functions.scorers import PerTask, Scorer
@@ -14,6 +14,7 @@ from filingpulse.operators.answers import call_outcome
 from filingpulse.operators.batch_scoring import (
     Pacing,
     call_in_batches,
+    pack_batches,
     unpack_batches,
     with_batch_number,
 )
@@ -21,12 +22,15 @@ from filingpulse.operators.gold import with_reply_sentiment
 from filingpulse.operators.groups import spread_join
 from filingpulse.operators.scoring import with_event_text, with_lexicon_sentiment
 from filingpulse.plans.report import JobReport, report
-from filingpulse.session import scratch_folder
+from filingpulse.session import run_in_order, scratch_folder
 from filingpulse.sources import files
 from filingpulse.sources.lake import Lake
 from filingpulse.sources.lookups import Lexicon, Taxonomy
 from filingpulse.sources.table import Table
 
+# Hashes are spread evenly, so their leading bits cut them into even ranges without a sample.
+_RANGE_BITS = 14
+
 
 @dataclass(frozen=True)
 class Sentiment:
@@ -66,8 +70,10 @@ def from_model(
 
     def scored(rows: DataFrame) -> DataFrame:
         texts = with_event_text(rows, taxonomy).withColumn("draw", F.xxhash64(*rows.columns))
-        order = ["draw", *rows.columns]
-        given, _ = score_texts(lake, "event_texts", texts, "event_text", order, scorer, pacing)
+        order, block = ["draw", *rows.columns], F.shiftright("draw", 64 - _RANGE_BITS)
+        given, _ = score_texts(
+            lake, "event_texts", texts, "event_text", order, scorer, pacing, block
+        )
         return given.select(*rows.columns, "sentiment_label", "sentiment_confidence", "fell_back")
 
     def scored_by_text(silver: DataFrame) -> DataFrame:
@@ -82,39 +88,49 @@ def from_model(
 def make_calls(
     lake: Lake,
     log_name: str,
-    rows: DataFrame,
+    batched: DataFrame,
     text: str,
-    order: Sequence[str],
     scorer: Scorer | PerTask,
     pacing: Pacing = Pacing(),
 ) -> tuple[DataFrame, JobReport]:
-    """Send the column ``text`` in consecutive batches by ``order``; store and return the calls.
+    """Send the column ``text`` in the batches of ``with_batch_number``; store and return the calls.
 
     The calls are made in rounds of one task per caller, and each round is stored under ``log_name``
     before the next begins. A run that follows a stopped one over the same rows goes on from there.
+    Under unlimited pacing, starting a round takes about as long as its calls, so two overlap.
     """
-    spark = rows.sparkSession
+    spark = batched.sparkSession
     callers = pacing.parallel_calls or spark.sparkContext.defaultParallelism
-    batched = with_batch_number(rows, order, pacing.batch_size)
-    queue = Table(spark, scratch_folder(spark), batched.schema)
-    queued = queue.replace_counted(batched, digest=F.bit_xor(F.xxhash64(*batched.columns)))
-    batch_count = -(-queued["rows"] // pacing.batch_size)
-    firsts = range(0, batch_count, callers * pacing.calls_per_task)
-
-    def calls_from(first: int) -> DataFrame:
-        due = queue.read().where(F.col("batch_number").between(first, first + firsts.step - 1))
-        return call_in_batches(due, text, scorer, pacing.pause_seconds, callers)
-
-    schema = calls_from(0).schema.toNullable()
+    step, number = callers * pacing.calls_per_task, F.col("batch_number")
+    batches = pack_batches(batched, pacing.calls_per_task)
+    # Batches that are sent together share a folder, so finding them never scans the whole queue.
+    planned = batches.withColumn("first_batch", number - number % step)
+    queue = Table(spark, scratch_folder(spark), planned.schema, partition_by=("first_batch",))
+    digest = F.bit_xor(F.xxhash64(*batches.columns))
+    queued = queue.replace_counted(planned, rebalance=False, digest=digest)
+    batch_count = queued["rows"]
+    firsts = range(0, batch_count, step)
+
+    def calls_for(due: DataFrame) -> DataFrame:
+        made = call_in_batches(due, text, scorer, pacing.pause_seconds, callers)
+        return made.withColumn("outcome", call_outcome("members"))
+
+    schema = calls_for(batches).schema.toNullable()
     log = lake.table(f"scoring/{log_name}", schema, partition_by=("first_batch",))
     marker, work = lake.path(f"state/unfinished/scoring/{log_name}"), str(queued["digest"])
     stopped_work, _, rounds_stored = files.read_marker(spark, marker).partition(" ")
     done = int(rounds_stored) if stopped_work == f"{work}/{firsts.step}" else 0
-    for done, first in enumerate(firsts[done:], start=done + 1):
-        Table(spark, f"{log.path}/first_batch={first}", schema).replace(calls_from(first))
+
+    def store_calls(first: int) -> None:
+        due = Table(spark, f"{queue.path}/first_batch={first}", batches.schema).read()
+        Table(spark, f"{log.path}/first_batch={first}", schema).replace(calls_for(due))
+
+    remaining = (partial(store_calls, first) for first in firsts[done:])
+    for _ in run_in_order(spark, remaining, at_once=2 if pacing.is_unlimited else 1):
+        done += 1
         files.write_marker(spark, marker, f"{work}/{firsts.step} {done}")
     calls = log.read_partitions(firsts)
-    failed = calls.where(call_outcome("members") != "SUCCEEDED").count()
+    failed = calls.where("outcome != 'SUCCEEDED'").count()
     files.write_marker(spark, marker, "")
     return calls, report("score_texts", {"batches": batch_count, "failed_batches": failed})
 
@@ -127,10 +143,14 @@ def score_texts(
     order: Sequence[str],
     scorer: Scorer | PerTask,
     pacing: Pacing = Pacing(),
+    block: Column | None = None,
 ) -> tuple[DataFrame, JobReport]:
     """The ``rows`` with the answers of ``make_calls``. All of a failed batch are NEUTRAL at 0.5.
 
-    They are read from the stored calls, so using them never calls the scorer again.
+    They are read from the stored calls, so using them never calls the scorer again. The calls hold
+    only the texts and their numbers; the other columns are joined back by number.
     """
-    calls, outcome = make_calls(lake, log_name, rows, text, order, scorer, pacing)
-    return unpack_batches(calls), outcome
+    batched = with_batch_number(rows, order, pacing.batch_size, block)
+    texts = batched.select("row_number", "batch_number", text)
+    calls, outcome = make_calls(lake, log_name, texts, text, scorer, pacing)
+    return unpack_batches(calls, batched), outcome

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from typing import Any
@@ -126,3 +127,16 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
+
+
+def run_in_order(
+    spark: SparkSession, actions: Iterable[Callable[[], Any]], at_once: int
+) -> Iterator[Any]:
+    """Yield the results of Spark actions in order, with at most ``at_once`` of them under way."""
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
+        running = deque()
+        for action in actions:
+            running.append(pool.submit(inheritable_thread_target(spark)(action)))
+            if len(running) == at_once:
+                yield running.popleft().result()
+        yield from (future.result() for future in running)

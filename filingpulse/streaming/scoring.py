@@ -10,7 +10,7 @@ from filingpulse.functions.dates import in_utc
 from filingpulse.functions.scorers import PerTask, Scorer
 from filingpulse.functions.text import is_filled
 from filingpulse.operators.answers import call_outcome
-from filingpulse.operators.batch_scoring import Pacing
+from filingpulse.operators.batch_scoring import Pacing, with_batch_number
 from filingpulse.operators.groups import last_rows
 from filingpulse.operators.scoring import with_event_text
 from filingpulse.plans.sentiment import make_calls
@@ -55,9 +55,8 @@ def score_filings(
             stored = lake.model_replies.read_or_empty()
             unlabelled = unlabelled.join(stored, "filing_id", "left_anti")
         texts = with_event_text(unlabelled, taxonomy).select("filing_id", "event_text")
-        calls, _ = make_calls(
-            lake, "streamed_texts", texts, "event_text", ["filing_id"], scorer, pacing
-        )
+        batched = with_batch_number(texts, ["filing_id"], pacing.batch_size)
+        calls, _ = make_calls(lake, "streamed_texts", batched, "event_text", scorer, pacing)
         lake.model_replies.append(_as_replies(calls))
 
     identified = records.where(is_filled("filing_id")).select(

@@ -3,13 +3,14 @@
 import time
 import uuid
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from filingpulse.functions.scorers import PerTask
 from filingpulse.operators import answers, history, scoring
-from filingpulse.operators.batch_scoring import Pacing
+from filingpulse.operators.batch_scoring import Pacing, call_in_batches
 from filingpulse.operators.silver import to_silver
 from filingpulse.plans.sentiment import from_model, score_texts
 from filingpulse.queries import medallion, medallion_sql
@@ -172,6 +173,50 @@ def test_a_run_after_a_stop_does_not_send_the_stored_batches_again(lake, tmp_pat
     assert values(fewer, "sentiment_confidence") == [0.007]
 
 
+def test_overlapping_calls_resume_after_a_stop_without_a_gap(lake, tmp_path):
+    callers = lake.spark.sparkContext.defaultParallelism
+    scorer, bodies = logging_scorer(tmp_path / "calls"), list(map(str, range(4 * callers)))
+    pacing = Pacing(batch_size=1, pause_seconds=0, calls_per_task=1)
+    with stopped_at(Table, "replace", lambda table, _: table.path.endswith(f"batch={callers}")):
+        score(lake, bodies, scorer, pacing)
+    scored, _ = score(lake, bodies, scorer, pacing)
+
+    assert values(scored, "sentiment_confidence") == [n / 1000 for n in range(4 * callers)]
+    sent = sorted(text for _, [text] in logged_calls(tmp_path / "calls"))
+    assert sent == sorted([*range(4 * callers), *range(2 * callers, 3 * callers)])
+
+
+def test_no_file_of_waiting_batches_is_read_twice(lake):
+    pacing = Pacing(batch_size=2, pause_seconds=0, parallel_calls=2, calls_per_task=2)
+    with patch("filingpulse.plans.sentiment.call_in_batches", wraps=call_in_batches) as calling:
+        scored, _ = score(lake, ["growth growth"] * 23, LEXICON.scorer(), pacing)
+
+    read = [file for call in calling.call_args_list for file in call.args[0].inputFiles()]
+    assert len(read) == len(set(read)) >= 3
+    assert values(scored, "text_id", "sentiment_label") == [(n, "POSITIVE") for n in range(23)]
+
+
+def test_calls_carry_only_texts_and_each_filing_gets_its_own_answer_back(lake):
+    def scorer(batch):
+        return [("MIXED", {"mixed": int(text.split("#")[1]) / 100}) for text in batch]
+
+    rows = [record(n, str(n % 40), company_name=f"#{n % 40}#") for n in range(60)]
+    silver = to_silver(frame(lake.spark, "filings", rows).drop("record_id", "arrived_at"), TAXONOMY)
+    scored = from_model(lake, TAXONOMY, scorer, UNPACED).attach(silver)
+
+    expected = sorted((str(n % 40), n % 40 / 100) for n in range(60))
+    assert values(scored, "filing_id", "sentiment_confidence") == expected
+    assert values(scored, *silver.columns) == values(silver)
+    sent = lake.spark.read.parquet(lake.path("scoring/event_texts")).select(F.inline("members"))
+    drawn = scoring.with_event_text(silver, TAXONOMY).orderBy(F.xxhash64(*silver.columns))
+    assert values(sent) == list(enumerate(row.event_text for row in drawn.collect()))
+
+
+def test_a_score_that_is_not_a_number_counts_as_missing(lake):
+    scored, _ = score(lake, "a", lambda batch: [("MIXED", {"mixed": float("nan")})])
+    assert values(scored, "sentiment_label", "sentiment_confidence") == [("MIXED", 0.5)]
+
+
 def test_a_scorer_can_be_set_up_once_per_task(lake):
     def set_up():
         name = uuid.uuid4().hex
