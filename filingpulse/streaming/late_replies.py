@@ -8,7 +8,8 @@ records, and nothing ever expires.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -76,8 +77,12 @@ def _with_state(records: DataFrame, replies: DataFrame, per: str | None) -> Data
 
 
 def _news(events_and_states: DataFrame) -> DataFrame:
-    """Per key, its first ``record`` if it had none before, and whether its ``answer`` came late."""
+    """Per key, its first ``record`` if it had none before, and whether its ``answer`` came late.
+
+    ``has_parts`` marks the own key of a filing that got records under other keys.
+    """
     state = F.max("state")
+    is_record_of_part = F.expr("record IS NULL AND answer IS NULL AND state IS NULL")
 
     def had_none(event: str) -> Column:
         return F.count(event) == state[f"{event}_count"]
@@ -89,11 +94,30 @@ def _news(events_and_states: DataFrame) -> DataFrame:
             state["answer"].alias("answer"),
             state["days"].alias("days"),
             (had_none("answer") & ~had_none("day") & state["answer"].isNotNull()).alias("is_late"),
+            F.bool_or(is_record_of_part).alias("has_parts"),
         )
         .where("record IS NOT NULL OR answer IS NOT NULL")
     )
 
 
+@contextmanager
+def _first_records(news: DataFrame, per: str | None) -> Iterator[DataFrame]:
+    """The new first records with their filing's ``answer``, for a block that reads them often.
+
+    A record under its filing's own key already lies beside the answer. Only those of other parts
+    are joined, once, and only with the answers of their filings.
+    """
+    firsts = news.where("record IS NOT NULL")
+    own = firsts.where("part IS NULL").select("filing_id", "record.*", "answer")
+    if not per:
+        yield own
+        return
+    parts = firsts.where("part IS NOT NULL").select("filing_id", "record.*")
+    answers = news.where("has_parts AND answer IS NOT NULL").select("filing_id", "answer")
+    with cached(spread_join(parts, answers, "filing_id", per)) as joined:
+        yield own.unionByName(joined)
+
+
 def start_on_records_and_replies(
     lake: Lake,
     job: str,
@@ -116,17 +140,13 @@ def start_on_records_and_replies(
         return with_scoring_fallback(rows.select(*records.columns, *answer))
 
     def store_pairs(batch: MicroBatch) -> None:
-        with cached(_news(batch.rows)) as news:
+        with cached(_news(batch.rows)) as news, _first_records(news, per) as firsts:
             late = news.where("is_late")
             by_day = dict(late.select(F.explode("days")).groupBy("col").count().collect())
             count = sum(by_day.values())
             late_answers = broadcast_if_few(late.select("filing_id", "answer"), count)
             waited = waiting.read_partitions(by_day).join(late_answers, "filing_id")
 
-            firsts = news.where("record IS NOT NULL").select("filing_id", "record.*", "answer")
-            if per:
-                answers = news.where("answer IS NOT NULL").select("filing_id", "answer")
-                firsts = spread_join(firsts.drop("answer"), answers, "filing_id", per)
             fresh = with_sentiment(firsts)
             paired = PairedBatch(fresh, batch.number, batch.is_retry, with_sentiment(waited), count)
             unanswered = fresh.withColumn("day", F.col("arrived_at").cast("date"))

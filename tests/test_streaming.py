@@ -26,6 +26,7 @@ from filingpulse.streaming import (
     bursts,
     dedup,
     intake,
+    late_replies,
     medallion,
     relay,
     replies,
@@ -203,6 +204,26 @@ def test_a_stop_between_silver_and_gold_is_made_good(landing):
     assert rejected == [(1, "BAD_FILED_DATE"), (3, "NO_FILING_ID")]
 
 
+def test_only_rejected_records_and_their_answers_are_shuffled_to_be_paired(landing):
+    rows = [record(0, "1", filed_date="2026/03/02"), *(record(n, str(n)) for n in range(1, 9))]
+    answers = [reply(str(n), "MIXED", n / 10) for n in range(1, 9)]
+    landing.deliver(filings=rows, sentiment_replies=answers)
+    spread_join, joined = late_replies.spread_join, []
+
+    def watched_join(records, lookup, *keys):
+        joined.append((values(records, "record_id"), values(lookup, "filing_id")))
+        return spread_join(records, lookup, *keys)
+
+    with patch.object(late_replies, "spread_join", watched_join):
+        gold = landing.catch_up(medallion.keep_gold_current)
+
+    assert joined == [([0], ["1"])]
+    expected = [(str(n), n / 10) for n in range(1, 9)]
+    assert values(gold, "filing_id", "sentiment_confidence") == expected
+    assert values(medallion.rejected_records(landing.lake).read(), "record_id") == [0]
+    assert not list(landing.folder.glob("lake/state/unanswered/*/day=*"))
+
+
 def test_a_stopped_rewrite_cannot_erase_what_a_stream_appends_later(spark, landing):
     lake, loads = landing.lake, [frame(spark, "filings", [record(n, str(n))]) for n in range(2)]
     merge.refresh_months(lake, loads[0], TAXONOMY, "monday")
