@@ -95,11 +95,12 @@ class Table:
         writer = self._writer(self._sized(rows))
         writer.save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` to the table."""
+    def append(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Add ``rows`` to the table. Rows that lie together by partition need no rebalance."""
         # Under the default attempt id, this write would also commit what a killed one left behind.
         attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
-        self._writer(self._sized(rows)).save(self.path, mode="append", **attempt)
+        writer = self._writer(self._sized(rows) if rebalance else rows)
+        writer.save(self.path, mode="append", **attempt)
 
     def append_new(self, rows: DataFrame) -> None:
         """Add the ``rows`` whose key is not stored yet, so that a rerun doubles nothing."""

@@ -53,27 +53,34 @@ def _with_state(records: DataFrame, replies: DataFrame, per: str | None) -> Data
     """Both streams as events, plus the updated ``state`` of each key that a micro-batch touches.
 
     A key is a filing and a ``part``. The filing's own key, with a null part, has answer and days.
+
+    Events and state each scan the delivery, so each takes only its own columns: the state never
+    looks into a record, and the event of a reply is just its key.
     """
     own_part = (F.col(per) if per else F.lit(None)).cast("string")
     parts = F.explode(F.array_distinct(F.array(F.lit(None), own_part)))
     record = ordered_row(records.columns, ["filing_id"], ARRIVAL_ORDER)
+    is_record = F.col("part").eqNullSafe(own_part)
     arrivals = records.withColumn("part", parts).select(
         "filing_id",
         "part",
-        F.when(F.col("part").eqNullSafe(own_part), record).alias("record"),
+        is_record.alias("is_record"),
+        F.when(is_record, record).alias("record"),
         F.when(F.col("part").isNull(), F.col("arrived_at").cast("date")).alias("day"),
+        (~is_record).alias("has_parts"),
     )
     answers = reply_answers(replies).select(
         "filing_id", F.struct("replied_at", *SENTIMENT).alias("answer")
     )
     events = arrivals.unionByName(answers, allowMissingColumns=True)
     state = F.struct(
-        *(F.count(name).alias(f"{name}_count") for name in ("record", "day", "answer")),
-        F.min("answer").alias("answer"),
+        F.count_if("is_record").alias("record_count"),
+        *(F.count(name).alias(f"{name}_count") for name in ("day", "answer")),
+        F.min("answer").dropFields("replied_at").alias("answer"),
         F.collect_set("day").alias("days"),
     )
     states = events.groupBy("filing_id", "part").agg(state.alias("state"))
-    return events.unionByName(states, allowMissingColumns=True)
+    return events.drop("is_record", "answer").unionByName(states, allowMissingColumns=True)
 
 
 def _news(events_and_states: DataFrame) -> DataFrame:
@@ -82,10 +89,11 @@ def _news(events_and_states: DataFrame) -> DataFrame:
     ``has_parts`` marks the own key of a filing that got records under other keys.
     """
     state = F.max("state")
-    is_record_of_part = F.expr("record IS NULL AND answer IS NULL AND state IS NULL")
+    is_reply = F.expr("has_parts IS NULL AND state IS NULL")
+    counts = {"record": F.count("record"), "day": F.count("day"), "answer": F.count_if(is_reply)}
 
     def had_none(event: str) -> Column:
-        return F.count(event) == state[f"{event}_count"]
+        return counts[event] == state[f"{event}_count"]
 
     return (
         events_and_states.groupBy("filing_id", "part")
@@ -94,9 +102,9 @@ def _news(events_and_states: DataFrame) -> DataFrame:
             state["answer"].alias("answer"),
             state["days"].alias("days"),
             (had_none("answer") & ~had_none("day") & state["answer"].isNotNull()).alias("is_late"),
-            F.bool_or(is_record_of_part).alias("has_parts"),
+            F.bool_or("has_parts").alias("has_parts"),
         )
-        .where("record IS NOT NULL OR answer IS NOT NULL")
+        .where("record IS NOT NULL OR is_late OR has_parts AND answer IS NOT NULL")
     )
 
 
@@ -115,7 +123,8 @@ def _first_records(news: DataFrame, per: str | None) -> Iterator[DataFrame]:
     parts = firsts.where("part IS NOT NULL").select("filing_id", "record.*")
     answers = news.where("has_parts AND answer IS NOT NULL").select("filing_id", "answer")
     with cached(spread_join(parts, answers, "filing_id", per)) as joined:
-        yield own.unionByName(joined)
+        # Spelled out, the null lets a filter on ``per`` skip the scan of the own keys.
+        yield own.withColumn(per, F.lit(None)).unionByName(joined)
 
 
 def start_on_records_and_replies(
@@ -126,11 +135,15 @@ def start_on_records_and_replies(
     store: Callable[[PairedBatch], None],
     trigger: Trigger,
     per: str | None = None,
+    cluster_by: Column | None = None,
 ) -> StreamingQuery:
     """Start a job whose ``store`` sees the first record of each filing, and again if answered late.
 
     With ``per``, each value of that column has a first record of its own within the filing. A
     record without ``arrived_at`` comes before all others and does not wait for an answer.
+
+    ``cluster_by`` is an expression on the struct ``record``. New records without a ``per`` value
+    come rebalanced by it, so tables that are partitioned that way need no shuffle of their own.
     """
     key = ("filing_id", per) if per else ("filing_id",)
     waiting = lake.table(f"state/unanswered/{job}", _nullable(records, day=DATE), ("day",), key)
@@ -140,7 +153,10 @@ def start_on_records_and_replies(
         return with_scoring_fallback(rows.select(*records.columns, *answer))
 
     def store_pairs(batch: MicroBatch) -> None:
-        with cached(_news(batch.rows)) as news, _first_records(news, per) as firsts:
+        news = _news(batch.rows)
+        if cluster_by is not None:
+            news = news.withColumn("group", cluster_by).hint("rebalance", "group").drop("group")
+        with cached(news), _first_records(news, per) as firsts:
             late = news.where("is_late")
             by_day = dict(late.select(F.explode("days")).groupBy("col").count().collect())
             count = sum(by_day.values())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from filingpulse.functions.dates import has_period
+from filingpulse.functions.dates import filing_period, has_period
 from filingpulse.functions.text import is_filled
 from filingpulse.operators.gold import to_gold
 from filingpulse.operators.silver import to_silver, with_filing_period
@@ -50,14 +50,19 @@ def _with_reason(records: DataFrame) -> DataFrame:
 
 
 def _append_layers(
-    lake: Lake, batch: MicroBatch, silver: DataFrame, scored: DataFrame, judged: DataFrame
+    lake: Lake,
+    batch: MicroBatch,
+    silver: DataFrame,
+    scored: DataFrame,
+    judged: DataFrame,
+    rebalance: bool = True,
 ) -> None:
     lake.finish_rewrites()
     rejected = judged.where("reason IS NOT NULL").hint("rebalance")
     run_together(
         silver.sparkSession,
-        lambda: batch.append(lake.silver, silver),
-        lambda: batch.append(lake.gold, to_gold(scored)),
+        lambda: batch.append(lake.silver, silver, rebalance),
+        lambda: batch.append(lake.gold, to_gold(scored), rebalance),
         lambda: batch.append(rejected_records(lake), rejected),
     )
 
@@ -89,7 +94,8 @@ def keep_gold_current(
     def store(batch: PairedBatch) -> None:
         fresh = batch.rows.where("record_id IS NOT NULL")
         scored = to_silver(fresh.where("reason IS NULL"), taxonomy)
-        _append_layers(lake, batch, scored, scored, fresh)
+        rejected = fresh.where("rejected_id IS NOT NULL")
+        _append_layers(lake, batch, scored, scored, rejected, rebalance=False)
         if batch.answered_filings:
             answered = with_filing_period(batch.answered.where("reason IS NULL"))
             apply_answers(lake, answered, batch.answered_filings, rows_per_period(answered))
@@ -100,8 +106,9 @@ def keep_gold_current(
         "rejected_id", F.expr("if(reason IS NULL, NULL, record_id)")
     )
     candidates = judged.unionByName(_filings_of_rebuilds(lake, job), allowMissingColumns=True)
+    period = F.struct(*filing_period("record.filed_date"))
     return start_on_records_and_replies(
-        lake, job, candidates, reply_stream, store, trigger, per="rejected_id"
+        lake, job, candidates, reply_stream, store, trigger, per="rejected_id", cluster_by=period
     )
 
 

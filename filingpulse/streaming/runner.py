@@ -41,12 +41,12 @@ class MicroBatch:
     number: int
     is_retry: bool
 
-    def append(self, table: Table, rows: DataFrame) -> None:
+    def append(self, table: Table, rows: DataFrame, rebalance: bool = True) -> None:
         """Append exactly once. Only a retry pays for looking up which rows are already stored."""
         if self.is_retry:
             table.append_new(rows)
         else:
-            table.append(rows)
+            table.append(rows, rebalance=rebalance)
 
 
 def start_job(

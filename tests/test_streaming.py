@@ -224,6 +224,45 @@ def test_only_rejected_records_and_their_answers_are_shuffled_to_be_paired(landi
     assert not list(landing.folder.glob("lake/state/unanswered/*/day=*"))
 
 
+def test_whole_records_and_scores_are_read_by_one_scan_each(landing, capsys):
+    landing.deliver(filings=[record(1, "a")], sentiment_replies=[reply("a", "MIXED")])
+    streams = landing.inputs.filings.stream(), landing.inputs.sentiment_replies.stream()
+    job = medallion.keep_gold_current(landing.lake, *streams, TAXONOMY, UNTIL_CAUGHT_UP)
+    job.awaitTermination()
+    job.explain()
+
+    scans = [line for line in capsys.readouterr().out.splitlines() if "FileScan" in line]
+    for column in ("filing_url", "scores"):
+        assert sum(f"{column}#" in scan for scan in scans) == 1
+
+
+def test_silver_and_gold_get_one_file_per_month_without_a_shuffle_each(landing):
+    rows = [record(n, str(n), filed_date=f"2026-0{n % 2 + 1}-{n:02}") for n in range(1, 25)]
+    landing.deliver(filings=rows[:12], sentiment_replies=[])
+    landing.deliver(filings=rows[12:])
+    with patch.object(Table, "_sized", autospec=True, side_effect=Table._sized) as sized:
+        landing.catch_up(medallion.keep_gold_current)
+
+    for table in (landing.lake.silver, landing.lake.gold):
+        assert table not in [call.args[0] for call in sized.call_args_list]
+        assert (table.read().count(), len(table.read().inputFiles())) == (24, 2)
+
+
+def test_odd_and_repeated_records_reach_gold_or_the_quarantine_once(landing):
+    rows = [record(1, None), record(2, ""), record(3, "a", filed_date=None, company_name=None)]
+    rows += [record(4, "b", filed_date="soon"), record(4, "b", hours=9, company_name="Later")]
+    answers = [reply(None, "MIXED"), reply("a", None), reply("b", "POSITIVE")]
+    landing.deliver(filings=rows * 2, sentiment_replies=answers * 2)
+    landing.catch_up(medallion.keep_gold_current)
+    late = [reply("a", "NEGATIVE"), reply("b", "NEGATIVE", hours=1)]
+    landing.deliver(filings=rows, sentiment_replies=late * 2)
+    gold = landing.catch_up(medallion.keep_gold_current)
+
+    found = values(gold, "filing_id", "company_name", "filing_month", "trading_signal")
+    assert found == [("a", "", 1, "BEARISH"), ("b", "Acme", 7, "BULLISH")]
+    assert values(medallion.rejected_records(landing.lake).read(), "record_id") == [1, 2]
+
+
 def test_a_stopped_rewrite_cannot_erase_what_a_stream_appends_later(spark, landing):
     lake, loads = landing.lake, [frame(spark, "filings", [record(n, str(n))]) for n in range(2)]
     merge.refresh_months(lake, loads[0], TAXONOMY, "monday")
