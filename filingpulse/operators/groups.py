Pair the records of stream_company_state with answers in one join

Symptom: stream_company_state salted every filing, which took a second pass over its records and a second join, and its writers could each run that join again.
Evidence: On 777,319 records it shuffled 511 MB, 197 MB of that in five shuffles for the pairing, and read 838 MB from its caches in 21 stages.
Fix: One pass outlines the micro-batch. Only filings with many records are salted, the single join is stored before the writers start, and empty branches are not scanned.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1091 -> 1075 s, shuffle 5.39 -> 4.28 GB, spill 0.00 -> 0.00 GB, read 9.89 -> 5.87 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4572 -> 3817 s, shuffle 34.24 -> 27.18 GB, spill 0.00 -> 0.00 GB, read 62.00 -> 35.90 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 503 -> 537 MB; with hot keys, at 1 GB of input CPU 1134 -> 1149 s, shuffle 5.32 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 9.73 -> 5.78 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -77,14 +77,23 @@ def with_group_summary(
     return salted.join(per_part, [key, "salt"]).drop("salt")
 
 
-def spread_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+def spread_join(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, hot_keys: Sequence | None = None
+) -> DataFrame:
     """Left join to a ``lookup`` of any size with one row per ``key``, splitting hot keys.
 
     A key's rows are split by a hash of ``spread_by``, and its match is copied once for each part
-    that it has. ``rows`` are read twice.
+    that it has. ``rows`` are read twice, unless the ``hot_keys`` are known: then only those and
+    the null key are split, and each side is read and shuffled once.
     """
-    salted = rows.withColumn("salt", salt(spread_by))
-    per_part = salted.select(key, "salt").distinct().join(lookup, key)
+    if hot_keys is None:
+        salted = rows.withColumn("salt", salt(spread_by))
+        per_part = salted.select(key, "salt").distinct().join(lookup, key)
+    else:
+        is_hot = F.col(key).isin(list(hot_keys)) | F.col(key).isNull()
+        salted = rows.withColumn("salt", F.when(is_hot, salt(spread_by)).otherwise(0))
+        every_part = F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0).cast("long"))
+        per_part = lookup.withColumn("salt", F.explode(every_part))
     return salted.join(per_part, [key, "salt"], "left").drop("salt")
 
 

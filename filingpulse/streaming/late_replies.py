@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DataType, StructType
 
 from filingpulse.operators.gold import reply_answers, with_scoring_fallback
-from filingpulse.operators.groups import broadcast_if_few, ordered_row, spread_join
+from filingpulse.operators.groups import SALTS, broadcast_if_few, ordered_row, spread_join
 from filingpulse.schemas import ARRIVAL_ORDER, DATE, schema_of
 from filingpulse.session import cached, run_together
 from filingpulse.sources.lake import Lake
@@ -67,7 +68,7 @@ def _with_state(records: DataFrame, replies: DataFrame, per: str | None) -> Data
         is_record.alias("is_record"),
         F.when(is_record, record).alias("record"),
         F.when(F.col("part").isNull(), F.col("arrived_at").cast("date")).alias("day"),
-        (~is_record).alias("has_parts"),
+        (~is_record).alias("is_of_part"),
     )
     answers = reply_answers(replies).select(
         "filing_id", F.struct("replied_at", *SENTIMENT).alias("answer")
@@ -86,10 +87,10 @@ def _with_state(records: DataFrame, replies: DataFrame, per: str | None) -> Data
 def _news(events_and_states: DataFrame) -> DataFrame:
     """Per key, its first ``record`` if it had none before, and whether its ``answer`` came late.
 
-    ``has_parts`` marks the own key of a filing that got records under other keys.
+    Under a filing's own key, ``part_rows`` counts the records that it got under other keys.
     """
     state = F.max("state")
-    is_reply = F.expr("has_parts IS NULL AND state IS NULL")
+    is_reply = F.expr("is_of_part IS NULL AND state IS NULL")
     counts = {"record": F.count("record"), "day": F.count("day"), "answer": F.count_if(is_reply)}
 
     def had_none(event: str) -> Column:
@@ -102,14 +103,48 @@ def _news(events_and_states: DataFrame) -> DataFrame:
             state["answer"].alias("answer"),
             state["days"].alias("days"),
             (had_none("answer") & ~had_none("day") & state["answer"].isNotNull()).alias("is_late"),
-            F.bool_or("has_parts").alias("has_parts"),
+            F.count_if("is_of_part").alias("part_rows"),
         )
-        .where("record IS NOT NULL OR is_late OR has_parts AND answer IS NOT NULL")
+        .where("record IS NOT NULL OR is_late OR part_rows > 0")
     )
 
 
+@dataclass(frozen=True)
+class _Outline:
+    """What one pass over the news tells about the passes that are still needed."""
+
+    late_filings_by_day: dict[date, int]
+    has_own_records: bool
+    most_part_rows: int
+
+
+def _outline(news: DataFrame) -> _Outline:
+    late_day = F.explode_outer(F.when(F.col("is_late"), F.col("days")))
+    groups = (
+        news.withColumn("late_day", late_day)
+        .groupBy("late_day")
+        .agg(
+            F.count("*").alias("filings"),
+            F.bool_or(F.expr("part IS NULL AND record IS NOT NULL")).alias("has_own_records"),
+            F.max("part_rows").alias("part_rows"),
+        )
+        .collect()
+    )
+    return _Outline(
+        {group.late_day: group.filings for group in groups if group.late_day is not None},
+        any(group.has_own_records for group in groups),
+        max((group.part_rows for group in groups), default=0),
+    )
+
+
+def _hot_filings(news: DataFrame) -> list[str]:
+    """The filings whose parts need splitting. Any other has few, or under one in ``SALTS``."""
+    largest = news.where(F.col("part_rows") > SALTS).orderBy(F.desc("part_rows")).limit(SALTS)
+    return [row.filing_id for row in largest.select("filing_id").collect()]
+
+
 @contextmanager
-def _first_records(news: DataFrame, per: str | None) -> Iterator[DataFrame]:
+def _first_records(news: DataFrame, per: str | None, outline: _Outline) -> Iterator[DataFrame]:
     """The new first records with their filing's ``answer``, for a block that reads them often.
 
     A record under its filing's own key already lies beside the answer. Only those of other parts
@@ -117,14 +152,21 @@ def _first_records(news: DataFrame, per: str | None) -> Iterator[DataFrame]:
     """
     firsts = news.where("record IS NOT NULL")
     own = firsts.where("part IS NULL").select("filing_id", "record.*", "answer")
-    if not per:
+    if not outline.most_part_rows:
         yield own
         return
     parts = firsts.where("part IS NOT NULL").select("filing_id", "record.*")
-    answers = news.where("has_parts AND answer IS NOT NULL").select("filing_id", "answer")
-    with cached(spread_join(parts, answers, "filing_id", per)) as joined:
-        # Spelled out, the null lets a filter on ``per`` skip the scan of the own keys.
-        yield own.withColumn(per, F.lit(None)).unionByName(joined)
+    answers = news.where("part_rows > 0 AND answer IS NOT NULL").select("filing_id", "answer")
+    hot = _hot_filings(news) if outline.most_part_rows > SALTS else []
+    with cached(spread_join(parts, answers, "filing_id", per, hot)) as joined:
+        # Asking fills the cache. Writers that start together would otherwise each run the join.
+        if joined.isEmpty():
+            yield own
+        elif outline.has_own_records:
+            # Spelled out, the null lets a filter on ``per`` skip the scan of the own keys.
+            yield own.withColumn(per, F.lit(None)).unionByName(joined)
+        else:
+            yield joined
 
 
 def start_on_records_and_replies(
@@ -156,9 +198,8 @@ def start_on_records_and_replies(
         news = _news(batch.rows)
         if cluster_by is not None:
             news = news.withColumn("group", cluster_by).hint("rebalance", "group").drop("group")
-        with cached(news), _first_records(news, per) as firsts:
-            late = news.where("is_late")
-            by_day = dict(late.select(F.explode("days")).groupBy("col").count().collect())
+        with cached(news), _first_records(news, per, outline := _outline(news)) as firsts:
+            late, by_day = news.where("is_late"), outline.late_filings_by_day
             count = sum(by_day.values())
             late_answers = broadcast_if_few(late.select("filing_id", "answer"), count)
             waited = waiting.read_partitions(by_day).join(late_answers, "filing_id")

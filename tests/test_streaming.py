@@ -263,6 +263,42 @@ def test_odd_and_repeated_records_reach_gold_or_the_quarantine_once(landing):
     assert values(medallion.rejected_records(landing.lake).read(), "record_id") == [1, 2]
 
 
+@pytest.mark.parametrize("resends, hot", [(3, []), (1100, ["resent"])])
+def test_company_records_meet_their_answers_in_one_join(landing, resends, hot):
+    rows = [record(n, "resent", hours=0, cik=str(n)) for n in range(resends)]
+    rows += [record(-1, "once", cik="single"), record(-2, "open", cik="unanswered")]
+    answers = [reply("resent", "NEGATIVE"), reply("once", "MIXED")]
+    landing.deliver(filings=rows, sentiment_replies=answers)
+    spread_join, joins = late_replies.spread_join, []
+
+    def watched_join(*arguments):
+        joined = spread_join(*arguments)
+        plan = joined._jdf.queryExecution().analyzed().toString()
+        joins.append((plan.count("Join "), arguments[-1]))
+        return joined
+
+    with patch.object(late_replies, "spread_join", watched_join):
+        states = landing.catch_up(signals.track_company_states)
+
+    expected = {str(n): "BEARISH" for n in range(resends)}
+    expected |= {"single": "WATCH", "unanswered": "NEUTRAL"}
+    assert dict(values(states, "cik", "trading_signal")) == expected
+    assert joins == [(1, hot)]
+
+
+def test_odd_and_repeated_records_do_not_disturb_a_company(landing):
+    rows = [record(1, "a", company_name=None), record(2, None), record(3, "b", cik=None)]
+    rows += [record(None, "c", hours=0, cik="unnumbered")]
+    landing.deliver(filings=rows * 2, sentiment_replies=[reply("c", "MIXED")])
+    landing.catch_up(signals.track_company_states)
+    reused_id = record(1, "a", filed_date="2026-04-01", company_name="Changed")
+    landing.deliver(filings=[*rows, reused_id], sentiment_replies=[reply("a", "NEGATIVE")])
+    states = landing.catch_up(signals.track_company_states)
+
+    found = values(states, "cik", "company_name", "trading_signal")
+    assert found == [("0000000001", "", "BEARISH"), ("unnumbered", "Acme", "WATCH")]
+
+
 def test_a_stopped_rewrite_cannot_erase_what_a_stream_appends_later(spark, landing):
     lake, loads = landing.lake, [frame(spark, "filings", [record(n, str(n))]) for n in range(2)]
     merge.refresh_months(lake, loads[0], TAXONOMY, "monday")
