Stop rereading known filings in feed_to_record_stream

Symptom: feed_to_record_stream read every known filing twice, then cached and shuffled the second copy only to drop it.
Evidence: With 777,319 known records it read 2,518,610 rows, shuffled 153 MB and read 767 MB from its caches.
Fix: Known filings only count in the state. The second scan asks Parquet just for negative record ids, the only ones that new ids must stay below.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1128 -> 1036 s, shuffle 1.54 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 8.48 -> 2.97 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 268 -> 117 MB; at 6 GB of input CPU 3535 -> 2570 s, shuffle 9.47 -> 7.39 GB, spill 0.00 -> 0.00 GB, read 51.17 -> 18.05 GB, longest task 35 -> 32 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1111 -> 822 s, shuffle 1.54 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 8.47 -> 2.97 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 268 -> 117 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,13 +30,14 @@ def start_on_new_filings(
     store: Callable[[MicroBatch, DataFrame], None],
     trigger: Trigger,
     also_known: DataFrame | None = None,
+    noted: Column | bool = False,
 ) -> StreamingQuery:
     """Start a job whose ``store`` gets a record for each filing that ``polls`` list first.
 
     The lake's tracker, which batch ingestion uses too, and the stream ``also_known`` say which
     filings are not new. They flow into the job's state, so a micro-batch reads only what was added
-    to them; ``store`` gets those rows as well. The new filings are tracked, and unreadable polls
-    are set aside.
+    to them; ``store`` also gets those of their rows for which ``noted`` holds. The new filings are
+    tracked, and unreadable polls are set aside.
     """
 
     def store_new(batch: MicroBatch) -> None:
@@ -54,7 +55,9 @@ def start_on_new_filings(
     for known in (lake.tracker.stream().select("filing_id"), also_known):
         if known is not None:
             sightings = sightings.unionByName(known, allowMissingColumns=True)
-    return start_job(lake, job, with_totals(sightings, _KEYS), store_new, trigger)
+    # Its share in the total is enough to keep a known filing out, so its rows are not read again.
+    needed = F.expr("status IS NOT NULL OR total IS NOT NULL") | noted
+    return start_job(lake, job, with_totals(sightings, _KEYS).where(needed), store_new, trigger)
 
 
 def relay_feed(
@@ -85,4 +88,6 @@ def relay_feed(
         )
 
     others = records.select("filing_id", "record_id")
-    return start_on_new_filings(lake, "relay_feed", polls, item_codes, store, trigger, others)
+    return start_on_new_filings(
+        lake, "relay_feed", polls, item_codes, store, trigger, others, noted=F.col("record_id") < 0
+    )

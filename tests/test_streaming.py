@@ -5,6 +5,7 @@ import time
 from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
+from hashlib import md5
 from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
@@ -430,6 +431,34 @@ def test_a_bankruptcy_in_the_feed_raises_one_alert_across_stops(landing):
         assert values(table.read(), "filing_id") == filings
 
 
+def relay_listed(landing, poll_id, numbers, others):
+    """Relay a made-up poll that lists these accession ``numbers``; returns the finished job."""
+    entry = "<entry><title>8-K - Acme (7) (Filer)</title><id>accession-number={}</id></entry>"
+    xml = f"<feed>{''.join(map(entry.format, numbers))}</feed>"
+    poll = dict(poll_id=poll_id, feed_id=1, polled_at=START, xml=xml)
+    landing.deliver(feed_polls=[poll, poll], filings=others)
+    streams = landing.inputs.feed_polls.stream(), landing.inputs.filings.stream()
+    job = relay.relay_feed(landing.lake, *streams, ITEM_CODES, UNTIL_CAUGHT_UP)
+    job.awaitTermination()
+    return job
+
+
+def test_the_relay_reads_the_records_of_other_producers_once(landing):
+    others = [record(n, str(n)) for n in range(200)]
+    job = relay_listed(landing, 1, "a", others)
+    assert len(others) <= sum(batch.numInputRows for batch in job.recentProgress) < 2 * len(others)
+    assert values(landing.lake.feed_records.read(), "record_id") == [-1]
+
+
+def test_the_relay_skips_known_filings_and_stays_below_every_id(landing):
+    a, b = (md5(number).hexdigest() for number in (b"a", b"b"))
+    others = [record(1, a), record(None, b, hours=0), record(-5, None), record(2, "")]
+    relay_listed(landing, 1, "ac", others * 2)
+    relay_listed(landing, 2, "abcd", [record(-20, a)])
+    added = values(landing.lake.feed_records.read(), "accession_number", "record_id")
+    assert added == [("c", -6), ("d", -21)]
+
+
 def test_a_failed_call_stores_failed_replies_and_no_filing_is_sent_twice(landing, tmp_path):
     lake, inputs, sent = landing.lake, landing.inputs, tmp_path / "sent"
 
